@@ -78,15 +78,14 @@ def frequent_areas(events: DataFrame, share: float = 0.0045) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(area, {_COUNTERS})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Merging no sketch at all is an error, which a constant key avoids by giving no row.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch"),
     )
     counters = F.expr(f"approx_top_k_estimate(sketch, {_COUNTERS})")
-    return (
-        merged.select(F.inline(counters).alias("area", "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * share)
-    )
+    estimates = merged.select(F.inline(counters).alias("area", "estimate"), "total")
+    return estimates.where(F.col("estimate") >= F.col("total") * share)
 
 
 def revision_filter(history: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def listing(documents: DataFrame) -> DataFrame:
     return sound_features(parsed, "run_date", "feed_url", keep_empty=True)
 
 
-def diff_snapshots(listed: DataFrame, older: dt.date, newer: dt.date) -> DataFrame:
+def diff_snapshots(listed: DataFrame, older: dt.date | None, newer: dt.date | None) -> DataFrame:
     """Per feature id, its `change` between two runs, over the URLs that were sound in both."""
     in_older, in_newer = F.col("run_date") == older, F.col("run_date") == newer
     comparable = (

@@ -4,3 +4,19 @@ A plan wires the operators and jobs to the input tables of a data folder (see `s
 Whatever it writes goes to a new folder under `spark.checkpoint.dir`. Where SQL can state a plan's
 result, a `*_SQL` constant beside it does so for DuckDB, and the tests compare the two.
 """
+
+# The modules whose public functions are plans.
+TOPICS = (
+    "feeds",
+    "loads",
+    "storage",
+    "reports",
+    "catalog",
+    "quality",
+    "trends",
+    "spatial",
+    "clusters",
+    "estimates",
+    "learned",
+    "streams",
+)

@@ -142,7 +142,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = runs_of(requests)[-2:]
     listed = snapshots.listing(archive(spark, data_dir).documents(requests.where(in_runs(runs))))
     # With fewer than two runs, no URL is sound on both dates and the result is empty.
-    *_, older, newer = [dt.date.min, dt.date.min, *[run.run_date for run in runs]]
+    *_, older, newer = [None, None, *[run.run_date for run in runs]]
     return snapshots.diff_snapshots(materialize(listed), older, newer)
 
 
