@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.algorithms.groups import spread
 from quakelake.functions.geo import XYZ
 from quakelake.scratch import materialize, materialize_measured
 
@@ -106,7 +107,7 @@ def search(
         parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop(*corners))
         members.append(parts.drop("parent"))
         pairs = (
-            undecided.select(*probes.columns)
+            spread(undecided.select(*probes.columns), *probes.columns)
             .withColumnRenamed("cell", "parent")
             .join(parts.groupBy("parent", "cell").agg(*summary), "parent")
             .drop("parent")

@@ -59,6 +59,16 @@ def with_group_totals(
     return salted.join(combined, [*keys, "_salt"]).drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by the keys into the session's full number of partitions.
+
+    This is for rows that are few but cause much work each. Spark sizes tasks by their input bytes,
+    and would give such rows only a few.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition that two aliased DataFrames agree in `keys`, null matching null."""
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

@@ -31,7 +31,7 @@ def with_running_total(
     """Add `before`, the summed weight at the group's earlier positions, and the group's `total`.
 
     The first of the `chunkings` cuts the positions, the next cuts those chunks, and so on. Give
-    as many as it takes to bound every level, or none if a group can only have few positions.
+    as many as it takes to bound every level.
     """
     grouped = rows.withColumn("_group", _group(keys))
     return _running_total(grouped, position, weight, chunkings).drop("_group")
@@ -50,16 +50,17 @@ def median(value: str) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], position: str, chunking: Chunking, carry: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], position: str, chunking: Chunking
 ) -> DataFrame:
     """Add each row's `ordinal` in its group, from 1, and what comes before and after it.
 
-    `previous` is a struct of the preceding row's `carry` columns, and `next_position` is the
-    position of the following row. Both are null at the ends of the group.
+    `previous` is the preceding row as a struct, and `next_position` is the position of the
+    following row. Both are null at the ends of the group.
     """
     chunk = ["_group", "_chunk"]
+    values = F.struct(*[name for name in rows.columns if name not in keys])
     chunked = rows.withColumns(
-        {"_group": _group(keys), "_chunk": chunking(F.col(position)), "_carry": F.struct(*carry)}
+        {"_group": _group(keys), "_chunk": chunking(F.col(position)), "_values": values}
     )
     across = Window.partitionBy("_group").orderBy("_chunk")
     edges = (
@@ -67,7 +68,7 @@ def with_neighbours(
         .agg(
             F.count("*").alias("rows"),
             F.min(position).alias("first"),
-            F.max_by("_carry", position).alias("last"),
+            F.max_by("_values", position).alias("last"),
         )
         .select(
             *chunk,
@@ -80,7 +81,7 @@ def with_neighbours(
     return chunked.join(edges, chunk).select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(within)).alias("ordinal"),
-        F.coalesce(F.lag("_carry").over(within), "_last_before").alias("previous"),
+        F.coalesce(F.lag("_values").over(within), "_last_before").alias("previous"),
         F.coalesce(F.lead(position).over(within), "_first_after").alias("next_position"),
     )
 

@@ -58,9 +58,10 @@ def is_json(text: Column) -> Column:
 
 def single_line(document: Column) -> Column:
     """The same JSON value on one line, with all else as it was written."""
+    joined = document
     for line_break, substitute in _LINE_BREAKS.items():
-        document = F.replace(document, F.lit(line_break), F.lit(substitute))
-    return document
+        joined = F.replace(joined, F.lit(line_break), F.lit(substitute))
+    return F.when(document.rlike(f"[{''.join(_LINE_BREAKS)}]"), joined).otherwise(document)
 
 
 def shape_fault(properties: Column, geometry: Column) -> Column:

@@ -46,16 +46,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(instant: Column | str) -> Column:
-    """The UTC month in which a timestamp falls, as `yyyy-MM`."""
-    return date_month(utc_date(instant))
-
-
-def date_month(date: Column) -> Column:
-    """The month of a date, as `yyyy-MM`."""
-    return text_month(date.cast("string"))
-
-
 def date_at(date: Column | str, time_of_day: dt.time) -> Column:
     """The timestamp of a UTC time of day, in whole seconds, on a date."""
     offset = time_of_day.hour * SECONDS_PER_HOUR + time_of_day.minute * 60 + time_of_day.second

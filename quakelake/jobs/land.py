@@ -49,17 +49,17 @@ def land_runs(
     """
     landing = Landing(requests.sparkSession, folder)
     requests = requests.where(in_runs(runs))
-    is_rerun = any(map(landing.has, runs))
-    landed = landing.documents(runs).join(requests, "request_id", "left_semi")
-    if is_rerun and resume:
-        requests = requests.join(landed.select("request_id"), "request_id", "left_anti")
+    landed_before = [run for run in runs if landing.has(run)]
+    kept = landing.documents(landed_before).join(requests, "request_id", "left_semi")
+    if landed_before and resume:
+        requests = requests.join(kept.select("request_id"), "request_id", "left_anti")
 
     answers = fetch(requests, source, retries=retries, retry_delay_s=retry_delay_s)
-    answers = answers.withColumnRenamed("body", "document").select(*landed.columns)
-    if is_rerun:
-        both = answers.withColumn("fresh", F.lit(True)).union(landed.withColumn("fresh", F.lit(False)))
+    answers = answers.withColumnRenamed("body", "document")
+    if landed_before:
+        both = answers.withColumn("fresh", F.lit(True)).unionByName(kept, allowMissingColumns=True)
         best_last = [F.col("document").isNotNull(), "fresh"]
-        answers = pick_last(both, ["request_id"], best_last, landed.columns)
+        answers = pick_last(both, ["request_id"], best_last, kept.columns)
 
     tally = landing.write(answers, runs)
     log.info("Landed %d documents of %d runs in %s", tally.documents, len(runs), folder)

@@ -1,6 +1,7 @@
-"""Keeping tables with one current row per event, and a summary of them, up to date.
+"""Keeping a table with one current row per event, and a summary of it, up to date.
 
-Each job folds any number of runs into one merge, and can be repeated without effect.
+Each job folds any number of runs into one merge, and can be repeated without changing a row.
+Events are stored by the period in which they happened, since runs mostly touch the latest ones.
 """
 
 import datetime as dt
@@ -11,14 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, LongType, StringType, StructType
 
 from quakelake.algorithms.groups import same_key
-from quakelake.functions.times import date_month, text_month
 from quakelake.operators import snapshots
 from quakelake.operators.flatten import LoadTime, with_area, with_load_time
 from quakelake.operators.reports import event_date
 from quakelake.operators.revisions import current_events, is_newer, newest_of_runs
 from quakelake.schema import EVENT_KEY, WAREHOUSE_SCHEMA, struct_of
 from quakelake.scratch import materialize
-from quakelake.sources.keyed_table import KeyedTable
+from quakelake.sources.keyed_table import Changes, Grain, KeyedTable
+
+_CURRENT_SCHEMA = struct_of(WAREHOUSE_SCHEMA, written_on=DateType())
+
+_GROUP = ["earthquake_date", "area"]
+_SUMMARY_SCHEMA = struct_of(
+    earthquake_date=DateType(),
+    area=StringType(),
+    events=LongType(),
+    avg_mag=DoubleType(),
+    max_mag=FloatType(),
+)
+_SUMMARY_INPUTS = ("updated", "time", "mag", "area")
 
 
 class CurrentEvents:
@@ -27,8 +39,8 @@ class CurrentEvents:
     `written_on` is the date of the run that wrote a row; null for the rows it started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = _event_table(spark, folder, struct_of(WAREHOUSE_SCHEMA, written_on=DateType()))
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain = Grain.MONTH):
+        self._table = KeyedTable(spark, folder, _CURRENT_SCHEMA, EVENT_KEY, F.col("time"), grain)
 
     def read(self) -> DataFrame:
         """The stored events."""
@@ -41,7 +53,7 @@ class CurrentEvents:
 
     def upsert_runs(self, batch: DataFrame, load_time: LoadTime = None) -> None:
         """Merge flat events that have a `run_date`. Only a strictly newer one replaces a row."""
-        self._table.merge(self._stamped(newest_of_runs(batch), load_time), replace_if=_is_revision())
+        self._table.merge(_as_written(newest_of_runs(batch), load_time), replace_if=_is_revision())
 
     def sync_snapshots(
         self, documents: DataFrame, run_dates: Sequence[dt.date], load_time: LoadTime = None
@@ -54,15 +66,11 @@ class CurrentEvents:
         documents = documents.where(F.col("run_date").isin(list(run_dates)))
         changes = snapshots.net_changes(materialize(snapshots.listing(documents)), run_dates)
         self._table.merge(
-            self._stamped(changes, load_time),
+            _as_written(changes, load_time),
             delete=F.col("withdrawn") & ~F.col("relisted"),
             replace_if=F.col("new.withdrawn") | _is_revision(),
         )
 
-    @staticmethod
-    def _stamped(events: DataFrame, load_time: LoadTime) -> DataFrame:
-        return with_load_time(with_area(events), load_time).withColumnRenamed("run_date", "written_on")
-
 
 class DailySummary:
     """A stored count of current events, with their magnitudes, per day and area.
@@ -71,22 +79,12 @@ class DailySummary:
     columns that the summary depends on are stored with it, and affected groups are counted anew.
     """
 
-    _GROUP = ["earthquake_date", "area"]
-    _INPUTS = ["updated", "time", "mag"]
-    _SCHEMA = struct_of(
-        earthquake_date=DateType(),
-        area=StringType(),
-        events=LongType(),
-        avg_mag=DoubleType(),
-        max_mag=FloatType(),
-    )
-
-    def __init__(self, spark: SparkSession, folder: str):
-        narrow = StructType([WAREHOUSE_SCHEMA[name] for name in (*EVENT_KEY, *self._INPUTS, "area")])
-        self._events = _event_table(spark, f"{folder}/events", narrow)
-        month = date_month(F.col("earthquake_date"))
+    def __init__(self, spark: SparkSession, folder: str, grain: Grain = Grain.MONTH):
+        inputs = StructType([WAREHOUSE_SCHEMA[name] for name in (*EVENT_KEY, *_SUMMARY_INPUTS)])
+        time, date = F.col("time"), F.col("earthquake_date")
+        self._events = KeyedTable(spark, f"{folder}/events", inputs, EVENT_KEY, time, grain)
         self._summary = KeyedTable(
-            spark, f"{folder}/summary", self._SCHEMA, self._GROUP, month, month_in_key=True
+            spark, f"{folder}/summary", _SUMMARY_SCHEMA, _GROUP, date, grain, date_in_key=True
         )
 
     def read(self) -> DataFrame:
@@ -95,41 +93,38 @@ class DailySummary:
 
     def start_from_history(self, history: DataFrame) -> None:
         """Summarise the append-only table, unless a summary is stored already."""
-        self._events.create(with_area(current_events(history, *self._INPUTS, "place")))
-        self._summary.create(self._summarise(self._events.read().select("*", event_date())))
+        self._events.create(current_events(with_area(history), *_SUMMARY_INPUTS))
+        self._summary.create(_summarise(self._events.read()))
 
     def refresh(self, batch: DataFrame) -> None:
         """Apply daily runs, changing only the groups that their events leave or enter."""
-        incoming = newest_of_runs(batch.select("run_date", *EVENT_KEY, *self._INPUTS, "place"))
-        changes = self._events.compare(with_area(incoming), replace_if=_is_revision())
-        if not changes.months:
-            return
-        superseded = self._events.read(changes.months).join(changes.rows, list(EVENT_KEY), "semi")
-        moved = [rows.select(event_date(), "area") for rows in (superseded, changes.rows)]
-        affected = moved[0].union(moved[1]).distinct().alias("affected")
-        members = (
-            self._events.preview(changes)
-            .select(event_date(), "area", "code", "mag")
-            .alias("member")
-            .join(affected, same_key("member", "affected", self._GROUP), "semi")
-        )
-        # A row without a code counts nothing, and keeps an emptied group in the result.
-        recounted = self._summarise(members.unionByName(affected, allowMissingColumns=True))
-        # The summary goes first: after a stop in between, the same changes are found again.
-        self._summary.merge(recounted, delete=F.col("events") == 0)
-        self._events.apply(changes)
-
-    def _summarise(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(*self._GROUP).agg(
-            F.count("code").alias("events"),
-            F.avg("mag").alias("avg_mag"),
-            F.max("mag").alias("max_mag"),
+        incoming = with_area(batch).select("run_date", *EVENT_KEY, *_SUMMARY_INPUTS)
+        changes = self._events.compare(newest_of_runs(incoming), replace_if=_is_revision())
+        if changes.periods:
+            # The summary goes first: after a stop in between, the same changes are found again.
+            self._summary.merge(self._recount(changes), delete=F.col("events").isNull())
+            self._events.apply(changes)
+
+    def _recount(self, changes: Changes) -> DataFrame:
+        """The new summary row of every affected group; one of nulls if the group is emptied."""
+        stored = self._events.read(changes.periods)
+        superseded = stored.join(changes.rows, list(EVENT_KEY), "left_semi")
+        left, entered = (rows.select(event_date(), "area") for rows in (superseded, changes.rows))
+        affected = left.union(entered).distinct().alias("affected")
+        recounted = _summarise(self._events.preview(changes)).alias("recounted")
+        return affected.join(recounted, same_key("affected", "recounted", _GROUP), "left").select(
+            "affected.*", "events", "avg_mag", "max_mag"
         )
 
 
-def _event_table(spark: SparkSession, folder: str, schema: StructType) -> KeyedTable:
-    """Events by the month in which they happened, since runs mostly touch the latest months."""
-    return KeyedTable(spark, folder, schema, EVENT_KEY, text_month("time"))
+def _summarise(events: DataFrame) -> DataFrame:
+    return events.groupBy(event_date(), "area").agg(
+        F.count("*").alias("events"), F.avg("mag").alias("avg_mag"), F.max("mag").alias("max_mag")
+    )
+
+
+def _as_written(events: DataFrame, load_time: LoadTime) -> DataFrame:
+    return with_load_time(with_area(events), load_time).withColumnRenamed("run_date", "written_on")
 
 
 def _is_revision() -> Column:

@@ -39,12 +39,14 @@ def intensity_inputs(events: DataFrame) -> DataFrame:
 def fit_intensity(inputs: DataFrame) -> IntensityModel | None:
     """Least squares over the events with a `cdi`, in one pass. None without a single solution."""
     values = {"m": F.col("mag"), "d": F.col("log_depth"), "y": F.col("cdi").cast("double")}
-    means = [F.avg(value).alias(name) for name, value in values.items()]
-    covariances = [
+    both_vary = (F.min("mag") < F.max("mag")) & (F.min("log_depth") < F.max("log_depth"))
+    statistics = [F.count("*").alias("n"), both_vary.alias("both_vary")]
+    statistics += [F.avg(value).alias(name) for name, value in values.items()]
+    statistics += [
         F.covar_pop(values[a], values[b]).alias(a + b) for a, b in ("mm", "md", "dd", "my", "dy")
     ]
-    s = inputs.where(F.col("cdi").isNotNull()).agg(F.count("*").alias("n"), *means, *covariances).first()
-    if s.n < 3 or (determinant := s.mm * s.dd - s.md**2) <= _COLLINEAR * s.mm * s.dd:
+    s = inputs.where(F.col("cdi").isNotNull()).agg(*statistics).first()
+    if not s.both_vary or (determinant := s.mm * s.dd - s.md**2) <= _COLLINEAR * s.mm * s.dd:
         log.warning("%d reported intensities do not determine the model", s.n)
         return None
     per_mag = (s.my * s.dd - s.dy * s.md) / determinant

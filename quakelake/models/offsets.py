@@ -7,6 +7,7 @@ weighted by shared shocks, and b holds each network's summed excess over its par
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +61,8 @@ def _solve_dense(graph: DataFrame) -> DataFrame:
     shared[rows, nets.get_indexer(edges["partner"])] = edges["pairs"]
     excess = edges.groupby(rows)["excess"].sum().to_numpy(float)
     offsets = np.linalg.solve(np.diag(1 + shared.sum(axis=1)) - shared, excess)
-    solution = list(zip(nets, offsets.tolist()))
-    return graph.sparkSession.createDataFrame(solution, "net string, mag_offset double")
+    solution = pa.table({"net": pa.array(nets, pa.string()), "mag_offset": offsets})
+    return graph.sparkSession.createDataFrame(solution)
 
 
 def _solve_by_conjugate_gradients(graph: DataFrame) -> DataFrame:

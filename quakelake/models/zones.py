@@ -1,13 +1,15 @@
 """Geographic zones learned from epicentres by spherical k-means.
 
-Many starts are tried on a coarse world grid, whose size does not depend on the catalog. The best
-one is then refined by Lloyd's algorithm over all positions, which takes very few passes.
+Several starts are tried on a coarse world grid, whose size does not depend on the catalog. The best
+one is then refined by Lloyd's algorithm over all positions, which takes only a few passes.
 """
 
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions import geo
@@ -22,16 +24,15 @@ _STARTS = 8
 _MAX_PASSES = 100
 
 # The zones are final once no centre is farther than this from the mean of its events.
-_SETTLED_KM = 25.0
+_SETTLED_KM = 40.0
 
 
 def epicentres(events: DataFrame) -> DataFrame:
     """The key and the unit vector of every located event."""
-    latitude, longitude = geo.latitude(), geo.longitude()
+    lat, lon = geo.latitude(), geo.longitude()
     # One place must give one vector: all longitudes meet at a pole, and 180 is -180.
-    canonical = F.when(F.abs(latitude) == 90, 0.0).when(longitude == 180, -180.0).otherwise(longitude)
-    vector = geo.cartesian(latitude, canonical, radius=1.0)
-    return events.where(geo.is_located()).select(*EVENT_KEY, *vector)
+    lon = F.when(F.abs(lat) == 90, 0.0).when(lon == 180, -180.0).otherwise(lon)
+    return events.where(geo.is_located()).select(*EVENT_KEY, *geo.cartesian(lat, lon, radius=1.0))
 
 
 def fit_zones(vectors: DataFrame, zones: int = 32, seed: int = 0) -> DataFrame:
@@ -39,56 +40,66 @@ def fit_zones(vectors: DataFrame, zones: int = 32, seed: int = 0) -> DataFrame:
 
     `vectors` is read once per pass, so store it first.
     """
-    cell = F.struct(*[F.floor(F.col(axis) / _SEED_CELL) for axis in XYZ])
-    centres = _best_start(_vector_sums(vectors, cell)[1], zones, np.random.default_rng(seed))
+    _, cell_sums = _vector_sums(vectors, *[F.floor(F.col(axis) / _SEED_CELL) for axis in XYZ])
+    if len(cell_sums) <= zones and len(positions := _positions(vectors, zones + 1)) <= zones:
+        centres = positions
+    else:
+        start = _best_start(cell_sums, zones, np.random.default_rng(seed))
+        centres = _refine(vectors, start, zones)
+    columns = {"zone": np.arange(len(centres), dtype=np.int32)} | dict(zip(XYZ, centres.T))
+    return vectors.sparkSession.createDataFrame(pa.table(columns))
+
+
+def assign_zones(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each event's nearest `zone`, with that zone's `centre_lat` and `centre_lon`."""
+    points = np.array([row[1:] for row in sorted(centres.select("zone", *XYZ).collect())])
+    listed = ", ".join(f"array({x!r}D, {y!r}D, {z!r}D)" for x, y, z in points.tolist())
+    centre = F.get(F.expr(f"array({listed})").cast("array<array<double>>"), "zone")
+    lat, lon = geo.direction(centre[0], centre[1], centre[2])
+    return _with_nearest(vectors, points).select(
+        *EVENT_KEY, "zone", lat.alias("centre_lat"), lon.alias("centre_lon")
+    )
+
+
+def _refine(vectors: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
+    """Lloyd's algorithm. A missing or emptied zone starts anew at a position far from the rest."""
     for _ in range(_MAX_PASSES):
-        if not len(centres):
-            break
-        centres = _with_outliers(vectors, centres, zones)
-        occupied, sums = _vector_sums(vectors, _nearest(centres)["zone"])
+        if missing := zones - len(centres):
+            apart = _with_nearest(vectors.select(*XYZ).distinct(), centres)
+            farthest = apart.orderBy(F.desc("distance"), *XYZ).select(*XYZ).take(missing)
+            centres = np.vstack([centres, *farthest])
+        occupied, sums = _vector_sums(_with_nearest(vectors, centres), F.col("zone"))
         means = _unit(sums)
         shift_km = np.linalg.norm(means - centres[occupied], axis=1).max() * geo.EARTH_RADIUS_KM
-        if len(occupied) == len(centres) and shift_km <= _SETTLED_KM:
-            break
+        if len(occupied) == zones and shift_km <= _SETTLED_KM:
+            return centres
         centres = means
-    else:
-        log.warning("The zones had not settled after %d passes", _MAX_PASSES)
-    return _as_table(vectors.sparkSession, centres)
+    log.warning("The zones had not settled after %d passes", _MAX_PASSES)
+    return centres
 
 
-def assign_zones(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each event's nearest `zone`, with that zone's `centre_lat` and `centre_lon`."""
-    points = np.array([tuple(row) for row in centres.orderBy("zone").select(*XYZ).collect()])
-    zoned = vectors.withColumn("zone", _nearest(points)["zone"])
-    centre = F.get(F.lit(points.tolist()).cast("array<array<double>>"), "zone")
-    latitude, longitude = geo.direction(centre[0], centre[1], centre[2])
-    return zoned.select(*EVENT_KEY, "zone", latitude.alias("centre_lat"), longitude.alias("centre_lon"))
+def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the index `zone` of the nearest centre, and the squared straight `distance` to it."""
 
+    # As a column expression, 32 distances would make a method too long for the JVM to compile.
+    @F.pandas_udf("zone int, distance double")
+    def nearest(positions: pd.DataFrame) -> pd.DataFrame:
+        squares = ((positions.to_numpy()[:, None] - centres) ** 2).sum(axis=2)
+        return pd.DataFrame({"zone": squares.argmin(axis=1), "distance": squares.min(axis=1)})
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The index `zone` of the nearest centre, and the squared straight `distance` to it."""
-    squares = [
-        " + ".join(f"({axis} - {part!r}D) * ({axis} - {part!r}D)" for axis, part in zip(XYZ, centre))
-        for centre in centres.tolist()
-    ]
-    distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
-    zone = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-    return F.struct(zone.alias("zone"), F.array_min(distances).alias("distance"))
+    found = vectors.withColumn("nearest", nearest(F.struct(*XYZ)))
+    return found.select(*vectors.columns, "nearest.*")
 
 
-def _vector_sums(vectors: DataFrame, group: Column) -> tuple[list, np.ndarray]:
-    """The values of `group`, which must be few, in order, and the summed vectors of each."""
-    rows = sorted(vectors.groupBy(group).agg(*[F.sum(axis) for axis in XYZ]).collect())
-    return [row[0] for row in rows], np.array([row[1:] for row in rows]).reshape(-1, len(XYZ))
+def _vector_sums(vectors: DataFrame, *keys: Column) -> tuple[list, np.ndarray]:
+    """The first key and the summed vectors of each group, in key order. Groups must be few."""
+    rows = sorted(vectors.groupBy(*keys).agg(*[F.sum(axis) for axis in XYZ]).collect())
+    sums = np.array([row[len(keys) :] for row in rows]).reshape(-1, len(XYZ))
+    return [row[0] for row in rows], sums
 
 
-def _with_outliers(vectors: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
-    """The centres, filled up to `zones` with the positions that are farthest from them."""
-    if len(centres) == zones:
-        return centres
-    apart = vectors.select(*XYZ).distinct().withColumn("distance", _nearest(centres)["distance"])
-    farthest = apart.where(F.col("distance") > 0).orderBy(F.desc("distance"), *XYZ)
-    return np.vstack([centres, *farthest.select(*XYZ).take(zones - len(centres))])
+def _positions(vectors: DataFrame, at_most: int) -> np.ndarray:
+    return np.array(sorted(vectors.select(*XYZ).distinct().take(at_most))).reshape(-1, len(XYZ))
 
 
 def _best_start(sums: np.ndarray, zones: int, random: np.random.Generator) -> np.ndarray:
@@ -98,11 +109,11 @@ def _best_start(sums: np.ndarray, zones: int, random: np.random.Generator) -> np
         return points
 
     def one_run() -> np.ndarray:
-        centres, distance = [], np.full(len(points), 4.0)
+        seeds, distance = [], np.full(len(points), 4.0)
         for _ in range(zones):
-            centres.append(random.choice(points, p=weights * distance / (weights @ distance)))
-            distance = np.minimum(distance, ((points - centres[-1]) ** 2).sum(axis=1))
-        centres, zone = np.array(centres), None
+            seeds.append(random.choice(points, p=weights * distance / (weights @ distance)))
+            distance = np.minimum(distance, ((points - seeds[-1]) ** 2).sum(axis=1))
+        centres, zone = np.array(seeds), None
         for _ in range(_MAX_PASSES):
             previous, zone = zone, (points @ centres.T).argmax(axis=1)
             if np.array_equal(zone, previous):
@@ -111,14 +122,11 @@ def _best_start(sums: np.ndarray, zones: int, random: np.random.Generator) -> np
             centres = _unit(totals[np.unique(zone)])
         return centres
 
-    return max((one_run() for _ in range(_STARTS)), key=lambda c: (sums @ c.T).max(axis=1).sum())
+    def closeness(centres: np.ndarray) -> float:
+        return (sums @ centres.T).max(axis=1).sum()
+
+    return max((one_run() for _ in range(_STARTS)), key=closeness)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _as_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
-    listed = F.posexplode(F.lit(centres.tolist()).cast("array<array<double>>"))
-    rows = spark.range(1, numPartitions=1).select(listed.alias("zone", "vector"))
-    return rows.select("zone", *[rows.vector[index].alias(axis) for index, axis in enumerate(XYZ)])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.groups import pick_first
-from quakelake.algorithms.ordering import integer_chunks, median, with_neighbours, with_running_total
+from quakelake.algorithms.ordering import integer_chunks, median, with_neighbours
 from quakelake.functions.times import text_date, text_seconds, utc_text
 from quakelake.operators.reports import RECENT_DAYS, event_date
 
@@ -92,21 +92,27 @@ def interevent_times(events: DataFrame) -> DataFrame:
         _waits(F.lit(0), start=t, n=F.col("events") - 1),
     )
     histogram = (
-        with_neighbours(seconds, ["area"], "t", integer_chunks(20), ["t"])
+        with_neighbours(seconds, ["area"], "t", integer_chunks(20))
         .select("area", F.inline(waits))
         .where(F.col("n") > 0)
         .groupBy("area", "wait")
         .agg(F.sum("n").alias("n"), F.min("start").alias("start"))
     )
     # An area's waits add up to its time span, so even 10,000 years allow for less than a million
-    # different lengths. The histogram needs no chunks.
-    ranked = with_running_total(histogram, ["area"], "wait", "n", [])
-
-    wait, gaps = F.col("wait").cast("double"), F.sum("n")
-    mean = F.sum(wait * F.col("n")) / gaps
-    variance = F.greatest(F.sum(wait * wait * F.col("n")) / gaps - mean * mean, F.lit(0.0))
-    return ranked.groupBy("area").agg(
-        gaps.alias("gaps"),
+    # different lengths. The histogram is safe to put in a window.
+    in_area = Window.partitionBy("area")
+    ranked = histogram.withColumns(
+        {
+            "before": F.sum("n").over(in_area.orderBy("wait")) - F.col("n"),
+            "total": F.sum("n").over(in_area),
+        }
+    )
+
+    wait, n, mean = F.col("wait"), F.col("n"), F.first("mean")
+    centred = ranked.withColumn("mean", F.sum(wait * n).over(in_area) / F.col("total"))
+    variance = F.sum(F.pow(wait - F.col("mean"), 2) * n) / F.sum(n)
+    return centred.groupBy("area").agg(
+        F.sum(n).alias("gaps"),
         mean.alias("mean_s"),
         median("wait").alias("median_s"),
         F.try_divide(F.sqrt(variance), mean).alias("variation"),

@@ -1,6 +1,8 @@
 """From feed documents to features. The input has one JSON text per row in `document`."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions import feed_json
@@ -15,10 +17,7 @@ def parse_documents(documents: DataFrame, *, known_json: bool = True) -> DataFra
     Landing lets only valid JSON through. For other text pass `known_json=False`, which costs a
     further pass and gives the reason `not_json` and no entries where it applies.
     """
-    document = F.col("document")
-    entries = feed_json.feature_entries(document)
-    if not known_json:
-        entries = F.when(feed_json.is_json(document), entries)
+    entries = _entries() if known_json else F.when(feed_json.is_json(F.col("document")), _entries())
     first_fault = F.get(F.array_compact("entries.fault"), 0)
     reason = F.when(F.col("entries").isNull(), NOT_JSON).otherwise(first_fault)
     return documents.withColumn("entries", evaluated_once(entries)).withColumn("reason", reason)
@@ -101,3 +100,9 @@ def property_types(responses: DataFrame) -> DataFrame:
         )
         .withColumn("known", F.col("property").isin(*PROPERTIES))
     )
+
+
+@cache
+def _entries() -> Column:
+    """Built once, because every operation on a column is a call into the JVM."""
+    return feed_json.feature_entries(F.col("document"))

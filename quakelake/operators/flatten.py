@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ def flatten(features: DataFrame, *keep: Column | str, strict: bool = False) -> D
     if strict:
         failure = F.raise_error(F.concat(F.lit("Broken feature: "), _fault()))
         usable = F.when(usable, True).otherwise(failure)
-    properties = [_flat_property(name).alias(name) for name in PROPERTIES]
-    return features.where(usable).select(*keep, *properties, named_point().alias("geometry"))
+    return features.where(usable).select(*keep, *_event_columns())
 
 
 def broken_features(features: DataFrame) -> DataFrame:
@@ -67,6 +67,13 @@ def _fault() -> Column:
     return shape_fault(F.col("properties"), F.col("geometry"))
 
 
+@cache
+def _event_columns() -> tuple[Column, ...]:
+    """Built once, because every operation on a column is a call into the JVM."""
+    properties = [_flat_property(name).alias(name) for name in PROPERTIES]
+    return (*properties, named_point().alias("geometry"))
+
+
 def _flat_property(name: str) -> Column:
     value = F.col(f"properties.{name}")
     if PROPERTIES[name] is MEASURE:

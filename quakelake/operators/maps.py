@@ -83,7 +83,7 @@ def area_footprints(events: DataFrame) -> DataFrame:
     length = norm([F.col(name) for name in sums])
     to_centre = norm([F.col(axis) - F.try_divide(f"sum_{axis}", length) for axis in XYZ])
     areas = (
-        with_group_totals(vectors, ["area"], spread_by=["net", "code"], **sums)
+        with_group_totals(materialize(vectors), ["area"], spread_by=["net", "code"], **sums)
         .groupBy("area")
         .agg(
             F.count("*").alias("events"),

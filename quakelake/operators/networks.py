@@ -8,6 +8,7 @@ from quakelake.algorithms.ordering import integer_chunks, value_at_rank, with_ru
 from quakelake.functions.events import list_entries
 from quakelake.functions.times import SECONDS_PER_DAY
 from quakelake.operators.revisions import ARRIVAL_ORDER
+from quakelake.scratch import materialize
 
 _MICROS = 1_000_000
 
@@ -45,7 +46,7 @@ def product_coverage(events: DataFrame) -> DataFrame:
     # Every event also lists the empty product, whose count is thus the network's total.
     products = F.explode(F.array_append(list_entries("types"), ""))
     is_total = F.col("product") == ""
-    counts = (
+    counts = materialize(
         events.select("net", "mag", products.alias("product"))
         .groupBy("net", "product")
         .agg(F.count("*").alias("events"), F.min("mag").alias("least_mag"))

@@ -41,19 +41,25 @@ def monthly_rollup(events: DataFrame) -> DataFrame:
         "strong": mag > STRONG_MAG,
         "unrated": mag.isNull(),
     }
-    cells = events.groupBy(_region(), text_month("time").alias("month")).agg(
-        *[F.count_if(member).alias(band) for band, member in bands.items()], F.sum(mag).alias("mags")
+    sums = [F.sum(name).alias(name) for name in (*bands, "mags")]
+    level = F.get(F.lit(["region_month", "region", "month", "all"]), F.grouping_id().cast("int"))
+    levels = (
+        events.groupBy(_region(), text_month("time").alias("month"))
+        .agg(*[F.count_if(rule).alias(band) for band, rule in bands.items()], F.sum(mag).alias("mags"))
+        .cube("region", "month")
+        .agg(level.alias("level"), *sums)
+    )
+    # The cube of an empty table has no grand total, so one of zeros is always added to it.
+    zeros = events.sparkSession.range(1, numPartitions=1).select(
+        F.lit("all").alias("level"), *[F.lit(0).alias(band) for band in bands]
+    )
+    return (
+        levels.unionByName(zeros, allowMissingColumns=True)
+        .groupBy("level", "region", "month")
+        .agg(*sums)
+        .withColumn("avg_mag", F.try_divide("mags", F.col("events") - F.col("unrated")))
+        .drop("mags")
     )
-    totals = [_sum_or_zero(band).alias(band) for band in bands]
-    totals.append(F.try_divide(F.sum("mags"), F.sum("events") - F.sum("unrated")).alias("avg_mag"))
-
-    level = F.get(F.lit(["region_month", "region", "month"]), F.grouping_id().cast("int"))
-    sets = [("region", "month"), ("region",), ("month",)]
-    subtotals = cells.groupingSets(sets, "region", "month").agg(level.alias("level"), *totals)
-    # Unlike the empty grouping set, a plain aggregate gives its row for an empty table too.
-    grand_total = cells.agg(F.lit("all").alias("level"), *totals)
-    levels = subtotals.unionByName(grand_total, allowMissingColumns=True)
-    return levels.select("level", "region", "month", *bands, "avg_mag")
 
 
 def impact(events: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ from quakelake.functions.events import has_plausible_mag
 from quakelake.functions.times import text_month
 from quakelake.schema import EVENT_KEY
 
-# The order of an event's stored rows, and of its live deliveries. A null `updated` comes first.
+# The order of an event's stored rows, in which a null `updated` comes first.
 STORED_ORDER = ("updated", "insert_dt")
+
+# The order in which the live feed delivered its rows.
 ARRIVAL_ORDER = ("received_at", "receipt_id")
-DELIVERED_ORDER = ("properties.updated", *ARRIVAL_ORDER)
 
 # The event key for grouping. Spark sorts faster when the more varied column leads.
 BY_EVENT = ("code", "net")
@@ -69,7 +70,7 @@ def version_history(features: DataFrame) -> DataFrame:
     )
     versions = pick_first(deliveries, ["id", "valid_from"], ARRIVAL_ORDER, TRACKED)
     differing = [F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in TRACKED]
-    return with_neighbours(versions, ["id"], "valid_from", integer_chunks(22), TRACKED).select(
+    return with_neighbours(versions, ["id"], "valid_from", integer_chunks(22)).select(
         "id",
         F.col("ordinal").cast("int").alias("version"),
         "valid_from",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions import places
-from quakelake.functions.times import date_month
+from quakelake.functions.times import text_month
 from quakelake.operators.quality import load_date
 from quakelake.schema import EVENT_KEY
 
@@ -46,7 +46,8 @@ def estimate_events(sketches: DataFrame) -> DataFrame:
             F.hll_union_agg("sketch", allowDifferentLgConfigK=True).alias("sketch"),
         )
 
-    months = merged(sketches, "net_month", "net", date_month(F.col("load_date")).alias("load_month"))
+    load_month = text_month(F.col("load_date").cast("string")).alias("load_month")
+    months = merged(sketches, "net_month", "net", load_month)
     networks = merged(months, "net", "net")
     levels = months.unionByName(networks, True).unionByName(merged(networks, "all"), True)
     events = F.hll_sketch_estimate("sketch").alias("events")

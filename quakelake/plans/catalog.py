@@ -13,6 +13,7 @@ from quakelake.operators.flatten import spread_geometry
 from quakelake.plans import sql
 from quakelake.plans.common import archive
 from quakelake.scratch import materialize, new_folder
+from quakelake.sources.fetch import fetch_documents
 from quakelake.sources.files import store
 from quakelake.sources.inputs import FEED_FEATURES, FEED_REQUESTS, QUAKE_BATCH, QUAKE_HISTORY
 from quakelake.sources.landing import MONTHLY_FEED, in_runs, runs_of
@@ -57,7 +58,8 @@ def monthly_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start_from_history(QUAKE_HISTORY.read(spark, data_dir))
     requests = _monthly_requests(spark, data_dir)
     run_dates = [run.run_date for run in runs_of(requests)]
-    table.sync_snapshots(archive(spark, data_dir).documents(requests), run_dates, SCHEDULED_LOAD_TIME)
+    documents = fetch_documents(requests, archive(spark, data_dir))
+    table.sync_snapshots(documents, run_dates, SCHEDULED_LOAD_TIME)
     return table.read().select("net", "code", "updated", "written_on")
 
 
@@ -140,10 +142,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the source added, revised and withdrew between its two latest past-month snapshots."""
     requests = _monthly_requests(spark, data_dir)
     runs = runs_of(requests)[-2:]
-    listed = snapshots.listing(archive(spark, data_dir).documents(requests.where(in_runs(runs))))
+    documents = fetch_documents(requests.where(in_runs(runs)), archive(spark, data_dir))
     # With fewer than two runs, no URL is sound on both dates and the result is empty.
     *_, older, newer = [None, None, *[run.run_date for run in runs]]
-    return snapshots.diff_snapshots(materialize(listed), older, newer)
+    return snapshots.diff_snapshots(materialize(snapshots.listing(documents)), older, newer)
 
 
 SNAPSHOT_DIFF_SQL = f"""
@@ -169,7 +171,7 @@ FULL JOIN (FROM listed WHERE run_date = (SELECT max(run_date) FROM runs)) n USIN
 
 def table_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the past-month feed, and whether the table lacks them or is out of date."""
-    documents = archive(spark, data_dir).documents(_monthly_requests(spark, data_dir))
+    documents = fetch_documents(_monthly_requests(spark, data_dir), archive(spark, data_dir))
     return snapshots.reconcile(snapshots.listing(documents), QUAKE_HISTORY.read(spark, data_dir))
 
 

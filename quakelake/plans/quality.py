@@ -15,7 +15,7 @@ _LEAF_TYPES |= {f"geometry.{name}": "float" for name in COORDINATES}
 
 def table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored table's size, columns and types, and that area and load time are filled."""
-    as_stored = spark.read.parquet(QUAKE_HISTORY.path(data_dir))
+    as_stored = QUAKE_HISTORY.read_as_stored(spark, data_dir)
     return quality.check_table(with_area(as_stored) if "place" in as_stored.columns else as_stored)
 
 

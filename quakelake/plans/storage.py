@@ -13,7 +13,7 @@ from quakelake.plans import sql
 from quakelake.plans.common import warehouse_rows
 from quakelake.schema import WAREHOUSE_SCHEMA
 from quakelake.scratch import new_folder
-from quakelake.sources.inputs import QUAKE_BATCH
+from quakelake.sources.inputs import QUAKE_BATCH, QUAKE_HISTORY
 from quakelake.sources.json_lines import read_json_lines, write_json_lines
 from quakelake.sources.landing import DAILY_FEED, in_runs, runs_of
 from quakelake.sources.silver import silver_events
@@ -37,21 +37,19 @@ def silver_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.replace(events)
     latest = runs_of(events)[-1:]
     silver.replace(events.where(in_runs(latest)), latest)
-    return spread_geometry(silver.read().drop("feed"))
+    stored = silver.read(as_stored=True)
+    return spread_geometry(stored.select("run_date", *stored.drop(*silver.by).columns))
 
 
 SILVER_REWRITE_SQL = f"SELECT run_date, {sql.EVENT_COLUMNS}, area FROM {sql.BATCH}"
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the waiting runs to the silver layer, and read the latest without listing the others."""
-    silver = silver_events(spark, new_folder(spark, "silver"))
-    events = _daily_runs(spark, data_dir)
-    silver.replace(events)
-    return spread_geometry(silver.read(runs_of(events)[-1:]).drop("feed"))
+    """Read the stored events with the schema that their Parquet files have."""
+    return spread_geometry(QUAKE_HISTORY.read_as_stored(spark, data_dir))
 
 
-PARQUET_SCAN_SQL = f"{SILVER_REWRITE_SQL} WHERE run_date = (SELECT max(run_date) FROM quake_batch)"
+PARQUET_SCAN_SQL = f"SELECT {sql.EVENT_COLUMNS}, loaded_at AS insert_dt FROM {sql.ROWS}"
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from quakelake.operators.flatten import spread_geometry
 from quakelake.plans import sql
 from quakelake.scratch import new_folder
 from quakelake.sources.inputs import FEED_FEATURES, FEED_REQUESTS, FEED_RESPONSES, QUAKE_HISTORY
-from quakelake.streaming import ingest, monitors, swarms
+from quakelake.streaming import aftershocks, ingest, monitors, swarms
 from quakelake.streaming.runner import Runner
 
 _DELIVERIES_SQL = f"""(
@@ -18,7 +18,8 @@ _DELIVERIES_SQL = f"""(
 
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound past-day response as it arrives, exactly once, and return the table."""
-    responses, requests = FEED_RESPONSES.stream(spark, data_dir), FEED_REQUESTS.read(spark, data_dir)
+    responses = FEED_RESPONSES.stream(spark, data_dir)
+    requests = FEED_REQUESTS.read(spark, data_dir)
     table = ingest.load_responses(responses, requests, _runner(spark)).drain()
     return spread_geometry(table.drop("insert_dt"))
 
@@ -131,7 +132,8 @@ GROUP BY area, burst HAVING events >= 3
 
 def stream_aftershock_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strong event paired with the events that follow within a day and 50 km."""
-    return monitors.watch_aftershocks(FEED_FEATURES.stream(spark, data_dir), _runner(spark)).drain()
+    features = FEED_FEATURES.stream(spark, data_dir)
+    return aftershocks.watch_aftershocks(features, _runner(spark)).drain()
 
 
 STREAM_AFTERSHOCK_WATCH_SQL = f"""
@@ -143,4 +145,4 @@ WHERE a.mag > 5 AND a.id <> b.id AND {sql.km("a", "b")} <= 50
 
 
 def _runner(spark: SparkSession) -> Runner:
-    return Runner(new_folder(spark, "stream"))
+    return Runner(spark, new_folder(spark, "stream"))

@@ -45,15 +45,18 @@ class ReplaySource:
     responses: DataFrame
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        # Spark applies the filter on the rank before the shuffle too, so each task passes on
-        # at most `attempt` responses per request.
-        in_order = Window.partitionBy("request_id").orderBy("fetched_at", "response_id")
+        in_order = Window.partitionBy("request_id").orderBy(
+            F.asc_nulls_last("fetched_at"), "response_id"
+        )
+        # Spark applies the limit before the shuffle too, so each task passes on at most `attempt`
+        # responses per request.
         chosen = (
-            self.responses.join(requests, "request_id", "left_semi")
-            .withColumn("rank", F.row_number().over(in_order))
-            .where(F.col("rank") == attempt)
+            _recorded_answers(requests, self.responses)
+            .withColumn("turn", F.row_number().over(in_order))
+            .where(F.col("turn") <= attempt)
+            .where((F.col("turn") == attempt) | F.col("response_id").isNull())
         )
-        return _with_unanswered(requests, _judged(chosen))
+        return _judged(chosen.drop("turn", "fetched_at"))
 
 
 @dataclass(frozen=True)
@@ -66,17 +69,9 @@ class ArchiveSource:
     responses: DataFrame
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        return _with_unanswered(requests, self._choose(requests))
-
-    def documents(self, requests: DataFrame) -> DataFrame:
-        """The requests that have a good response, with its body as `document`."""
-        good = self._choose(requests).where(F.col("outcome") == OK)
-        return requests.join(good.select("request_id", good.body.alias("document")), "request_id")
-
-    def _choose(self, requests: DataFrame) -> DataFrame:
-        wanted = _judged(self.responses.join(requests, "request_id", "left_semi"))
+        answers = _judged(_recorded_answers(requests, self.responses))
         order = [F.col("outcome") == OK, "fetched_at", "response_id"]
-        return pick_last(wanted, ["request_id"], order, [*_ANSWER.names, "outcome"])
+        return pick_last(answers, ["request_id"], order, answers.drop("fetched_at").columns)
 
 
 @dataclass(frozen=True)
@@ -144,12 +139,19 @@ def fetch(
     return reduce(DataFrame.unionByName, finished, answers)
 
 
+def fetch_documents(requests: DataFrame, source: FeedSource) -> DataFrame:
+    """The requests that succeed at once, each with its body as `document`."""
+    answers = fetch(requests, source).where(F.col("outcome") == OK)
+    return answers.withColumnRenamed("body", "document")
+
+
 def _judged(responses: DataFrame) -> DataFrame:
     """Add the `outcome` of each response: only status 200 with a JSON body is `ok`."""
     outcome = F.coalesce(status_fault(), F.when(is_json(F.col("body")), OK).otherwise(NOT_JSON))
     return responses.withColumn("outcome", evaluated_once(outcome))
 
 
-def _with_unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    answers = answers.select("request_id", *_ANSWER.names, "outcome")
-    return requests.join(answers, "request_id", "left").fillna({"outcome": NO_ANSWER})
+def _recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each request with each of its responses, and once more with nulls for getting none."""
+    recorded = responses.select("request_id", "fetched_at", *_ANSWER.names)
+    return requests.join(recorded, "request_id").unionByName(requests, allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Partitioned folders and small marker files on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(0).select(*columns).limit(0)
 
 
@@ -67,6 +67,7 @@ class PartitionedFolder:
     schema: StructType
     by: Sequence[str]
     file_format: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, partition: tuple) -> str:
         """The folder of a partition, or of all partitions that begin with the given values."""
@@ -77,13 +78,18 @@ class PartitionedFolder:
         """Whether the partition was ever written."""
         return exists(self.spark, self.path(partition))
 
-    def read(self, partitions: Iterable[tuple] = ((),)) -> DataFrame:
-        """The rows of some partitions, by default of all. Only their folders are listed."""
-        paths = [self.path(partition) for partition in set(partitions) if self.has(partition)]
+    def read(self, partitions: Iterable[tuple] = ((),), *, as_stored: bool = False) -> DataFrame:
+        """The rows of some partitions, by default of all. Only their folders are listed.
+
+        With `as_stored`, the columns are those of the files and not the declared ones.
+        """
+        paths = sorted({self.path(partition) for partition in partitions if self.has(partition)})
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("basePath", self.root).load(sorted(paths)).select(*self.schema.names)
+        reader = self.spark.read.options(basePath=self.root, **self.read_options)
+        if as_stored:
+            return reader.load(paths, self.file_format)
+        return reader.load(paths, self.file_format, self.schema).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
@@ -100,7 +106,7 @@ class PartitionedFolder:
         Spark stages the new files and moves each folder into place whole, so `rows` may come
         from this very folder.
         """
-        stale = {tuple(partition) for partition in partitions if self.has(partition)}
+        stale = set(map(tuple, filter(self.has, partitions))) if self.has() else set()
         rows, written = measured(rows, n=F.count("*"), filled=F.collect_set(F.struct(*self.by)))
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for partition in stale.difference(map(tuple, written.get["filled"])):

@@ -23,6 +23,10 @@ class InputTable:
         """All rows of the table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows, with whatever columns and types the files really have."""
+        return spark.read.parquet(self.path(data_dir))
+
     def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 2**36) -> DataFrame:
         """The table's files as they arrive; a backlog comes in batches of about `batch_bytes`."""
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)

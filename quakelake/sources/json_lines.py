@@ -6,6 +6,10 @@ from pyspark.sql.types import StructType
 # Spark's default format would cut timestamps to milliseconds.
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# A line that does not fit the schema is an error, and a text may be of any length. By default
+# Spark turns such a line, or one with a text of over 20 million characters, into nulls.
+STRICT_READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Overwrite the folder with one JSON object per row. Null values are spelt out."""
@@ -13,5 +17,5 @@ def write_json_lines(rows: DataFrame, folder: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read JSON Lines with a declared schema. A line that does not fit it is an error."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_TIMESTAMPS).json(folder)
+    """Read JSON Lines with a declared schema."""
+    return spark.read.schema(schema).options(**STRICT_READING, **_TIMESTAMPS).json(folder)

@@ -1,41 +1,51 @@
-"""A Parquet table with one row per key, which merges update month by month.
+"""A Parquet table with one row per key, in which a merge rewrites only the periods it changes.
 
-    <folder>/current/month=2024-08/   the table, readable by any Parquet reader
-    <folder>/pending/month=2024-08/   the months that the latest merge produced
-    <folder>/unpublished.json         those months, until all of them are in `current`
+    <folder>/rows/period=2024-08/copy=0/   one of the period's two copies
+    <folder>/live-0.json, live-1.json      which copy of each period is the live one
 
-Plain Parquet cannot swap several folders in one step. A merge therefore writes its months to
-`pending` first and only then copies them over. If it is stopped in between, `read` takes those
-months from `pending` and the next merge finishes the copy, so no row is ever lost or doubled.
-One writer at a time is assumed.
+Plain Parquet cannot swap several folders in one step. So a merge writes each period to its spare
+copy, and then names the new copies in the spare note. Until that note is complete, readers see the
+table as it was, and a merge that is stopped has changed nothing. One writer at a time is assumed.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from enum import Enum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from quakelake.algorithms.groups import same_key
 from quakelake.schema import struct_of
-from quakelake.scratch import materialize_measured
-from quakelake.sources.files import PartitionedFolder, exists, read_note, write_note
+from quakelake.scratch import materialize_measured, measured
+from quakelake.sources.files import PartitionedFolder, read_note, write_note
+
+
+class Grain(Enum):
+    """The length of a period. Days make more folders than months, and smaller rewrites."""
+
+    MONTH = "yyyy-MM"
+    DAY = "yyyy-MM-dd"
+
+    def period(self, date: Column) -> Column:
+        """The name of the period that holds a date, or a UTC text."""
+        return F.coalesce(F.substring(date.cast("string"), 1, len(self.value)), F.lit("undated"))
 
 
 class Changes(NamedTuple):
-    """Rows to write or, where `deleted` is set, to remove, and the months that this touches."""
+    """Rows to write or, where `deleted` is set, to remove, and the periods that this touches."""
 
     rows: DataFrame
-    months: list[str]
+    periods: list[str]
 
 
 class KeyedTable:
-    """One row per value of `keys`, null being a value, stored by the text expression `month`.
+    """One row per value of `keys`, null being a value, stored by the period of its `date`.
 
-    If `month_in_key` is set, the month follows from the key, so a merge need not look for a
-    key in other months.
+    If `date_in_key` is set, the date follows from the key, so a merge need not look for a key in
+    other periods.
     """
 
     def __init__(
@@ -44,112 +54,120 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        month: Column,
+        date: Column,
+        grain: Grain = Grain.MONTH,
         *,
-        month_in_key: bool = False,
+        date_in_key: bool = False,
     ):
-        self.keys = list(keys)
-        self._spark = spark
-        self._columns = schema.names
-        self._month = F.coalesce(month, F.lit("undated"))
-        self._month_in_key = month_in_key
-        stored = struct_of(schema, month=StringType())
-        self._current = PartitionedFolder(spark, f"{folder}/current", stored, ["month"])
-        self._pending = PartitionedFolder(spark, f"{folder}/pending", stored, ["month"])
-        self._journal = f"{folder}/unpublished.json"
+        self._spark, self._folder = spark, folder
+        self._columns, self._keys = schema.names, list(keys)
+        self._period, self._date_in_key = grain.period(date), date_in_key
+        stored = struct_of(schema, period=StringType(), copy=IntegerType())
+        self._rows = PartitionedFolder(spark, f"{folder}/rows", stored, ["period", "copy"])
 
     def exists(self) -> bool:
         """Whether the table was created in full."""
-        return exists(self._spark, self._journal)
+        return self._live()[0] > 0
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows of the table. Does nothing if the table exists."""
         if not self.exists():
-            self._current.replace_all(self._by_month(rows))
-            write_note(self._spark, self._journal, "[]")
-
-    def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some months, by default of all."""
-        return self._stored(months).drop("month")
+            self._commit(rows, replacing=[])
 
-    def merge(self, rows: DataFrame, *, delete: Column | None = None, **rules) -> None:
-        """Insert, replace or delete one row per key, by the rules that `compare` describes."""
-        if self.exists():
-            self.apply(self.compare(rows, delete=delete, **rules))
-        else:
-            self.create(rows if delete is None else rows.where(~delete))
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some periods, by default of all."""
+        return self._stored(periods).drop("period")
 
-    def compare(
+    def merge(
         self,
         rows: DataFrame,
         *,
-        delete: Column | None = None,
+        delete: Column | bool = False,
         replace_if: Column | None = None,
         update: Mapping[str, Column] | None = None,
-    ) -> Changes:
-        """Work out what `rows`, at most one per key, would change, without changing it yet.
+    ) -> None:
+        """Apply `rows`, at most one per key, creating the table if need be.
 
         A row for which `delete` holds removes its key, and any other row with a new key is
         inserted. The rest replace the stored row if `replace_if` holds, by default always, taking
         the values in `update` instead of their own. Those two see the rows as `new` and `old`.
         """
-        self._publish()
-        deleted = F.lit(False) if delete is None else delete
+        if self.exists():
+            self.apply(self.compare(rows, delete=delete, replace_if=replace_if, update=update))
+        else:
+            self.create(rows.where(~F.lit(delete)))
+
+    def compare(
+        self,
+        rows: DataFrame,
+        *,
+        delete: Column | bool = False,
+        replace_if: Column | None = None,
+        update: Mapping[str, Column] | None = None,
+    ) -> Changes:
+        """What `merge` would change. Only the columns that the rules name are read for this."""
         rows, seen = materialize_measured(
-            rows.withColumns({"deleted": deleted, "month": self._month}),
-            months=F.collect_set("month"),
+            rows.withColumns({"deleted": F.lit(delete), "period": self._period}),
+            periods=F.collect_set("period"),
         )
-        if self._month_in_key and replace_if is None and not update:
-            return Changes(rows, sorted(seen["months"]))
+        if self._date_in_key and replace_if is None and not update:
+            return Changes(rows, seen["periods"])
 
         # The table shrinks to the incoming keys first, so a small batch does not shuffle it.
-        stored = self._stored(seen["months"] if self._month_in_key else None)
-        new, matching = rows.alias("new"), same_key("new", "old", self.keys)
+        stored = self._stored(seen["periods"] if self._date_in_key else None)
+        new, matching = rows.alias("new"), same_key("new", "old", self._keys)
         pairs = new.join(stored.alias("old").join(new, matching, "left_semi"), matching, "left")
 
-        known, deleted = F.col("old.month").isNotNull(), F.col("new.deleted")
+        known, deleted = F.col("old.period").isNotNull(), F.col("new.deleted")
         replaces = F.lit(True) if replace_if is None else replace_if
-        values = {name: F.col(f"new.{name}") for name in (*self._columns, "deleted", "month")}
+        values = {name: F.col(f"new.{name}") for name in (*self._columns, "deleted", "period")}
         for name, value in (update or {}).items():
             values[name] = F.when(known, value).otherwise(values[name])
         effective = pairs.where(F.when(known, deleted | replaces).otherwise(~deleted)).select(
             *[value.alias(name) for name, value in values.items()],
-            F.col("old.month").alias("old_month"),
+            F.col("old.period").alias("old_period"),
         )
         effective, seen = materialize_measured(
-            effective, entered=F.collect_set("month"), left=F.collect_set("old_month")
+            effective, entered=F.collect_set("period"), left=F.collect_set("old_period")
         )
         return Changes(effective, sorted({*seen["entered"], *seen["left"]}))
 
     def preview(self, changes: Changes) -> DataFrame:
-        """The rows that the touched months will hold once the changes are applied."""
-        stored, changed = self.read(changes.months).alias("old"), changes.rows.alias("new")
-        kept = stored.join(changed, same_key("old", "new", self.keys), "left_anti")
+        """The rows that the touched periods will hold once the changes are applied."""
+        stored, changed = self.read(changes.periods).alias("old"), changes.rows.alias("new")
+        kept = stored.join(changed, same_key("old", "new", self._keys), "left_anti")
         return kept.unionByName(changed.where(~F.col("deleted")).select(*self._columns))
 
     def apply(self, changes: Changes) -> None:
-        """Rewrite the touched months. The files of all other months stay as they are."""
-        if changes.months:
-            self._pending.replace_all(self._by_month(self.preview(changes)))
-            write_note(self._spark, self._journal, json.dumps(changes.months))
-            self._publish()
-
-    def _publish(self) -> None:
-        if months := self._unpublished():
-            self._current.replace(self._pending.read(), [(month,) for month in months])
-            write_note(self._spark, self._journal, "[]")
-
-    def _unpublished(self) -> list[str]:
-        # The note is only ever cut short before a copy begins or after it has ended.
-        note = read_note(self._spark, self._journal)
-        return json.loads(note) if note.endswith("]") else []
-
-    def _stored(self, months: Sequence[str] | None) -> DataFrame:
-        rows = self._current.read()
-        if unpublished := self._unpublished():
-            rows = rows.where(~F.col("month").isin(unpublished)).unionByName(self._pending.read())
-        return rows if months is None else rows.where(F.col("month").isin(list(months)))
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        """Gather each month into a few large files; Spark splits a big month over many tasks."""
-        return rows.select(*self._columns, self._month.alias("month")).hint("rebalance", "month")
+        """Rewrite the touched periods. The files of all other periods stay as they are."""
+        if changes.periods:
+            self._commit(self.preview(changes), replacing=changes.periods)
+
+    def _commit(self, rows: DataFrame, replacing: Sequence[str]) -> None:
+        version, live = self._live()
+        in_first_copy = [period for period, copy in live.items() if copy == 0]
+        # The hint gathers each period into a few large files, and splits a big one over tasks.
+        placed, written = measured(
+            rows.select(*self._columns, self._period.alias("period"))
+            .hint("rebalance", "period")
+            .withColumn("copy", F.col("period").isin(in_first_copy).cast("int")),
+            periods=F.collect_set("period"),
+        )
+        self._rows.replace(placed)
+        live = {period: copy for period, copy in live.items() if period not in replacing}
+        live |= {period: int(period in in_first_copy) for period in written.get["periods"]}
+        write_note(self._spark, self._note(version + 1), json.dumps([version + 1, live]))
+
+    def _live(self) -> tuple[int, dict[str, int]]:
+        """The number of the last commit whose note is complete, and each period's live copy."""
+        notes = [read_note(self._spark, self._note(version)) for version in (0, 1)]
+        complete = [tuple(json.loads(note)) for note in notes if note.endswith("]")]
+        return max(complete, default=(0, {}))
+
+    def _note(self, version: int) -> str:
+        return f"{self._folder}/live-{version % 2}.json"
+
+    def _stored(self, periods: Sequence[str] | None) -> DataFrame:
+        live = self._live()[1]
+        wanted = live.keys() if periods is None else live.keys() & periods
+        return self._rows.read([(period, live[period]) for period in wanted]).drop("copy")

@@ -19,6 +19,7 @@ from quakelake.functions.feed_json import single_line
 from quakelake.schema import struct_of
 from quakelake.scratch import measured
 from quakelake.sources.files import PartitionedFolder
+from quakelake.sources.json_lines import STRICT_READING
 
 # The names of the past-day and the past-month feed.
 DAILY_FEED = "all_day"
@@ -75,14 +76,18 @@ class Landing:
     """A landing folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folder = PartitionedFolder(spark, root, _LINE_SCHEMA, (*Run._fields, "kind"), "json")
+        by = (*Run._fields, "kind")
+        self._folder = PartitionedFolder(spark, root, _LINE_SCHEMA, by, "json", STRICT_READING)
 
     def has(self, run: Run) -> bool:
         """Whether the run was landed, even if all of its requests failed."""
         return self._folder.has(run)
 
-    def write(self, answers: DataFrame, runs: Iterable[Run]) -> Landed:
+    def write(self, answers: DataFrame, runs: Sequence[Run]) -> Landed:
         """Replace the runs' folders. An answer without a `document` is noted as a failure."""
+        if len(runs) > 1:
+            # Otherwise every task would write a small file to every run.
+            answers = answers.hint("rebalance", *Run._fields)
         document = F.col("document")
         kind = F.when(document.isNotNull(), _DOCUMENTS).otherwise(_FAILURES)
         lines, tally = measured(

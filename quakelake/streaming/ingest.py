@@ -5,21 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from quakelake.algorithms.groups import pick_last
-from quakelake.functions.times import text_month, utc_text
+from quakelake.functions.times import utc_text
 from quakelake.operators.documents import parse_documents, sound_features
 from quakelake.operators.flatten import broken_features, flatten, with_area
-from quakelake.operators.revisions import (
-    ARRIVAL_ORDER,
-    DELIVERED_ORDER,
-    current_events,
-    is_newer,
-)
+from quakelake.operators.revisions import ARRIVAL_ORDER, current_events, is_newer
 from quakelake.schema import EVENT_KEY, WAREHOUSE_SCHEMA, struct_of
 from quakelake.scratch import cached, materialize
 from quakelake.sources.fetch import status_fault
-from quakelake.sources.keyed_table import KeyedTable
 from quakelake.sources.landing import DAILY_FEED
-from quakelake.streaming.runner import BatchLog, LiveResult, Runner, mark_new_groups
+from quakelake.streaming.runner import LiveResult, Runner, first_in_this_batch, with_batch_time
 
 # A delivery is a new revision if it differs from all earlier ones in the id or one of these.
 REVISION_PROPERTIES = ("updated", "time", "mag", "place", "status")
@@ -34,18 +28,16 @@ def load_responses(
 
     Failed and unsound responses, and those to no known request, go to `refused` with a reason.
     """
-    spark = responses.sparkSession
     origin = struct_of(response_id=LongType(), run_date=DateType())
-    table = BatchLog(spark, runner.path("events"), struct_of(origin, WAREHOUSE_SCHEMA))
-    refusal = struct_of(origin, request_id=LongType(), reason=StringType())
-    refused = BatchLog(spark, runner.path("refused"), refusal)
+    table = runner.log("events", struct_of(origin, WAREHOUSE_SCHEMA))
+    refused = runner.log("refused", struct_of(origin, request_id=LongType(), reason=StringType()))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        early = F.when(F.col("feed").isNull(), UNKNOWN_REQUEST).otherwise(status_fault())
-        documents = batch.withColumn("document", F.when(early.isNull(), F.col("body")))
+        unread = F.when(F.col("feed").isNull(), UNKNOWN_REQUEST).otherwise(status_fault())
+        documents = batch.withColumn("document", F.when(unread.isNull(), F.col("body")))
         judged = parse_documents(documents, known_json=False).drop("body", "document")
         kept = [*origin.names, "insert_dt"]
-        with cached(judged.withColumn("reason", F.coalesce(early, "reason"))) as parsed:
+        with cached(judged.withColumn("reason", F.coalesce(unread, "reason"))) as parsed:
             table.write(with_area(flatten(sound_features(parsed, *kept), *kept)), batch_id)
             refused.write(parsed.where(F.col("reason").isNotNull()), batch_id)
 
@@ -62,8 +54,13 @@ def log_revisions(features: DataFrame, runner: Runner) -> LiveResult:
     delivered = features.where(F.col("properties").isNotNull()).select(
         "id", *[f"properties.{name}" for name in REVISION_PROPERTIES]
     )
-    log = BatchLog(features.sparkSession, runner.path("revisions"), delivered.schema)
-    first_seen = mark_new_groups(delivered, delivered.columns).where("is_new")
+    first_seen = (
+        with_batch_time(delivered)
+        .groupBy(*delivered.columns)
+        .agg(first_in_this_batch().alias("is_new"))
+        .where("is_new")
+    )
+    log = runner.log("revisions", delivered.schema)
     return LiveResult(runner.for_each_batch(first_seen, log.write), log.read)
 
 
@@ -73,20 +70,20 @@ def track_catalog(features: DataFrame, runner: Runner) -> LiveResult:
     The table is its own state: it also keeps `updated_ms` and `received_at`, by which a later
     batch knows whether it has something newer.
     """
-    spark = features.sparkSession
     order = ["updated_ms", *ARRIVAL_ORDER]
+    new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
 
     def as_events(rows: DataFrame) -> DataFrame:
-        return flatten(rows, "id", *[F.col(a).alias(b) for a, b in zip(DELIVERED_ORDER, order)])
+        return flatten(rows, "id", F.col("properties.updated").alias("updated_ms"), *ARRIVAL_ORDER)
 
     schema = as_events(features).schema
-    catalog = KeyedTable(spark, runner.path("catalog"), schema, ["id"], text_month("time"))
-    broken = BatchLog(spark, runner.path("broken"), broken_features(features).schema)
+    catalog = runner.table("catalog", schema, ["id"], F.col("time"), date_in_key=False)
+    broken = runner.log("broken", broken_features(features).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new, old = (F.struct(*[f"{side}.{name}" for name in order]) for side in ("new", "old"))
         broken.write(broken_features(batch), batch_id)
-        catalog.merge(pick_last(as_events(batch), ["id"], order, schema.names), replace_if=new > old)
+        newest = pick_last(as_events(batch), ["id"], order, schema.names)
+        catalog.merge(newest, replace_if=new > old)
 
     return LiveResult(runner.for_each_batch(features, upsert), catalog.read)
 
@@ -96,7 +93,7 @@ def tag_changes(features: DataFrame, history: DataFrame, runner: Runner) -> Live
 
     The comparison is with the warehouse table as it stands when the job starts.
     """
-    stored = materialize(current_events(history, "updated", "mag"))
+    stored = materialize(current_events(history, "updated", "mag")).withColumn("known", F.lit(True))
     delivered = features.select(
         "receipt_id",
         *[f"properties.{name}" for name in EVENT_KEY],
@@ -108,7 +105,7 @@ def tag_changes(features: DataFrame, history: DataFrame, runner: Runner) -> Live
         .when(is_newer(F.col("updated"), F.col("delivered")), "older")
         .otherwise("same")
     )
-    tagged = delivered.join(stored.withColumn("known", F.lit(True)), list(EVENT_KEY), "left").select(
+    tagged = delivered.join(stored, list(EVENT_KEY), "left").select(
         "receipt_id", *EVENT_KEY, change.alias("change"), F.col("mag").alias("stored_mag")
     )
     return runner.append_to_files(tagged, "changes")

@@ -1,27 +1,30 @@
-"""Streaming jobs that keep reports and alerts on the live feed."""
+"""Streaming aggregates of the live feed, each mirrored in a stored table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from quakelake.algorithms import cells
-from quakelake.algorithms.cells import Grid, lag
-from quakelake.functions import geo, places
+from quakelake.functions import places
 from quakelake.functions.events import STRONG_MAG
-from quakelake.functions.geo import XYZ
-from quakelake.functions.times import SECONDS_PER_DAY, date_month, utc_date, utc_month
-from quakelake.operators.revisions import ARRIVAL_ORDER, DELIVERED_ORDER
-from quakelake.schema import COORDINATES, struct_of
-from quakelake.sources.keyed_table import KeyedTable
-from quakelake.streaming.runner import LiveResult, Runner, mark_new_groups
+from quakelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
+from quakelake.operators.revisions import ARRIVAL_ORDER
+from quakelake.schema import struct_of
+from quakelake.streaming.runner import LiveResult, Runner, first_in_this_batch, with_batch_time
 
-_DAY_MS = SECONDS_PER_DAY * 1000
+# `batch_id` is that of the last batch that was added to a row, so that a replay adds nothing.
+_ACTIVITY_SCHEMA = struct_of(
+    net=StringType(),
+    window_start=TimestampType(),
+    events=LongType(),
+    max_mag=DoubleType(),
+    batch_id=LongType(),
+)
 
 
 def report_days(features: DataFrame, runner: Runner) -> LiveResult:
     """Keep `report` current: the deliveries per day and area, and those over a day late."""
     time = F.timestamp_millis("properties.time")
-    is_late = F.unix_micros("received_at") - F.unix_micros(time) > _DAY_MS * 1000
+    is_late = F.unix_micros("received_at") - F.unix_micros(time) > SECONDS_PER_DAY * 1_000_000
     group = {"earthquake_date": utc_date(time), "area": places.area("properties.place")}
     report = (
         features.where(time.isNotNull())
@@ -33,22 +36,21 @@ def report_days(features: DataFrame, runner: Runner) -> LiveResult:
             F.avg(F.col("properties.mag").cast("float")).alias("avg_mag"),
         )
     )
-    month = date_month(F.col("earthquake_date"))
-    return _keep_table(report, runner, "report", list(group), month, month_in_key=True)
+    date = F.col("earthquake_date")
+    table = runner.table("report", report.schema, list(group), date, date_in_key=True)
+    return runner.keep_current(report, table)
 
 
 def alert_on_strong(features: DataFrame, runner: Runner, above: float = STRONG_MAG) -> LiveResult:
-    """Keep one row in `alerts` per event that was ever reported strong, marked if it no longer is."""
+    """Keep one row in `alerts` per event ever reported as strong, marked if it no longer is."""
     mag = F.col("properties.mag")
-    first_report = F.struct(
-        *ARRIVAL_ORDER, mag.alias("mag"), places.area("properties.place").alias("area")
-    )
+    report = F.struct(*ARRIVAL_ORDER, mag, places.area("properties.place").alias("area"))
     events = (
         features.where(F.col("properties").isNotNull())
         .groupBy("id")
         .agg(
-            F.min(F.when(mag > above, first_report)).alias("alert"),
-            F.max_by(mag, F.struct(*DELIVERED_ORDER)).alias("current_mag"),
+            F.min(F.when(mag > above, report)).alias("alert"),
+            F.max_by(mag, F.struct("properties.updated", *ARRIVAL_ORDER)).alias("current_mag"),
         )
     )
     alerts = events.where(F.col("alert").isNotNull()).select(
@@ -59,27 +61,19 @@ def alert_on_strong(features: DataFrame, runner: Runner, above: float = STRONG_M
         "current_mag",
         (F.col("current_mag").isNull() | (F.col("current_mag") <= above)).alias("retracted"),
     )
-    return _keep_table(alerts, runner, "alerts", ["id"], utc_month("alerted_at"))
+    table = runner.table("alerts", alerts.schema, ["id"], utc_date("alerted_at"), date_in_key=False)
+    return runner.keep_current(alerts, table)
 
 
-def watch_activity(
-    features: DataFrame, runner: Runner, length: str = "6 hours", step: str = "1 hour"
-) -> LiveResult:
-    """Keep `activity` current: each network's distinct events and top magnitude in sliding windows.
+def watch_activity(features: DataFrame, runner: Runner, hours: int = 6) -> LiveResult:
+    """Keep `activity` current: each network's distinct events and top magnitude over `hours`.
 
-    The state has one small entry per id and window, not one set of ids per window, so a busy
-    network spreads over all tasks. Each batch adds the ids that are new to a window to its count.
+    A window starts at every full hour. The state is kept per id, not as one set of ids per window,
+    so a busy network spreads over all tasks. A batch adds the ids that are new to a window.
     """
     keys = ["net", "window_start"]
-    schema = struct_of(
-        net=StringType(),
-        window_start=TimestampType(),
-        events=LongType(),
-        max_mag=DoubleType(),
-        batch_id=LongType(),
-    )
-    folder, month = runner.path("activity"), utc_month("window_start")
-    table = KeyedTable(features.sparkSession, folder, schema, keys, month, month_in_key=True)
+    date = utc_date("window_start")
+    table = runner.table("activity", _ACTIVITY_SCHEMA, keys, date, date_in_key=True)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         gains = batch.groupBy(*keys).agg(
@@ -93,65 +87,34 @@ def watch_activity(
         }
         table.merge(gains, replace_if=F.col("old.batch_id") < batch_id, update=totals)
 
-    window = F.window(F.timestamp_millis("properties.time"), length, step)
-    windowed = features.select("id", "properties.net", "properties.mag", window.start.alias(keys[1]))
-    sightings = mark_new_groups(windowed, [*keys, "id"], F.max("mag").alias("mag"))
-    return LiveResult(runner.for_each_batch(sightings, add), lambda: table.read().drop("batch_id"))
+    query = runner.for_each_batch(_windows_of_ids(features, hours), add)
+    return LiveResult(query, lambda: table.read().drop("batch_id"))
 
 
-def watch_aftershocks(
-    features: DataFrame,
-    runner: Runner,
-    within_ms: int = _DAY_MS,
-    within_km: float = 50.0,
-    slices: int = 8,
-) -> LiveResult:
-    """Append each strong event and nearby follower to `pairs`, once, as soon as both have arrived.
+def _windows_of_ids(features: DataFrame, hours: int) -> DataFrame:
+    """The windows of each id that a batch touches, its top `mag` there, and whether it `is_new`.
 
-    The stream is joined with itself on cells of space and time. The followers in a cell are spread
-    over `slices` state keys, and the rare strong events are repeated for each of them.
+    One state row serves a block of `hours` windows, so a delivery updates two rows at most.
     """
-    reach = geo.chord_km(within_km)
-    grid = Grid(t=within_ms, **dict.fromkeys(XYZ, 4 * reach))
-    longitude, latitude = (F.get("geometry.coordinates", index) for index in (0, 1))
-    rows = features.where(
-        F.col("properties.time").isNotNull()
-        & (F.array_size("geometry.coordinates") >= len(COORDINATES))
-        & geo.on_globe(latitude, longitude)
-    ).select(
-        "id",
-        "properties.mag",
-        F.col("properties.time").alias("t"),
-        *geo.cartesian(latitude, longitude),
-    )
-
-    def thinned(deliveries: DataFrame) -> DataFrame:
-        """At most one copy of a row per slice. Copies read by different tasks differ in slice."""
-        sighting = ["id", "t", *XYZ]
-        part = F.pmod(F.xxhash64(*sighting, F.spark_partition_id()), F.lit(slices))
-        return deliveries.select(*sighting, part.alias("slice")).dropDuplicates()
-
-    followers = thinned(rows).withColumn("cell", grid.cell("slice"))
-    mains = grid.with_cells_between(
-        thinned(rows.where(F.col("mag") > STRONG_MAG)).select(
-            *cells.as_probe("id", "t", *XYZ), F.explode(F.lit(list(range(slices)))).alias("part")
-        ),
-        cells.around(reach) | {"t": (F.col("probe_t") + 1, F.col("probe_t") + within_ms)},
-        "part",
-    )
-    pairs = (
-        mains.join(followers, "cell")
-        .where((lag("t") > 0) & (lag("t") <= within_ms) & (cells.to_point() <= reach))
-        .where(F.col("id") != F.col("probe_id"))
-        .select(F.col("probe_id").alias("main_id"), F.col("id").alias("follower_id"))
+    hour = F.floor(F.col("properties.time") / (SECONDS_PER_HOUR * 1000))
+    blocks = F.sequence(F.floor((hour - (hours - 1)) / hours), F.floor(hour / hours))
+    rows = features.select(
+        "id", "properties.net", "properties.mag", hour.alias("hour"), F.explode(blocks).alias("block")
     )
-    return runner.append_to_files(pairs.dropDuplicates(), "pairs")
 
+    def window(index: int) -> Column:
+        start = F.col("block") * hours + index
+        inside = (F.col("hour") - start).between(0, hours - 1)
+        return F.struct(
+            F.timestamp_seconds(start * SECONDS_PER_HOUR).alias("window_start"),
+            first_in_this_batch(inside).alias("is_new"),
+            F.max(F.when(inside, F.col("mag"))).alias("mag"),
+        )
 
-def _keep_table(
-    updates: DataFrame, runner: Runner, name: str, keys: list[str], month: Column, **layout: bool
-) -> LiveResult:
-    """Mirror a streaming aggregate in a stored table, by merging the rows that each batch changes."""
-    spark = updates.sparkSession
-    table = KeyedTable(spark, runner.path(name), updates.schema, keys, month, **layout)
-    return LiveResult(runner.for_each_batch(updates, lambda rows, _: table.merge(rows)), table.read)
+    return (
+        with_batch_time(rows)
+        .groupBy("id", "net", "block")
+        .agg(F.array(*map(window, range(hours))).alias("windows"))
+        .select("net", F.inline_outer("windows"))
+        .where(F.col("is_new").isNotNull())
+    )

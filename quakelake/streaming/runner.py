@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they start, where they keep their files, and their sinks.
 
 No job has a watermark, because the feed delivers rows days late and none may be dropped. State
-therefore grows with the number of events, and is kept in RocksDB instead of on the heap.
+therefore grows with the number of events, and is kept in RocksDB or in tables, not on the heap.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructType
 
 from quakelake.schema import struct_of
 from quakelake.sources.files import PartitionedFolder
+from quakelake.sources.keyed_table import Grain, KeyedTable
 
 # Used unless the session has its own values.
 _STATE_SETTINGS = {
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -37,70 +39,100 @@ class LiveResult(NamedTuple):
         return self.read()
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows appended in one folder per batch, so that a replayed batch overwrites itself."""
+
+    folder: PartitionedFolder
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        self.folder.replace(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.folder.read().drop("batch_id")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the earlier batches."""
+        return self.folder.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def of_periods(self, periods: Sequence[str]) -> DataFrame:
+        """The rows of some periods, if the log has a `period` column."""
+        return self.folder.read([(period,) for period in periods]).drop("batch_id")
+
+
 @dataclass(frozen=True)
 class Runner:
     """Where a streaming job keeps its checkpoint and outputs, and how often it looks for input.
 
     With an `interval` such as `"1 minute"` the job runs until it is stopped. Without one it works
-    off what has arrived and ends. Started again with the same folder, it resumes.
+    off what has arrived and ends. Started again with the same folder and `grain`, it resumes.
+    A batch reads or rewrites only the periods that it touches, so a busy feed should go by days.
     """
 
+    spark: SparkSession
     folder: str
     interval: str | None = None
+    grain: Grain = Grain.MONTH
 
     def path(self, name: str) -> str:
         """The folder of one of the job's outputs."""
         return f"{self.folder}/{name}"
 
+    def log(self, name: str, schema: StructType) -> BatchLog:
+        """An output that only grows. It is stored by `period` if it has that column."""
+        stored = struct_of(schema, batch_id=LongType())
+        by = [column for column in ("period", "batch_id") if column in stored.names]
+        return BatchLog(PartitionedFolder(self.spark, self.path(name), stored, by))
+
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str], date: Column, *, date_in_key: bool
+    ) -> KeyedTable:
+        """An output with one row per key."""
+        return KeyedTable(
+            self.spark, self.path(name), schema, keys, date, self.grain, date_in_key=date_in_key
+        )
+
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch of new or changed rows to `handle`, which must tolerate a replay."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(stream.sparkSession, writer)
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(handle))
+
+    def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> LiveResult:
+        """Mirror a streaming aggregate in a table, by merging the rows that each batch changes."""
+        query = self.for_each_batch(aggregate, lambda changed, _: table.merge(changed))
+        return LiveResult(query, table.read)
 
     def append_to_files(self, stream: DataFrame, name: str) -> LiveResult:
         """Append the stream to a Parquet folder, whose commit log makes that exactly-once."""
-        spark, output = stream.sparkSession, self.path(name)
-        query = self._start(spark, stream.writeStream.format("parquet").option("path", output))
-        return LiveResult(query, lambda: spark.read.schema(stream.schema).parquet(output))
+        output = self.path(name)
+        query = self._start(stream.writeStream.format("parquet").option("path", output))
+        return LiveResult(query, lambda: self.spark.read.schema(stream.schema).parquet(output))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query copies the session's settings as it starts, so they can be taken back at once.
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
+                self.spark.conf.set(name, _STATE_SETTINGS[name])
             return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
         finally:
             for name in unset:
-                spark.conf.unset(name)
-
-
-class BatchLog:
-    """Rows appended in one folder per batch, so that a replayed batch overwrites itself."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, by: Sequence[str] = ()):
-        stored = struct_of(schema, batch_id=LongType())
-        self._folder = PartitionedFolder(spark, folder, stored, [*by, "batch_id"])
+                self.spark.conf.unset(name)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch."""
-        self._folder.replace(rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def read(self, partitions: Sequence[tuple] = ((),)) -> DataFrame:
-        """The rows of all batches, optionally only for some values of the columns `by`."""
-        return self._folder.read(partitions).drop("batch_id")
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, the start of the row's batch. A replayed batch has the same one."""
+    return stream.withColumn("batch_time", F.current_timestamp())
 
 
-def mark_new_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The groups that each batch touches, with `is_new` set if no earlier batch had them.
+def first_in_this_batch(condition: Column | bool = True) -> Column:
+    """Aggregate whether a group's first row that meets the condition came in the current batch.
 
-    Unlike `dropDuplicates` on a stream, this combines copies before the shuffle, so one row that
-    is delivered a billion times does not become a single task's work.
+    It is null while there is no such row. Unlike `dropDuplicates` on a stream, an aggregate
+    combines copies before the shuffle, so a row that comes a billion times is no hot spot.
     """
-    # The time is that of the batch. Spark logs it, and uses it again if the batch is replayed.
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+    return F.min(F.when(F.lit(condition), F.col("batch_time"))) == F.max("batch_time")

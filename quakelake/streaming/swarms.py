@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from quakelake.functions import places
-from quakelake.functions.times import SECONDS_PER_HOUR, utc_month
+from quakelake.functions.times import SECONDS_PER_HOUR, utc_date
 from quakelake.schema import struct_of
 from quakelake.scratch import materialize, materialize_measured
-from quakelake.sources.keyed_table import KeyedTable
-from quakelake.streaming.runner import BatchLog, LiveResult, Runner
+from quakelake.streaming.runner import LiveResult, Runner
 
 _SPAN = struct_of(area=StringType(), first_time=LongType(), last_time=LongType())
 _SESSION = struct_of(_SPAN, events=LongType(), max_mag=DoubleType())
 _SIGHTING = struct_of(
-    area=StringType(), slot=LongType(), id=StringType(), mag=DoubleType(), month=StringType()
+    area=StringType(), slot=LongType(), id=StringType(), mag=DoubleType(), period=StringType()
 )
 _KEY = ["area", "first_time"]
 
@@ -33,12 +32,10 @@ def track_swarms(
     min_events: int = 3,
 ) -> LiveResult:
     """Keep the sessions of every area current. The result reads those with `min_events` ids."""
-    spark = features.sparkSession
-    sightings = BatchLog(spark, runner.path("sightings"), _SIGHTING, by=["month"])
-    sessions = KeyedTable(
-        spark, runner.path("sessions"), _SESSION, _KEY, _month(F.col("first_time")), month_in_key=True
-    )
-    slot_month = _month(F.col("slot") * pause_ms)
+    sightings = runner.log("sightings", _SIGHTING)
+    first_date = _date(F.col("first_time"))
+    sessions = runner.table("sessions", _SESSION, _KEY, first_date, date_in_key=True)
+    slot_period = runner.grain.period(_date(F.col("slot") * pause_ms))
 
     def slot(time: str) -> Column:
         return F.floor(F.col(time) / pause_ms)
@@ -49,7 +46,8 @@ def track_swarms(
                 *_span("time", "time"), F.max("mag").alias("mag")
             )
         )
-        sightings.write(seen.withColumn("month", slot_month), batch_id)
+        by_period = seen.withColumn("period", slot_period).hint("rebalance", "period")
+        sightings.write(by_period, batch_id)
 
         slots = seen.groupBy("area", "slot").agg(*_span("first_time", "last_time")).drop("slot")
         stored = sessions.read().select(*_SPAN.names).join(slots, "area", "left_semi")
@@ -58,10 +56,10 @@ def track_swarms(
             touched.select(*_SPAN.names)
             .distinct()
             .withColumn("slot", F.explode(F.sequence(slot("first_time"), slot("last_time")))),
-            months=F.collect_set(slot_month),
+            periods=F.collect_set(slot_period),
         )
         recounted = (
-            sightings.read([(month,) for month in where["months"]])
+            sightings.of_periods(where["periods"])
             .join(covered, ["area", "slot"])
             .groupBy(*_SPAN.names)
             .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
@@ -104,5 +102,5 @@ def _span(first: str, last: str) -> list[Column]:
     return [F.min(first).alias("first_time"), F.max(last).alias("last_time")]
 
 
-def _month(epoch_ms: Column) -> Column:
-    return utc_month(F.timestamp_millis(epoch_ms))
+def _date(epoch_ms: Column) -> Column:
+    return utc_date(F.timestamp_millis(epoch_ms))

@@ -1,9 +1,7 @@
 """Tables with one row per key: what a merge changes, what it leaves alone, and stops."""
 
 import datetime as dt
-from unittest import mock
 
-import pytest
 from pyspark.sql import functions as F
 
 from quakelake.jobs.merge import CurrentEvents, DailySummary
@@ -29,7 +27,7 @@ BATCH = [
 def test_an_upsert_rewrites_only_the_months_it_changes(spark, tmp_path):
     table, batch = CurrentEvents(spark, str(tmp_path)), frame(spark, QUAKE_BATCH, BATCH)
     table.start_from_history(frame(spark, QUAKE_HISTORY, HISTORY))
-    may = data_files(tmp_path / "current" / "month=2024-05")
+    may = data_files(tmp_path / "rows" / "period=2024-05")
     table.upsert_runs(batch)
     assert rows_of(table.read(), "code", "mag", "written_on") == [
         ("in may", 2.0, None),
@@ -43,26 +41,22 @@ def test_an_upsert_rewrites_only_the_months_it_changes(spark, tmp_path):
     assert data_files(tmp_path) == merged
 
 
-def test_a_merge_stopped_with_a_month_gone_loses_no_row(spark, tmp_path):
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     def rows(*values):
-        return spark.createDataFrame(values, "key string, period string")
-
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], F.col("period"))
-    table.merge(rows((None, "may"), ("kept", "may")))
-    replace = PartitionedFolder.replace
-
-    def empty_the_months(folder, new_rows, months):
-        replace(folder, new_rows.limit(0), months)
-        raise OSError("storage went away")
-
-    with mock.patch.object(PartitionedFolder, "replace", empty_the_months), pytest.raises(OSError):
-        table.merge(rows((None, "june")))
-    assert spark.read.parquet(str(tmp_path / "current")).isEmpty()
-    assert rows_of(table.read()) == [(None, "june"), ("kept", "may")]
-
+        return spark.createDataFrame(values, "key string, day string")
+
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], F.col("day"))
+    before = [(None, "2024-05-01"), ("kept", "2024-05-02")]
+    table.merge(rows(*before))
+    with stopped_after(PartitionedFolder, "replace"):
+        table.merge(rows((None, "2024-06-01")))
+    # As if the job had got halfway through the note that names the new copies.
+    (tmp_path / "live-0.json").write_text('[2, {"2024-05": 1')
+    assert rows_of(table.read()) == before
+
+    table.merge(rows((None, "2024-06-01")))
     table.merge(rows(("kept", None)))
-    published = spark.read.parquet(str(tmp_path / "current"))
-    assert rows_of(published, "key", "month") == [(None, "june"), ("kept", "undated")]
+    assert rows_of(table.read()) == [(None, "2024-06-01"), ("kept", None)]
 
 
 def test_a_snapshot_deletes_only_what_a_sound_url_has_dropped(spark, tmp_path):
@@ -95,7 +89,7 @@ def test_a_snapshot_deletes_only_what_a_sound_url_has_dropped(spark, tmp_path):
 def test_a_refreshed_summary_follows_revisions_even_across_a_stop(spark, tmp_path):
     summary, batch = DailySummary(spark, str(tmp_path)), frame(spark, QUAKE_BATCH, BATCH)
     summary.start_from_history(frame(spark, QUAKE_HISTORY, HISTORY))
-    may = data_files(tmp_path / "summary" / "current" / "month=2024-05")
+    may = data_files(tmp_path / "summary" / "rows" / "period=2024-05")
     with stopped_after(KeyedTable, "apply"):
         summary.refresh(batch)
     summary.refresh(batch)

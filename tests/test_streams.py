@@ -8,6 +8,7 @@ import pytest
 
 from quakelake.plans import streams
 from quakelake.sources.inputs import FEED_FEATURES, FEED_RESPONSES, INPUT_TABLES
+from quakelake.sources.keyed_table import Grain
 from quakelake.streaming.runner import Runner
 from quakelake.streaming.swarms import track_swarms
 from tests import awkward
@@ -34,7 +35,7 @@ def forget_last_commit(runner: Runner) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_two_batches_and_a_replay_give_the_whole_result(spark, tmp_path, monkeypatch, name):
-    runner, data_dir = Runner(str(tmp_path / "job")), tmp_path / "data"
+    runner, data_dir = Runner(spark, str(tmp_path / "job")), tmp_path / "data"
     monkeypatch.setattr(streams, "_runner", lambda spark: runner)
     plan, tables, later = getattr(streams, name), awkward.tables(seed=2), {}
     for table in INPUT_TABLES:
@@ -58,7 +59,7 @@ def test_a_late_row_joins_two_sessions_of_a_running_job(spark, tmp_path):
         return [delivery(hour, hour, time=START_MS + hour * HOUR * 1000) for hour in hours]
 
     arrive(tmp_path, FEED_FEATURES, at_hours(-8, -7, -6, 6, 7, 8, 15))
-    runner = Runner(str(tmp_path / "job"), interval="100 milliseconds")
+    runner = Runner(spark, str(tmp_path / "job"), "100 milliseconds", Grain.DAY)
     job = track_swarms(FEED_FEATURES.stream(spark, str(tmp_path)), runner)
     try:
         job.query.processAllAvailable()
