@@ -94,27 +94,23 @@ def search(
     corners = [f"{axis}_{end}" for axis in axes for end in ("lo", "hi")]
     divisible = reduce(or_, [extent(axis) > 0 for axis in axes])
     crowded = ~F.col("whole") & (F.col("points") > effort.cell_points) & divisible
+    work = F.coalesce(F.sum(F.when(crowded, F.col("points"))), F.lit(0))
 
-    pairs = probes.join(points.groupBy("cell").agg(*summary), "cell")
-    settled, members = [], [points]
+    # At first every cell has a single part.
+    parts = _into_parts(points, F.lit(0))
+    settled, members = [], []
     while True:
-        pairs, left = materialize_measured(sift(pairs), work=F.sum(F.when(crowded, F.col("points"))))
-        if (left["work"] or 0) <= effort.comparisons:
-            break
+        members.append(parts.drop("parent"))
+        summarised = parts.groupBy("parent", "cell").agg(*summary)
+        pairs = probes.withColumnRenamed("cell", "parent").join(summarised, "parent").drop("parent")
+        pairs, left = materialize_measured(sift(pairs), work=work)
+        if left["work"] <= effort.comparisons:
+            return Found(_union([*settled, pairs]), _union(members))
         settled.append(pairs.where(~crowded))
         undecided = pairs.where(crowded)
         boxes = materialize(undecided.select("cell", *corners).distinct())
         parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop(*corners))
-        members.append(parts.drop("parent"))
-        pairs = (
-            spread(undecided.select(*probes.columns), *probes.columns)
-            .withColumnRenamed("cell", "parent")
-            .join(parts.groupBy("parent", "cell").agg(*summary), "parent")
-            .drop("parent")
-        )
-    return Found(
-        reduce(DataFrame.unionByName, settled, pairs), reduce(DataFrame.unionByName, members)
-    )
+        probes = spread(undecided.select(*probes.columns), *probes.columns)
 
 
 def as_probe(*names: str) -> list[Column]:
@@ -177,4 +173,12 @@ def _cut(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     for axis in axes:
         share = F.coalesce(F.try_divide(F.col(axis) - F.col(f"{axis}_lo"), extent(axis)), F.lit(0))
         part = part * _PARTS + F.least(F.floor(share * _PARTS), F.lit(_PARTS - 1))
+    return _into_parts(points, part)
+
+
+def _into_parts(points: DataFrame, part: Column) -> DataFrame:
     return points.withColumns({"parent": F.col("cell"), "cell": F.concat_ws("/", part, "cell")})
+
+
+def _union(levels: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, levels)

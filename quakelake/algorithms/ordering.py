@@ -1,4 +1,4 @@
-"""Running totals, quantiles and neighbours in ordered groups of any size.
+"""Running totals, quantiles, ranks and neighbours in ordered groups of any size.
 
 A window over a whole group sorts that group in one task. Here each group is cut into chunks of
 consecutive positions. One window runs within each chunk, and another over one summary row per
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Maps a position to its chunk, never giving a later position an earlier chunk.
 Chunking = Callable[[Column], Column]
 
+# For ranking, a 64-bit number is read as digits of this many bits.
+_DIGIT_BITS = 16
+
 
 def integer_chunks(bits: int) -> Chunking:
     """Chunks of `2 ** bits` consecutive whole numbers."""
@@ -31,10 +34,22 @@ def with_running_total(
     """Add `before`, the summed weight at the group's earlier positions, and the group's `total`.
 
     The first of the `chunkings` cuts the positions, the next cuts those chunks, and so on. Give
-    as many as it takes to bound every level.
+    as many as it takes to bound every level, or none if a group can only have few positions.
     """
-    grouped = rows.withColumn("_group", _group(keys))
-    return _running_total(grouped, position, weight, chunkings).drop("_group")
+
+    def weight_before(*partition: str) -> Column:
+        return F.sum(weight).over(Window.partitionBy(*partition).orderBy(position)) - F.col(weight)
+
+    if not chunkings:
+        total = F.sum(weight).over(Window.partitionBy(*keys))
+        return rows.withColumns({"before": weight_before(*keys), "total": total})
+
+    chunked = _with_chunk(rows, keys, chunkings[0](F.col(position)))
+    sums = chunked.groupBy("_chunk").agg(F.sum(weight).alias(weight)).select("_chunk.*", weight)
+    offsets = with_running_total(sums, keys, "_index", weight, chunkings[1:])
+    offsets = _with_chunk(offsets, keys, F.col("_index")).select("_chunk", "before", "total")
+    before = F.col("before") + weight_before("_chunk")
+    return chunked.join(offsets, "_chunk").withColumn("before", before).drop("_chunk")
 
 
 def value_at_rank(value: str, rank: Column) -> Column:
@@ -49,6 +64,31 @@ def median(value: str) -> Column:
     return (lower + upper) / 2
 
 
+def descending_ranks(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Each distinct whole number in the column `value`, with 1 plus the rows that have a greater.
+
+    A greater number shares some leading digits with this one and then has a greater digit. So the
+    rows are counted digit by digit, in windows over the digits that follow one common prefix.
+    """
+    top = 64 - _DIGIT_BITS
+    shift, prefix = F.col("shift"), F.col("prefix")
+    prefixes = (
+        rows.groupBy(value)
+        .count()
+        .withColumn("shift", F.explode(F.lit(list(range(0, top + 1, _DIGIT_BITS)))))
+        .withColumn("prefix", F.call_function("shiftright", F.col(value).cast("long"), shift))
+    )
+    shared = F.when(shift < top, F.shiftright(prefix, _DIGIT_BITS))
+    siblings = Window.partitionBy(shift, shared).orderBy(prefix.desc())
+    greater = (
+        prefixes.groupBy(shift, prefix)
+        .agg(F.sum("count").alias("rows"))
+        .select(shift, prefix, (F.sum("rows").over(siblings) - F.col("rows")).alias("greater"))
+    )
+    ranked = prefixes.join(greater, ["shift", "prefix"]).groupBy(value)
+    return ranked.agg((F.sum("greater") + 1).alias(name))
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], position: str, chunking: Chunking
 ) -> DataFrame:
@@ -57,56 +97,32 @@ def with_neighbours(
     `previous` is the preceding row as a struct, and `next_position` is the position of the
     following row. Both are null at the ends of the group.
     """
-    chunk = ["_group", "_chunk"]
     values = F.struct(*[name for name in rows.columns if name not in keys])
-    chunked = rows.withColumns(
-        {"_group": _group(keys), "_chunk": chunking(F.col(position)), "_values": values}
-    )
-    across = Window.partitionBy("_group").orderBy("_chunk")
+    chunked = _with_chunk(rows, keys, chunking(F.col(position)))
+    across = Window.partitionBy(*[f"_chunk.{key}" for key in keys]).orderBy("_chunk._index")
     edges = (
-        chunked.groupBy(*chunk)
+        chunked.groupBy("_chunk")
         .agg(
             F.count("*").alias("rows"),
             F.min(position).alias("first"),
-            F.max_by("_values", position).alias("last"),
+            F.max_by(values, position).alias("last"),
         )
         .select(
-            *chunk,
+            "_chunk",
             (F.sum("rows").over(across) - F.col("rows")).alias("_rows_before"),
             F.lag("last").over(across).alias("_last_before"),
             F.lead("first").over(across).alias("_first_after"),
         )
     )
-    within = Window.partitionBy(*chunk).orderBy(position)
-    return chunked.join(edges, chunk).select(
+    within = Window.partitionBy("_chunk").orderBy(position)
+    return chunked.join(edges, "_chunk").select(
         *rows.columns,
         (F.col("_rows_before") + F.row_number().over(within)).alias("ordinal"),
-        F.coalesce(F.lag("_values").over(within), "_last_before").alias("previous"),
+        F.coalesce(F.lag(values).over(within), "_last_before").alias("previous"),
         F.coalesce(F.lead(position).over(within), "_first_after").alias("next_position"),
     )
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value that joins on equality even where a key is null."""
-    return F.struct(*keys) if keys else F.lit(0)
-
-
-def _running_total(
-    rows: DataFrame, position: str, weight: str, chunkings: Sequence[Chunking]
-) -> DataFrame:
-    def weight_before(*partition: str) -> Column:
-        return F.sum(weight).over(Window.partitionBy(*partition).orderBy(position)) - F.col(weight)
-
-    if not chunkings:
-        total = F.sum(weight).over(Window.partitionBy("_group"))
-        return rows.withColumns({"before": weight_before("_group"), "total": total})
-
-    chunk = f"_chunk{len(chunkings)}"
-    chunked = rows.withColumn(chunk, chunkings[0](F.col(position)))
-    sums = chunked.groupBy("_group", chunk).agg(F.sum(weight).alias(weight))
-    offsets = _running_total(sums, chunk, weight, chunkings[1:]).drop(weight)
-    return (
-        chunked.join(offsets, ["_group", chunk])
-        .withColumn("before", F.col("before") + weight_before("_group", chunk))
-        .drop(chunk)
-    )
+def _with_chunk(rows: DataFrame, keys: Sequence[str], index: Column) -> DataFrame:
+    """Add `_chunk`. As a struct it joins on equality even where one of the keys is null."""
+    return rows.withColumn("_chunk", F.struct(*keys, index.alias("_index")))

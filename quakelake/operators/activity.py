@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.groups import pick_first
-from quakelake.algorithms.ordering import integer_chunks, median, with_neighbours
+from quakelake.algorithms.ordering import (
+    integer_chunks,
+    median,
+    with_neighbours,
+    with_running_total,
+)
 from quakelake.functions.times import text_date, text_seconds, utc_text
 from quakelake.operators.reports import RECENT_DAYS, event_date
 
@@ -100,16 +105,11 @@ def interevent_times(events: DataFrame) -> DataFrame:
     )
     # An area's waits add up to its time span, so even 10,000 years allow for less than a million
     # different lengths. The histogram is safe to put in a window.
-    in_area = Window.partitionBy("area")
-    ranked = histogram.withColumns(
-        {
-            "before": F.sum("n").over(in_area.orderBy("wait")) - F.col("n"),
-            "total": F.sum("n").over(in_area),
-        }
-    )
+    ranked = with_running_total(histogram, ["area"], "wait", "n", chunkings=[])
 
     wait, n, mean = F.col("wait"), F.col("n"), F.first("mean")
-    centred = ranked.withColumn("mean", F.sum(wait * n).over(in_area) / F.col("total"))
+    span = F.sum(wait * n).over(Window.partitionBy("area"))
+    centred = ranked.withColumn("mean", span / F.col("total"))
     variance = F.sum(F.pow(wait - F.col("mean"), 2) * n) / F.sum(n)
     return centred.groupBy("area").agg(
         F.sum(n).alias("gaps"),

@@ -12,8 +12,8 @@ from quakelake.functions.times import SECONDS_PER_WEEK, text_seconds
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize
 
-# An area's events of one period are split into slices of about this many.
-EVENTS_PER_SLICE = 2_000_000
+# An area's events of one period are split into slices once there are more than this many.
+EVENTS_PER_SLICE = 20_000
 
 _SWEPT = (
     "net string, code string, parent_net string, parent_code string, "
@@ -65,11 +65,12 @@ def _in_sweep_order(events: DataFrame, period_s: int, events_per_slice: int) ->
     """
     period = F.floor(F.col("t") / period_s)
     events = events.withColumn("period", period)
-    counts = events.groupBy("area", "period").count()
+    # Every slice gets a copy of the leaders, so it should not be smaller than they are.
+    slice_size = F.greatest(F.approx_count_distinct("t", 0.2), F.lit(events_per_slice))
     split = materialize(
-        counts.where(F.col("count") > events_per_slice).select(
-            "area", "period", F.ceil(F.col("count") / events_per_slice).alias("slices")
-        )
+        events.groupBy("area", "period")
+        .agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+        .where(F.col("slices") > 1)
     )
     slices = F.coalesce("slices", F.lit(1))
     askers = events.join(split, ["area", "period"], "left").withColumns(

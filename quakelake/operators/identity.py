@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.graphs import connected_components, with_component
-from quakelake.algorithms.groups import with_group_totals
 from quakelake.functions.events import list_entries, own_id
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize
@@ -19,18 +18,19 @@ def resolve_shocks(history: DataFrame) -> DataFrame:
     lists = materialize(history.select(*EVENT_KEY, "ids").distinct())
     links = lists.select(own_id().alias("a"), F.explode(list_entries("ids")).alias("b"))
     labels = connected_components(links)
+    events = lists.select(*EVENT_KEY, own_id().alias("id")).distinct()
+    events = materialize(with_component(events, "id", labels, "shock"))
 
-    # An id can be split into a network and a code in several ways, but in no more than it is long.
-    events = lists.groupBy(own_id().alias("id")).agg(
-        F.collect_set(F.struct(*EVENT_KEY)).alias("events")
+    # Two events can have the same id, and an id can have no event.
+    ids = (
+        events.select("shock", "id", F.lit(1).alias("events"))
+        .union(labels.select("component", "node", F.lit(0)))
+        .groupBy("shock", "id")
+        .agg(F.sum("events").alias("events"))
     )
-    ids = events.join(labels.select(F.col("node").alias("id")), "id", "full")
-    shocks = with_group_totals(
-        materialize(with_component(ids, "id", labels, "shock")),
-        ["shock"],
-        spread_by=["id"],
-        shock_id=(F.min, F.col("id")),
-        id_count=(F.sum, F.lit(1)),
-        stored_events=(F.sum, F.array_size("events")),
+    shocks = ids.groupBy("shock").agg(
+        F.min("id").alias("shock_id"),
+        F.count("*").alias("id_count"),
+        F.sum("events").alias("stored_events"),
     )
-    return shocks.select(F.inline("events"), "shock_id", "id_count", "stored_events")
+    return events.join(materialize(shocks), "shock").drop("shock", "id")

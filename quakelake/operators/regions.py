@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakelake.algorithms.ordering import integer_chunks, with_running_total
+from quakelake.algorithms.ordering import descending_ranks
 from quakelake.functions import places
 from quakelake.functions.events import STRONG_MAG, has_plausible_mag, joules
 from quakelake.functions.times import text_month
@@ -75,12 +75,9 @@ def impact(events: DataFrame) -> DataFrame:
         F.get(levels, worst_level).alias("worst_alert"),
     )
     # Regions come from free text and can be many, so they are not ranked in a single window.
-    regions = materialize(regions.withColumn("order", -F.col("total_sig")))
-    ties = with_running_total(
-        regions.groupBy("order").count(), [], "order", "count", [integer_chunks(20)]
-    )
-    ranks = ties.select("order", (F.col("before") + 1).alias("sig_rank"))
-    return regions.join(ranks, "order").drop("order")
+    regions = materialize(regions)
+    ranks = materialize(descending_ranks(regions, "total_sig", "sig_rank"))
+    return regions.join(ranks, "total_sig").select(*regions.columns, "sig_rank")
 
 
 def energy_release(events: DataFrame) -> DataFrame:

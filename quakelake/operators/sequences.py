@@ -122,12 +122,13 @@ def _bridges(
 ) -> DataFrame:
     """The groups `a` and `b` that some two events of a pair of cliques in doubt do link."""
     groups = ["group_a", "group_b"]
+    involved = in_doubt.select(F.explode(F.array("a", "b")).alias("cell"))
+    members = materialize(points.select("cell", *SPACE_TIME).join(involved, "cell", "left_semi"))
     probes = (
-        points.select(F.col("cell").alias("a"), *cells.as_probe(*SPACE_TIME))
+        members.select(F.col("cell").alias("a"), *cells.as_probe(*SPACE_TIME))
         .join(in_doubt.select("a", F.col("b").alias("cell"), *groups), "a")
         .drop("a")
     )
-    targets = in_doubt.select(F.col("b").alias("cell"))
 
     def sift(pairs: DataFrame) -> DataFrame:
         first, last = lag("t_lo"), lag("t_hi")
@@ -137,7 +138,6 @@ def _bridges(
         proofs = possible.where("whole").dropDuplicates(groups)
         return possible.join(proofs, groups, "left_anti").unionByName(proofs)
 
-    members = points.select("cell", *SPACE_TIME).join(targets, "cell", "left_semi")
     found = cells.search(probes, members, SPACE_TIME, sift, effort)
     linked = found.candidates().where((F.abs(lag("t")) <= within_s) & (cells.to_point() <= reach))
     return found.whole().select(*groups).union(linked.select(*groups)).toDF("a", "b")
