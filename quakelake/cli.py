@@ -1,10 +1,10 @@
 """The command line: one subcommand per job, for a scheduler or a shell."""
 
-import argparse
 import datetime as dt
 import importlib
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from quakelake import plans
 from quakelake.jobs.land import land_feed
-from quakelake.jobs.load import Folders, load_daily, load_history
+from quakelake.jobs.load import Folders, load_daily, load_history, load_with_quarantine
+from quakelake.jobs.merge import CurrentEvents
 from quakelake.jobs.publish import run_reports, write_catalog
-from quakelake.jobs.schedule import run_daily
+from quakelake.jobs.schedule import catch_up, run_daily
 from quakelake.operators.quality import check_table
-from quakelake.sources.fetch import ArchiveSource, ReplaySource, WebSource
+from quakelake.sources.fetch import ArchiveSource, FeedSource, ReplaySource, WebSource
 from quakelake.sources.files import store
 from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES
 from quakelake.sources.json_lines import write_json_lines
-from quakelake.sources.landing import DAILY_FEED
+from quakelake.sources.landing import DAILY_FEED, MONTHLY_FEED, Landing, Run
+from quakelake.sources.silver import silver_events
 from quakelake.sources.warehouse import ConnectorTable, WarehouseTable, open_table
 
-_CONNECTED_VIEW = "quakelake_connected_table"
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit code. A job that fails raises."""
@@ -46,30 +46,29 @@ def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def _land(spark: SparkSession, args: argparse.Namespace) -> int:
+def _land(spark: SparkSession, args: Namespace) -> int:
     """Fetch one run of a feed and land it. Exits with 1 if a request landed nothing."""
     requests, source = _requests(spark, args, args.feed), _source(spark, args, ArchiveSource)
-    failed = land_feed(requests, source, args.feed, args.run_date, Folders.under(args.lake).landing)
-    return _exit_code(failed)
+    return _exit_code(land_feed(requests, source, args.feed, args.run_date, args.lake.landing))
 
 
-def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load_history(spark: SparkSession, args: Namespace) -> None:
     """Replace the table by a landed run of the past-month feed."""
-    load_history(spark, args.run_date, Folders.under(args.lake), _table(spark, args), args.load_time)
+    load_history(spark, args.run_date, args.lake, _table(spark, args), args.load_time)
 
 
-def _load_daily(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load_daily(spark: SparkSession, args: Namespace) -> None:
     """Append a landed run of the past-day feed to the table."""
-    load_daily(spark, [args.run_date], Folders.under(args.lake), _table(spark, args), args.load_time)
+    load_daily(spark, [args.run_date], args.lake, _table(spark, args), args.load_time)
 
 
-def _run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
+def _run_daily(spark: SparkSession, args: Namespace) -> int:
     """Land and load the past-day feed; safe to repeat. Exits with 1 if a request landed nothing."""
     report = run_daily(
         _requests(spark, args, DAILY_FEED),
         _source(spark, args, ReplaySource),
         [args.run_date],
-        Folders.under(args.lake),
+        args.lake,
         _table(spark, args),
         retries=args.retries,
         retry_delay_s=args.retry_delay,
@@ -78,37 +77,58 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace) -> int:
     return _exit_code(report.failed)
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Append the past-day runs of the silver layer on whose date the table has no load."""
+    catch_up(silver_events(spark, args.lake.silver).read([(DAILY_FEED,)]), _table(spark, args))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Sort the features of a landed run into flat events and broken ones, one by one."""
+    runs = [Run(args.feed, args.run_date)]
+    load_with_quarantine(spark, runs, args.lake.landing, args.events, args.broken)
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge a past-day run of the silver layer into a table of current events."""
+    silver, run = silver_events(spark, args.lake.silver), Run(DAILY_FEED, args.run_date)
+    CurrentEvents(spark, args.current).upsert_runs(silver.read([run]), args.load_time)
+
+
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Apply a landed past-month run to a table of current events, deletions included."""
+    dates = [args.previous_run_date, args.run_date]
+    documents = Landing(spark, args.lake.landing).documents([Run(MONTHLY_FEED, d) for d in dates])
+    CurrentEvents(spark, args.current).sync_snapshots(documents, dates, args.load_time)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
     """Run the nine standard reports."""
-    name = args.table
-    if args.table_format:
-        _table(spark, args).read().createOrReplaceTempView(name := _CONNECTED_VIEW)
-    for title, report in run_reports(spark, name, args.as_of).items():
-        _deliver(title, report, args.output and f"{args.output}/{title}")
+    for name, report in run_reports(spark, _table(spark, args), args.as_of).items():
+        _deliver(name, report, args.output and f"{args.output}/{name}")
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+def _check(spark: SparkSession, args: Namespace) -> int:
     """Check the table's size, types and required columns. Exits with 1 if a check fails."""
     checks = check_table(_table(spark, args).read(), row_count=args.rows)
     return _exit_code(checks.where(~F.col("passed")))
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write the current row of every event, in one folder per event month."""
     write_catalog(_table(spark, args).read(), args.folder)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the table as JSON Lines."""
     write_json_lines(_table(spark, args).read(), args.folder)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on the input tables of a data folder."""
     _deliver(args.name, find_plans()[args.name](spark, args.data), args.output)
 
 
-def _requests(spark: SparkSession, args: argparse.Namespace, feed: str) -> DataFrame:
+def _requests(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
     if args.requests:
         return spark.read.schema(FEED_REQUESTS.schema).parquet(args.requests)
     rows = [(feed, args.run_date, url) for url in dict.fromkeys(args.url)]
@@ -116,24 +136,24 @@ def _requests(spark: SparkSession, args: argparse.Namespace, feed: str) -> DataF
     return requests.select(F.xxhash64(*requests.columns).alias("request_id"), "*")
 
 
-def _source(spark: SparkSession, args: argparse.Namespace, recorded: Callable):
+def _source(spark: SparkSession, args: Namespace, recorded: type[FeedSource]) -> FeedSource:
     if args.responses:
         return recorded(spark.read.schema(FEED_RESPONSES.schema).parquet(args.responses))
     return WebSource()
 
 
-def _table(spark: SparkSession, args: argparse.Namespace) -> WarehouseTable:
+def _table(spark: SparkSession, args: Namespace) -> WarehouseTable:
     if args.table_format:
         options = dict(option.split("=", 1) for option in args.table_option)
         return ConnectorTable(spark, source_format=args.table_format, options=options)
     return open_table(spark, args.table)
 
 
-def _deliver(title: str, result: DataFrame, folder: str | None) -> None:
+def _deliver(name: str, result: DataFrame, folder: str | None) -> None:
     if folder:
         store(result, folder)
     else:
-        print(title)
+        print(name)
         result.show(truncate=False)
 
 
@@ -144,46 +164,85 @@ def _exit_code(problems: DataFrame) -> int:
     return 1
 
 
-def _parser() -> argparse.ArgumentParser:
-    date = {"type": dt.date.fromisoformat, "default": dt.datetime.now(dt.UTC).date()}
-    run, fetching, table, stamp, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _add_date(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    today = dt.datetime.now(dt.UTC).date()
+    description = f"{meaning}; default: today in UTC"
+    parser.add_argument(flag, type=dt.date.fromisoformat, default=today, help=description)
+
 
-    run.add_argument("--lake", required=True, help="folder of the landing and silver layers")
-    run.add_argument("--run-date", help="names the run; default: today in UTC", **date)
+def _run_options(parser: ArgumentParser) -> None:
+    layers = "folder of the landing and silver layers"
+    parser.add_argument("--lake", type=Folders.under, required=True, help=layers)
+    _add_date(parser, "--run-date", "names the run")
 
-    urls = fetching.add_mutually_exclusive_group(required=True)
+
+def _fetch_options(parser: ArgumentParser) -> None:
+    urls = parser.add_mutually_exclusive_group(required=True)
     urls.add_argument("--url", nargs="+", help="addresses to fetch")
     urls.add_argument("--requests", help="Parquet table of request_id, feed, run_date and url")
-    fetching.add_argument("--responses", help="Parquet table of recorded answers, instead of the web")
+    parser.add_argument("--responses", help="Parquet table of recorded answers, instead of the web")
+
 
-    where = table.add_mutually_exclusive_group(required=True)
+def _table_options(parser: ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--table", help="a folder, or the name of a catalog table")
-    where.add_argument("--table-format", help="a Spark connector, such as jdbc")
-    table.add_argument("--table-option", action="append", default=[], metavar="KEY=VALUE")
+    where.add_argument("--table-format", help="the Spark connector that holds the table")
+    parser.add_argument("--table-option", action="append", default=[], metavar="KEY=VALUE")
+
 
-    stamp.add_argument("--load-time", type=dt.datetime.fromisoformat, help="default: now")
-    output.add_argument("--output", help="Parquet folder to replace; default: print the first rows")
+def _stamp_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--load-time", type=dt.datetime.fromisoformat, help="default: now")
 
-    parser = argparse.ArgumentParser(prog="quakelake", description=__doc__)
+
+def _current_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--current", required=True, help="folder of the table of current events")
+
+
+def _output_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="Parquet folder to replace; default: print the first rows")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quakelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action: Callable, *options: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=action.__doc__, parents=options)
+    def command(name: str, action: Callable, *option_groups: Callable) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(run=action)
+        for add_options in option_groups:
+            add_options(added)
         return added
 
-    command("land", _land, run, fetching).add_argument("--feed", default=DAILY_FEED)
-    command("load-history", _load_history, run, table, stamp)
-    command("load-daily", _load_daily, run, table, stamp)
-    daily = command("run-daily", _run_daily, run, fetching, table)
+    command("land", _land, _run_options, _fetch_options).add_argument("--feed", default=DAILY_FEED)
+    command("load-history", _load_history, _run_options, _table_options, _stamp_option)
+    command("load-daily", _load_daily, _run_options, _table_options, _stamp_option)
+
+    daily = command("run-daily", _run_daily, _run_options, _fetch_options, _table_options)
     daily.add_argument("--retries", type=int, default=1)
     daily.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")
-    report = command("report", _report, table, output)
-    report.add_argument("--as-of", help="the end of last week; default: today in UTC", **date)
-    command("check", _check, table).add_argument("--rows", type=int, help="the expected row count")
-    command("compact", _compact, table).add_argument("folder", help="folder to replace")
-    command("export", _export, table).add_argument("folder", help="folder to replace")
-    query = command("query", _query, output)
+
+    missed = command("catch-up", _catch_up, _table_options)
+    missed.add_argument("--lake", type=Folders.under, required=True)
+
+    quarantine = command("quarantine", _quarantine, _run_options)
+    quarantine.add_argument("--feed", default=DAILY_FEED)
+    quarantine.add_argument("--events", required=True, help="folder for the flat events")
+    quarantine.add_argument("--broken", required=True, help="folder for the broken features")
+
+    command("upsert", _upsert, _run_options, _current_option, _stamp_option)
+    sync = command("sync", _sync, _run_options, _current_option, _stamp_option)
+    sync.add_argument("--previous-run-date", type=dt.date.fromisoformat, required=True)
+
+    report = command("report", _report, _table_options, _output_option)
+    _add_date(report, "--as-of", "the last date of last week")
+
+    check = command("check", _check, _table_options)
+    check.add_argument("--rows", type=int, help="the expected row count")
+
+    command("compact", _compact, _table_options).add_argument("folder", help="folder to replace")
+    command("export", _export, _table_options).add_argument("folder", help="folder to replace")
+
+    query = command("query", _query, _output_option)
     query.add_argument("name", choices=sorted(find_plans()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")
     return parser

@@ -33,11 +33,10 @@ _STRICT = {
 # The feed sometimes quotes a measure, so measures are read as text and held to this grammar.
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _MEASURES = [name for name, kind in PROPERTIES.items() if kind is MEASURE]
+_FEED_TYPES = {name: kind.feed for name, kind in PROPERTIES.items()}
 _FEATURE = struct_of(
     id=StringType(),
-    properties=struct_of(
-        **{name: StringType() if kind is MEASURE else kind.feed for name, kind in PROPERTIES.items()}
-    ),
+    properties=struct_of(**_FEED_TYPES | dict.fromkeys(_MEASURES, StringType())),
     geometry=struct_of(coordinates=ArrayType(StringType())),
 )
 
@@ -155,11 +154,11 @@ def _entries_one_by_one(document: Column) -> Column:
     """Parse each feature apart from the others, so that a broken one affects no neighbour."""
 
     def entry(text: Column) -> Column:
-        def judge(feature: Column) -> Column:
+        def with_fault(feature: Column) -> Column:
             fault = F.coalesce(_fault(feature), F.when(feature[_MISTYPED].isNotNull(), BAD_NUMBER))
             return _entry(feature.dropFields(_MISTYPED), fault, F.when(fault.isNotNull(), text))
 
-        return _with_value(_parse(text, _FEATURE), judge)
+        return _with_value(_parse(text, _FEATURE), with_fault)
 
     def as_json(text: Column, variant: Column) -> Column:
         # Reading as text keeps the spelling of numbers, but it unquotes strings and drops nulls.

@@ -13,6 +13,9 @@ EARTH_RADIUS_KM = 6371.0
 # The names of the Cartesian coordinate columns.
 XYZ = ("x", "y", "z")
 
+# The names of the row and column of a latitude-longitude grid.
+GRID_CELL = ["cell_y", "cell_x"]
+
 
 def latitude() -> Column:
     """A flat event's latitude as a double."""

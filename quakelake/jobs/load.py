@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.operators.documents import all_features, parse_documents, sound_features
-from quakelake.operators.flatten import LoadTime, broken_features, flatten, with_area, with_load_time
+from quakelake.operators.flatten import (
+    LoadTime,
+    broken_features,
+    flatten,
+    with_area,
+    with_load_time,
+)
 from quakelake.scratch import cached, measured
 from quakelake.sources import silver
 from quakelake.sources.files import store
@@ -118,7 +124,8 @@ def load_with_quarantine(
     origin = [*Run._fields, "request_id"]
     with cached(_parse_landed(spark, runs, landing)) as parsed:
         features, is_good = all_features(parsed, *origin), F.col("reason").isNull()
-        accepted.replace(with_area(flatten(features.where(is_good), *origin, "position", "id")), runs)
+        events = flatten(features.where(is_good), *origin, "position", "id")
+        accepted.replace(with_area(events), runs)
         if broken := quarantined.replace(features.where(~is_good), runs):
             log.warning("Put %d features in quarantine in %s", broken, quarantine)
     return Sorted(accepted.read(runs), quarantined.read(runs))
@@ -140,9 +147,5 @@ def flatten_deliveries(features: DataFrame, broken_folder: str, *, strict: bool
 
 
 def _parse_landed(spark: SparkSession, runs: Sequence[Run], folder: str) -> DataFrame:
-    landing = Landing(spark, folder)
-    for run in runs:
-        if not landing.has(run):
-            raise FileNotFoundError(f"{run.feed} of {run.run_date} was not landed in {folder}")
-    documents = landing.documents(runs).select(*Run._fields, "request_id", "url", "document")
-    return parse_documents(documents).drop("document")
+    landed = Landing(spark, folder).documents(runs)
+    return parse_documents(landed).select(*Run._fields, "request_id", "url", "entries", "reason")

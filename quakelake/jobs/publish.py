@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quakelake.operators.reports import StandardReports
 from quakelake.operators.revisions import compacted
 from quakelake.sources.files import PartitionedFolder
-from quakelake.sources.warehouse import open_table
+from quakelake.sources.warehouse import WarehouseTable, open_table
 
 
-def run_reports(spark: SparkSession, table_name: str, as_of: dt.date) -> dict[str, DataFrame]:
-    """The nine standard reports by name. Raises if the table cannot be read.
+def run_reports(
+    spark: SparkSession, table: str | WarehouseTable, as_of: dt.date
+) -> dict[str, DataFrame]:
+    """The nine standard reports on a table, given by name or opened. Raises if it is unreadable.
 
     Eight of them share one scan of the table. The list of strong events has its own, which skips
     the parts of the table that hold none.
     """
-    events = open_table(spark, table_name).read()
+    events = (open_table(spark, table) if isinstance(table, str) else table).read()
     return StandardReports.over(events).sharing_one_scan().by_name(as_of)
 
 

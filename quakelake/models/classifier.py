@@ -57,5 +57,7 @@ class Classifier:
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         inputs = {f"feature_{name}": value for name, value in self.features.items()}
-        hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(inputs), outputCol="features")
+        hasher = FeatureHasher(
+            inputCols=list(inputs), outputCol="features", numFeatures=_FEATURE_SLOTS
+        )
         return hasher.transform(rows.withColumns(inputs))

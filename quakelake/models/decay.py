@@ -34,7 +34,7 @@ _MAIN = [f"probe_{name}" for name in EVENT_KEY]
 
 
 def fit_decay(events: DataFrame, effort: Effort = Effort(128, 20_000_000)) -> DataFrame:
-    """For each strong event with enough smaller ones after it in its `area`: their number and `p`."""
+    """For each strong event with enough aftershocks in its `area`: their number, and `p`."""
     found = _find_aftershocks(events, effort)
     singles = found.candidates().where(
         (lag("t") > 0) & (lag("t") <= WINDOW_S) & (F.col("size") < F.col("probe_size"))
@@ -72,7 +72,8 @@ def _find_aftershocks(events: DataFrame, effort: Effort) -> Found:
         some = (last > 0) & (first <= WINDOW_S) & (F.col("size_lo") < F.col("probe_size"))
         every = (first > 0) & (last <= WINDOW_S) & (F.col("size_hi") < F.col("probe_size"))
         short = cells.extent("t") <= (first + ONSET_S) * _SHORT_SPAN
-        return pairs.where(some).withColumn("whole", every & short & (F.col("points") > len(_TERMS)))
+        worthwhile = F.col("points") > len(_TERMS)
+        return pairs.where(some).withColumn("whole", every & short & worthwhile)
 
     return cells.search(probes, points, ["t", "size"], sift, effort)
 

@@ -45,12 +45,13 @@ def backtest(events: DataFrame, first: dt.date, last: dt.date) -> Backtest:
     training = F.col("date").between(first - dt.timedelta(_TRAINING_DAYS), first - dt.timedelta(1))
     shares = _fit_shares(days.where(training))
     expected = sum((F.col(name) * share for name, share in shares.items()), F.col("base"))
+    predicted = F.greatest(expected, F.lit(0.0))
 
     def error_of(forecast: str) -> Column:
         return F.coalesce(F.avg(F.pow(F.col(forecast) - F.col("actual"), 2)), F.lit(0.0))
 
     forecasts, errors = materialize_measured(
-        days.where(F.col("date") >= first).withColumn("predicted", F.greatest(expected, F.lit(0.0))),
+        days.where(F.col("date") >= first).withColumn("predicted", predicted),
         model_error=error_of("predicted"),
         previous_day_error=error_of("previous"),
         four_week_mean_error=error_of("base"),
@@ -64,14 +65,13 @@ def _daily_counts(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     """The `actual` count of every region on every `date` that the backtest looks at, zeros too."""
     start = first - dt.timedelta(_TRAINING_DAYS + _LONG_RUN_DAYS)
     date = F.col("date")
+    # A region's list has at most one entry per date of the span.
+    in_span = F.when(date.between(start, last), F.struct(date, "count"))
     regions = (
         events.groupBy(places.region().alias("region"), text_date("time").alias("date"))
         .count()
         .groupBy("region")
-        .agg(
-            F.min(date).alias("known_from"),
-            F.collect_list(F.when(date.between(start, last), F.struct(date, "count"))).alias("counts"),
-        )
+        .agg(F.min(date).alias("known_from"), F.collect_list(in_span).alias("counts"))
         .where(F.col("known_from") < first)
         .select("region", F.map_from_entries("counts").alias("counts"))
     )
@@ -81,7 +81,7 @@ def _daily_counts(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame
 
 
 def _with_signals(days: DataFrame) -> DataFrame:
-    """Add the four-week mean `base`, the count of the `previous` day, and each signal less `base`."""
+    """Add the four-week mean `base`, the `previous` day's count, and each signal less `base`."""
     in_time = Window.partitionBy("region").orderBy("date")
 
     def mean_of_last(count: int) -> Column:
@@ -108,7 +108,8 @@ def _fit_shares(days: DataFrame) -> dict[str, float]:
     variance = 1 + level + level * level / 25
     columns = [*map(F.col, _MAX_SHARES), F.col("actual") - F.col("base")]
     products = [F.sum(signal * other / variance) for signal in columns[:-1] for other in columns]
-    sums = np.array([value or 0.0 for value in days.agg(*products).first()]).reshape(-1, len(columns))
+    totals = [total or 0.0 for total in days.agg(*products).first()]
+    sums = np.array(totals).reshape(-1, len(columns))
     gram, moments = sums[:, :-1], sums[:, -1]
     shares = np.linalg.solve(gram + np.diag(np.diag(gram) / 4 + 1), moments)
     return dict(zip(_MAX_SHARES, np.clip(shares, 0, list(_MAX_SHARES.values())).tolist()))

@@ -60,6 +60,7 @@ def predicted_intensity(model: IntensityModel | None) -> Column:
     """The model's value for a row of `intensity_inputs`, held within the intensity scale."""
     if model is None:
         return F.lit(None).cast("double")
-    fitted = F.col("mag") * model.per_mag + F.col("log_depth") * model.per_log_depth + model.intercept
+    intercept, per_mag, per_log_depth = model
+    fitted = F.col("mag") * per_mag + F.col("log_depth") * per_log_depth + intercept
     low, high = map(F.lit, INTENSITY_RANGE)
     return F.least(F.greatest(fitted, low), high)

@@ -76,7 +76,8 @@ def _solve_by_conjugate_gradients(graph: DataFrame) -> DataFrame:
             .groupBy("net")
             .agg(F.sum("pairs").alias("degree"), F.sum(F.col("pairs") * p).alias("pull"))
         )
-        applied = state.join(pulls, "net").withColumn("image", (F.col("degree") + 1) * p - F.col("pull"))
+        product = (F.col("degree") + 1) * p - F.col("pull")
+        applied = state.join(pulls, "net").withColumn("image", product)
         applied, along = materialize_measured(applied, curvature=F.sum(p * image))
         step, before = norms["rr"] / along["curvature"], norms["rr"]
         moved = applied.select("net", (x + p * step).alias("x"), (r - image * step).alias("r"), "p")

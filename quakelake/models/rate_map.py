@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quakelake.functions import geo
 from quakelake.functions.events import STRONG_MAG
+from quakelake.functions.geo import GRID_CELL
 from quakelake.functions.times import text_date
 from quakelake.models.period import Period, observation_period
 from quakelake.operators.neighbours import decluster
@@ -37,7 +38,6 @@ HELD_OUT_SHARE = 0.25
 _KERNEL_REACH = 3
 _KM_PER_DEGREE = math.radians(geo.EARTH_RADIUS_KM)
 _DAYS_PER_YEAR = 365.25
-_CELL = ["cell_y", "cell_x"]
 
 
 class Smoothing(NamedTuple):
@@ -79,11 +79,11 @@ def fit_rate_map(events: DataFrame, period: Period | None = None) -> RateMap:
 
     sources = dict(zip(SOURCE_MAGS, totals["all"]))[smoothing.source_mag] or 1
     per_year = (totals["strong"] or 0) / period.days * _DAYS_PER_YEAR
-    observed = counts.groupBy(*_CELL).agg(F.sum("strong").alias("observed"))
+    observed = counts.groupBy(*GRID_CELL).agg(F.sum("strong").alias("observed"))
     cells = (
         _world_grid(spark)
-        .join(_smooth(counts, [smoothing.bandwidth_km]), _CELL, "left")
-        .join(observed, _CELL, "left")
+        .join(_smooth(counts, [smoothing.bandwidth_km]), GRID_CELL, "left")
+        .join(observed, GRID_CELL, "left")
         .select(
             F.col("cell_y").alias("cell_lat"),
             F.col("cell_x").alias("cell_lon"),
@@ -101,7 +101,7 @@ def _tune(counts: DataFrame, sources: dict[int, int | None]) -> tuple[float | No
     if not settings:
         return None, Smoothing()
     targets = counts.where(F.col("held_out") & (F.col("strong") > 0)).select(
-        *_CELL, "strong", F.explode(F.lit(list(BANDWIDTHS_KM))).alias("bandwidth_km")
+        *GRID_CELL, "strong", F.explode(F.lit(list(BANDWIDTHS_KM))).alias("bandwidth_km")
     )
 
     def gain(mag: int, uniform_share: float) -> Column:
@@ -110,7 +110,7 @@ def _tune(counts: DataFrame, sources: dict[int, int | None]) -> tuple[float | No
 
     smoothed = _smooth(counts.where(~F.col("held_out")), list(BANDWIDTHS_KM))
     scores = (
-        targets.join(smoothed, [*_CELL, "bandwidth_km"], "left")
+        targets.join(smoothed, [*GRID_CELL, "bandwidth_km"], "left")
         .groupBy("bandwidth_km")
         .agg(*[gain(*setting) for setting in settings])
     )
@@ -130,10 +130,12 @@ def _smooth(counts: DataFrame, bandwidths_km: list[float]) -> DataFrame:
     # How far east and west the kernel reaches; all the way around if it holds a pole.
     sine = F.sin(reach_km / geo.EARTH_RADIUS_KM) / F.cos(F.radians(latitude))
     columns = F.when(sine < 1, F.ceil(F.degrees(F.asin(sine)))).otherwise(180).cast("int")
-    south, north = F.greatest(F.col("cell_y") - rows, F.lit(-90)), F.least(F.col("cell_y") + rows, F.lit(89))
+    south = F.greatest(F.col("cell_y") - rows, F.lit(-90))
+    north = F.least(F.col("cell_y") + rows, F.lit(89))
     weight = F.exp(-F.pow(F.col("km") / F.col("bandwidth_km"), 2) / 2) * _area_share("near_y")
-    kernel = Window.partitionBy(*_CELL, "held_out", "bandwidth_km")
+    kernel = Window.partitionBy(*GRID_CELL, "held_out", "bandwidth_km")
     near_x = geo.wrap_column(F.col("cell_x") + F.col("east"), 1)
+    names = [_sources(mag) for mag in SOURCE_MAGS]
     return (
         counts.withColumn("bandwidth_km", F.explode(F.lit(bandwidths_km)))
         .withColumn("near_y", F.explode(F.sequence(south, north)))
@@ -142,7 +144,7 @@ def _smooth(counts: DataFrame, bandwidths_km: list[float]) -> DataFrame:
         .where(F.col("km") <= reach_km)
         .withColumn("part", weight / F.sum(weight).over(kernel))
         .groupBy(F.col("near_y").alias("cell_y"), near_x.alias("cell_x"), "bandwidth_km")
-        .agg(*[F.sum(F.col(name) * F.col("part")).alias(name) for name in map(_sources, SOURCE_MAGS)])
+        .agg(*[F.sum(F.col(name) * F.col("part")).alias(name) for name in names])
     )
 
 

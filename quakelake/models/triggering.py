@@ -5,9 +5,9 @@ earlier earthquake in that cell or the eight around it. As in Marsan and Lenglin
 triggering kernel is a histogram, here over distance and delay. Each of its bins mixes three laws
 for how productivity grows with magnitude. The model is fitted by expectation-maximisation.
 
-No pair of events is ever formed. Events are added up per cell and five-minute tick, and running
-totals along each cell's ticks give all that triggers a tick. The work per cell is therefore
-bounded by the calendar, however many events the cell has.
+No pair of events is ever formed. Events are added up per *site*, a cell during one five-minute
+tick, and running totals along each cell's ticks give all that triggers a site. The work per cell
+is therefore bounded by the calendar, however many events the cell has.
 """
 
 import datetime as dt
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quakelake.functions import geo
 from quakelake.functions.events import has_plausible_mag, is_earthquake
+from quakelake.functions.geo import GRID_CELL
 from quakelake.functions.times import SECONDS_PER_DAY, date_at, text_seconds
 from quakelake.models.period import Period, observation_period
 from quakelake.schema import EVENT_KEY
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 CELLS_PER_DEGREE = 4
 TICK_S = 300
+_TICKS_PER_DAY = SECONDS_PER_DAY // TICK_S
 
 # The edges of the delay bins in ticks: half an hour, 3 hours, 1 day, 7 days and 30 days.
 _DELAY_EDGES = (0, 6, 36, 288, 2_016, 8_640)
@@ -43,11 +45,9 @@ _BACKGROUND_PASSES = 3
 _KERNEL_PASSES = 12
 _TOLERANCE = 2e-3
 
-_CELL = ["cell_y", "cell_x"]
-
 
 class KernelBin(NamedTuple):
-    """Triggering in the `same_cell` or next door, over `after` up to `until` ticks later."""
+    """Triggering in the `same_cell` or next door, more than `after` and up to `until` ticks on."""
 
     same_cell: bool
     slope: int
@@ -57,7 +57,7 @@ class KernelBin(NamedTuple):
     @property
     def source(self) -> str:
         """The name of the column with the productivity that feeds this bin."""
-        return f"source_{int(self.same_cell)}_{self.slope}"
+        return f"{'own' if self.same_cell else 'nearby'}_{self.slope}"
 
     @property
     def excitation(self) -> str:
@@ -94,51 +94,48 @@ def fit_triggering(events: DataFrame, period: Period | None = None) -> Triggerin
     start = F.unix_seconds(date_at(F.lit(period.first), dt.time()))
     tick = F.floor((text_seconds("time") - start) / TICK_S)
     catalog = catalog.where(period.holds()).withColumn("tick", tick)
-    ticks_per_day = SECONDS_PER_DAY // TICK_S
 
-    sites, weights, log_likelihoods = _fit(_sites(catalog), period.days * ticks_per_day)
+    sites, weights, log_likelihoods = _fit(_sites(catalog), period.days * _TICKS_PER_DAY)
     rates = sites.select(
-        *_CELL,
+        *GRID_CELL,
         "tick",
-        (F.col("background") * ticks_per_day).alias("background_rate"),
-        (_triggered(weights) * ticks_per_day).alias("triggered_rate"),
+        (F.col("background") * _TICKS_PER_DAY).alias("background_rate"),
+        (_triggered(weights) * _TICKS_PER_DAY).alias("triggered_rate"),
         _background_share(weights).alias("background_probability"),
     )
-    scored = catalog.join(rates, [*_CELL, "tick"]).drop(*_CELL, "tick")
+    scored = catalog.join(rates, [*GRID_CELL, "tick"]).drop(*GRID_CELL, "tick")
     return TriggeringFit(scored, dict(zip(_BINS, weights.tolist())), log_likelihoods)
 
 
 def _sites(catalog: DataFrame) -> DataFrame:
     """Per cell and tick with `n` events: their own productivity, and each bin's excitation."""
-    productivity = {slope: F.exp((F.col("mag") - 3) * slope) for slope in _SLOPES}
-    own = catalog.groupBy(*_CELL, "tick").agg(
-        F.count("*").alias("n"), *[F.sum(productivity[s]).alias(f"own_{s}") for s in _SLOPES]
-    )
+    productivities = [
+        F.sum(F.exp((F.col("mag") - 3) * slope)).alias(f"own_{slope}") for slope in _SLOPES
+    ]
+    own = catalog.groupBy(*GRID_CELL, "tick").agg(F.count("*").alias("n"), *productivities)
+
     same_cell = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
-    sources = {
-        kernel_bin.source: F.when(same_cell == kernel_bin.same_cell, F.col(f"own_{kernel_bin.slope}"))
-        for kernel_bin in _BINS
-        if not kernel_bin.after
-    }
+    sources = [
+        F.sum(F.when(same_cell == first.same_cell, F.col(f"own_{first.slope}"))).alias(first.source)
+        for first in _BINS
+        if first.after == 0
+    ]
     received = (
         own.select("*", geo.grid_neighbourhood(CELLS_PER_DEGREE))
         .groupBy(F.col("near_y").alias("cell_y"), F.col("near_x").alias("cell_x"), "tick")
-        .agg(
-            F.sum(F.when(same_cell, F.col("n"))).alias("n"),
-            *[F.sum(value).alias(name) for name, value in sources.items()],
-        )
+        .agg(F.sum(F.when(same_cell, F.col("n"))).alias("n"), *sources)
     )
 
     def older_than(ticks: int, source: str) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {ticks + 1} PRECEDING"
-        return f"coalesce(sum({source}) OVER (PARTITION BY cell_y, cell_x ORDER BY tick {frame}), 0)"
+        return f"""coalesce(sum({source}) OVER (PARTITION BY cell_y, cell_x ORDER BY tick
+            RANGE BETWEEN UNBOUNDED PRECEDING AND {ticks + 1} PRECEDING), 0)"""
 
     # The difference of two running totals takes one step per row, where a sliding sum takes many.
     excitations = [
-        f"{older_than(b.after, b.source)} - {older_than(b.until, b.source)} AS {b.excitation}"
+        f"float({older_than(b.after, b.source)} - {older_than(b.until, b.source)}) {b.excitation}"
         for b in _BINS
     ]
-    return received.selectExpr("*", *excitations).where(F.col("n").isNotNull())
+    return received.selectExpr(*own.columns, *excitations).where(F.col("n").isNotNull())
 
 
 def _fit(sites: DataFrame, ticks: int) -> tuple[DataFrame, np.ndarray, list[float]]:
@@ -156,33 +153,36 @@ def _fit(sites: DataFrame, ticks: int) -> tuple[DataFrame, np.ndarray, list[floa
         if background_pass:
             sites = materialize(_with_background(sites, _background_share(weights), ticks))
         for _ in range(_KERNEL_PASSES):
-            fit, *gradient = (
-                sites.withColumn("rate", F.col("background") + _triggered(weights))
-                .selectExpr(
-                    "sum(n * (ln(rate) - assumed_share))",
-                    *[f"sum(n * {kernel_bin.excitation} / rate)" for kernel_bin in _BINS],
-                )
-                .first()
-            )
+            fit, gradient = _fit_and_gradient(sites, weights)
             history.append(fit - float(weights @ exposure))
-            weights = weights * gradient * per_exposure
+            # Going on by most of a step beyond the plain update nearly halves the passes needed.
+            step = gradient * per_exposure
+            weights = weights * step * np.clip(step, 0.5, 1.25) ** 0.9
             if len(history) > 1 and history[-1] - history[-2] < _TOLERANCE * events:
                 break
-    log.info("The model attributes %.0f of %d earthquakes to triggering", weights @ exposure, events)
+    log.info("The model takes %.0f of %d earthquakes to be triggered", weights @ exposure, events)
     return sites, weights, history
 
 
+def _fit_and_gradient(sites: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log-likelihood without the kernel's exposure term, and its gradient in the weights."""
+    slopes = [f"sum(n * double({kernel_bin.excitation}) / rate)" for kernel_bin in _BINS]
+    rated = sites.withColumn("rate", F.col("background") + _triggered(weights))
+    fit, *gradient = rated.selectExpr("sum(n * (ln(rate) - assumed_share))", *slopes).first()
+    return fit, np.array(gradient)
+
+
 def _with_background(sites: DataFrame, share: Column, ticks: int) -> DataFrame:
-    """Set each cell's `background` rate, assuming that `share` of a site's events are background."""
-    in_cell = F.sum(F.col("n") * F.col("assumed_share")).over(Window.partitionBy(*_CELL))
+    """Set each cell's `background` rate, taking `share` of a site's events to be background."""
+    in_cell = F.sum(F.col("n") * F.col("assumed_share")).over(Window.partitionBy(*GRID_CELL))
     return sites.withColumn("assumed_share", share).withColumn("background", in_cell / ticks)
 
 
 def _exposure(kernel_bin: KernelBin, ticks: int) -> Column:
     """The aggregate number of events that the bin would trigger in the period with weight 1."""
-    own = kernel_bin._replace(same_cell=True).source
+    cells = 1 if kernel_bin.same_cell else 8
     open_ticks = f"greatest(least({ticks - 1} - tick, {kernel_bin.until}) - {kernel_bin.after}, 0)"
-    return F.expr(f"coalesce(sum({own} * {open_ticks}), 0) * {1 if kernel_bin.same_cell else 8}")
+    return F.expr(f"coalesce(sum(own_{kernel_bin.slope} * {open_ticks}), 0) * {cells}")
 
 
 def _triggered(weights: np.ndarray) -> Column:

@@ -64,10 +64,13 @@ def rolling_activity(events: DataFrame) -> DataFrame:
     daily = (
         _dated(events)
         .groupBy("area", event_date())
-        .agg(F.count("*").alias("events"), F.count("mag").alias("rated"), F.sum("mag").alias("mags"))
+        .agg(
+            F.count("*").alias("events"), F.count("mag").alias("rated"), F.sum("mag").alias("mags")
+        )
     )
     calendar = Window.partitionBy("area").orderBy(F.unix_date("earthquake_date"))
-    week, baseline = calendar.rangeBetween(-RECENT_DAYS, 0), calendar.rangeBetween(-BASELINE_DAYS, -1)
+    week = calendar.rangeBetween(-RECENT_DAYS, 0)
+    baseline = calendar.rangeBetween(-BASELINE_DAYS, -1)
     unusual = F.col("events") * BASELINE_DAYS > F.col("prior_30d") * SPIKE_FACTOR
     return daily.select(
         "area",
@@ -123,7 +126,8 @@ def interevent_times(events: DataFrame) -> DataFrame:
 
 def _waits(length: Column, start: Column, n: Column) -> Column:
     """`n` waits of one length that begin at one time."""
-    return F.struct(length.cast("long").alias("wait"), start.alias("start"), n.cast("long").alias("n"))
+    fields = {"wait": length, "start": start, "n": n}
+    return F.struct(*[value.cast("long").alias(name) for name, value in fields.items()])
 
 
 def _dated(events: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def broken_features(features: DataFrame) -> DataFrame:
 
 def named_point(coordinates: str = "geometry.coordinates") -> Column:
     """A list of coordinates as a struct of the floats longitude, latitude and depth."""
-    named = [_float(F.get(coordinates, index)).alias(name) for index, name in enumerate(COORDINATES)]
+    named = [_float(F.get(coordinates, i)).alias(name) for i, name in enumerate(COORDINATES)]
     return F.struct(*named)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.graphs import connected_components, with_component
-from quakelake.functions.events import list_entries, own_id
+from quakelake.algorithms.groups import pick_last
+from quakelake.functions.events import has_plausible_mag, list_entries, own_id
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize
 
@@ -34,3 +35,21 @@ def resolve_shocks(history: DataFrame) -> DataFrame:
         F.sum("events").alias("stored_events"),
     )
     return events.join(materialize(shocks), "shock").drop("shock", "id")
+
+
+def merge_reports(events: DataFrame, shocks: DataFrame, offsets: DataFrame) -> DataFrame:
+    """One row per shock, with the values of its most recently updated event.
+
+    `unified_mag` is the mean of its events' plausible magnitudes, each less the `mag_offset` of
+    its network, so that it does not depend on which networks happened to report the shock.
+    """
+    corrected = F.when(has_plausible_mag(), F.col("mag") - F.col("mag_offset"))
+    reports = events.join(shocks, list(EVENT_KEY)).join(offsets, "net", "left")
+    return pick_last(
+        reports,
+        ["shock_id"],
+        ["updated", *EVENT_KEY],
+        [*EVENT_KEY, "time", "place", "mag"],
+        F.count("*").alias("reports"),
+        F.avg(corrected).alias("unified_mag"),
+    )

@@ -46,12 +46,12 @@ def b_values(events: DataFrame) -> DataFrame:
     excess = F.col("mag_bin") - F.col("complete_bin")
     complete = F.when(excess >= 0, F.col("events")).otherwise(0)
     mean_excess = F.try_divide(F.sum(complete * excess), F.sum(complete))
-    b_value = F.when(F.sum(complete) >= MIN_COMPLETE_EVENTS, 10 / (math.log(10) * (mean_excess + 0.5)))
+    b_value = 10 / (math.log(10) * (mean_excess + 0.5))
     regions = histogram.groupBy("region").agg(
         F.sum("events").alias("events"),
         F.max("complete_bin").alias("complete_bin"),
         F.sum(complete).alias("complete_events"),
-        b_value.alias("b_value"),
+        F.when(F.sum(complete) >= MIN_COMPLETE_EVENTS, b_value).alias("b_value"),
     )
     return regions.withColumn("b_error", F.try_divide("b_value", F.sqrt("complete_events")))
 

@@ -8,11 +8,9 @@ from quakelake.algorithms.graphs import connected_components, with_component
 from quakelake.algorithms.groups import with_group_totals
 from quakelake.algorithms.ordering import float_chunks, median, with_running_total
 from quakelake.functions import geo
-from quakelake.functions.geo import XYZ
+from quakelake.functions.geo import GRID_CELL, XYZ
 from quakelake.scratch import materialize
 
-_CELL = ["cell_y", "cell_x"]
-
 # A mean of unit vectors that is shorter than this points nowhere in particular.
 _SHORTEST_MEAN = 1e-6
 
@@ -24,10 +22,12 @@ def grid_density(events: DataFrame) -> DataFrame:
         .groupBy(*geo.grid_cell(1), F.col("geometry.depth").alias("depth"))
         .agg(F.count("*").alias("n"), F.max("mag").alias("max_mag"))
     )
-    cells = depths.groupBy(*_CELL).agg(F.sum("n").alias("events"), F.max("max_mag").alias("max_mag"))
+    cells = depths.groupBy(*GRID_CELL).agg(
+        F.sum("n").alias("events"), F.max("max_mag").alias("max_mag")
+    )
     medians = (
-        with_running_total(depths.dropna(subset="depth"), _CELL, "depth", "n", [float_chunks])
-        .groupBy(*_CELL)
+        with_running_total(depths.dropna(subset="depth"), GRID_CELL, "depth", "n", [float_chunks])
+        .groupBy(*GRID_CELL)
         .agg(median("depth").alias("median_depth"))
     )
     nearby = (
@@ -35,7 +35,7 @@ def grid_density(events: DataFrame) -> DataFrame:
         .groupBy(F.col("near_y").alias("cell_y"), F.col("near_x").alias("cell_x"))
         .agg(F.sum("events").alias("nearby_events"))
     )
-    joined = cells.join(medians, _CELL, "left").join(nearby, _CELL)
+    joined = cells.join(medians, GRID_CELL, "left").join(nearby, GRID_CELL)
     return joined.withColumnsRenamed({"cell_y": "cell_lat", "cell_x": "cell_lon"})
 
 
@@ -49,7 +49,7 @@ def hotspots(events: DataFrame, per_degree: int = 4, busy_from: int = 5) -> Data
         .groupBy(*geo.grid_cell(per_degree))
         .agg(F.count("*").alias("events"))
         .where(F.col("events") >= busy_from)
-        .withColumn("cell", F.concat_ws(",", *_CELL))
+        .withColumn("cell", F.concat_ws(",", *GRID_CELL))
     )
     touching = (
         busy.select(F.col("cell").alias("a"), geo.grid_neighbourhood(per_degree))
@@ -60,12 +60,12 @@ def hotspots(events: DataFrame, per_degree: int = 4, busy_from: int = 5) -> Data
         with_component(busy, "cell", connected_components(touching), "hotspot"),
         ["hotspot"],
         spread_by=["cell"],
-        corner=(F.min, F.struct(*_CELL)),
+        corner=(F.min, F.struct(*GRID_CELL)),
         hotspot_cells=(F.sum, F.lit(1)),
         hotspot_events=(F.sum, F.col("events")),
     )
     return totals.select(
-        *_CELL,
+        *GRID_CELL,
         "events",
         F.col("corner.cell_y").alias("hotspot_y"),
         F.col("corner.cell_x").alias("hotspot_x"),

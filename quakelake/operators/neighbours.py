@@ -27,7 +27,7 @@ _TIE_KM = 1e-9
 
 
 def in_space_time(events: DataFrame, *keep: Column | str) -> DataFrame:
-    """The events that have a position and a time: their key, `x`, `y`, `z` and epoch seconds `t`."""
+    """The events with a position and a time: their key, `x`, `y`, `z` and epoch seconds `t`."""
     return events.where(geo.is_located() & F.col("time").isNotNull()).select(
         *EVENT_KEY,
         *geo.cartesian(geo.latitude(), geo.longitude()),
@@ -87,7 +87,9 @@ def fill_areas(
     )
 
 
-def cross_network_pairs(events: DataFrame, within_s: int = 16, within_km: float = 100.0) -> DataFrame:
+def cross_network_pairs(
+    events: DataFrame, within_s: int = 16, within_km: float = 100.0
+) -> DataFrame:
     """Pairs of events from different networks that are close enough to be the same shock.
 
     `linked` says whether their `ids` lists already share an entry.
@@ -105,7 +107,8 @@ def cross_network_pairs(events: DataFrame, within_s: int = 16, within_km: float
     within_time = (lag("t_hi") >= -within_s) & (lag("t_lo") <= within_s)
     return (
         probes.join(boxes, "cell")
-        .where((F.col("probe_net") < F.col("net")) & within_time & (cells.to_nearest_side() <= reach))
+        .where(F.col("probe_net") < F.col("net"))
+        .where(within_time & (cells.to_nearest_side() <= reach))
         .join(placed, ["cell", "net"])
         .where((F.abs(lag("t")) <= within_s) & (cells.to_point() <= reach))
         .select(
@@ -180,7 +183,8 @@ def window_km(mag: Column) -> Column:
 
 def window_days(mag: Column) -> Column:
     """How long an earthquake's aftershocks last, after Gardner and Knopoff (1974)."""
-    return F.pow(F.lit(10.0), F.when(mag >= 6.5, mag * 0.032 + 2.7389).otherwise(mag * 0.5409 - 0.547))
+    exponent = F.when(mag >= 6.5, mag * 0.032 + 2.7389).otherwise(mag * 0.5409 - 0.547)
+    return F.pow(F.lit(10.0), exponent)
 
 
 def decluster(events: DataFrame, *keep: str, effort: Effort = Effort(64)) -> DataFrame:

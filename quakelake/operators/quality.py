@@ -58,13 +58,14 @@ def profile_columns(events: DataFrame) -> DataFrame:
 
     The range of a text column is that of its lengths. All columns are profiled in one scan.
     """
-    leaves = {name: kind for name, kind in _fields(EVENT_SCHEMA) if not isinstance(kind, StructType)}
+    leaves = {name: kind for name, kind in _fields(EVENT_SCHEMA) if _type_name(kind) != "struct"}
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = []
     for index, (name, kind) in enumerate(leaves.items()):
         value = (name, no_number) if kind == StringType() else (no_text, F.col(name).cast("double"))
         cells += [F.lit(index), *value]
-    values = events.select("net", F.stack(F.lit(len(leaves)), *cells).alias("index", "text", "number"))
+    stacked = F.stack(F.lit(len(leaves)), *cells).alias("index", "text", "number")
+    values = events.select("net", stacked)
 
     size = F.coalesce("number", F.length("text").cast("double"))
     profile = (

@@ -41,11 +41,12 @@ def monthly_rollup(events: DataFrame) -> DataFrame:
         "strong": mag > STRONG_MAG,
         "unrated": mag.isNull(),
     }
+    counts = [F.count_if(rule).alias(band) for band, rule in bands.items()]
     sums = [F.sum(name).alias(name) for name in (*bands, "mags")]
     level = F.get(F.lit(["region_month", "region", "month", "all"]), F.grouping_id().cast("int"))
     levels = (
         events.groupBy(_region(), text_month("time").alias("month"))
-        .agg(*[F.count_if(rule).alias(band) for band, rule in bands.items()], F.sum(mag).alias("mags"))
+        .agg(*counts, F.sum(mag).alias("mags"))
         .cube("region", "month")
         .agg(level.alias("level"), *sums)
     )

@@ -69,7 +69,9 @@ def version_history(features: DataFrame) -> DataFrame:
         *[f"properties.{name}" for name in TRACKED],
     )
     versions = pick_first(deliveries, ["id", "valid_from"], ARRIVAL_ORDER, TRACKED)
-    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in TRACKED]
+    differing = [
+        F.when(~F.col(name).eqNullSafe(F.col(f"previous.{name}")), name) for name in TRACKED
+    ]
     return with_neighbours(versions, ["id"], "valid_from", integer_chunks(22)).select(
         "id",
         F.col("ordinal").cast("int").alias("version"),

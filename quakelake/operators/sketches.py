@@ -107,14 +107,13 @@ def screen_revisions(batch: DataFrame, bloom: DataFrame) -> DataFrame:
     """Each revision of a batch with `maybe_loaded`. If that is false, it is certainly new."""
     words = bloom.agg(F.coalesce(F.max("words"), F.lit(1))).first()[0]
     pattern = _bit_pattern(_revision_hash())
+    all_set = F.col("bits").bitwiseAND(pattern).eqNullSafe(pattern)
     return (
         batch.groupBy(*_REVISION)
         .agg(F.count("*").alias("n"))
         .withColumn("word", F.pmod(_revision_hash(), F.lit(words)))
         .join(bloom, "word", "left")
-        .select(
-            *_REVISION, "n", F.col("bits").bitwiseAND(pattern).eqNullSafe(pattern).alias("maybe_loaded")
-        )
+        .select(*_REVISION, "n", all_set.alias("maybe_loaded"))
     )
 
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quakelake.models.offsets import magnitude_offsets
 from quakelake.operators import chains, identity, maps, sequences
 from quakelake.plans import sql
 from quakelake.plans.common import events
+from quakelake.scratch import materialize
 from quakelake.sources.inputs import QUAKE_HISTORY
 
 # Given `links (a, b)` in both directions and from each node to itself: each node's least relative.
@@ -24,7 +26,8 @@ EVENT_IDENTITY_SQL = f"""
 WITH RECURSIVE mentions AS (
     SELECT net || code AS a, unnest(list_append({sql.entries("ids")}, net || code)) AS b
     FROM quake_history),
-links AS MATERIALIZED (FROM mentions UNION SELECT b, a FROM mentions UNION SELECT b, b FROM mentions),
+links AS MATERIALIZED (
+    FROM mentions UNION SELECT b, a FROM mentions UNION SELECT b, b FROM mentions),
 {_COMPONENTS_SQL}
 SELECT net, code, component AS shock_id, id_count,
     count(*) OVER (PARTITION BY component) AS stored_events
@@ -34,6 +37,13 @@ JOIN (SELECT *, count(*) OVER (PARTITION BY component) AS id_count FROM componen
 """
 
 
+def shock_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical shock: its latest report, and its magnitude on a common scale."""
+    reports = materialize(events(spark, data_dir, "updated", "time", "place", "mag", "ids"))
+    shocks = identity.resolve_shocks(QUAKE_HISTORY.read(spark, data_dir))
+    return identity.merge_reports(reports, shocks, materialize(magnitude_offsets(reports)))
+
+
 def earthquake_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence of every event: all those chained to it by steps of 6 hours and 10 km."""
     return sequences.find_sequences(events(spark, data_dir, "geometry", "time"))
@@ -74,7 +84,8 @@ traced AS (
     FROM parents WHERE parent_net IS NULL
     UNION ALL
     SELECT child.*, root_net, root_code, generation + 1
-    FROM parents child JOIN traced ON child.parent_net = traced.net AND child.parent_code = traced.code)
+    FROM parents child JOIN traced
+        ON child.parent_net = traced.net AND child.parent_code = traced.code)
 FROM traced
 """
 

@@ -12,7 +12,7 @@ from quakelake.plans import sql
 from quakelake.plans.common import accepted_responses, archive
 from quakelake.schema import COORDINATES, PROPERTIES
 from quakelake.scratch import new_folder
-from quakelake.sources.fetch import ReplaySource
+from quakelake.sources.fetch import ReplaySource, attempt_outcomes
 from quakelake.sources.inputs import FEED_FEATURES, FEED_REQUESTS, FEED_RESPONSES
 from quakelake.sources.json_lines import read_json_lines, write_json_lines
 from quakelake.sources.landing import Landing, runs_of
@@ -35,28 +35,48 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at, response
 """
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the source answered each run: attempts by outcome, and the requests never served."""
+    requests = FEED_REQUESTS.read(spark, data_dir)
+    return attempt_outcomes(requests, FEED_RESPONSES.read(spark, data_dir))
+
+
+FETCH_HEALTH_SQL = f"""
+SELECT feed, run_date, count(DISTINCT request_id) AS requests,
+    requests - count(DISTINCT request_id) FILTER ({sql.IS_GOOD}) AS never_served,
+    count(*) FILTER ({sql.IS_GOOD}) AS ok,
+    count(response_id) FILTER (status IS NULL) AS no_answer,
+    count(*) FILTER (status <> 200) AS http_error,
+    count(*) FILTER (status = 200) - ok AS not_json
+FROM feed_requests LEFT JOIN feed_responses USING (request_id) GROUP BY feed, run_date
+"""
+
+
 def land_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the document of every request by feed and run date, and read them all back."""
     requests, folder = FEED_REQUESTS.read(spark, data_dir), new_folder(spark, "landing")
     runs = runs_of(requests)
     land_runs(requests, archive(spark, data_dir), runs, folder)
-    return Landing(spark, folder).documents(runs).select(*requests.columns, "response_id", "document")
+    landed = Landing(spark, folder).documents(runs)
+    return landed.select(*requests.columns, "response_id", "document")
 
 
 LAND_FEEDS_SQL = rf"""
 SELECT * EXCLUDE body,
     replace(replace(replace(translate(body, chr(10) || chr(13), '  '),
-        chr(133), '\' || 'u0085'), chr(8232), '\' || 'u2028'), chr(8233), '\' || 'u2029') AS document
+        chr(133), '\' || 'u0085'), chr(8232), '\' || 'u2028'), chr(8233), '\' || 'u2029')
+    AS document
 FROM {sql.LANDED}
 """
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every non-blank body as it came, then judge each and check it against its metadata."""
+    """Land every non-blank body as it came, then classify each and hold it to its metadata."""
     bodies = accepted_responses(spark, data_dir).select("response_id", "document")
     folder = new_folder(spark, "landing")
     write_json_lines(bodies.where(F.col("document").rlike(r"[^ \t\r\n]")), folder)
-    return documents.describe_documents(read_json_lines(spark, folder, bodies.schema), "response_id")
+    landed = read_json_lines(spark, folder, bodies.schema)
+    return documents.describe_documents(landed, "response_id")
 
 
 LANDING_SCAN_SQL = rf"""
@@ -84,9 +104,10 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, root = FEED_REQUESTS.read(spark, data_dir), new_folder(spark, "lake")
     runs, landing = runs_of(requests), f"{root}/landing"
     land_runs(requests, archive(spark, data_dir), runs, landing)
-    events, broken = load_with_quarantine(spark, runs, landing, f"{root}/events", f"{root}/quarantine")
-    origin = ["request_id", "position", "id"]
-    loaded = events.select(*origin, F.lit("loaded").alias("outcome"), "mag", "time", "geometry.depth")
+    outputs = (f"{root}/events", f"{root}/quarantine")
+    events, broken = load_with_quarantine(spark, runs, landing, *outputs)
+    origin, values = ["request_id", "position", "id"], ["mag", "time", "geometry.depth"]
+    loaded = events.select(*origin, F.lit("loaded").alias("outcome"), *values)
     held = broken.select(*origin, F.col("reason").alias("outcome"))
     return loaded.unionByName(held, allowMissingColumns=True)
 

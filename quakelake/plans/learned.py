@@ -5,7 +5,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.models import blasts, decay, forecast, intensity, offsets, rate_map, triggering, zones
+from quakelake.models import (
+    blasts,
+    decay,
+    forecast,
+    intensity,
+    offsets,
+    rate_map,
+    triggering,
+    zones,
+)
 from quakelake.models.revision_risk import revision_examples, revision_model
 from quakelake.plans import sql
 from quakelake.plans.common import events
@@ -48,7 +57,8 @@ def revision_risk(
 
 def intensity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's felt intensity as estimated from its magnitude and depth."""
-    inputs = materialize(intensity.intensity_inputs(events(spark, data_dir, "mag", "geometry", "cdi")))
+    catalog = events(spark, data_dir, "mag", "geometry", "cdi")
+    inputs = materialize(intensity.intensity_inputs(catalog))
     predicted = intensity.predicted_intensity(intensity.fit_intensity(inputs))
     return inputs.select(*EVENT_KEY, "cdi", predicted.alias("predicted"))
 

@@ -83,7 +83,7 @@ WHERE feed = 'all_day' GROUP BY ALL
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse from nothing, through all three layers, and summarise it by day and area."""
+    """Build a warehouse from nothing through all three layers; summarise it by day and area."""
     requests = FEED_REQUESTS.read(spark, data_dir)
     return build_warehouse(requests, archive(spark, data_dir), *_new_lake(spark)).summary
 

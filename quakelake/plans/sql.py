@@ -41,7 +41,8 @@ def entries(text: str) -> str:
 def km(a: str, b: str) -> str:
     """The great-circle distance between two rows that have `lat` and `lon`."""
     return f"""(2 * 6371 * asin(least(1, sqrt(sin(radians({b}.lat - {a}.lat) / 2) ^ 2
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ^ 2))))"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+        * sin(radians({b}.lon - {a}.lon) / 2) ^ 2))))"""
 
 
 def _flat(name: str) -> str:
@@ -117,7 +118,8 @@ FEATURES = f"""(
             WHEN {_GOOD_NUMBERS} THEN 'loaded' ELSE 'bad_number' END AS outcome
     FROM (
         SELECT response_id, unnest(listed) AS feature, unnest(range(len(listed)))::INT AS position
-        FROM (SELECT *, document -> '$.features[*]' AS listed FROM {DOCUMENTS} WHERE well_shaped)))"""
+        FROM (SELECT *, document -> '$.features[*]' AS listed
+            FROM {DOCUMENTS} WHERE well_shaped)))"""
 SOUND = f"""(
     SELECT response_id FROM {DOCUMENTS} WHERE well_shaped
     EXCEPT SELECT response_id FROM {FEATURES} WHERE outcome <> 'loaded')"""

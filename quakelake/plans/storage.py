@@ -35,9 +35,9 @@ def silver_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_events(spark, new_folder(spark, "silver"))
     events = _daily_runs(spark, data_dir)
     silver.replace(events)
-    latest = runs_of(events)[-1:]
-    silver.replace(events.where(in_runs(latest)), latest)
-    stored = silver.read(as_stored=True)
+    runs = runs_of(events)
+    silver.replace(events.where(in_runs(runs[-1:])), runs[-1:])
+    stored = silver.read(runs, as_stored=True)
     return spread_geometry(stored.select("run_date", *stored.drop(*silver.by).columns))
 
 

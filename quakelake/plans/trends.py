@@ -28,7 +28,8 @@ def strongest_area_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRONGEST_AREA_EACH_DAY_SQL = f"""
 SELECT as_of, area, mag
-FROM (SELECT DISTINCT day AS as_of FROM {sql.ROWS}) JOIN {sql.ROWS} ON day BETWEEN as_of - 7 AND as_of
+FROM (SELECT DISTINCT day AS as_of FROM {sql.ROWS})
+JOIN {sql.ROWS} ON day BETWEEN as_of - 7 AND as_of
 QUALIFY row_number() OVER (PARTITION BY as_of ORDER BY mag DESC NULLS LAST, area NULLS LAST) = 1
 """
 

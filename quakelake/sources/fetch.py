@@ -56,7 +56,7 @@ class ReplaySource:
             .where(F.col("turn") <= attempt)
             .where((F.col("turn") == attempt) | F.col("response_id").isNull())
         )
-        return _judged(chosen.drop("turn", "fetched_at"))
+        return _with_outcome(chosen.drop("turn", "fetched_at"))
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class ArchiveSource:
     responses: DataFrame
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        answers = _judged(_recorded_answers(requests, self.responses))
+        answers = _with_outcome(_recorded_answers(requests, self.responses))
         order = [F.col("outcome") == OK, "fetched_at", "response_id"]
         return pick_last(answers, ["request_id"], order, answers.drop("fetched_at").columns)
 
@@ -110,7 +110,7 @@ class WebSource:
 
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         spread = requests.repartition(tasks, "request_id")
-        return _judged(spread.mapInArrow(download_all, struct_of(requests.schema, _ANSWER)))
+        return _with_outcome(spread.mapInArrow(download_all, struct_of(requests.schema, _ANSWER)))
 
 
 def fetch(
@@ -145,7 +145,27 @@ def fetch_documents(requests: DataFrame, source: FeedSource) -> DataFrame:
     return answers.withColumnRenamed("body", "document")
 
 
-def _judged(responses: DataFrame) -> DataFrame:
+def attempt_outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run: its requests, those that no response served, and its responses by outcome."""
+    outcomes = (OK, NO_ANSWER, HTTP_ERROR, NOT_JSON)
+    per_request = (
+        _with_outcome(responses)
+        .groupBy("request_id")
+        .agg(*[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes])
+    )
+    return (
+        requests.join(per_request, "request_id", "left")
+        .fillna(0, outcomes)
+        .groupBy("feed", "run_date")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col(OK) == 0).alias("never_served"),
+            *[F.sum(outcome).alias(outcome) for outcome in outcomes],
+        )
+    )
+
+
+def _with_outcome(responses: DataFrame) -> DataFrame:
     """Add the `outcome` of each response: only status 200 with a JSON body is `ok`."""
     outcome = F.coalesce(status_fault(), F.when(is_json(F.col("body")), OK).otherwise(NOT_JSON))
     return responses.withColumn("outcome", evaluated_once(outcome))

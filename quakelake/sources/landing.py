@@ -8,7 +8,7 @@ of any size makes a few large, splittable files and not one small file per URL.
 """
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,15 +98,18 @@ class Landing:
         self._folder.replace(lines, [(*run, k) for run in runs for k in (_DOCUMENTS, _FAILURES)])
         return Landed(**tally.get)
 
-    def documents(self, runs: Iterable[Run]) -> DataFrame:
+    def documents(self, runs: Sequence[Run]) -> DataFrame:
         """The landed requests of the runs, each with its JSON text as `document`."""
         return self._read(runs, _DOCUMENTS)
 
-    def failures(self, runs: Iterable[Run]) -> DataFrame:
+    def failures(self, runs: Sequence[Run]) -> DataFrame:
         """The requests of the runs that landed nothing, each with its `outcome`."""
         return self._read(runs, _FAILURES).drop("document")
 
-    def _read(self, runs: Iterable[Run], kind: str) -> DataFrame:
+    def _read(self, runs: Sequence[Run], kind: str) -> DataFrame:
+        for run in runs:
+            if not self.has(run):
+                raise FileNotFoundError(f"The run was not landed: {self._folder.path(run)}")
         lines = self._folder.read([(*run, kind) for run in runs]).drop("kind")
         # A folder name cannot tell empty text from null, and a feed's name is never null.
         return lines.fillna({"feed": ""})

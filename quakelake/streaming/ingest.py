@@ -35,9 +35,9 @@ def load_responses(
     def load(batch: DataFrame, batch_id: int) -> None:
         unread = F.when(F.col("feed").isNull(), UNKNOWN_REQUEST).otherwise(status_fault())
         documents = batch.withColumn("document", F.when(unread.isNull(), F.col("body")))
-        judged = parse_documents(documents, known_json=False).drop("body", "document")
+        checked = parse_documents(documents, known_json=False).drop("body", "document")
         kept = [*origin.names, "insert_dt"]
-        with cached(judged.withColumn("reason", F.coalesce(unread, "reason"))) as parsed:
+        with cached(checked.withColumn("reason", F.coalesce(unread, "reason"))) as parsed:
             table.write(with_area(flatten(sound_features(parsed, *kept), *kept)), batch_id)
             refused.write(parsed.where(F.col("reason").isNotNull()), batch_id)
 

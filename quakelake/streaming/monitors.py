@@ -97,10 +97,9 @@ def _windows_of_ids(features: DataFrame, hours: int) -> DataFrame:
     One state row serves a block of `hours` windows, so a delivery updates two rows at most.
     """
     hour = F.floor(F.col("properties.time") / (SECONDS_PER_HOUR * 1000))
-    blocks = F.sequence(F.floor((hour - (hours - 1)) / hours), F.floor(hour / hours))
-    rows = features.select(
-        "id", "properties.net", "properties.mag", hour.alias("hour"), F.explode(blocks).alias("block")
-    )
+    deliveries = features.select("id", "properties.net", "properties.mag", hour.alias("hour"))
+    first_block, last_block = (F.floor((F.col("hour") - back) / hours) for back in (hours - 1, 0))
+    rows = deliveries.withColumn("block", F.explode(F.sequence(first_block, last_block)))
 
     def window(index: int) -> Column:
         start = F.col("block") * hours + index

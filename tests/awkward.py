@@ -24,7 +24,7 @@ PLACES = [
     "",
     None,
 ]
-MAGS = [None, -9.99, -3.0, -0.0, 0.0, 1.25, 2.5, 2.5, 3.0, 3.0, 4.4, 5.0, 5.1, 5.1, 6.5, 7.2, 10.0, 11]
+MAGS = [None, -9.99, -3.0, -0.0, 0, 1.25, 2.5, 2.5, 3, 3, 4.4, 5, 5.1, 5.1, 6.5, 7.2, 10, 11]
 
 # Events gather around these: a plain spot, both sides of longitude 180, and both poles.
 SPOTS = [(10, 20)] * 3 + [(-5, 180), (-5, -180), (90, 0), (89.95, 170), (-90, 33)]
@@ -41,7 +41,7 @@ DAILY_RUNS = [dt.date(2024, 8, day) for day in (1, 2, 4)]
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all five input tables, by name."""
     draw = random.Random(seed)
-    loads = [instant(day * DAY + second) for day in (2, 3, 6, 7, 20, 37) for second in (0, 0.000001)]
+    loads = [instant(day * DAY + second) for day in (2, 3, 6, 7, 20, 37) for second in (0, 1e-6)]
     run_dates = [dt.date(2024, 7, 4), dt.date(2024, 7, 5), dt.date(2024, 8, 9)]
     return {
         "quake_history": _flat_rows(draw, 700, "insert_dt", loads),
@@ -54,7 +54,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
 def _position(draw: random.Random) -> tuple:
     if draw.random() < 0.08:
         return draw.choice(BAD_SPOTS)
-    lat, lon = (value + draw.choice([0, 0.03125, 0.25]) * draw.randint(-3, 3) for value in draw.choice(SPOTS))
+    spot = draw.choice(SPOTS)
+    lat, lon = (value + draw.choice([0, 0.03125, 0.25]) * draw.randint(-3, 3) for value in spot)
     return max(-90, min(90, lat)), max(-180, min(180, lon))
 
 
@@ -138,15 +139,15 @@ def _deliveries(draw: random.Random, size: int) -> list[dict]:
 def _body(draw: random.Random) -> str | None:
     features = [_feature(draw, 4) for _ in range(draw.randrange(12))]
     if draw.random() < 0.2:
-        features.append(feature(1, mag="1.5e0", gap=90, coordinates=[1, "2", 3, "x"], extra={"a": []}))
+        unusual = {"mag": "1.5e0", "gap": 90, "extra": {"a": []}}
+        features.append(feature(1, coordinates=[1, "2", 3, "x"], **unusual))
     if draw.random() < 0.2:
         broken = [None, 7, {"id": "x", "properties": []}, {"properties": {}, "geometry": "here"}]
         broken += [feature(2, coordinates=c) for c in (None, {}, [1, 2], [1, True, 3])]
         broken += [feature(3, **bad) for bad in ({"felt": "1"}, {"nst": 1.0}, {"mag": " 1"})]
         features.insert(draw.randint(0, len(features)), draw.choice(broken))
-    metadata = draw.choice(
-        [None, "", {"generated": -1, "api": "1.0", "count": len(features)}, {"api": 1, "count": "2"}]
-    )
+    stated = {"generated": -1, "api": "1.0", "count": len(features)}
+    metadata = draw.choice([None, "", stated, {"api": 1, "count": "2"}])
     whole = json.dumps(
         {"metadata": metadata, "features": features + features[:1]},
         indent=draw.choice([None, 2]),

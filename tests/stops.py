@@ -20,8 +20,8 @@ def stopped_after(owner: type, method: str, call: int = 1) -> Iterator[None]:
     def then_stop(*args, **kwargs):
         result = original(*args, **kwargs)
         if next(calls) == call:
-            raise Stopped(Stopped.__doc__)
+            raise Stopped
         return result
 
-    with mock.patch.object(owner, method, then_stop), pytest.raises(Exception, match=Stopped.__doc__):
+    with mock.patch.object(owner, method, then_stop), pytest.raises(Stopped):
         yield

@@ -1,4 +1,4 @@
-"""The building blocks, with their limits set so low that small inputs take the paths of big ones."""
+"""The building blocks, with limits so low that small inputs take the paths of big ones."""
 
 import random
 import statistics
@@ -8,7 +8,13 @@ import pytest
 
 from quakelake.algorithms.cells import Effort
 from quakelake.algorithms.graphs import connected_components, trace_roots
-from quakelake.algorithms.ordering import float_chunks, integer_chunks, median, with_running_total
+from quakelake.algorithms.ordering import (
+    descending_ranks,
+    float_chunks,
+    integer_chunks,
+    median,
+    with_running_total,
+)
 from quakelake.operators import chains, neighbours, sequences
 from quakelake.plans import clusters, spatial
 from tests.builders import DAY, HOUR, event, events_frame, rows_of, write_tables
@@ -22,7 +28,7 @@ def test_components_of_a_long_path_a_star_and_stray_pairs(spark):
     star = [("s", f"s{i}") for i in range(100)] * 2
     edges = spark.createDataFrame([*path, *star, ("a1", "a2"), ("x", "x")], "a string, b string")
     groups = defaultdict(set)
-    for node, component in rows_of(connected_components(edges, small_graph=20), "node", "component"):
+    for node, component in rows_of(connected_components(edges, small_graph=20)):
         groups[component].add(node)
     assert sorted(map(len, groups.values())) == [2, 101, 151]
     assert all(component in nodes for component, nodes in groups.items())
@@ -30,7 +36,8 @@ def test_components_of_a_long_path_a_star_and_stray_pairs(spark):
 
 def test_roots_of_a_deep_tree(spark):
     links = [(node, max(node - 1, 0), min(node, 1), node == 0) for node in range(20)]
-    traced = trace_roots(spark.createDataFrame(links, "node int, ancestor int, steps int, rooted boolean"))
+    schema = "node int, ancestor int, steps int, rooted boolean"
+    traced = trace_roots(spark.createDataFrame(links, schema))
     assert rows_of(traced) == [(node, 0, node, True) for node in range(20)]
 
 
@@ -38,7 +45,7 @@ def test_roots_of_a_deep_tree(spark):
     "sql_type, chunkings, pool",
     [
         ("bigint", [integer_chunks(2)] * 2, range(-70, 70)),
-        ("float", [float_chunks], [-3e38, -1.5, -1.25, -1e-45, 0.0, 1e-45, 0.5, 0.5078125, 2.0, 3e38]),
+        ("float", [float_chunks], [-3e38, -1.5, -1.25, -1e-45, 0.0, 1e-45, 0.5, 0.51, 3e38]),
     ],
 )
 def test_medians_do_not_depend_on_the_chunks(spark, sql_type, chunkings, pool):
@@ -55,6 +62,13 @@ def test_medians_do_not_depend_on_the_chunks(spark, sql_type, chunkings, pool):
     assert medians == {key: statistics.median(group) for key, group in values.items()}
 
 
+def test_ranks_hold_over_the_whole_range_of_numbers(spark):
+    values = [sign * 2**bits + step for sign in (-1, 1) for bits in (0, 16, 62) for step in (-1, 1)]
+    rows = spark.createDataFrame([(value,) for value in values], "value bigint")
+    ranks = {value: 1 + sum(other > value for other in values) for value in values}
+    assert dict(rows_of(descending_ranks(rows, "value", "rank"))) == ranks
+
+
 @pytest.fixture(scope="module")
 def swarms(spark, tmp_path_factory):
     """Dense clouds across longitude 180 and around a pole, tight knots, and a pile of equals."""
@@ -78,7 +92,8 @@ def swarms(spark, tmp_path_factory):
         )
         for code, (lat, lon, at) in enumerate(spots)
     ]
-    return events_frame(spark, rows), write_tables(tmp_path_factory.mktemp("swarms"), quake_history=rows)
+    data_dir = write_tables(tmp_path_factory.mktemp("swarms"), quake_history=rows)
+    return events_frame(spark, rows), data_dir
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from quakelake.cli import main
+from quakelake.jobs.merge import CurrentEvents
 from tests.builders import document, feature, request, response, rows_of, write_tables
 
 FIRST, SECOND = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
@@ -23,7 +24,9 @@ def test_a_warehouse_is_built_checked_and_reported_on(spark, tmp_path, capsys):
         f"land --feed all_month --run-date {FIRST} {lake} {feed}",
         f"load-history --run-date {FIRST} --load-time 2024-07-01T12:00 {lake} {table}",
         f"run-daily --run-date {SECOND} {lake} {feed} {table}",
+        f"catch-up {lake} {table}",
         f"check --rows 3 {table}",
+        f"upsert --run-date {SECOND} --current {tmp_path}/current {lake}",
         f"report --as-of {SECOND} --output {tmp_path}/reports {table}",
         f"compact {tmp_path}/catalog {table}",
         f"query feature_unnest --data {data}",
@@ -34,5 +37,6 @@ def test_a_warehouse_is_built_checked_and_reported_on(spark, tmp_path, capsys):
     counts = spark.read.parquet(f"{tmp_path}/reports/count_by_area")
     assert rows_of(counts) == [(" Alpha, XX", 2), (" Beta", 1)]
     assert spark.read.parquet(f"{tmp_path}/catalog").count() == 2
+    assert rows_of(CurrentEvents(spark, f"{tmp_path}/current").read(), "code") == ["1"]
     assert main(f"check --rows 4 {table}".split()) == 1
     assert "row_count" in capsys.readouterr().out

@@ -74,7 +74,8 @@ def test_a_broken_feature_leaves_its_neighbours_intact(spark):
 
 def test_the_shape_of_a_document_decides_whether_it_is_sound(spark):
     sound = ["{}", '{"features": []}', '{"metadata": 7, "other": {"features": null}}']
-    unsound = ['{"features": null}', '{"features": {}}', '{"features": ""}', "[]", "[{}]", "null", '""']
+    unsound = ['{"features": null}', '{"features": {}}', '{"features": ""}']
+    unsound += ["[]", "[{}]", "null", '""']
     parsed = parse_documents(documents(spark, *sound, *unsound))
     first = len(sound)
     assert rows_of(all_features(parsed, "number"), "number", "position", "reason") == [
@@ -103,7 +104,8 @@ def test_plain_files_are_read_whole_and_compared_with_their_metadata(spark, tmp_
 
 
 def test_broken_deliveries_are_reported_and_fail_a_strict_flatten(spark):
-    rows = [delivery(1, 1), delivery(2, 2, coordinates=[1, 2]), delivery(3, 3) | {"properties": None}]
+    rows = [delivery(1, 1), delivery(2, 2, coordinates=[1, 2])]
+    rows.append(delivery(3, 3) | {"properties": None})
     features = frame(spark, FEED_FEATURES, rows)
     assert rows_of(flatten(features, "receipt_id"), "receipt_id") == [1]
     assert rows_of(broken_features(features), "receipt_id", "reason") == [

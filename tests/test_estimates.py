@@ -55,7 +55,8 @@ def test_region_quantiles(spark, data_dir):
 
 
 def test_frequent_areas(spark, data_dir):
-    truth = exact(f"SELECT area, count(*) FROM {sql.ROWS} WHERE area NOT NULL GROUP BY 1", data_dir, 1)
+    statement = f"SELECT area, count(*) FROM {sql.ROWS} WHERE area NOT NULL GROUP BY area"
+    truth = exact(statement, data_dir, keys=1)
     counts = {area: count for (area,), (count,) in truth.items()}
     total = sum(counts.values())
     rows = rows_of(estimates.approx_frequent_areas(spark, data_dir))
@@ -67,7 +68,8 @@ def test_frequent_areas(spark, data_dir):
 
 def test_seen_revisions(spark, data_dir):
     revisions = "SELECT net, code, updated, count(*) FROM {} GROUP BY ALL"
-    stored, batch = (exact(revisions.format(t), data_dir, 3) for t in ("quake_history", "quake_batch"))
+    stored = exact(revisions.format("quake_history"), data_dir, keys=3)
+    batch = exact(revisions.format("quake_batch"), data_dir, keys=3)
     rows = rows_of(estimates.approx_seen_revisions(spark, data_dir))
     assert {row[:3]: row[3:4] for row in rows} == batch
     flagged, new = {row[:3] for row in rows if row[4]}, batch.keys() - stored.keys()

@@ -51,7 +51,7 @@ def test_rank_limits_are_applied_before_the_shuffle(spark, sample_dir, explain):
     assert "TakeOrderedAndProject" in explain(reports.most_active_area(spark, sample_dir))
 
 
-def test_documents_are_parsed_in_one_operator_without_python_or_a_shuffle(spark, sample_dir, explain):
+def test_documents_are_parsed_once_without_python_or_a_shuffle(spark, sample_dir, explain):
     text = explain(feeds.feature_unnest(spark, sample_dir))
     assert sum("from_json" in line for line in text.splitlines()) == 1
     assert not re.search("Exchange|Python|Arrow", text)

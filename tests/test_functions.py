@@ -104,8 +104,8 @@ def test_list_entries_and_ascii_case(apply):
 
 
 def test_the_edges_of_the_map_fall_into_real_cells(spark):
-    corners = [event(1, lat=90, lon=180), event(2, lat=-90, lon=-180), event(3, lat=-0.1, lon=179.9)]
-    cells = events_frame(spark, corners).select("code", *geo.grid_cell(4))
+    edges = [event(1, lat=90, lon=180), event(2, lat=-90, lon=-180), event(3, lat=-0.1, lon=179.9)]
+    cells = events_frame(spark, edges).select("code", *geo.grid_cell(4))
     assert rows_of(cells) == [("1", 359, -720), ("2", -360, -720), ("3", -1, 719)]
 
 

@@ -59,7 +59,8 @@ def land(spark, folders):
         requests = [request(index, run_date, feed) for index in range(len(bodies))]
         responses = [response(index, index, body) for index, body in enumerate(bodies)]
         source = ArchiveSource(frame(spark, FEED_RESPONSES, responses))
-        return land_feed(frame(spark, FEED_REQUESTS, requests), source, feed, run_date, folders.landing)
+        urls = frame(spark, FEED_REQUESTS, requests)
+        return land_feed(urls, source, feed, run_date, folders.landing)
 
     return run
 
@@ -69,7 +70,8 @@ def test_the_web_source_turns_failures_into_rows(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     urls = [(tmp_path / name).as_uri() for name in (*contents, "missing")] + ["not an address"]
-    requests = frame(spark, FEED_REQUESTS, [request(i, MONDAY, url=url) for i, url in enumerate(urls)])
+    rows = [request(index, MONDAY, url=url) for index, url in enumerate(urls)]
+    requests = frame(spark, FEED_REQUESTS, rows)
 
     source, kept = WebSource(schemes=("file",), connections=2), str(tmp_path / "answers")
     expected = [(0, "ok"), (1, "not_json"), (2, "not_json"), (3, "no_answer"), (4, "no_answer")]
@@ -92,6 +94,11 @@ def test_landing_again_replaces_one_run_and_keeps_earlier_successes(spark, land,
     assert untouched < data_files(folders.landing)
 
 
+def test_a_document_of_tens_of_megabytes_is_loaded_whole(spark, land, folders, table):
+    land("all_day", MONDAY, document(*[feature(1, title="x" * 100_000)] * 210))
+    assert load_daily(spark, [MONDAY], folders, table).rows_loaded == 210
+
+
 def test_a_historical_load_replaces_the_table_unless_nothing_is_sound(spark, land, folders, table):
     table.replace(events_frame(spark, [event("old")]))
     land("all_month", MONDAY, document(feature(1), feature(1)), UNSOUND)
@@ -184,7 +191,8 @@ def test_strict_flattening_raises_after_listing_the_broken_rows(spark, tmp_path)
     features = frame(spark, FEED_FEATURES, [delivery(1, 1), delivery(2, 2) | {"geometry": None}])
     with pytest.raises(ValueError, match="1 features are broken"):
         flatten_deliveries(features, str(tmp_path), strict=True)
-    assert rows_of(spark.read.parquet(str(tmp_path)), "receipt_id", "reason") == [(2, "no_geometry")]
+    listed = spark.read.parquet(str(tmp_path))
+    assert rows_of(listed, "receipt_id", "reason") == [(2, "no_geometry")]
 
 
 def test_exporting_twice_leaves_one_copy(spark, tmp_path):

@@ -11,11 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.cells import Effort
-from quakelake.models import blasts, decay, forecast, intensity, offsets, rate_map, triggering, zones
+from quakelake.models import (
+    blasts,
+    decay,
+    forecast,
+    intensity,
+    offsets,
+    rate_map,
+    triggering,
+    zones,
+)
 from quakelake.models.period import Period, observation_period
-from quakelake.plans import learned, sql
+from quakelake.plans import clusters, learned, sql
 from quakelake.plans.common import events as current_events
-from tests.builders import DAY, HOUR, START, event, events_frame, km, rows_of
+from tests.builders import DAY, HOUR, START, event, events_frame, km, rows_of, write_tables
 from tests.compare import run_sql
 
 
@@ -39,7 +48,7 @@ def test_zones_are_tight_and_centred_on_their_events(spark, sample_dir):
     assert math.sqrt(np.mean(own**2)) < 1_000
     for centre, members in zoned.groupby(["centre_lat", "centre_lon"]):
         lat, lon = np.radians(members.lat), np.radians(members.lon)
-        x, y, z = np.mean([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+        x, y, z = np.mean([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], 1)
         assert km(*centre, *np.degrees([math.atan2(z, math.hypot(x, y)), math.atan2(y, x)])) <= 50
 
 
@@ -128,6 +137,23 @@ def test_offsets_equal_ridge_regression_over_all_pairs(spark, awkward_dir, dense
     assert [row[2] for row in rows] == pytest.approx(solution, abs=1e-9)
 
 
+def test_a_shock_counts_once_with_its_networks_on_one_scale(spark, tmp_path):
+    history = [
+        event(1, net="aa", mag=4.0, ids=",aa1,bb1,"),
+        event(1, net="bb", mag=7.0, at=1),
+        event(2, net="aa", mag=3.0, ids=",gone,"),
+        event(3, net="cc", mag=-9.99, ids=",gone,", updated=None),
+        event(4, net="cc", mag=None),
+    ]
+    shocks = clusters.shock_catalog(spark, write_tables(tmp_path, quake_history=history))
+    # The one pair differs by 3, which gives its networks the offsets -1 and 1.
+    assert rows_of(shocks, "shock_id", "net", "reports", "unified_mag") == [
+        ("aa1", "bb", 2, pytest.approx(5.5)),
+        ("aa2", "aa", 2, pytest.approx(4.0)),
+        ("cc4", "cc", 1, None),
+    ]
+
+
 def likeliest_exponent(days: list[float]) -> float:
     """The maximum of the Omori likelihood, by ternary search."""
 
@@ -170,14 +196,16 @@ def test_decay_exponents_maximise_the_likelihood_with_and_without_moments(spark)
 def test_misdated_events_do_not_stretch_the_period(spark):
     rows = [event(day, at=day * DAY) for day in (0, 3, 33, 400)] + [event("none", time=None)]
     rows += [event(f"zero {n}", time="1970-01-01 00:00:00") for n in range(9)]
-    assert observation_period(events_frame(spark, rows)) == Period(START.date(), dt.date(2024, 8, 3))
+    period = observation_period(events_frame(spark, rows))
+    assert period == Period(START.date(), dt.date(2024, 8, 3))
 
 
 def test_the_triggering_model_recovers_a_simulated_background(spark):
     draw = np.random.default_rng(7)
     rows = []
     for _ in range(1_500):
-        at, lat, mag = int(draw.integers(200 * DAY)), draw.uniform(10, 15), 2 + draw.exponential(0.5)
+        at, lat = int(draw.integers(200 * DAY)), draw.uniform(10, 15)
+        mag = 2 + draw.exponential(0.5)
         rows.append(event(f"background {len(rows)}", at=at, lat=lat, mag=mag))
         for _ in range(draw.poisson(0.15 * math.exp(1.5 * (mag - 2)))):
             later = at + int(600 * 300 ** draw.random())

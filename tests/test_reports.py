@@ -30,7 +30,10 @@ def test_only_the_count_by_area_looks_at_the_type(reports):
 
 def test_nulls_form_groups_and_empty_days_do_not_lower_the_mean(reports):
     table = reports(
-        event(1, mag=1.0), event(2, mag=None), event(3, at=9 * DAY), event(4, place=None, time=None, mag=None)
+        event(1, mag=1.0),
+        event(2, mag=None),
+        event(3, at=9 * DAY),
+        event(4, place=None, time=None, mag=None),
     )
     assert rows_of(table.avg_mag_by_area()) == [(None, None), (" Alpha, XX", 1.5)]
     assert rows_of(table.avg_daily_count()) == [(4 / 3,)]
@@ -51,7 +54,7 @@ def test_strong_means_strictly_above(reports):
 
 
 def test_mean_magnitude_breaks_a_tie_in_activity(reports):
-    table = reports(event(1, mag=1.0), event(2, place=None, mag=3.0), event(3, place="ofA", mag=None))
+    table = reports(event(1, mag=1), event(2, place=None, mag=3), event(3, place="ofA", mag=None))
     assert rows_of(table.most_active_area()) == [(None, 1, 3.0)]
 
 
