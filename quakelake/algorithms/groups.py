@@ -74,8 +74,16 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def _pick(choose, rows, keys, order, columns, aggregates) -> DataFrame:
+def _pick(
+    choose: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     values = [name for name in columns if name not in keys]
     chosen = choose(F.struct(*values), F.struct(*order)).alias("_row")
-    grouped = rows.groupBy(*keys).agg(chosen, *aggregates)
-    return grouped.select(*["_row.*" if name == "_row" else name for name in grouped.columns])
+    # Spark sorts the rows for such an aggregate, and a leading hash is quicker to sort than text.
+    grouped = rows.groupBy(F.hash(*keys), *keys).agg(chosen, *aggregates)
+    return grouped.select(*["_row.*" if name == "_row" else name for name in grouped.columns[1:]])

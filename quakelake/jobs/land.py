@@ -53,6 +53,8 @@ def land_runs(
     kept = landing.documents(landed_before).join(requests, "request_id", "left_semi")
     if landed_before and resume:
         requests = requests.join(kept.select("request_id"), "request_id", "left_anti")
+        if requests.isEmpty():
+            return landing.failures(runs)
 
     answers = fetch(requests, source, retries=retries, retry_delay_s=retry_delay_s)
     answers = answers.withColumnRenamed("body", "document")

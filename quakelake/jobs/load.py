@@ -1,7 +1,6 @@
 """Loading landed documents: parse, flatten, add area, write silver, stamp, and fill the table.
 
-Every job raises when it fails and can then be run again, because each step replaces what it
-wrote for the same run before.
+A job raises when it fails. Run again, it replaces the folders that it wrote for the same run.
 """
 
 import datetime as dt

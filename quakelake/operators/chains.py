@@ -77,7 +77,7 @@ def _in_sweep_order(events: DataFrame, period_s: int, events_per_slice: int) ->
         {"slice": F.pmod(F.xxhash64(*EVENT_KEY), slices), "leads": F.lit(False)}
     )
     leaders = (
-        pick_first(events, ["t", "area"], [-F.col("mag"), *EVENT_KEY], ["mag", *EVENT_KEY])
+        pick_first(events, ["area", "t"], [-F.col("mag"), *EVENT_KEY], ["mag", *EVENT_KEY])
         .withColumn("period", F.explode(F.array(period, period + 1)))
         .join(split, ["area", "period"], "left")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -60,8 +60,9 @@ def fill_areas(
         # The window holds the few cells that are still in question for one position.
         of_probe = Window.partitionBy("probe_lat", "probe_lon")
         assured = F.min(cells.to_farthest_corner()).over(of_probe) + 2 * _TIE_KM
-        narrowed = pairs.withColumns({"reach": F.least("reach", assured), "whole": F.lit(False)})
-        return narrowed.where(cells.to_nearest_side() <= F.col("reach"))
+        in_reach = cells.to_nearest_side() <= F.col("reach")
+        narrowed = pairs.where(in_reach).withColumn("reach", F.least("reach", assured))
+        return narrowed.where(in_reach).withColumn("whole", F.lit(False))
 
     found = cells.search(
         grid.with_cells_between(probes, cells.around(reach)),
@@ -232,7 +233,7 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = Effort(64)) -> Dat
         found.candidates(including_whole=True)
         .where((F.col("size") < F.col("probe_size")) & lag("t").between(0, lasts))
         .where(cells.to_point() <= reach)
-        .groupBy("code", "net")
+        .groupBy(*EVENT_KEY)
         .agg(F.min("main").alias("main"))
     )
     return points.join(covered, list(EVENT_KEY), "left").select(

@@ -98,15 +98,12 @@ class StandardReports:
             "earthquake_date", "area", mean.alias("average_earthquakes_per_day_per_region")
         )
 
-    def strongest_recent_area(
-        self, as_of: dt.date, days: int = RECENT_DAYS, top: int = 1
-    ) -> DataFrame:
+    def strongest_recent_area(self, as_of: dt.date, days: int = RECENT_DAYS) -> DataFrame:
         """7. The area of the strongest event from `days` before `as_of` through that date."""
         # Time text sorts like time, and a comparison of the text itself reaches the file scan.
         start, end = (str(as_of + dt.timedelta(days=offset)) for offset in (-days, 1))
         recent = self.tallies.where((F.col("time") >= start) & (F.col("time") < end))
-        strongest = recent.groupBy("area").agg(F.max("max_mag").alias("mag"))
-        return strongest.orderBy(F.desc("mag"), F.asc_nulls_last("area")).limit(top).select("area")
+        return recent.orderBy(F.desc("max_mag"), F.asc_nulls_last("area")).limit(1).select("area")
 
     def strong_events(self, threshold: float = STRONG_MAG) -> DataFrame:
         """8. The area and magnitude of every row above a magnitude."""

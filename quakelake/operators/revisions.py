@@ -22,9 +22,6 @@ STORED_ORDER = ("updated", "insert_dt")
 # The order in which the live feed delivered its rows.
 ARRIVAL_ORDER = ("received_at", "receipt_id")
 
-# The event key for grouping. Spark sorts faster when the more varied column leads.
-BY_EVENT = ("code", "net")
-
 # The properties whose changes the version history names.
 TRACKED = ("mag", "place", "status")
 
@@ -40,20 +37,20 @@ def current_events(history: DataFrame, *columns: str) -> DataFrame:
     Name the columns where only a few are needed, so that the others are neither read nor shuffled.
     """
     wanted = [*EVENT_KEY, *columns] if columns else history.columns
-    return pick_last(history, BY_EVENT, STORED_ORDER, wanted).select(*wanted)
+    return pick_last(history, EVENT_KEY, STORED_ORDER, wanted).select(*wanted)
 
 
 def compacted(history: DataFrame) -> DataFrame:
     """The newest row of every event, with its `event_month` and the number of `rows_merged`."""
     merged = F.count("*").alias("rows_merged")
-    events = pick_last(history, BY_EVENT, STORED_ORDER, history.columns, merged)
+    events = pick_last(history, EVENT_KEY, STORED_ORDER, history.columns, merged)
     return events.select(*history.columns, text_month("time").alias("event_month"), "rows_merged")
 
 
 def newest_of_runs(batch: DataFrame) -> DataFrame:
     """Per event, the row that would remain if the runs were merged one by one, oldest first."""
     order = ["updated", -F.unix_date("run_date")]
-    return pick_last(batch, BY_EVENT, order, batch.columns)
+    return pick_last(batch, EVENT_KEY, order, batch.columns)
 
 
 def version_history(features: DataFrame) -> DataFrame:
@@ -92,7 +89,7 @@ def versions_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
 def revision_drift(history: DataFrame) -> DataFrame:
     """Per network, how far events move between their first and their newest revision."""
     state = F.struct(*STORED_ORDER, "mag", "type", places.area().alias("area"))
-    ends = history.groupBy(*BY_EVENT).agg(F.min(state).alias("first"), F.max(state).alias("last"))
+    ends = history.groupBy(*EVENT_KEY).agg(F.min(state).alias("first"), F.max(state).alias("last"))
 
     def differs(name: str) -> Column:
         return ~F.col(f"first.{name}").eqNullSafe(F.col(f"last.{name}"))

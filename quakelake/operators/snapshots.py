@@ -15,7 +15,7 @@ from quakelake.algorithms.groups import pick_last
 from quakelake.functions.times import date_at, utc_text
 from quakelake.operators.documents import parse_documents, sound_features
 from quakelake.operators.flatten import flatten
-from quakelake.operators.revisions import BY_EVENT, is_newer
+from quakelake.operators.revisions import is_newer
 from quakelake.schema import EVENT_KEY, EVENT_SCHEMA
 
 # The feed covers 30 days. An event no older than this on the run date is well inside that span.
@@ -67,7 +67,7 @@ def reconcile(listed: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*EVENT_KEY)
         .agg(utc_text(F.max("properties.updated")).alias("feed_updated"))
     )
-    in_table = history.groupBy(*BY_EVENT).agg(
+    in_table = history.groupBy(*EVENT_KEY).agg(
         F.max("updated").alias("table_updated"), F.count("*").alias("table_rows")
     )
     feed, table = F.col("feed_updated"), F.col("table_updated")
@@ -90,15 +90,16 @@ def net_changes(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
     flat = flatten(_keyed(listed), "run_date", F.col("properties.updated").alias("updated_ms"))
     values = [*EVENT_SCHEMA.names, "run_date"]
     # The hash only settles, the same way every time, rows that differ without a new `updated`.
-    per_run = pick_last(flat, [*BY_EVENT, "run_date"], ["updated_ms", F.xxhash64(*values)], values)
-    marked = per_run.join(_last_withdrawals(listed, run_dates), list(BY_EVENT), "left").withColumns(
+    per_run = pick_last(flat, [*EVENT_KEY, "run_date"], ["updated_ms", F.xxhash64(*values)], values)
+    withdrawals = _last_withdrawals(listed, run_dates)
+    marked = per_run.join(withdrawals, list(EVENT_KEY), "left").withColumns(
         {
             "withdrawn": F.col("withdrawn_on").isNotNull(),
             "relisted": (F.col("run_date") > F.col("withdrawn_on")).eqNullSafe(True),
         }
     )
     order = ["relisted", "updated", -F.unix_date("run_date")]
-    return pick_last(marked, BY_EVENT, order, [*values, "withdrawn", "relisted"])
+    return pick_last(marked, EVENT_KEY, order, [*values, "withdrawn", "relisted"])
 
 
 def _last_withdrawals(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
@@ -117,7 +118,7 @@ def _last_withdrawals(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFr
         expected.distinct()
         .join(present, present.columns, "left_anti")
         .join(sound_urls, sound_urls.columns, "left_semi")
-        .groupBy(*BY_EVENT)
+        .groupBy(*EVENT_KEY)
         .agg(F.max("run_date").alias("withdrawn_on"))
     )
 

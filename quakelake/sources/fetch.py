@@ -5,6 +5,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -76,14 +77,18 @@ class ArchiveSource:
 
 @dataclass(frozen=True)
 class WebSource:
-    """Live GET requests. `connections` bounds how many are open at once across the cluster."""
+    """Live GET requests. `connections` bounds how many are open at once across the cluster.
+
+    To send headers or go through a proxy, give an `open_url` that works like `urlopen`.
+    """
 
     timeout_s: float = 60.0
     connections: int | None = None
     schemes: tuple[str, ...] = ("https", "http")
+    open_url: Callable = urllib.request.urlopen
 
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
-        timeout_s, schemes = self.timeout_s, self.schemes
+        open_url, timeout_s, schemes = self.open_url, self.timeout_s, self.schemes
         fields = pa.schema({"response_id": pa.int64(), "status": pa.int32(), "body": pa.string()})
 
         # Inner functions travel by value, so the executors need not have this package installed.
@@ -91,7 +96,7 @@ class WebSource:
             status = None
             try:
                 if urllib.parse.urlsplit(url).scheme in schemes:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as reply:
+                    with open_url(url, timeout=timeout_s) as reply:
                         content, status = reply.read(), reply.status or 200
                     return {"status": status, "body": content.decode("utf-8-sig")}
             except urllib.error.HTTPError as error:

@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,6 +85,60 @@ def test_the_shape_of_a_document_decides_whether_it_is_sound(spark):
     ]
 
 
+def expected_reasons(text: str) -> list[str | None] | None:
+    """What is wrong with each feature of a text, by Python's parser; None if it is not JSON."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_double(value):
+        if isinstance(value, str):
+            return re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", value)
+        return value is None or (type(value) in (int, float) and math.isfinite(value))
+
+    def reason(item):
+        if not isinstance(item, dict) or not isinstance(item.get("properties"), dict):
+            return "no_properties"
+        if not isinstance(item.get("geometry"), dict):
+            return "no_geometry"
+        point, felt = item["geometry"].get("coordinates"), item["properties"].get("felt")
+        if not isinstance(point, list) or len(point) < 3:
+            return "few_coordinates"
+        is_count = felt is None or (type(felt) is int and abs(felt) < 2**31)
+        doubles = [item["properties"].get("mag"), *point[:3]]
+        return None if is_count and all(map(is_double, doubles)) else "bad_number"
+
+    try:
+        value = json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
+    features = value.get("features", []) if isinstance(value, dict) else None
+    return list(map(reason, features)) if isinstance(features, list) else ["bad_document"]
+
+
+def test_random_damage_is_read_as_python_reads_it(spark):
+    draw = random.Random(0)
+    strays = [None, True, 0, -7, 2**40, 1.0, 1e-9, "", "3", "0x1", "{}"]
+    strays += [[], [[]], [{}], {}, {"a": []}]
+
+    def damaged(value):
+        if draw.random() < 0.04:
+            return draw.choice(strays)
+        if isinstance(value, dict):
+            return {key: damaged(item) for key, item in value.items() if draw.random() > 0.02}
+        return [damaged(item) for item in value] if isinstance(value, list) else value
+
+    good = {"properties": {"felt": 1, "mag": 2.5}, "geometry": {"coordinates": [1, 2.5, "3", 4]}}
+    texts = [json.dumps(damaged({"features": [good] * 3, "bbox": [1]})) for _ in range(3_000)]
+    for text in texts[:1_500]:
+        at = draw.randrange(len(text) + 1)
+        texts.append(text[:at] + draw.choice('{}[]",:\\0e.- \n') + text[at + draw.randrange(2) :])
+
+    parsed = parse_documents(documents(spark, *texts), known_json=False)
+    for number, reasons in parsed.select("number", "entries.fault").collect():
+        assert reasons == expected_reasons(texts[number]), texts[number]
+
+
 def test_plain_files_are_read_whole_and_compared_with_their_metadata(spark, tmp_path):
     metadata = {"generated": 1999, "api": "1.0", "count": 204}
     texts = [

@@ -1,7 +1,10 @@
 """Fetching, landing and loading, with reruns and restarts. The feed is made up for the tests."""
 
 import datetime as dt
+import io
 import json
+import urllib.error
+import urllib.response
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +85,28 @@ def test_the_web_source_turns_failures_into_rows(spark, tmp_path):
     assert set(rows_of(fetch(requests, WebSource(connections=1)), "outcome")) == {"no_answer"}
 
 
+def test_the_web_source_is_asked_again_only_for_what_failed(spark, tmp_path):
+    def open_url(url, timeout):
+        name = url.rsplit("/")[-1]
+        with open(tmp_path / name, "a+") as calls:
+            is_first = calls.tell() == 0
+            calls.write("x")
+        if name == "gone" or (name == "busy" and is_first):
+            raise urllib.error.HTTPError(url, 404 if name == "gone" else 503, "", {}, None)
+        return urllib.response.addinfourl(io.BytesIO(b"{}"), {}, url, 200)
+
+    names = ("fine", "busy", "gone")
+    rows = [request(i, MONDAY, url=f"https://feeds.example/{name}") for i, name in enumerate(names)]
+    source = WebSource(connections=1, open_url=open_url)
+    answers = fetch(frame(spark, FEED_REQUESTS, rows), source, retries=1)
+    assert rows_of(answers, "request_id", "status", "attempts") == [
+        (0, 200, 1),
+        (1, 200, 2),
+        (2, 404, 2),
+    ]
+    assert [(tmp_path / name).read_text() for name in names] == ["x", "xx", "xx"]
+
+
 def test_landing_again_replaces_one_run_and_keeps_earlier_successes(spark, land, folders):
     land("all_day", MONDAY, '{"run": "other"}')
     untouched = data_files(folders.landing)

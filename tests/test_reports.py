@@ -40,10 +40,10 @@ def test_nulls_form_groups_and_empty_days_do_not_lower_the_mean(reports):
 
 
 def test_last_week_has_eight_dates(reports):
-    times = {"A": -7 * DAY - 1, "B": -7 * DAY, "C": DAY - 1, "D": DAY}
-    table = reports(*[event(name, at=at, place=f"of{name}") for name, at in times.items()])
-    assert rows_of(table.strongest_recent_area(START.date(), top=9), "area") == ["B", "C"]
-    assert rows_of(table.strongest_recent_area(START.date()), "area") == ["B"]
+    outside = [event(at, at=at, mag=9, place="of outside") for at in (-7 * DAY - 1, DAY)]
+    for at in (-7 * DAY, DAY - 1):
+        table = reports(*outside, event("inside", at=at, mag=None))
+        assert rows_of(table.strongest_recent_area(START.date()), "area") == [" Alpha, XX"]
     assert table.strongest_recent_area(dt.date(2023, 1, 1)).isEmpty()
 
 
