@@ -20,6 +20,7 @@ from quakelake.operators.flatten import (
     with_area,
     with_load_time,
 )
+from quakelake.schema import EVENT_KEY
 from quakelake.scratch import cached, measured
 from quakelake.sources import silver
 from quakelake.sources.files import store
@@ -131,13 +132,14 @@ def load_with_quarantine(
 
 
 def flatten_deliveries(features: DataFrame, broken_folder: str, *, strict: bool = False) -> Sorted:
-    """Flatten features that are parsed already, writing the broken ones to a folder.
+    """Flatten features that are parsed already, listing the broken ones in a folder.
 
     With `strict`, a broken feature raises once that folder is written.
     """
-    broken, tally = measured(broken_features(features), rows=F.count("*"))
+    identity = ["receipt_id", "id", *[f"properties.{name}" for name in EVENT_KEY]]
+    broken, tally = measured(broken_features(features).select(*identity, "reason"), n=F.count("*"))
     broken = store(broken, broken_folder)
-    if count := tally.get["rows"]:
+    if count := tally.get["n"]:
         message = f"{count} features are broken; the reasons are in {broken_folder}"
         if strict:
             raise ValueError(message)

@@ -59,8 +59,9 @@ def run_daily(
     rejected = load_daily(spark, run_dates, folders, table, SCHEDULED_LOAD_TIME, once=True).rejected
 
     landed = Landing(spark, folders.landing).documents(runs)
-    stamps = [dt.datetime.combine(day, SCHEDULED_LOAD_TIME, dt.UTC) for day in run_dates]
-    loaded = table.read().where(F.col("insert_dt").isin(stamps))
+    loaded = table.read_loads(
+        {day: dt.datetime.combine(day, SCHEDULED_LOAD_TIME, dt.UTC) for day in run_dates}
+    )
     return RunReport(_account(landed, failed, rejected, loaded), failed, rejected)
 
 

@@ -105,7 +105,7 @@ def revision_filter(history: DataFrame) -> DataFrame:
 
 def screen_revisions(batch: DataFrame, bloom: DataFrame) -> DataFrame:
     """Each revision of a batch with `maybe_loaded`. If that is false, it is certainly new."""
-    words = bloom.agg(F.coalesce(F.max("words"), F.lit(1))).first()[0]
+    (words,) = bloom.select("words").first() or (1,)
     pattern = _bit_pattern(_revision_hash())
     all_set = F.col("bits").bitwiseAND(pattern).eqNullSafe(pattern)
     return (

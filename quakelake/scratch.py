@@ -39,10 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the stored copy.
 
     A Parquet copy cuts the lineage as a checkpoint does. It also tells Spark the true size of
-    the rows, on which Spark decides whether they are small enough to broadcast.
+    the rows, on which Spark decides whether they are small enough to broadcast. Dictionary encoding
+    would understate that size, and take longer than it saves.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """The warehouse table: every loaded row, with its area and load time and without a key."""
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -18,6 +19,9 @@ class WarehouseTable(Protocol):
     def read(self) -> DataFrame:
         """All rows. Raises if the table does not exist."""
 
+    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
+        """The rows of some loads, each given by its id and its `insert_dt`."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
 
@@ -48,6 +52,9 @@ class FolderTable:
             raise FileNotFoundError(f"There is no table at {self._folder.root}")
         return self._folder.read().drop("load_id")
 
+    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
+        return self._folder.read([(load_id,) for load_id in loads]).drop("load_id")
+
     def replace(self, rows: DataFrame) -> None:
         self._folder.replace_all(rows.withColumn("load_id", F.lit("base")))
 
@@ -76,6 +83,9 @@ class ConnectorTable:
             return self.spark.table(self.name)
         return self.spark.read.options(**self.options).load(format=self.source_format)
 
+    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
+        return self.read().where(F.col("insert_dt").isin(list(loads.values())))
+
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite")
 

@@ -93,19 +93,30 @@ def tag_changes(features: DataFrame, history: DataFrame, runner: Runner) -> Live
 
     The comparison is with the warehouse table as it stands when the job starts.
     """
-    stored = materialize(current_events(history, "updated", "mag")).withColumn("known", F.lit(True))
+    stored = materialize(current_events(history, "updated", "mag"))
     delivered = features.select(
         "receipt_id",
         *[f"properties.{name}" for name in EVENT_KEY],
         utc_text("properties.updated").alias("delivered"),
     ).dropna(subset=EVENT_KEY)
+    changes = runner.log("changes", _tagged(delivered, stored).schema)
+
+    def tag(batch: DataFrame, batch_id: int) -> None:
+        # The table shrinks to the batch's events first, so a small batch does not shuffle it.
+        wanted = batch.select(*EVENT_KEY).distinct()
+        matches = materialize(stored.join(wanted, list(EVENT_KEY), "left_semi"))
+        changes.write(_tagged(batch, matches), batch_id)
+
+    return LiveResult(runner.for_each_batch(delivered, tag), changes.read)
+
+
+def _tagged(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     change = (
         F.when(F.col("known").isNull(), "new")
         .when(is_newer(F.col("delivered"), F.col("updated")), "newer")
         .when(is_newer(F.col("updated"), F.col("delivered")), "older")
         .otherwise("same")
     )
-    tagged = delivered.join(stored, list(EVENT_KEY), "left").select(
+    return delivered.join(stored.withColumn("known", F.lit(True)), list(EVENT_KEY), "left").select(
         "receipt_id", *EVENT_KEY, change.alias("change"), F.col("mag").alias("stored_mag")
     )
-    return runner.append_to_files(tagged, "changes")

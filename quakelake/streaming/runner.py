@@ -4,13 +4,14 @@ No job has a watermark, because the feed delivers rows days late and none may be
 therefore grows with the number of events, and is kept in RocksDB or in tables, not on the heap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from quakelake.schema import struct_of
@@ -98,31 +99,16 @@ class Runner:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch of new or changed rows to `handle`, which must tolerate a replay."""
-        return self._start(stream.writeStream.outputMode("update").foreachBatch(handle))
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        with _state_in_rocksdb(self.spark):
+            return writer.start(checkpointLocation=self.path("checkpoint"))
 
     def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> LiveResult:
         """Mirror a streaming aggregate in a table, by merging the rows that each batch changes."""
         query = self.for_each_batch(aggregate, lambda changed, _: table.merge(changed))
         return LiveResult(query, table.read)
 
-    def append_to_files(self, stream: DataFrame, name: str) -> LiveResult:
-        """Append the stream to a Parquet folder, whose commit log makes that exactly-once."""
-        output = self.path(name)
-        query = self._start(stream.writeStream.format("parquet").option("path", output))
-        return LiveResult(query, lambda: self.spark.read.schema(stream.schema).parquet(output))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A query copies the session's settings as it starts, so they can be taken back at once.
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_SETTINGS[name])
-            return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
-
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add `batch_time`, the start of the row's batch. A replayed batch has the same one."""
@@ -136,3 +122,16 @@ def first_in_this_batch(condition: Column | bool = True) -> Column:
     combines copies before the shuffle, so a row that comes a billion times is no hot spot.
     """
     return F.min(F.when(F.lit(condition), F.col("batch_time"))) == F.max("batch_time")
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are only needed that long."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

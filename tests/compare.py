@@ -21,9 +21,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, by rounding."""
-    actual, expected = _comparable(result.toArrow()), _comparable(run_sql(statement, data_dir))
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    actual, expected = _comparable(rows), _comparable(run_sql(statement, data_dir))
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for name in actual.column_names:

@@ -194,7 +194,9 @@ def test_a_connector_table_takes_a_repeated_load_once(spark, tmp_path):
     table = ConnectorTable(spark, source_format="orc", options={"path": str(tmp_path / "orc")})
     for _ in range(2):
         table.append_once(events_frame(spark, [event(1), event(1)]), F.lit(MONDAY))
-    assert table.read().count() == 2
+    table.append_once(events_frame(spark, [event(2, insert_dt=START)]), F.lit(TUESDAY))
+    assert rows_of(table.read(), "code") == ["1", "1", "2"]
+    assert rows_of(table.read_loads({TUESDAY: START}), "code") == ["2"]
 
 
 def test_a_quarantine_rerun_replaces_both_outputs(spark, land, folders):

@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL statement of its result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,18 +16,33 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+@pytest.fixture(scope="module")
+def data_dirs(awkward_dir, sample_dir, empty_dir):
+    return {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The future result of each selected case. One small query alone leaves most cores idle."""
+
+    def run(name, tables):
+        return PLANS[name](spark, data_dirs[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_a_plan_returns_what_its_statement_says(results, data_dirs, name, tables):
+    assert_matches_sql(results[name, tables].result(), STATEMENTS[name], data_dirs[tables])
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_dir, name):
+def test_a_plan_copes_with_no_rows(results, name, tables):
     always = {
         "avg_daily_count": 1,
         "report_run": 1,
@@ -35,4 +51,4 @@ def test_empty_tables(spark, empty_dir, name):
         "table_check": 34,
         "smoothed_rate_map": 180 * 360,
     }
-    assert PLANS[name](spark, empty_dir).toArrow().num_rows == always.get(name, 0)
+    assert results[name, tables].result().num_rows == always.get(name, 0)
