@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,12 +116,12 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write the current row of every event, in one folder per event month."""
-    write_catalog(_table(spark, args).read(), args.folder)
+    write_catalog(_table(spark, args).read(), _beside_table(args))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the table as JSON Lines."""
-    write_json_lines(_table(spark, args).read(), args.folder)
+    write_json_lines(_table(spark, args).read(), _beside_table(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +150,13 @@ def _table(spark: SparkSession, args: Namespace) -> WarehouseTable:
     return open_table(spark, args.table)
 
 
+def _beside_table(args: Namespace) -> str:
+    """The output folder. Spark empties it before reading, so it must not hold the table."""
+    if args.table and PurePosixPath(args.table).is_relative_to(args.folder):
+        raise ValueError(f"Replacing {args.folder} would destroy the table {args.table}")
+    return args.folder
+
+
 def _deliver(name: str, result: DataFrame, folder: str | None) -> None:
     if folder:
         store(result, folder)

@@ -41,7 +41,7 @@ def fit_decay(events: DataFrame, effort: Effort = Effort(128, 20_000_000)) -> Da
     )
     return (
         _sums_over_spans(found)
-        .union(singles.select(*_MAIN, F.lit(1), _log_delay(lag("t"))))
+        .union(singles.select(*_MAIN, "n", _log_delay(lag("t")) * F.col("n")))
         .toDF(*EVENT_KEY, "n", "log_delays")
         .groupBy(*EVENT_KEY)
         .agg(F.sum("n").alias("aftershocks"), (F.sum("log_delays") / F.sum("n")).alias("mean"))
@@ -65,7 +65,8 @@ def _find_aftershocks(events: DataFrame, effort: Effort) -> Found:
     )
     window = {"t": (F.col("probe_t") + 1, F.col("probe_t") + WINDOW_S)}
     probes = grid.with_cells_between(mains, window, "among_strong", "probe_area")
-    points = used.select(grid.cell(strong, "area").alias("cell"), "t", "size")
+    seconds = used.groupBy(grid.cell(strong, "area").alias("cell"), "t", "size")
+    points = materialize(seconds.agg(F.count("*").alias("n")))
 
     def sift(pairs: DataFrame) -> DataFrame:
         first, last = lag("t_lo"), lag("t_hi")
@@ -83,17 +84,12 @@ def _sums_over_spans(found: Found) -> DataFrame:
     middle = (F.col("t_lo") + F.col("t_hi")) / 2
     spans = found.whole().select("cell", middle.alias("middle")).distinct()
     offset = F.col("t") - F.col("middle")
-    moments = (
-        found.members.groupBy("cell", "t")
-        .count()
-        .join(spans, "cell")
-        .groupBy("cell")
-        .agg(*[F.sum(F.pow(offset, k) * F.col("count")).alias(f"moment{k}") for k in _TERMS])
-    )
+    sums = [F.sum(F.pow(offset, k) * F.col("n")).alias(f"moment{k}") for k in _TERMS]
+    moments = found.members.join(spans, "cell").groupBy("cell").agg(F.sum("n").alias("n"), *sums)
     delay = middle - F.col("probe_t")
     series = sum(F.col(f"moment{k}") / (F.pow(-(delay + ONSET_S), k) * k) for k in _TERMS)
-    total = _log_delay(delay) * F.col("points") - series
-    return found.whole().join(moments, "cell").select(*_MAIN, "points", total)
+    total = _log_delay(delay) * F.col("n") - series
+    return found.whole().join(moments, "cell").select(*_MAIN, "n", total)
 
 
 def _log_delay(seconds: Column) -> Column:

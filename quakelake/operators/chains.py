@@ -5,19 +5,21 @@ from bisect import bisect_left
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from quakelake.algorithms.graphs import trace_roots
 from quakelake.algorithms.groups import pick_first
 from quakelake.functions.times import SECONDS_PER_WEEK, text_seconds
-from quakelake.schema import EVENT_KEY
+from quakelake.schema import EVENT_KEY, struct_of
 from quakelake.scratch import materialize
 
 # An area's events of one period are split into slices once there are more than this many.
 EVENTS_PER_SLICE = 20_000
 
-_SWEPT = (
-    "net string, code string, parent_net string, parent_code string, "
-    "ancestor_net string, ancestor_code string, steps int, rooted boolean"
+_EVENT = struct_of(net=StringType(), code=StringType())
+_LINKS = struct_of(
+    node=_EVENT, parent=_EVENT, ancestor=_EVENT, steps=IntegerType(), rooted=BooleanType()
 )
 
 
@@ -32,27 +34,19 @@ def trace_chains(
     """
     timed = events.select("area", text_seconds("time").alias("t"), "mag", *EVENT_KEY)
     used = materialize(timed.dropna(subset=["area", "t", "mag"]))
-    swept = materialize(_sweep(_in_sweep_order(used, within_s, events_per_slice), within_s))
+    links = materialize(_sweep(_in_sweep_order(used, within_s, events_per_slice), within_s))
 
-    links = swept.withColumns(
-        {
-            "node": F.struct(*EVENT_KEY),
-            "ancestor": F.struct(*[F.col(f"ancestor_{name}").alias(name) for name in EVENT_KEY]),
-        }
-    )
     unfinished = links.where(~F.col("rooted"))
     exits = unfinished.select(F.col("ancestor").alias("node")).distinct()
-    roots = trace_roots(links.select("node", "ancestor", "steps", "rooted").join(exits, "node"))
+    roots = trace_roots(links.drop("parent").join(exits, "node"))
     continued = unfinished.join(
         roots.select("node", "ancestor", "steps").toDF("ancestor", "root", "further"), "ancestor"
     )
     finished = links.where("rooted").withColumns({"root": F.col("ancestor"), "further": F.lit(0)})
+    relatives = ("parent", "root")
     return finished.unionByName(continued).select(
-        *EVENT_KEY,
-        "parent_net",
-        "parent_code",
-        F.col("root.net").alias("root_net"),
-        F.col("root.code").alias("root_code"),
+        "node.*",
+        *[F.col(f"{who}.{key}").alias(f"{who}_{key}") for who in relatives for key in EVENT_KEY],
         (F.col("steps") + F.col("further")).alias("generation"),
     )
 
@@ -94,31 +88,32 @@ def _in_sweep_order(events: DataFrame, period_s: int, events_per_slice: int) ->
 
 def _sweep(ordered: DataFrame, within_s: int) -> DataFrame:
     """Give each event its parent, and its ancestor at the root or just before its period."""
-    types = [pa.string()] * 6 + [pa.int32(), pa.bool_()]
-    names = [field.split()[0] for field in _SWEPT.split(", ")]
+    schema = to_arrow_schema(_LINKS)
 
     def sweep(batches):
-        # The stack holds the leaders that no later one has matched, strongest first, each as
-        # (-mag, t, key, the (ancestor net, ancestor code, steps, rooted) of its children).
-        stack, current = [], None
+        # The stack holds the leaders that no later one has matched, strongest first, each with
+        # the link (parent, ancestor, steps, rooted) that its children get.
+        stack, current_slice = [], None
         for batch in batches:
-            rows = []
-            columns = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            for area, period, part, t, leads, mag, *key in zip(*columns):
-                if (area, period, part) != current:
-                    stack, current = [], (area, period, part)
-                stronger = bisect_left(stack, (-mag,))
-                if stronger and t - stack[stronger - 1][1] <= within_s:
-                    parent, (*ancestor, steps, rooted) = stack[stronger - 1][2:]
-                else:
-                    parent, ancestor, steps, rooted = (None, None), key, 0, True
+            areas, periods, parts, times, roles, mags, nets, codes = (
+                column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns
+            )
+            slices, events, rows = zip(areas, periods, parts), zip(nets, codes), []
+            for this_slice, t, leads, mag, event in zip(slices, times, roles, mags, events):
+                if this_slice != current_slice:
+                    stack, current_slice = [], this_slice
+                link = (None, event, 0, True)
+                if stronger := bisect_left(stack, (-mag,)):
+                    _, leader_t, leader_link = stack[stronger - 1]
+                    link = leader_link if t - leader_t <= within_s else link
                 if not leads:
-                    rows.append((*key, *parent, *ancestor, steps, rooted))
-                elif t < period * within_s:
-                    stack[stronger:] = [(-mag, t, key, (*key, 1, False))]
-                else:
-                    stack[stronger:] = [(-mag, t, key, (*ancestor, steps + 1, rooted))]
+                    rows.append((event, *link))
+                    continue
+                # What lies behind a leader of the period before is not known in this slice.
+                is_known = t // within_s == this_slice[1]
+                ancestor, steps, rooted = link[1:] if is_known else (event, 0, False)
+                stack[stronger:] = [(-mag, t, (event, ancestor, steps + 1, rooted))]
             if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return ordered.mapInArrow(sweep, _SWEPT)
+    return ordered.mapInArrow(sweep, _LINKS)

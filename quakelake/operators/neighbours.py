@@ -66,7 +66,7 @@ def fill_areas(
 
     found = cells.search(
         grid.with_cells_between(probes, cells.around(reach)),
-        named.withColumn("cell", grid.cell()),
+        materialize(named.withColumn("cell", grid.cell())),
         XYZ,
         sift,
         effort,
@@ -162,6 +162,7 @@ def aftershock_counts(
         & (cells.to_point() <= reach)
     )
     main = [F.col(f"probe_{name}").alias(name) for name in (*EVENT_KEY, "mag")]
+    # The last part counts nothing; it keeps the strong events that have no companion.
     companions = (
         found.whole()
         .select(*main, "points", lag("t_lo").alias("lag"), "top_mag")

@@ -10,7 +10,7 @@ from quakelake.functions.times import text_month
 from quakelake.operators.quality import load_date
 from quakelake.schema import EVENT_KEY
 
-# HyperLogLog with 2 ** 15 registers: at most 16 kB, and a standard error of 0.6%.
+# HyperLogLog with 2 ** 15 registers: at most 32 kB, and a standard error of 0.6%.
 _HLL_PRECISION = 15
 
 # Quantile summaries miss the wanted rank by at most one part in this many.
@@ -49,7 +49,9 @@ def estimate_events(sketches: DataFrame) -> DataFrame:
     load_month = text_month(F.col("load_date").cast("string")).alias("load_month")
     months = merged(sketches, "net_month", "net", load_month)
     networks = merged(months, "net", "net")
-    levels = months.unionByName(networks, True).unionByName(merged(networks, "all"), True)
+    levels = months
+    for coarser in (networks, merged(networks, "all")):
+        levels = levels.unionByName(coarser, allowMissingColumns=True)
     events = F.hll_sketch_estimate("sketch").alias("events")
     return levels.select("level", "net", "load_month", "n", events)
 

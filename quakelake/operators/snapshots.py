@@ -17,6 +17,7 @@ from quakelake.operators.documents import parse_documents, sound_features
 from quakelake.operators.flatten import flatten
 from quakelake.operators.revisions import is_newer
 from quakelake.schema import EVENT_KEY, EVENT_SCHEMA
+from quakelake.scratch import materialize
 
 # The feed covers 30 days. An event no older than this on the run date is well inside that span.
 SURELY_LISTED_DAYS = 28
@@ -31,7 +32,8 @@ def listing(documents: DataFrame) -> DataFrame:
 def diff_snapshots(listed: DataFrame, older: dt.date | None, newer: dt.date | None) -> DataFrame:
     """Per feature id, its `change` between two runs, over the URLs that were sound in both."""
     in_older, in_newer = F.col("run_date") == older, F.col("run_date") == newer
-    comparable = (
+    # Stored, so that Spark can split the join where one URL has most of the features.
+    comparable = materialize(
         listed.groupBy("feed_url")
         .agg((F.bool_or(in_older) & F.bool_or(in_newer)).alias("in_both"))
         .where("in_both")
@@ -105,6 +107,7 @@ def net_changes(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
 def _last_withdrawals(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
     """The last run that lacked an event although the run before it says it should be there."""
     dates = F.lit(sorted(run_dates)).cast("array<date>")
+    # Positions count from 1 and indexes from 0, so this is the date after a row's own.
     next_run = F.get(dates, F.array_position(dates, F.col("run_date")).cast("int"))
     keyed = _keyed(listed)
     expected = (
@@ -112,7 +115,7 @@ def _last_withdrawals(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFr
         .where(_should_be_listed(F.col("properties.time"), F.col("run_date")))
         .select("run_date", "feed_url", *EVENT_KEY)
     )
-    sound_urls = listed.select("run_date", "feed_url").distinct()
+    sound_urls = materialize(listed.select("run_date", "feed_url").distinct())
     present = keyed.select("run_date", *EVENT_KEY).distinct()
     return (
         expected.distinct()

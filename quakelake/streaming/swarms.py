@@ -82,7 +82,8 @@ def _touched_sessions(stored: DataFrame, slots: DataFrame, pause_ms: int) -> Dat
 
     The windows see spans, not events: at most two per area and slot.
     """
-    spans = stored.withColumn("stored_as", F.col("first_time")).unionByName(slots, True)
+    stored = stored.withColumn("stored_as", F.col("first_time"))
+    spans = stored.unionByName(slots, allowMissingColumns=True)
     in_time = Window.partitionBy("area").orderBy("first_time")
     reached = F.max("last_time").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
     starts = reached.isNull() | (F.col("first_time") - reached > pause_ms)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from quakelake.cli import main
 from quakelake.jobs.merge import CurrentEvents
 from tests.builders import document, feature, request, response, rows_of, write_tables
@@ -40,3 +42,5 @@ def test_a_warehouse_is_built_checked_and_reported_on(spark, tmp_path, capsys):
     assert rows_of(CurrentEvents(spark, f"{tmp_path}/current").read(), "code") == ["1"]
     assert main(f"check --rows 4 {table}".split()) == 1
     assert "row_count" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="would destroy the table"):
+        main(f"export {tmp_path} {table}".split())
