@@ -60,7 +60,7 @@ def single_line(document: Column) -> Column:
     joined = document
     for line_break, substitute in _LINE_BREAKS.items():
         joined = F.replace(joined, F.lit(line_break), F.lit(substitute))
-    return F.when(document.rlike(f"[{''.join(_LINE_BREAKS)}]"), joined).otherwise(document)
+    return F.when(reduce(or_, map(document.contains, _LINE_BREAKS)), joined).otherwise(document)
 
 
 def shape_fault(properties: Column, geometry: Column) -> Column:

@@ -44,7 +44,11 @@ def run_daily(
     retries: int = 1,
     retry_delay_s: float = 0.0,
 ) -> RunReport:
-    """Land and then load the past-day feed for the run dates, and account for each run."""
+    """Land and then load the past-day feed for the run dates, and account for each run.
+
+    The summary counts each run's `requests`, those `retried` after a failure, those `landed`, the
+    landed ones `rejected` as unsound, and the `rows_loaded` that the table now has from it.
+    """
     spark = requests.sparkSession
     runs = [Run(DAILY_FEED, run_date) for run_date in run_dates]
     failed = land_runs(
@@ -85,7 +89,10 @@ def build_warehouse(
 
 
 def catch_up(batch: DataFrame, table: WarehouseTable) -> list[dt.date]:
-    """Append the runs of `batch` on whose date the table has no load, and return those dates."""
+    """Append the runs of `batch` on whose date the table has no load, and return those dates.
+
+    A run appears in the table whole or not at all, so after a stop exactly the rest is missing.
+    """
     loaded = table.read().select(load_date().alias("run_date")).distinct()
     missing = batch.select("run_date").distinct().join(loaded, "run_date", "left_anti")
     run_dates = sorted(row.run_date for row in missing.collect())

@@ -60,7 +60,11 @@ def strongest_area_each_day(events: DataFrame, days: int = RECENT_DAYS) -> DataF
 
 
 def rolling_activity(events: DataFrame) -> DataFrame:
-    """Each area's daily count against its trailing week and month, with unusual days flagged."""
+    """Each area's daily count against its trailing week and month, with unusual days flagged.
+
+    The week has eight dates and includes the day itself; `prior_30d` ends the day before. Both go
+    by the calendar, so quiet days count although they have no row.
+    """
     daily = (
         _dated(events)
         .groupBy("area", event_date())

@@ -53,7 +53,11 @@ def all_features(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def describe_documents(documents: DataFrame, *keep: str) -> DataFrame:
-    """The `state` of any texts and, for sound documents, how the metadata fits the content."""
+    """The `state` of any texts and, for sound documents, how the metadata fits the content.
+
+    The state is `sound`, `unsound` or `not_json`. Metadata that is absent or has the wrong type
+    reads as null, and `count_matches` says whether the declared number of features is the real one.
+    """
     state = (
         F.when(F.col("reason").isNull(), "sound")
         .when(F.col("reason") == NOT_JSON, NOT_JSON)

@@ -75,7 +75,11 @@ def hotspots(events: DataFrame, per_degree: int = 4, busy_from: int = 5) -> Data
 
 
 def area_footprints(events: DataFrame) -> DataFrame:
-    """Per `area`, the centre of its events on the sphere and the distance to the farthest."""
+    """Per `area`, the centre of its events on the sphere and the distance to the farthest.
+
+    The centre is the direction of the mean unit vector, so an area astride longitude 180 is centred
+    there. Centre and radius are null if the vectors cancel out.
+    """
     vectors = events.where(F.col("area").isNotNull() & geo.is_located()).select(
         "area", "net", "code", *geo.cartesian(geo.latitude(), geo.longitude(), radius=1.0)
     )

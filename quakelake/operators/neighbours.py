@@ -97,7 +97,8 @@ def cross_network_pairs(
     """
     points = materialize(in_space_time(events, list_entries("ids").alias("ids")))
     reach = geo.chord_km(within_km)
-    grid = Grid(t=4 * max(within_s, 1), **dict.fromkeys(XYZ, 4 * reach))
+    # Cells are much wider than the limits, so that most events have only a few to look into.
+    grid = Grid(t=4 * max(within_s, 1), **dict.fromkeys(XYZ, 8 * reach))
     placed = points.withColumn("cell", grid.cell())
     probes = grid.with_cells_between(
         points.select(*cells.as_probe(*points.columns)),
@@ -130,7 +131,10 @@ def aftershock_counts(
     within_km: float = 50.0,
     effort: Effort = Effort(1_024, 50_000_000),
 ) -> DataFrame:
-    """For every strong event, the smaller events nearby in the time before and after it."""
+    """For every strong event, the smaller events nearby in the time before and after it.
+
+    Besides the two counts, it gives the largest aftershock and the seconds until the first one.
+    """
     reach = geo.chord_km(within_km)
     grid = Grid(t=within_s, **dict.fromkeys(XYZ, 2 * reach))
     strong = F.col("mag") > STRONG_MAG

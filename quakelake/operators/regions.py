@@ -32,7 +32,10 @@ def strongest_events(events: DataFrame, top: int = 3) -> DataFrame:
 
 
 def monthly_rollup(events: DataFrame) -> DataFrame:
-    """Events by magnitude band per region and month, per region, per month and overall."""
+    """Events by magnitude band per region and month, per region, per month and overall.
+
+    `level` says which of the four a row is, and so tells a subtotal from the events without a time.
+    """
     mag = F.col("mag")
     bands = {
         "events": F.lit(True),
@@ -64,7 +67,10 @@ def monthly_rollup(events: DataFrame) -> DataFrame:
 
 
 def impact(events: DataFrame) -> DataFrame:
-    """What each region's events meant for people, ranked by their summed significance."""
+    """What each region's events meant for people, ranked by their summed significance.
+
+    `max_intensity` is the greatest reported or instrumental one. Equal totals share a rank.
+    """
     felt, levels = F.when(F.col("felt") > 0, F.col("felt")), F.lit(ALERT_LEVELS)
     worst_level = F.max(F.array_position(levels, F.col("alert"))).cast("int") - 1
     regions = events.groupBy(_region()).agg(

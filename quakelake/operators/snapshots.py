@@ -30,7 +30,12 @@ def listing(documents: DataFrame) -> DataFrame:
 
 
 def diff_snapshots(listed: DataFrame, older: dt.date | None, newer: dt.date | None) -> DataFrame:
-    """Per feature id, its `change` between two runs, over the URLs that were sound in both."""
+    """Per feature id, its `change` between two runs, over the URLs that were sound in both.
+
+    An id in both runs is the `same` or `revised`, by its `updated`. One in the newer run only is
+    `added`. One in the older run only was `withdrawn` by the source if it is recent enough to be
+    listed still, and has `expired` otherwise.
+    """
     in_older, in_newer = F.col("run_date") == older, F.col("run_date") == newer
     # Stored, so that Spark can split the join where one URL has most of the features.
     comparable = materialize(
@@ -61,7 +66,11 @@ def diff_snapshots(listed: DataFrame, older: dt.date | None, newer: dt.date | No
 
 
 def reconcile(listed: DataFrame, history: DataFrame) -> DataFrame:
-    """For every listed event up to the last load, whether the table has its latest revision."""
+    """For every listed event up to the last load, whether the table has its latest revision.
+
+    The `state` of the table is `missing` without the event, and else `stale`, `current` or `ahead`
+    as its greatest `updated` is earlier than, equal to or later than the feed's.
+    """
     last_load = history.agg(F.unix_millis(F.max("insert_dt"))).scalar()
     in_feed = (
         _keyed(listed)
@@ -90,18 +99,17 @@ def net_changes(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
     dropped the event, which voids any stored row, and `relisted` that a later run had it again.
     """
     flat = flatten(_keyed(listed), "run_date", F.col("properties.updated").alias("updated_ms"))
-    values = [*EVENT_SCHEMA.names, "run_date"]
-    # The hash only settles, the same way every time, rows that differ without a new `updated`.
-    per_run = pick_last(flat, [*EVENT_KEY, "run_date"], ["updated_ms", F.xxhash64(*values)], values)
-    withdrawals = _last_withdrawals(listed, run_dates)
-    marked = per_run.join(withdrawals, list(EVENT_KEY), "left").withColumns(
+    withdrawals = materialize(_last_withdrawals(listed, run_dates))
+    marked = flat.join(withdrawals, list(EVENT_KEY), "left").withColumns(
         {
             "withdrawn": F.col("withdrawn_on").isNotNull(),
             "relisted": (F.col("run_date") > F.col("withdrawn_on")).eqNullSafe(True),
         }
     )
-    order = ["relisted", "updated", -F.unix_date("run_date")]
-    return pick_last(marked, EVENT_KEY, order, [*values, "withdrawn", "relisted"])
+    # The hash only settles, the same way every time, rows that differ without a new `updated`.
+    values = EVENT_SCHEMA.names
+    order = ["relisted", "updated", -F.unix_date("run_date"), "updated_ms", F.xxhash64(*values)]
+    return pick_last(marked, EVENT_KEY, order, [*values, "run_date", "withdrawn", "relisted"])
 
 
 def _last_withdrawals(listed: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:

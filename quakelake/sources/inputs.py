@@ -27,9 +27,12 @@ class InputTable:
         """All rows, with whatever columns and types the files really have."""
         return spark.read.parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 2**36) -> DataFrame:
-        """The table's files as they arrive; a backlog comes in batches of about `batch_bytes`."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+        """The table's files as they arrive.
+
+        A backlog comes as one batch, which is cheapest, unless `options` set `maxBytesPerTrigger`.
+        """
+        reader = spark.readStream.schema(self.schema).options(**options)
         # A plain path must be a folder, whereas a pattern matches a single file as well.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

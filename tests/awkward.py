@@ -24,15 +24,17 @@ PLACES = [
     "",
     None,
 ]
-MAGS = [None, -9.99, -3.0, -0.0, 0, 1.25, 2.5, 2.5, 3, 3, 4.4, 5, 5.1, 5.1, 6.5, 7.2, 10, 11]
+MAGS = [None, -9.99, -3.0, -0.0, 0, 1.25, 2.5, 2.5, 3, 3, 4.4, 5, 5.1, 5.1, 6.5, 7.2, 10, 3e38]
 
 # Events gather around these: a plain spot, both sides of longitude 180, and both poles.
 SPOTS = [(10, 20)] * 3 + [(-5, 180), (-5, -180), (90, 0), (89.95, 170), (-90, 33)]
-BAD_SPOTS = [(None, None), (10.0, None), (95.0, 20.0), (10.0, -181.0), (0.0, 0.0)]
+BAD_SPOTS = [(None, None), (10.0, None), (95.0, 20.0), (10.0, -181.0), (-3e38, 3e38), (0.0, 0.0)]
 
 # Times around the limits of the windows that the analyses use.
 STEPS = [0, 0, 1, 16, 17, 6 * HOUR, 6 * HOUR + 1, DAY, 7 * DAY, 7 * DAY + 1]
 ODD_TIMES = [None, "1969-12-31 23:59:59", "2024-03-10 02:30:00", "2025-07-01 00:00:00"]
+ODD_TIMES += ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+ODD_EPOCH_MS = [None, -1, -2_208_988_800_000, 4_133_980_799_999]
 
 MONTHLY_RUNS = [dt.date(2024, 8, day) for day in (1, 10, 20, 29)]
 DAILY_RUNS = [dt.date(2024, 8, day) for day in (1, 2, 4)]
@@ -66,7 +68,7 @@ def _seconds(draw: random.Random) -> int:
 def _properties(draw: random.Random, codes: int) -> dict:
     # Network "a" with code "a1" has the same id as network "aa" with code "1".
     def key():
-        net = draw.choice(["aa", "aa", "bb", "Bb", "a"])
+        net = draw.choice(["aa", "aa", "bb", "Bb", "a", ""])
         return net, f"{'a' if net == 'a' else draw.choice(['', '0'])}{draw.randrange(codes)}"
 
     net, code = key()
@@ -94,7 +96,7 @@ def _flat_rows(draw: random.Random, size: int, load_column: str, loads: list) ->
     rows = {}
     for _ in range(size):
         lat, lon = _position(draw)
-        depth = draw.choice([None, -11.0, -0.0, 0.0, 0.1, 5.0, 33.3, 800.0, 801.0])
+        depth = draw.choice([None, -3e38, -11.0, -0.0, 0.0, 0.1, 5.0, 33.3, 800.0, 801.0])
         row = event(at=_seconds(draw), lat=lat, lon=lon, depth=depth, **_properties(draw, 70))
         row["updated"] = draw.choice([None, text(0), text(DAY), text(50 * DAY)])
         row[load_column] = draw.choice(loads[:2] + loads[-1:] if row["net"] == "bb" else loads)
@@ -111,7 +113,7 @@ def _feature(draw: random.Random, codes: int) -> dict:
     time = START_MS + _seconds(draw) * 1000 + draw.choice([0, 0, 1])
     made = feature(
         coordinates=[lon, lat, draw.choice([None, 7, 12.3])],
-        time=draw.choice([time] * 12 + [None, -1]),
+        time=draw.choice([time] * 20 + ODD_EPOCH_MS),
         updated=draw.choice([None, -1, *[START_MS + ms for ms in (0, 999, 1000, 60 * DAY * 1000)]]),
         **_properties(draw, codes),
     )
