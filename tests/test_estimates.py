@@ -33,7 +33,7 @@ def test_distinct_events(spark, data_dir):
     rows = rows_of(estimates.approx_distinct_events(spark, data_dir))
     assert len(rows) == len(truth)
     for level, net, month, n, events in rows:
-        assert level == ("net_month" if month else "net" if net else "all")
+        assert level == ("net_month" if month else "all" if net is None else "net")
         assert (n, events) == (truth[net, month][0], pytest.approx(truth[net, month][1], rel=0.03))
 
 
