@@ -102,6 +102,9 @@ def search(
     while True:
         members.append(parts.drop("parent"))
         summarised = parts.groupBy("parent", "cell").agg(*summary)
+        if settled:
+            # In a cut cell each probe meets many parts, which is far more work than input.
+            probes, summarised = spread(probes, *probes.columns), spread(summarised, "cell")
         pairs = probes.withColumnRenamed("cell", "parent").join(summarised, "parent").drop("parent")
         pairs, left = materialize_measured(sift(pairs), work=work)
         if left["work"] <= effort.comparisons:
@@ -110,7 +113,7 @@ def search(
         undecided = pairs.where(crowded)
         boxes = materialize(undecided.select("cell", *corners).distinct())
         parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop(*corners))
-        probes = spread(undecided.select(*probes.columns), *probes.columns)
+        probes = undecided.select(*probes.columns)
 
 
 def as_probe(*names: str) -> list[Column]:
