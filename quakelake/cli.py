@@ -80,7 +80,8 @@ def _run_daily(spark: SparkSession, args: Namespace) -> int:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Append the past-day runs of the silver layer on whose date the table has no load."""
-    catch_up(silver_events(spark, args.lake.silver).read([(DAILY_FEED,)]), _table(spark, args))
+    runs = silver_events(spark, args.lake.silver).read([(DAILY_FEED,)])
+    catch_up(runs.where(F.col("run_date") >= args.since), _table(spark, args))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -231,6 +232,7 @@ def _parser() -> ArgumentParser:
 
     missed = command("catch-up", _catch_up, _table_options)
     missed.add_argument("--lake", type=Folders.under, required=True)
+    missed.add_argument("--since", type=dt.date.fromisoformat, required=True, help="first run date")
 
     quarantine = command("quarantine", _quarantine, _run_options)
     quarantine.add_argument("--feed", default=DAILY_FEED)

@@ -13,7 +13,11 @@ from quakelake.scratch import materialize_measured
 
 # Features are hashed into a vector of this size, so a new network needs no vocabulary.
 _FEATURE_SLOTS = 2_048
-_L2_PENALTY = 0.03
+
+# The weights are held back as much as this many examples pull on them. The least penalty keeps
+# the fit quick to converge when there are very many examples.
+_PRIOR_EXAMPLES = 5
+_LEAST_PENALTY = 2e-3
 
 
 def clipped(value: Column | str, low: float, high: float) -> Column:
@@ -26,7 +30,7 @@ class Classifier:
     """Predicts the boolean column `label` from `features`, and keeps its model in `folder`.
 
     Text and boolean features are categories. A null feature adds nothing to a score, so numbers
-    should be centred to make a typical value 0.
+    should be centred on 0. The wider they are spread, the less their weights are held back.
     """
 
     label: str
@@ -35,7 +39,11 @@ class Classifier:
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from labelled rows, and store the model in place of any earlier one."""
-        learner = LogisticRegression(family="binomial", regParam=_L2_PENALTY, tol=1e-4)
+        penalty = max(_PRIOR_EXAMPLES / (examples.count() + 1), _LEAST_PENALTY)
+        # Standardising would free the weights of rare categories to follow their few examples.
+        learner = LogisticRegression(
+            family="binomial", regParam=penalty, standardization=False, tol=1e-4
+        )
         label = F.col(self.label).cast("double").alias("label")
         model = learner.fit(self._with_vector(examples).select("features", label))
         model.write().overwrite().save(self.folder)

@@ -40,6 +40,7 @@ def backtest(events: DataFrame, first: dt.date, last: dt.date) -> Backtest:
     """Forecast every date from `first` through `last` for the regions known before `first`.
 
     The shares are learned on the weeks before `first`, and each forecast sees earlier dates only.
+    To forecast tomorrow, give it as both dates; its `actual` is then still 0.
     """
     days = materialize(_with_signals(_daily_counts(events, first, last)))
     training = F.col("date").between(first - dt.timedelta(_TRAINING_DAYS), first - dt.timedelta(1))

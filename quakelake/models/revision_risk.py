@@ -37,12 +37,12 @@ def revision_examples(features: DataFrame) -> DataFrame:
 
 def revision_model(folder: str) -> Classifier:
     """A classifier of first solutions, which may be flat events or `revision_examples`."""
-    mag = clipped("mag", -2, 7) - 2
+    mag = clipped("mag", -2, 7) / 2 - 1
     features = {
-        "stations": F.log(clipped("nst", 3, 500) / 16),
-        "gap": clipped("gap", 0, 360) / 140 - 1,
-        "nearest_station": F.log(clipped("dmin", 0.001, 20) / 0.05),
-        "residual": F.log(clipped("rms", 0.01, 2) / 0.2),
+        "stations": F.log(clipped("nst", 3, 500) / 16) * 2,
+        "gap": (clipped("gap", 0, 360) - 140) / 50,
+        "nearest_station": F.log(clipped("dmin", 0.001, 20) / 0.05) / 2,
+        "residual": F.log(clipped("rms", 0.01, 2) / 0.2) / 2,
         "mag": mag,
         "mag_squared": mag * mag,
         "net": F.col("net"),

@@ -7,6 +7,7 @@ for every candidate pair.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quakelake.algorithms import cells
 from quakelake.algorithms.cells import Grid, lag
@@ -15,7 +16,7 @@ from quakelake.functions import geo
 from quakelake.functions.events import STRONG_MAG
 from quakelake.functions.geo import XYZ
 from quakelake.functions.times import SECONDS_PER_DAY, utc_date
-from quakelake.schema import COORDINATES
+from quakelake.schema import COORDINATES, struct_of
 from quakelake.scratch import materialize_measured
 from quakelake.streaming.runner import LiveResult, Runner
 
@@ -35,7 +36,7 @@ def watch_aftershocks(features: DataFrame, runner: Runner) -> LiveResult:
     t = F.col("t")
     rows = _sightings(features).withColumn("period", period(t))
     sightings = runner.log("sightings", rows.schema)
-    pairs = runner.log("pairs", rows.select("id", "id").toDF("main_id", "follower_id").schema)
+    pairs = runner.log("pairs", struct_of(main_id=StringType(), follower_id=StringType()))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new, periods = materialize_measured(
@@ -77,6 +78,7 @@ def _follow(leaders: DataFrame, followers: DataFrame) -> DataFrame:
     )
     spans = cells.around(reach) | {"t": (F.col("probe_t") + 1, F.col("probe_t") + WATCH_MS)}
     placed = followers.withColumn("cell", grid.cell(F.pmod(F.xxhash64("id"), F.lit(_SLICES))))
+    # Spark's size estimate ignores how often the strong events are repeated, hence no broadcast.
     return (
         spread(placed, "cell")
         .join(grid.with_cells_between(mains, spans, "slice").hint("merge"), "cell")

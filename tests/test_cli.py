@@ -26,7 +26,7 @@ def test_a_warehouse_is_built_checked_and_reported_on(spark, tmp_path, capsys):
         f"land --feed all_month --run-date {FIRST} {lake} {feed}",
         f"load-history --run-date {FIRST} --load-time 2024-07-01T12:00 {lake} {table}",
         f"run-daily --run-date {SECOND} {lake} {feed} {table}",
-        f"catch-up {lake} {table}",
+        f"catch-up --since {FIRST} {lake} {table}",
         f"check --rows 3 {table}",
         f"upsert --run-date {SECOND} --current {tmp_path}/current {lake}",
         f"report --as-of {SECOND} --output {tmp_path}/reports {table}",

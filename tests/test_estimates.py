@@ -5,8 +5,10 @@ import os
 
 import pytest
 
+from quakelake.operators.sketches import revision_filter
 from quakelake.plans import estimates, sql
-from tests.builders import rows_of
+from quakelake.sources.inputs import QUAKE_HISTORY
+from tests.builders import data_files, rows_of
 from tests.compare import run_sql
 
 
@@ -75,3 +77,9 @@ def test_seen_revisions(spark, data_dir):
     flagged, new = {row[:3] for row in rows if row[4]}, batch.keys() - stored.keys()
     assert flagged >= batch.keys() & stored.keys()
     assert len(flagged & new) <= 0.02 * len(new) + 3
+
+
+def test_the_revision_filter_takes_a_few_bytes_per_revision(spark, sample_dir, tmp_path):
+    history = QUAKE_HISTORY.read(spark, sample_dir)
+    revision_filter(history.union(history)).write.parquet(str(tmp_path / "filter"))
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 4 * history.count()

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result whatever the batches, and wherever they are stopped."""
 
+import datetime as dt
 import random
 from pathlib import Path
 
@@ -12,7 +13,18 @@ from quakelake.sources.keyed_table import Grain
 from quakelake.streaming.runner import Runner
 from quakelake.streaming.swarms import track_swarms
 from tests import awkward
-from tests.builders import HOUR, START_MS, as_arrow, delivery, rows_of
+from tests.builders import (
+    HOUR,
+    START_MS,
+    as_arrow,
+    delivery,
+    document,
+    feature,
+    request,
+    response,
+    rows_of,
+    write_tables,
+)
 from tests.compare import assert_matches_sql
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
@@ -54,6 +66,36 @@ def test_two_batches_and_a_replay_give_the_whole_result(spark, tmp_path, monkeyp
     assert_matches_sql(plan(spark, str(data_dir)), statement, str(data_dir))
 
 
+def test_what_cannot_be_loaded_is_set_aside_with_a_reason(spark, tmp_path, monkeypatch):
+    today = dt.date(2024, 8, 17)
+    data_dir = write_tables(
+        tmp_path / "data",
+        feed_requests=[request(1, today), request(2, today, "all_month")],
+        feed_responses=[
+            response(1, 1, document(feature(1))),
+            response(2, 1, "{}", status=503),
+            response(3, 1, "{"),
+            response(4, 1, document(feature(2, coordinates=[]))),
+            response(5, 2, "another feed's business"),
+            response(6, 3, "{}"),
+        ],
+        feed_features=[delivery(1, 1), delivery(2, 2) | {"geometry": None}],
+    )
+    runners = iter([Runner(spark, str(tmp_path / name)) for name in ("load", "catalog")])
+    monkeypatch.setattr(streams, "_runner", lambda spark: next(runners))
+
+    assert rows_of(streams.stream_feed_load(spark, data_dir), "response_id") == [1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/load/refused"), "response_id", "reason") == [
+        (2, "http_error"),
+        (3, "not_json"),
+        (4, "few_coordinates"),
+        (6, "unknown_request"),
+    ]
+    assert rows_of(streams.stream_current_catalog(spark, data_dir), "receipt_id") == [1]
+    broken = spark.read.parquet(f"{tmp_path}/catalog/broken")
+    assert rows_of(broken, "receipt_id", "reason") == [(2, "no_geometry")]
+
+
 def test_a_late_row_joins_two_sessions_of_a_running_job(spark, tmp_path):
     def at_hours(*hours):
         return [delivery(hour, hour, time=START_MS + hour * HOUR * 1000) for hour in hours]
