@@ -31,7 +31,7 @@ class Effort:
     """When to stop cutting cells. These settings change the cost of a search, never its result."""
 
     # A cell with no more points than this is small enough to go through point by point.
-    cell_points: int = 256
+    cell_points: int = 64
     # So are all remaining cells together once that takes no more comparisons than this.
     comparisons: int = 5_000_000
 

@@ -29,11 +29,12 @@ MIN_AFTERSHOCKS = 10
 _SHORT_SPAN = 0.25
 _TERMS = range(1, 12)
 _BISECTIONS = 45
+_EFFORT = Effort(cell_points=128, comparisons=20_000_000)
 
 _MAIN = [f"probe_{name}" for name in EVENT_KEY]
 
 
-def fit_decay(events: DataFrame, effort: Effort = Effort(128, 20_000_000)) -> DataFrame:
+def fit_decay(events: DataFrame, effort: Effort = _EFFORT) -> DataFrame:
     """For each strong event with enough aftershocks in its `area`: their number, and `p`."""
     found = _find_aftershocks(events, effort)
     singles = found.candidates().where(

@@ -25,6 +25,10 @@ DECLUSTER_FROM_MAG = 3
 # Distances that differ by less than this count as equal.
 _TIE_KM = 1e-9
 
+# Counting a point is cheap, so cells can stay large. Keeping the best of some points is not.
+_COUNTING = Effort(cell_points=1_024, comparisons=50_000_000)
+_CHOOSING = Effort(cell_points=32, comparisons=1_000_000)
+
 
 def in_space_time(events: DataFrame, *keep: Column | str) -> DataFrame:
     """The events with a position and a time: their key, `x`, `y`, `z` and epoch seconds `t`."""
@@ -37,7 +41,7 @@ def in_space_time(events: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def fill_areas(
-    events: DataFrame, within_km: float = 100.0, effort: Effort = Effort(32, 1_000_000)
+    events: DataFrame, within_km: float = 100.0, effort: Effort = _CHOOSING
 ) -> DataFrame:
     """For each located event without an `area`, the area of the nearest event that has one.
 
@@ -129,7 +133,7 @@ def aftershock_counts(
     events: DataFrame,
     within_s: int = SECONDS_PER_WEEK,
     within_km: float = 50.0,
-    effort: Effort = Effort(1_024, 50_000_000),
+    effort: Effort = _COUNTING,
 ) -> DataFrame:
     """For every strong event, the smaller events nearby in the time before and after it.
 
@@ -193,7 +197,7 @@ def window_days(mag: Column) -> Column:
     return F.pow(F.lit(10.0), exponent)
 
 
-def decluster(events: DataFrame, *keep: str, effort: Effort = Effort(64)) -> DataFrame:
+def decluster(events: DataFrame, *keep: str, effort: Effort = Effort()) -> DataFrame:
     """Mark each earthquake as `independent`, or name the main shock whose window covers it.
 
     An earthquake covers the smaller ones in its window. Of several that do, the main shock is the

@@ -29,7 +29,7 @@ def find_sequences(
     events: DataFrame,
     within_s: int = 6 * SECONDS_PER_HOUR,
     within_km: float = 10.0,
-    effort: Effort = Effort(64),
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """For every event with a position and a time: its sequence's first event, size and duration."""
     reach = geo.chord_km(within_km)

@@ -114,6 +114,7 @@ def _windows_of_ids(features: DataFrame, hours: int) -> DataFrame:
         with_batch_time(rows)
         .groupBy("id", "net", "block")
         .agg(F.array(*map(window, range(hours))).alias("windows"))
+        # A plain `inline` would make Spark add a filter that builds the list twice more.
         .select("net", F.inline_outer("windows"))
         .where(F.col("is_new").isNotNull())
     )
