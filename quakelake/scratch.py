@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most rows of a few numbers each that are sent to every executor: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
@@ -60,6 +64,12 @@ def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFra
     return materialize(rows), observation.get
 
 
+def lookup_table(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store narrow rows for a join: broadcast if they count at most `most_rows`, else shuffled."""
+    stored, tally = materialize_measured(rows, rows=F.count("*"))
+    return F.broadcast(stored) if tally["rows"] <= most_rows else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written from them."""

@@ -21,6 +21,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system, for readers other than Spark's."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if there is none."""
     file_system, location = _locate(spark, path)
@@ -33,12 +45,12 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
