@@ -5,6 +5,7 @@ The `*_SQL` constants state results for DuckDB, and the tests compare the two.
 """
 
 import datetime as dt
+import os
 from functools import reduce
 from operator import or_
 
@@ -17,8 +18,10 @@ from quakelake.llm.decontamination import find_contained
 from quakelake.llm.mixing import Mix, cyclic_weights, document_sizes
 from quakelake.llm.quality_model import QualityClassifier
 from quakelake.llm.quality_rules import BASE_RULES, REPEAT_WIDTH, Cascade
+from quakelake.llm.repeats import remove_repeats
 from quakelake.llm.secret_scan import RANDOM, RandomnessModel, SecretScanner, labelled_samples
 from quakelake.llm.simhash import near_duplicates
+from quakelake.llm.token_files import read_tokens, write_tokens
 from quakelake.llm.url_filter import judge_urls, rule_table
 from quakelake.scratch import new_folder
 
@@ -27,6 +30,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 
+# The tokenizer's file, in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+
 # The rules for URLs: a verdict, then a host and the start of a path.
 URL_RULES = (
     "allow org/",
@@ -110,6 +117,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to files, and index what is read back from them."""
+    return index_written_tokens(tables.documents(spark, data_dir))
+
+
+def index_written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default to a scratch folder, and read each document's place and CRC."""
+    spark = docs.sparkSession
+    folder = folder or new_folder(spark, "tokens")
+    write_tokens(docs, folder, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
+    return read_tokens(spark, folder, packed=True).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of the known kinds, and all spans."""
     docs = tables.documents(spark, data_dir)
@@ -133,6 +158,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses, and a digest of the rest, once repeats of 200 bytes are removed."""
+    return remove_repeats(tables.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains an item of the benchmark, with that item."""
     return find_contained(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
