@@ -42,7 +42,8 @@ def find_contained(
     """
     verified = _search(docs, items, threshold, width, broadcast_rows)
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    return verified.select("doc.doc_id", "item_id", "n_shingles", "n_shared", containment).distinct()
+    pairs = verified.select("doc.doc_id", "item_id", "n_shingles", "n_shared", containment)
+    return pairs.distinct()
 
 
 def drop_contaminated(

@@ -46,8 +46,8 @@ def link_fingerprints(
     """Edges `(a, b)` that connect the distinct values of `fingerprint` just as all links would.
 
     Two values are linked if they differ in at most `max_distance` bits. The links between two
-    pages are reduced to a forest, so a crowd of similar values does not give all its pairs. More
-    `key_blocks` make more trees with longer keys, and leave the result as it is.
+    pages are replaced by edges to one value of each group, so a crowd of similar values does not
+    give all its pairs. More `key_blocks` make more trees with longer keys, and the same groups.
     """
     if not (max_distance >= 0 and key_blocks >= 1 and max_distance + key_blocks <= 64):
         raise ValueError("The distance and the key blocks must fit into 64 bits")
@@ -55,7 +55,7 @@ def link_fingerprints(
     pages, height = _store_pages(_in_gray_order(fingerprints, max_distance, key_blocks), page_bits)
     pairs = _close_pages(pages.drop("members"), height, max_distance)
     for side in ("a", "b"):
-        members = pages.select("key", F.col("node").alias(side), F.col("members").alias(f"in_{side}"))
+        members = pages.select("key", "node", "members").toDF("key", side, f"in_{side}")
         pairs = pairs.join(members, ["key", side])
     link = partial(_link_pages, max_distance=max_distance)
     return spread(pairs, "key", "a", "b").mapInArrow(link, "a long, b long")
@@ -64,7 +64,8 @@ def link_fingerprints(
 def _in_gray_order(fingerprints: DataFrame, max_distance: int, key_blocks: int) -> DataFrame:
     """Every `fingerprint` once per tree, sorted by the tree's `key` mask and then by Gray rank."""
     count = max_distance + key_blocks
-    blocks = [(low, high - low) for low, high in pairwise(64 * i // count for i in range(count + 1))]
+    edges = [64 * at // count for at in range(count + 1)]
+    blocks = [(low, high - low) for low, high in pairwise(edges)]
 
     def tree(key: tuple[tuple[int, int], ...]) -> Column:
         parts, free = [], 64
@@ -122,11 +123,13 @@ def _close_pages(nodes: DataFrame, height: int, max_distance: int) -> DataFrame:
 
     a, b = F.col("a"), F.col("b")
     differences = a.ones.bitwiseAND(b.zeros).bitwiseOR(a.zeros.bitwiseAND(b.ones))
-    may_link = (F.bit_count(differences) <= max_distance) & (differences.bitwiseAND(F.col("key")) == 0)
+    same_key = differences.bitwiseAND(F.col("key")) == 0
+    may_link = same_key & (F.bit_count(differences) <= max_distance)
     pairs = nodes.select("key", F.col("node").alias("a"), F.col("node").alias("b"))
     for level in reversed(levels):
         for side in ("a", "b"):
-            opened = pairs.join(level.select("key", F.col("node").alias(side), "children"), ["key", side])
+            parents = level.select("key", F.col("node").alias(side), "children")
+            opened = pairs.join(parents, ["key", side])
             pairs = opened.withColumn(side, F.explode("children")).drop("children")
         pairs = pairs.where((a.node <= b.node) & may_link)
         pairs = pairs.select("key", a.node.alias("a"), b.node.alias("b"))
@@ -136,7 +139,8 @@ def _close_pages(nodes: DataFrame, height: int, max_distance: int) -> DataFrame:
 def _link_pages(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """For each pair of pages, an edge from every linked fingerprint to the root of its tree."""
     for batch in batches:
-        for key, in_a, in_b in zip(batch["key"].to_numpy().view(np.uint64), batch["in_a"], batch["in_b"]):
+        keys = batch["key"].to_numpy().view(np.uint64)
+        for key, in_a, in_b in zip(keys, batch["in_a"], batch["in_b"]):
             left, right = in_a.values.to_numpy(), in_b.values.to_numpy()
             values, slots = np.unique(np.concatenate([left, right]), return_inverse=True)
             root = np.arange(len(values))
@@ -184,7 +188,7 @@ def _page_levels(members: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the trees of `a` and `b`, in a forest in which every node points straight to its root."""
+    """Join the trees of `a` and `b`, in a forest whose nodes all point straight to their root."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -133,7 +133,8 @@ def _draw(doc_id: Column, seed: int) -> Column:
 
 def _with_last_draw(targets: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     """Add the draw up to which a source's documents come closest to its fraction of an epoch."""
-    draws = sizes.groupBy(F.col("source").alias("origin"), _draw(F.col("doc_id"), seed).alias("draw"))
+    draw = _draw(F.col("doc_id"), seed).alias("draw")
+    draws = sizes.groupBy(F.col("source").alias("origin"), draw)
     draws = draws.agg(F.sum("size").alias("size"))
     ordered = with_running_total(draws, ["origin"], "draw", "size", _DRAW_CHUNKS)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")

@@ -101,7 +101,10 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, tally: Mapping[tuple[int, ...], int], tolerance: float = 1e-9, most_passes: int = 100_000
+        cls,
+        tally: Mapping[tuple[int, ...], int],
+        tolerance: float = 1e-9,
+        most_passes: int = 100_000,
     ) -> "LabelModel":
         """Run expectation-maximisation on the number of documents with each combination of votes.
 

@@ -41,7 +41,7 @@ def repeated_passages(most_percent: int = 20) -> Rule:
     """Reject a text in which too many words lie in runs that it has more than once."""
     return Rule(
         "repeated_passages",
-        lambda text, words: _above(T.count_repeated_words(words, REPEAT_WIDTH), most_percent, words),
+        lambda _, words: _above(T.count_repeated_words(words, REPEAT_WIDTH), most_percent, words),
     )
 
 

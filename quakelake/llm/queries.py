@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic measures of every document, whether it fails a base rule, and whether it is kept."""
+    """Every document's basic measures, whether it fails a base rule, and whether it is kept."""
     docs = tables.documents(spark, data_dir)
     cascade, text = Cascade.fit(docs), T.text_or_empty()
 
@@ -79,7 +79,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(*counts, base_failed.alias("base_failed"), kept.alias("kept"))
 
     def judged(words: Column) -> Column:
-        return T.let(cascade.first_rejection(text, words).isNull(), lambda kept: report(words, kept))
+        is_kept = cascade.first_rejection(text, words).isNull()
+        return T.let(is_kept, lambda kept: report(words, kept))
 
     return docs.select("doc_id", F.inline(F.array(T.let(T.words_of(text), judged))))
 
@@ -159,7 +160,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses, and a digest of the rest, once repeats of 200 bytes are removed."""
+    """What every document loses to repeats of 200 bytes, and a digest of the rest."""
     return remove_repeats(tables.documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

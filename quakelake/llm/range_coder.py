@@ -1,4 +1,4 @@
-"""An adaptive range coder for token ids, driven by a mix of order-0, order-1 and order-2 predictions.
+"""An adaptive range coder for token ids, driven by a mix of predictions of orders 0 to 2.
 
 A block of ids is cut into lanes of equal length. Every lane has a range coder of its own, and all
 lanes share one model and advance together, so that a step is a few array operations. The model
@@ -183,7 +183,7 @@ def _shape(count: int) -> tuple[int, int]:
 
 
 def _apportion(shares: np.ndarray, total: int) -> np.ndarray:
-    """Whole numbers of at least 1 in proportion to the shares, adding up to `total` along axis 0."""
+    """Whole numbers of at least 1 in proportion to the shares, with the sum `total` on axis 0."""
     parts = shares * (total - len(shares)) // shares.sum(axis=0) + 1
     parts[0] += total - parts.sum(axis=0)
     return parts.astype(np.int32)

@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each stored step at once, as nothing needs them again."""
+    """Have Spark drop each stored step's shuffle files at once, as nothing needs them again."""
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, "true")
     try:
@@ -142,8 +142,11 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     """Per document, its `spans` in order, with those that overlap or touch made one."""
 
     def merge(reach: Column) -> Column:
-        starts = F.filter("spans", lambda span, at: (at == 0) | (span.start > F.get(reach, at - 1)))
-        ends = F.filter(reach, lambda end, at: F.ifnull(F.get("spans", at + 1).start > end, F.lit(True)))
+        def is_first(_: Column, at: Column) -> Column:
+            return F.coalesce(F.get("spans", at).start > F.get(reach, at - 1), F.lit(True))
+
+        starts = F.filter("spans", is_first)
+        ends = F.filter(reach, lambda end, at: is_first(end, at + 1))
         return F.zip_with(
             starts.start, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
         )
@@ -177,7 +180,9 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
-def _anchored(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple[pa.RecordBatch, Anchors]]:
+def _anchored(
+    batches: Iterator[pa.RecordBatch], reach: int
+) -> Iterator[tuple[pa.RecordBatch, Anchors]]:
     for batch in batches:
         for rows in slices_by_size(batch, "bytes", _SLICE_BYTES):
             yield rows, Anchors.of(rows["bytes"], reach)
@@ -209,7 +214,7 @@ def _phrase_ends(anchors: Anchors) -> np.ndarray:
 
 
 def _cut_into_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Add the hash of each phrase, and as its tag that of the bytes from its reign's start to it."""
+    """Add each phrase's hash, and as its tag that of the bytes from its reign's start to it."""
     for rows, anchors in _anchored(batches, _phrase_reach(length)):
         offsets = np.searchsorted(anchors.row, np.arange(len(rows) + 1)).astype(np.int32)
         symbols = anchors.digests(anchors.at, _phrase_ends(anchors))
@@ -228,6 +233,7 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     both ends of any gap between two twins are open, and counting open windows finds them.
     """
     reach = _phrase_reach(length)
+    chooser_bytes = reach + WORD_BYTES - 1
     for rows, anchors in _anchored(batches, reach):
         index, ends = np.arange(len(anchors.at)), _phrase_ends(anchors)
         last = np.minimum(anchors.last, anchors.text_end - length)
@@ -237,9 +243,10 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             alike = rows[f"alike_{side}"].flatten().to_numpy(zero_copy_only=False) & (shared > 0)
             last_certain = np.where(alike, ends[index + shared - 1] - length, -1)
             last_chooser = anchors.last[np.minimum(index + shared, index[-1])]
-            last_possible = np.where(shared < _DEPTH, last_chooser + reach + WORD_BYTES - 1 - length, last)
+            last_possible = np.where(shared < _DEPTH, last_chooser + chooser_bytes - length, last)
             certain.append([anchors.first, np.minimum(last, last_certain)])
-            undecided.append([np.maximum(anchors.first, last_certain + 1), np.minimum(last, last_possible)])
+            first_open = np.maximum(anchors.first, last_certain + 1)
+            undecided.append([first_open, np.minimum(last, last_possible)])
 
         step = min(_RUN, length)
         spans = [(first, final + length, None) for first, final in _union(np.hstack(certain))]
@@ -265,5 +272,6 @@ def _union(ranges: np.ndarray) -> Iterator[tuple[int, int]]:
     """Merge the ranges, given as a row of firsts and a row of lasts. Empty ones are dropped."""
     firsts, lasts = np.sort(ranges[:, ranges[0] <= ranges[1]], axis=1)
     is_gap = firsts[1:] > lasts[:-1] + 1
-    starts, stops = np.append(firsts[:1], firsts[1:][is_gap]), np.append(lasts[:-1][is_gap], lasts[-1:])
+    starts = np.append(firsts[:1], firsts[1:][is_gap])
+    stops = np.append(lasts[:-1][is_gap], lasts[-1:])
     return zip(starts.tolist(), stops.tolist())

@@ -107,7 +107,8 @@ def labelled_samples(
     digest = F.substring(F.sha2(phrase, 256), 1, 48)
     base64 = F.base64(F.unhex(digest))
     base62 = F.translate(base64, "+/", "")
-    keys = [digest, base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62)]
+    keys = [digest, base64, F.translate(base64, "+/", "-_")]
+    keys += [base62, F.upper(base62), F.lower(base62)]
 
     def one_of(styles: list[Column], is_random: bool) -> Column:
         token = F.get(F.array(*styles), F.pmod(F.hash(F.lit(seed), phrase), F.lit(len(styles))))
@@ -205,7 +206,8 @@ def _steps(token: Column) -> Column:
 
     def pair_up(codes: Column) -> Column:
         return F.transform(
-            codes, lambda code, at: F.coalesce(F.get(codes, at - 1), F.lit(0)) * len(_ALPHABET) + code
+            codes,
+            lambda code, at: F.coalesce(F.get(codes, at - 1), F.lit(0)) * len(_ALPHABET) + code,
         )
 
     characters = T.matches(token, "[A-Za-z0-9+/_-]")
@@ -213,7 +215,7 @@ def _steps(token: Column) -> Column:
 
 
 def _transitions(counts: Mapping[tuple[str, str], int]) -> list[float]:
-    """The probability of each character after each other, smoothed towards that of their classes."""
+    """The chance of each character after each other, smoothed towards that of their classes."""
     from_character, from_class, between_classes = Counter(), Counter(), Counter()
     for (before, after), count in counts.items():
         from_character[before] += count

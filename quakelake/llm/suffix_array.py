@@ -84,7 +84,9 @@ def _sample_ranks(strings: DataFrame, depth: int, level: int) -> DataFrame:
     return _ranks(reduced, -(-depth // 3), level + 1)
 
 
-def _suffixes(strings: DataFrame, depth: int, level: int, width: int, *carried: Column) -> DataFrame:
+def _suffixes(
+    strings: DataFrame, depth: int, level: int, width: int, *carried: Column
+) -> DataFrame:
     """Each suffix with its first `width` symbols, and the sample's ranks 0, 1 and 2 places on."""
     size = F.size("symbols")
     class_1_size = F.floor((size + 2 - F.pmod(1 - _phase(level), F.lit(3))) / 3)
@@ -159,7 +161,9 @@ def _merge(
     return dealt.groupBy("bucket").applyInArrow(merge, f"string long, position int, {schema}")
 
 
-def _sort_keys(symbol: pa.Array, rank: pa.Array, next_rank: pa.Array, lot: pa.Array) -> list[np.ndarray]:
+def _sort_keys(
+    symbol: pa.Array, rank: pa.Array, next_rank: pa.Array, lot: pa.Array
+) -> list[np.ndarray]:
     """Byte strings that order class 1 among class 0, and others that order the sample."""
 
     def packed(*columns: pa.Array) -> np.ndarray:
@@ -195,7 +199,8 @@ def _number(bucket: int, ordered: pa.Table) -> dict:
 
 def _compare_adjacent(bucket: int, ordered: pa.Table) -> dict:
     prefixes, tags = _prefixes(ordered), ordered["tag"].to_numpy()
-    agree = np.logical_and.accumulate((prefixes[1:] == prefixes[:-1]) & (prefixes[1:] != END), axis=1)
+    equal = (prefixes[1:] == prefixes[:-1]) & (prefixes[1:] != END)
+    agree = np.logical_and.accumulate(equal, axis=1)
     shared = np.pad(agree.sum(axis=1, dtype=np.int32), 1, constant_values=prefixes.shape[1])
     alike = np.pad(tags[1:] == tags[:-1], 1)
     return {

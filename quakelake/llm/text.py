@@ -109,7 +109,7 @@ def count_repeated_words(words: Column, width: int) -> Column:
 
     def repeated_starts(runs: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
-            return (run.words == F.get(runs, at - 1).words) | (run.words == F.get(runs, at + 1).words)
+            return run.words.isin(F.get(runs, at - 1).words, F.get(runs, at + 1).words)
 
         return F.sort_array(F.filter(runs, has_twin).start)
 

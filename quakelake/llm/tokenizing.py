@@ -1,4 +1,4 @@
-"""Token ids for Arrow arrays of texts, exactly as a tokenizer of the `tokenizers` library gives them.
+"""Token ids for Arrow arrays of texts, exactly as the `tokenizers` library gives them.
 
 A byte-level BPE tokenizer never merges across certain places, such as the space after a word.
 Texts are cut there, and the library is asked only once about each distinct piece. Any other kind
@@ -40,7 +40,7 @@ class TextEncoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, none of which may be null, and the bounds of each text's ids."""
+        """The ids of all the texts, none of which may be null, and the bounds of each text's."""
         if not self._may_cut:
             return self._ask(texts)
         data, text_bounds = bytes_of(texts)

@@ -97,7 +97,7 @@ def _index(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 
 def _expressions(host: Column, path: Column, labels: list[int], lengths: list[int]) -> Column:
-    """The host's suffixes of so many labels, each followed by the path's prefixes of such lengths."""
+    """The host's suffixes of so many labels, each before the path's prefixes of such lengths."""
 
     def up_to(sizes: list[int], most: Column) -> Column:
         sizes = F.lit(sizes).cast("array<int>")

@@ -74,7 +74,8 @@ def write_archives(
     folder_uri = unused_folder(spark, folder)
     ship_package(spark)
     payload = T.text_or_empty("html").cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     repeated = (
         pages.where(F.length("payload") >= least_revisit_bytes)
         .groupBy("digest")
@@ -103,7 +104,8 @@ def read_archives(
     the `error`, and reading goes on with the next record.
     """
     ship_package(spark)
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
     read = partial(_read_archives, strict=strict, most_bytes=most_record_bytes)
     return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -113,7 +115,8 @@ def _record(captured_at: dt.datetime) -> Column:
 
     def record_id(page_id: Column) -> Column:
         name = F.md5(F.concat_ws(" ", page_id, "digest", F.lit(captured_at.isoformat())))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.*)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.*)"
+        return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     def field(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), F.lit(value).cast("string"))

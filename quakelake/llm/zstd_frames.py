@@ -42,7 +42,8 @@ def write_frames(file: BinaryIO, contents: Iterable[bytes], level: int) -> int:
     if not samples:
         return 0
     # The trainer refuses a handful of samples, so those are repeated.
-    examples = [sample[:_DICTIONARY_BYTES] for sample in samples] * -(-_LEAST_SAMPLES // len(samples))
+    examples = [sample[:_DICTIONARY_BYTES] for sample in samples]
+    examples *= -(-_LEAST_SAMPLES // len(samples))
     dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=256, d=8, level=level)
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
     file.write(_SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(packed)) + packed)
