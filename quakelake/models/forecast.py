@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from quakelake.functions import places
 from quakelake.functions.times import text_date
+from quakelake.models.period import Stretch, observation_period
 from quakelake.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 _BASE_DAYS = 28
 _LONG_RUN_DAYS = 84
-_TRAINING_DAYS = 84
 
 # The largest share for each signal. The short ones are noisy, and one long burst in the training
 # period must not be able to hand the forecast over to them.
@@ -36,14 +36,23 @@ class Backtest(NamedTuple):
     four_week_mean_error: float
 
 
-def backtest(events: DataFrame, first: dt.date, last: dt.date) -> Backtest:
+def backtest(
+    events: DataFrame, first: dt.date, last: dt.date, training_days: int | None = None
+) -> Backtest:
     """Forecast every date from `first` through `last` for the regions known before `first`.
 
-    The shares are learned on the weeks before `first`, and each forecast sees earlier dates only.
-    To forecast tomorrow, give it as both dates; its `actual` is then still 0.
+    The shares are learned on all days observed before `first`, or only on the last `training_days`
+    before it, and each forecast sees earlier dates only. To forecast tomorrow, give it as both
+    dates; its `actual` is then still 0.
     """
-    days = materialize(_with_signals(_daily_counts(events, first, last)))
-    training = F.col("date").between(first - dt.timedelta(_TRAINING_DAYS), first - dt.timedelta(1))
+    dated = materialize(events.select(places.region().alias("region"), "time"))
+    observed = observation_period(dated.where(text_date("time") < first)).stretches
+    recent = Stretch(first - dt.timedelta(_BASE_DAYS), last)
+    days = materialize(_with_signals(_daily_counts(dated, first, [*observed, recent])))
+    # A signal means little until there are four weeks to compare it with.
+    training = (F.col("date") < first) & (F.col("days_before") >= _BASE_DAYS)
+    if training_days is not None:
+        training &= F.col("date") >= first - dt.timedelta(training_days)
     shares = _fit_shares(days.where(training))
     expected = sum((F.col(name) * share for name, share in shares.items()), F.col("base"))
     predicted = F.greatest(expected, F.lit(0.0))
@@ -62,21 +71,21 @@ def backtest(events: DataFrame, first: dt.date, last: dt.date) -> Backtest:
     return Backtest(forecasts.select(*columns), **errors)
 
 
-def _daily_counts(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """The `actual` count of every region on every `date` that the backtest looks at, zeros too."""
-    start = first - dt.timedelta(_TRAINING_DAYS + _LONG_RUN_DAYS)
+def _daily_counts(events: DataFrame, first: dt.date, stretches: list[Stretch]) -> DataFrame:
+    """The `actual` count of every region on every `date` of the stretches, zeros too."""
+    spans = [F.sequence(F.lit(stretch.first), F.lit(stretch.last)) for stretch in stretches]
     date = F.col("date")
-    # A region's list has at most one entry per date of the span.
-    in_span = F.when(date.between(start, last), F.struct(date, "count"))
+    # A region's list has at most one entry per date of the calendar.
     regions = (
-        events.groupBy(places.region().alias("region"), text_date("time").alias("date"))
+        events.where(F.col("time").isNotNull())
+        .groupBy("region", text_date("time").alias("date"))
         .count()
         .groupBy("region")
-        .agg(F.min(date).alias("known_from"), F.collect_list(in_span).alias("counts"))
+        .agg(F.min(date).alias("known_from"), F.collect_list(F.struct(date, "count")).alias("all"))
         .where(F.col("known_from") < first)
-        .select("region", F.map_from_entries("counts").alias("counts"))
+        .select("region", F.map_from_entries("all").alias("counts"))
     )
-    return regions.withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(last)))).select(
+    return regions.withColumn("date", F.explode(F.array_distinct(F.concat(*spans)))).select(
         "region", "date", F.coalesce(F.try_element_at("counts", "date"), F.lit(0)).alias("actual")
     )
 
@@ -86,13 +95,16 @@ def _with_signals(days: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("region").orderBy("date")
 
     def mean_of_last(count: int) -> Column:
-        return (F.col("so_far") - F.lag("so_far", count, 0).over(in_time)) / count
+        known = F.least(F.greatest("days_before", F.lit(1)), F.lit(count))
+        return (F.col("so_far") - F.lag("so_far", count, 0).over(in_time)) / known
 
     base = mean_of_last(_BASE_DAYS)
     # The long run only corrects chance in `base`, by two standard errors at most. A larger
     # difference means that the region has changed.
     chance = F.sqrt((base + 0.1) / _BASE_DAYS) * 2
-    return days.withColumn("so_far", F.sum("actual").over(in_time) - F.col("actual")).withColumns(
+    so_far = F.sum("actual").over(in_time) - F.col("actual")
+    days = days.withColumns({"so_far": so_far, "days_before": F.row_number().over(in_time) - 1})
+    return days.withColumns(
         {
             "base": base,
             "previous": F.lag("actual", 1, 0).over(in_time),

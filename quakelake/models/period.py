@@ -1,6 +1,7 @@
-"""The stretch of time that a catalog really covers."""
+"""The stretches of time that a catalog really covers."""
 
 import datetime as dt
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 
 from quakelake.functions.times import text_date
 
+log = logging.getLogger(__name__)
+
 # The record is interrupted where no event is dated for longer than this.
 _LONGEST_SILENCE_DAYS = 30
+# Against the stretch with the most dates, a stretch of misdated events has less than this share
+# of its events, and less than this share of its events per day.
+_STRAY_EVENTS, _STRAY_RATE = 0.02, 0.5
 
 
-class Period(NamedTuple):
+class Stretch(NamedTuple):
     """The dates from `first` through `last`."""
 
     first: dt.date
@@ -23,30 +29,64 @@ class Period(NamedTuple):
         """The number of dates."""
         return (self.last - self.first).days + 1
 
+
+class Period(NamedTuple):
+    """Stretches of dates in order, with outages between them."""
+
+    stretches: tuple[Stretch, ...]
+
+    @property
+    def days(self) -> int:
+        """The number of dates in all stretches."""
+        return sum(stretch.days for stretch in self.stretches)
+
+    def dates(self) -> list[dt.date]:
+        """The dates in order."""
+        return [s.first + dt.timedelta(day) for s in self.stretches for day in range(s.days)]
+
     def holds(self, time: str = "time") -> Column:
-        """Whether a UTC text falls in the period."""
-        return text_date(time).between(self.first, self.last)
+        """Whether a UTC text falls in one of the stretches."""
+        within = F.lit(False)
+        for stretch in self.stretches:
+            within |= text_date(time).between(*stretch)
+        return within
+
+
+class _Tally(NamedTuple):
+    dates: int
+    events: int
+    stretch: Stretch
+
+    @property
+    def rate(self) -> float:
+        return self.events / self.stretch.days
 
 
 def observation_period(events: DataFrame) -> Period:
-    """The uninterrupted stretch with events on the most dates.
+    """All stretches in which the catalog was being recorded.
 
     Rates need a length of time, and the earliest and latest events are no guide to it: some are
-    dated near 1970 or a year ahead. A catalog without dates gets a period of one arbitrary day.
+    dated near 1970 or a year ahead. Those form stretches that are both small and sparse, which do
+    not count as time observed. The models keep such events all the same.
     """
     date = text_date("time")
     # One row per 30 days of the calendar; no interruption fits inside such a block.
     blocks = (
         events.where(date.isNotNull())
         .groupBy(F.floor(F.unix_date(date) / _LONGEST_SILENCE_DAYS))
-        .agg(F.min(date), F.max(date), F.count_distinct(date))
+        .agg(F.min(date), F.max(date), F.count_distinct(date), F.count("*"))
     )
-    best = current = (0, Period(dt.date(1970, 1, 1), dt.date(1970, 1, 1)))
-    for _, first, last, dates in sorted(blocks.collect()):
-        so_far, stretch = current
-        if so_far and (first - stretch.last).days <= _LONGEST_SILENCE_DAYS:
-            current = (so_far + dates, Period(stretch.first, last))
+    tallies: list[_Tally] = []
+    for _, first, last, dates, count in sorted(blocks.collect()):
+        if tallies and (first - tallies[-1].stretch.last).days <= _LONGEST_SILENCE_DAYS:
+            before = tallies.pop()
+            first, dates, count = before.stretch.first, before.dates + dates, before.events + count
+        tallies.append(_Tally(dates, count, Stretch(first, last)))
+
+    main, observed = max(tallies, default=None), []
+    for tally in tallies:
+        if tally.events < _STRAY_EVENTS * main.events and tally.rate < _STRAY_RATE * main.rate:
+            log.info("Taking %d events from %s to %s as misdated", tally.events, *tally.stretch)
         else:
-            current = (dates, Period(first, last))
-        best = max(best, current)
-    return best[1]
+            observed.append(tally.stretch)
+    return Period(tuple(observed))

@@ -57,15 +57,21 @@ class RateMap(NamedTuple):
 
 
 def fit_rate_map(events: DataFrame, period: Period | None = None) -> RateMap:
-    """Learn the `yearly_rate` of every one-degree cell on Earth from a catalog of flat events."""
+    """Learn the `yearly_rate` of every one-degree cell on Earth from a catalog of flat events.
+
+    Every independent earthquake counts, a misdated one too, and the rate is over the days of the
+    `period`: by default all that the catalog observed, without its outages.
+    """
     spark = events.sparkSession
     catalog = materialize(decluster(events, "time", "mag", "geometry"))
     period = period or observation_period(catalog)
-    split = (period.last - dt.timedelta(period.days * HELD_OUT_SHARE)).replace(day=1)
+    dates = period.dates() or [dt.date.max]
+    split = dates[int(len(dates) * (1 - HELD_OUT_SHARE))].replace(day=1)
+    is_late = period.holds() & (text_date("time") >= split)
     held_out = F.col("held_out")
     counts, totals = materialize_measured(
-        catalog.where(F.col("independent") & period.holds())
-        .groupBy(*geo.grid_cell(1), (text_date("time") >= split).alias("held_out"))
+        catalog.where("independent")
+        .groupBy(*geo.grid_cell(1), is_late.alias("held_out"))
         .agg(
             F.count_if(F.col("mag") > STRONG_MAG).alias("strong"),
             *[F.count_if(F.col("mag") >= mag).alias(_sources(mag)) for mag in SOURCE_MAGS],
@@ -78,7 +84,7 @@ def fit_rate_map(events: DataFrame, period: Period | None = None) -> RateMap:
     log.info("Chose %s, with a gain of %s on the months from %s", smoothing, gain, split)
 
     sources = dict(zip(SOURCE_MAGS, totals["all"]))[smoothing.source_mag] or 1
-    per_year = (totals["strong"] or 0) / period.days * _DAYS_PER_YEAR
+    per_year = (totals["strong"] or 0) / len(dates) * _DAYS_PER_YEAR
     observed = counts.groupBy(*GRID_CELL).agg(F.sum("strong").alias("observed"))
     cells = (
         _world_grid(spark)

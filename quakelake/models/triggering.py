@@ -3,11 +3,12 @@
 The rate of earthquakes in a grid cell is its background rate plus a contribution from every
 earlier earthquake in that cell or the eight around it. As in Marsan and Lengliné (2008) the
 triggering kernel is a histogram, here over distance and delay. Each of its bins mixes three laws
-for how productivity grows with magnitude. The model is fitted by expectation-maximisation.
+for how productivity grows with magnitude. The model is fitted by maximum likelihood.
 
-No pair of events is ever formed. Events are added up per *site*, a cell during one five-minute
-tick, and running totals along each cell's ticks give all that triggers a site. The work per cell
-is therefore bounded by the calendar, however many events the cell has.
+No pair of events is ever formed. Events are added up per *site*: those of a cell that open a
+five-minute tick, or those that follow within it. Running totals along each cell's ticks give all
+that triggers a site. The work per cell is therefore bounded by the calendar, however many events
+the cell has.
 """
 
 import datetime as dt
@@ -16,38 +17,33 @@ from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions import geo
 from quakelake.functions.events import has_plausible_mag, is_earthquake
 from quakelake.functions.geo import GRID_CELL
-from quakelake.functions.times import SECONDS_PER_DAY, date_at, text_seconds
+from quakelake.functions.times import SECONDS_PER_DAY, text_seconds
+from quakelake.models.additive_rates import fit_additive_rates
 from quakelake.models.period import Period, observation_period
 from quakelake.schema import EVENT_KEY
-from quakelake.scratch import materialize, materialize_measured
+from quakelake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-CELLS_PER_DEGREE = 4
 TICK_S = 300
 _TICKS_PER_DAY = SECONDS_PER_DAY // TICK_S
-
-# The edges of the delay bins in ticks: half an hour, 3 hours, 1 day, 7 days and 30 days.
-_DELAY_EDGES = (0, 6, 36, 288, 2_016, 8_640)
+_EPOCH = dt.date(1970, 1, 1)
 
 # Productivity is a mixture of exp(slope * (mag - 3)) over these slopes.
 _SLOPES = (0, 1, 2)
 
-# The background rates are estimated this many times, each followed by updates of the kernel
-# until the log-likelihood gains less than the tolerance per event.
-_BACKGROUND_PASSES = 3
-_KERNEL_PASSES = 12
-_TOLERANCE = 2e-3
-
 
 class KernelBin(NamedTuple):
-    """Triggering in the `same_cell` or next door, more than `after` and up to `until` ticks on."""
+    """Triggering in the `same_cell` or next door, more than `after` and up to `until` ticks on.
+
+    The bin that runs until 0 holds the rest of an earthquake's own tick.
+    """
 
     same_cell: bool
     slope: int
@@ -59,24 +55,31 @@ class KernelBin(NamedTuple):
         """The name of the column with the productivity that feeds this bin."""
         return f"{'own' if self.same_cell else 'nearby'}_{self.slope}"
 
-    @property
-    def excitation(self) -> str:
-        """The name of the column with that productivity summed over the bin's delays."""
-        return f"{self.source}_after_{self.after}"
 
+class Reach(NamedTuple):
+    """How far an earthquake can trigger others.
+
+    In space that is the next cell of a grid with `cells_per_degree`. In time it is the last of the
+    `delays`, the ends of the kernel's bins in ticks: half an hour, 3 hours, 1, 7 and 30 days.
+    """
 
-_BINS = [
-    KernelBin(same_cell, slope, *delays)
-    for same_cell, slope, delays in product((True, False), _SLOPES, pairwise(_DELAY_EDGES))
-]
+    cells_per_degree: int = 4
+    delays: tuple[int, ...] = (6, 36, 288, 2_016, 8_640)
+
+    def bins(self) -> list[KernelBin]:
+        """The bins of the kernel."""
+        spans = pairwise((-1, 0, *self.delays))
+        return [KernelBin(*kind, *span) for *kind, span in product((True, False), _SLOPES, spans)]
 
 
 class TriggeringFit(NamedTuple):
     """The fitted model.
 
     `events` has each earthquake's `background_probability`, and the `background_rate` and
-    `triggered_rate` of its cell at that moment, in events per day. `kernel` gives, per bin, the
-    rate in events per tick and cell that one earthquake of magnitude 3 adds.
+    `triggered_rate` of its cell at that moment, in events per day. An earthquake outside the time
+    observed is flagged as `misdated`: nothing is known to trigger it, and it has no rates.
+    `kernel` gives, per bin, the rate in events per tick and cell that one earthquake of
+    magnitude 3 adds.
     """
 
     events: DataFrame
@@ -84,46 +87,84 @@ class TriggeringFit(NamedTuple):
     log_likelihoods: list[float]
 
 
-def fit_triggering(events: DataFrame, period: Period | None = None) -> TriggeringFit:
-    """Fit the model to the located earthquakes of a period, by default the one observed."""
-    usable = is_earthquake() & has_plausible_mag() & geo.is_located()
+def fit_triggering(
+    events: DataFrame, period: Period | None = None, reach: Reach = Reach()
+) -> TriggeringFit:
+    """Fit the model to the dated and located earthquakes, and give every one of them a row.
+
+    Rates refer to the `period`, by default all the time that the catalog observed. The fit goes on
+    until background and kernel have both settled, and raises if they do not.
+    """
+    usable = is_earthquake() & has_plausible_mag() & geo.is_located() & F.col("time").isNotNull()
+    second = text_seconds("time")
     catalog = materialize(
-        events.where(usable).select(*EVENT_KEY, "time", "mag", *geo.grid_cell(CELLS_PER_DEGREE))
+        events.where(usable)
+        .select(*EVENT_KEY, "time", "mag", *geo.grid_cell(reach.cells_per_degree))
+        .withColumns({"second": second, "tick": F.floor(second / TICK_S)})
     )
     period = period or observation_period(catalog)
-    start = F.unix_seconds(date_at(F.lit(period.first), dt.time()))
-    tick = F.floor((text_seconds("time") - start) / TICK_S)
-    catalog = catalog.where(period.holds()).withColumn("tick", tick)
-
-    sites, weights, log_likelihoods = _fit(_sites(catalog), period.days * _TICKS_PER_DAY)
-    rates = sites.select(
-        *GRID_CELL,
-        "tick",
-        (F.col("background") * _TICKS_PER_DAY).alias("background_rate"),
-        (_triggered(weights) * _TICKS_PER_DAY).alias("triggered_rate"),
-        _background_share(weights).alias("background_probability"),
+    observed, bins = catalog.where(period.holds()), reach.bins()
+    exposure = _exposure(observed, period, bins)
+    fit = fit_additive_rates(
+        _sites(observed, reach), GRID_CELL, period.days * _TICKS_PER_DAY, exposure
     )
-    scored = catalog.join(rates, [*GRID_CELL, "tick"]).drop(*GRID_CELL, "tick")
-    return TriggeringFit(scored, dict(zip(_BINS, weights.tolist())), log_likelihoods)
+    log.info("The model takes %.0f earthquakes to be triggered", fit.weights @ exposure)
+
+    background, triggered = F.col("background"), F.col("excited")
+    share = background / (background + triggered)
+    sites = fit.sites.withColumnsRenamed({name: f"site_{name}" for name in (*GRID_CELL, "tick")})
+    at_site = [F.col(name) == F.col(f"site_{name}") for name in (*GRID_CELL, "tick")]
+    at_site.append(F.col("second").between(F.col("first_second"), F.col("last_second")))
+    scored = catalog.join(sites, at_site, "left").select(
+        *EVENT_KEY,
+        "time",
+        "mag",
+        (background * _TICKS_PER_DAY).alias("background_rate"),
+        (triggered * _TICKS_PER_DAY).alias("triggered_rate"),
+        F.coalesce(share, F.lit(1.0)).alias("background_probability"),
+        background.isNull().alias("misdated"),
+    )
+    return TriggeringFit(scored, dict(zip(bins, fit.weights.tolist())), fit.log_likelihoods)
 
 
-def _sites(catalog: DataFrame) -> DataFrame:
-    """Per cell and tick with `n` events: their own productivity, and each bin's excitation."""
-    productivities = [
-        F.sum(F.exp((F.col("mag") - 3) * slope)).alias(f"own_{slope}") for slope in _SLOPES
-    ]
-    own = catalog.groupBy(*GRID_CELL, "tick").agg(F.count("*").alias("n"), *productivities)
+def _productivity(slope: int) -> Column:
+    return F.exp((F.col("mag") - 3) * slope)
+
 
+def _sites(catalog: DataFrame, reach: Reach) -> DataFrame:
+    """Per site: its `n` events, their first and last second, and the `excitations` of the bins.
+
+    What comes from a site's own tick is the mean, over its events, of all before their second.
+    """
+    sources = [first for first in reach.bins() if first.until == 0]
+    own = catalog.groupBy(*GRID_CELL, "tick", "second").agg(
+        F.count("*").alias("n"), *[F.sum(_productivity(s)).alias(f"own_{s}") for s in _SLOPES]
+    )
     same_cell = (F.col("near_y") == F.col("cell_y")) & (F.col("near_x") == F.col("cell_x"))
-    sources = [
-        F.sum(F.when(same_cell == first.same_cell, F.col(f"own_{first.slope}"))).alias(first.source)
-        for first in _BINS
-        if first.after == 0
-    ]
-    received = (
-        own.select("*", geo.grid_neighbourhood(CELLS_PER_DEGREE))
-        .groupBy(F.col("near_y").alias("cell_y"), F.col("near_x").alias("cell_x"), "tick")
-        .agg(F.sum(F.when(same_cell, F.col("n"))).alias("n"), *sources)
+
+    def received(value: str, from_same_cell: bool) -> Column:
+        return F.sum(F.when(same_cell == from_same_cell, F.col(value)).otherwise(0))
+
+    by_second = (
+        own.select("*", geo.grid_neighbourhood(reach.cells_per_degree))
+        .groupBy(F.col("near_y").alias("cell_y"), F.col("near_x").alias("cell_x"), "tick", "second")
+        .agg(
+            received("n", True).alias("n"),
+            *[received(f"own_{b.slope}", b.same_cell).alias(b.source) for b in sources],
+        )
+    )
+    in_tick = """OVER (PARTITION BY cell_y, cell_x, tick ORDER BY second
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    early = [f"n * coalesce(sum({b.source}) {in_tick}, 0) AS early_{b.source}" for b in sources]
+    summed = ["n", *[f"{prefix}{b.source}" for prefix in ("", "early_") for b in sources]]
+    by_site = (
+        by_second.selectExpr("*", f"count(*) {in_tick} > 0 AS follows", *early)
+        .groupBy(*GRID_CELL, "tick", "follows")
+        .agg(
+            F.min("second").alias("first_second"),
+            F.max("second").alias("last_second"),
+            *[F.sum(name).alias(name) for name in summed],
+        )
     )
 
     def older_than(ticks: int, source: str) -> str:
@@ -131,64 +172,32 @@ def _sites(catalog: DataFrame) -> DataFrame:
             RANGE BETWEEN UNBOUNDED PRECEDING AND {ticks + 1} PRECEDING), 0)"""
 
     # The difference of two running totals takes one step per row, where a sliding sum takes many.
-    excitations = [
-        f"float({older_than(b.after, b.source)} - {older_than(b.until, b.source)}) {b.excitation}"
-        for b in _BINS
+    excitations = ", ".join(
+        f"{older_than(b.after, b.source)} - {older_than(b.until, b.source)}"
+        if b.until
+        else f"early_{b.source} / greatest(n, 1)"
+        for b in reach.bins()
+    )
+    kept = [*GRID_CELL, "tick", "first_second", "last_second", "n"]
+    return by_site.selectExpr(*kept, f"array({excitations}) AS excitations").where(F.col("n") > 0)
+
+
+def _exposure(catalog: DataFrame, period: Period, bins: list[KernelBin]) -> np.ndarray:
+    """The number of events that each bin would trigger in the time observed, with weight 1."""
+    stretches = [
+        ((stretch.first - _EPOCH).days * _TICKS_PER_DAY, stretch.days * _TICKS_PER_DAY)
+        for stretch in period.stretches
     ]
-    return received.selectExpr(*own.columns, *excitations).where(F.col("n").isNotNull())
 
+    def observed_until(delay: int) -> str:
+        parts = [f"least(greatest(tick + {delay + 1 - start}, 0), {n})" for start, n in stretches]
+        return f"{' + '.join(parts) or 0} AS until_{delay}"
 
-def _fit(sites: DataFrame, ticks: int) -> tuple[DataFrame, np.ndarray, list[float]]:
-    """The sites with their `background` rate, the kernel, and the log-likelihood at each pass."""
-    sites, totals = materialize_measured(
-        _with_background(sites, F.lit(0.5), ticks),
-        events=F.coalesce(F.sum("n"), F.lit(0)),
-        exposure=F.array(*[_exposure(kernel_bin, ticks) for kernel_bin in _BINS]),
-    )
-    events, exposure = totals["events"], np.array(totals["exposure"])
-    per_exposure = np.divide(1, exposure, out=np.zeros(len(_BINS)), where=exposure > 0)
-    weights = events / 2 / len(_BINS) * per_exposure
-    history: list[float] = []
-    for background_pass in range(_BACKGROUND_PASSES if events else 0):
-        if background_pass:
-            sites = materialize(_with_background(sites, _background_share(weights), ticks))
-        for _ in range(_KERNEL_PASSES):
-            fit, gradient = _fit_and_gradient(sites, weights)
-            history.append(fit - float(weights @ exposure))
-            # Going on by most of a step beyond the plain update nearly halves the passes needed.
-            step = gradient * per_exposure
-            weights = weights * step * np.clip(step, 0.5, 1.25) ** 0.9
-            if len(history) > 1 and history[-1] - history[-2] < _TOLERANCE * events:
-                break
-    log.info("The model takes %.0f of %d earthquakes to be triggered", weights @ exposure, events)
-    return sites, weights, history
-
-
-def _fit_and_gradient(sites: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log-likelihood without the kernel's exposure term, and its gradient in the weights."""
-    slopes = [f"sum(n * double({kernel_bin.excitation}) / rate)" for kernel_bin in _BINS]
-    rated = sites.withColumn("rate", F.col("background") + _triggered(weights))
-    fit, *gradient = rated.selectExpr("sum(n * (ln(rate) - assumed_share))", *slopes).first()
-    return fit, np.array(gradient)
-
-
-def _with_background(sites: DataFrame, share: Column, ticks: int) -> DataFrame:
-    """Set each cell's `background` rate, taking `share` of a site's events to be background."""
-    in_cell = F.sum(F.col("n") * F.col("assumed_share")).over(Window.partitionBy(*GRID_CELL))
-    return sites.withColumn("assumed_share", share).withColumn("background", in_cell / ticks)
-
-
-def _exposure(kernel_bin: KernelBin, ticks: int) -> Column:
-    """The aggregate number of events that the bin would trigger in the period with weight 1."""
-    cells = 1 if kernel_bin.same_cell else 8
-    open_ticks = f"greatest(least({ticks - 1} - tick, {kernel_bin.until}) - {kernel_bin.after}, 0)"
-    return F.expr(f"coalesce(sum(own_{kernel_bin.slope} * {open_ticks}), 0) * {cells}")
-
-
-def _triggered(weights: np.ndarray) -> Column:
-    """The rate that earlier earthquakes add at a site."""
-    return F.expr(" + ".join(f"{b.excitation} * {w!r}D" for b, w in zip(_BINS, weights.tolist())))
-
-
-def _background_share(weights: np.ndarray) -> Column:
-    return F.col("background") / (F.col("background") + _triggered(weights))
+    def triggered(kernel_bin: KernelBin) -> Column:
+        ticks = F.col("tick") + 1 - (F.col("second") + 1) / TICK_S
+        if kernel_bin.until:
+            ticks = F.col(f"until_{kernel_bin.until}") - F.col(f"until_{kernel_bin.after}")
+        return F.sum(_productivity(kernel_bin.slope) * ticks) * (1 if kernel_bin.same_cell else 8)
+
+    timed = catalog.selectExpr("*", *map(observed_until, {b.until for b in bins}))
+    return np.array([total or 0.0 for total in timed.agg(*map(triggered, bins)).first()])

@@ -4,8 +4,6 @@ Several starts are tried on a coarse world grid, whose size does not depend on t
 one is then refined by Lloyd's algorithm over all positions, which takes only a few passes.
 """
 
-import logging
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,12 +14,10 @@ from quakelake.functions import geo
 from quakelake.functions.geo import XYZ
 from quakelake.schema import EVENT_KEY
 
-log = logging.getLogger(__name__)
-
 # Cubes of this side cut the unit sphere into about 20,000 cells, each some 200 km wide.
 _SEED_CELL = 1 / 32
 _STARTS = 8
-_MAX_PASSES = 100
+_MAX_PASSES = 1_000
 
 # The zones are final once no centre is farther than this from the mean of its events.
 _SETTLED_KM = 40.0
@@ -38,7 +34,7 @@ def epicentres(events: DataFrame) -> DataFrame:
 def fit_zones(vectors: DataFrame, zones: int = 32, seed: int = 0) -> DataFrame:
     """Learn one centre (`zone`, `x`, `y`, `z`) per zone, or per position if those are fewer.
 
-    `vectors` is read once per pass, so store it first.
+    `vectors` is read once per pass, so store it first. Raises if the centres do not settle.
     """
     _, cell_sums = _vector_sums(vectors, *[F.floor(F.col(axis) / _SEED_CELL) for axis in XYZ])
     if len(cell_sums) <= zones and len(positions := _positions(vectors, zones + 1)) <= zones:
@@ -74,8 +70,7 @@ def _refine(vectors: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
         if len(occupied) == zones and shift_km <= _SETTLED_KM:
             return centres
         centres = means
-    log.warning("The zones had not settled after %d passes", _MAX_PASSES)
-    return centres
+    raise RuntimeError(f"The zones had not settled after {_MAX_PASSES} passes")
 
 
 def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
