@@ -18,12 +18,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelake.algorithms.groups import spread
+from quakelake.algorithms.groups import join_in_slices, spread
 from quakelake.functions.geo import XYZ
 from quakelake.scratch import materialize, materialize_measured
 
-# A crowded cell is cut into this many parts along each axis.
+# A crowded cell is cut into this many parts along each axis, or this many along time alone.
 _PARTS = 4
+_TIME_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,8 @@ class Found(NamedTuple):
     cells: DataFrame
     # The points, once for every cell of any size that holds them.
     members: DataFrame
+    # Whether the probes meet so many points in all that their join must be spread over the tasks.
+    is_heavy: bool
 
     def whole(self) -> DataFrame:
         """The probes with the cells that count as a whole."""
@@ -73,6 +76,8 @@ class Found(NamedTuple):
     def candidates(self, *, including_whole: bool = False) -> DataFrame:
         """The probes with the single points that remain to be tested."""
         cells = self.cells if including_whole else self.cells.where(~F.col("whole"))
+        if self.is_heavy:
+            return join_in_slices(cells, self.members, "cell")
         return cells.join(self.members, "cell")
 
 
@@ -88,17 +93,19 @@ def search(
 
     Both have a `cell` column. `sift` gets probes joined to cell summaries: `points`, the box over
     `axes`, and any further `summaries`. It drops the rows that cannot matter, and sets `whole`
-    where there is no need to look closer. `points` is read several times, so store it first.
+    where there is no need to look closer. It may set `by_time` where only the axis `t` is still in
+    question. `points` is read several times, so store it first.
     """
     summary = [F.count("*").alias("points"), *bounding_box(axes), *summaries]
     corners = [f"{axis}_{end}" for axis in axes for end in ("lo", "hi")]
     divisible = reduce(or_, [extent(axis) > 0 for axis in axes])
     crowded = ~F.col("whole") & (F.col("points") > effort.cell_points) & divisible
     work = F.coalesce(F.sum(F.when(crowded, F.col("points"))), F.lit(0))
+    meetings = F.coalesce(F.sum("points"), F.lit(0))
 
     # At first every cell has a single part.
     parts = _into_parts(points, F.lit(0))
-    settled, members = [], []
+    settled, members, met = [], [], 0
     while True:
         members.append(parts.drop("parent"))
         summarised = parts.groupBy("parent", "cell").agg(*summary)
@@ -106,14 +113,19 @@ def search(
             # In a cut cell each probe meets many parts, which is far more work than input.
             probes, summarised = spread(probes, *probes.columns), spread(summarised, "cell")
         pairs = probes.withColumnRenamed("cell", "parent").join(summarised, "parent").drop("parent")
-        pairs, left = materialize_measured(sift(pairs), work=work)
+        pairs, left = materialize_measured(sift(pairs), work=work, meetings=meetings)
         if left["work"] <= effort.comparisons:
-            return Found(_union([*settled, pairs]), _union(members))
+            is_heavy = met + left["meetings"] > effort.comparisons
+            return Found(_union([*settled, pairs]), _union(members), is_heavy)
         settled.append(pairs.where(~crowded))
-        undecided = pairs.where(crowded)
-        boxes = materialize(undecided.select("cell", *corners).distinct())
-        parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop(*corners))
-        probes = undecided.select(*probes.columns)
+        met += left["meetings"] - left["work"]
+        # A cell can be cut in both ways, and then each probe goes on with one of them.
+        by_time = F.col("by_time") & (extent("t") > 0) if "by_time" in pairs.columns else False
+        cut = F.concat(F.when(F.lit(by_time), "t").otherwise(""), "cell")
+        undecided = pairs.where(crowded).withColumn("cut", cut)
+        boxes = materialize(undecided.select("cell", "cut", *corners).distinct())
+        parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop("cut", *corners))
+        probes = undecided.withColumn("cell", F.col("cut")).select(*probes.columns)
 
 
 def as_probe(*names: str) -> list[Column]:
@@ -172,11 +184,16 @@ def _offsets() -> list[tuple[Column, ...]]:
 
 def _cut(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Move points to the parts of their cell's box. The box is tight, so it really divides."""
-    part = F.lit(0)
-    for axis in axes:
+
+    def index(axis: str, parts: int) -> Column:
         share = F.coalesce(F.try_divide(F.col(axis) - F.col(f"{axis}_lo"), extent(axis)), F.lit(0))
-        part = part * _PARTS + F.least(F.floor(share * _PARTS), F.lit(_PARTS - 1))
-    return _into_parts(points, part)
+        return F.least(F.floor(share * parts), F.lit(parts - 1))
+
+    part = reduce(lambda outer, axis: outer * _PARTS + index(axis, _PARTS), axes, F.lit(0))
+    if "t" in axes:
+        part = F.when(F.col("cut") == F.col("cell"), part).otherwise(index("t", _TIME_PARTS))
+    placed = points.withColumn("part", part).withColumn("cell", F.col("cut"))
+    return _into_parts(placed, F.col("part")).drop("part")
 
 
 def _into_parts(points: DataFrame, part: Column) -> DataFrame:

@@ -7,8 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quakelake.scratch import materialize_measured
+
 # The number of parts into which the rows of one group are split.
 SALTS = 4_096
+# The pairs that one slice of a join may form.
+SLICE_PAIRS = 1_000_000
 
 
 def pick_last(
@@ -69,6 +73,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def join_in_slices(
+    dealt: DataFrame, copied: DataFrame, key: str, slice_pairs: int = SLICE_PAIRS
+) -> DataFrame:
+    """Join on a key that may have many rows on both sides. Each side is read twice.
+
+    Spark splits a join by the size of its input, not by the pairs that it forms. Here a key gets
+    as many slices as its pairs need: each row of `dealt` goes to one, and `copied` to them all.
+    """
+    sides = dealt.select(key, F.lit(True).alias("is_dealt")).union(copied.select(key, F.lit(False)))
+    rows, partners = F.count_if("is_dealt"), F.count_if(~F.col("is_dealt"))
+    needed = F.least(F.ceil(rows / slice_pairs * partners), rows).alias("_slices")
+    busy = sides.groupBy(key).agg(needed).where(F.col("_slices") > 1)
+    busy, tally = materialize_measured(busy, keys=F.count("*"))
+    if not tally["keys"]:
+        return spread(dealt, key).join(copied, key)
+
+    slices = F.coalesce("_slices", F.lit(1))
+    one, every = F.pmod(F.xxhash64(*dealt.columns), slices), F.sequence(F.lit(0), slices - 1)
+    left = dealt.join(busy, key, "left").withColumn("_slice", one).drop("_slices")
+    right = copied.join(busy, key, "left").withColumn("_slice", F.explode(every)).drop("_slices")
+    # Spark's size estimate ignores the copies, hence no broadcast.
+    return spread(left, key, "_slice").join(right.hint("merge"), [key, "_slice"]).drop("_slice")
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition that two aliased DataFrames agree in `keys`, null matching null."""
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

@@ -93,29 +93,38 @@ def fill_areas(
 
 
 def cross_network_pairs(
-    events: DataFrame, within_s: int = 16, within_km: float = 100.0
+    events: DataFrame, within_s: int = 16, within_km: float = 100.0, effort: Effort = Effort()
 ) -> DataFrame:
     """Pairs of events from different networks that are close enough to be the same shock.
 
     `linked` says whether their `ids` lists already share an entry.
     """
-    points = materialize(in_space_time(events, list_entries("ids").alias("ids")))
     reach = geo.chord_km(within_km)
     # Cells are much wider than the limits, so that most events have only a few to look into.
     grid = Grid(t=4 * max(within_s, 1), **dict.fromkeys(XYZ, 8 * reach))
-    placed = points.withColumn("cell", grid.cell())
-    probes = grid.with_cells_between(
-        points.select(*cells.as_probe(*points.columns)),
-        cells.around(reach) | cells.around(within_s, ["t"]),
+    located = in_space_time(events, list_entries("ids").alias("ids"))
+    points = materialize(located.withColumns({"cell": grid.cell("net"), "block": grid.cell()}))
+    # Each network has cells of its own, so that a network's own events never meet.
+    probes = (
+        grid.with_cells_between(
+            points.select(*cells.as_probe(*located.columns)),
+            cells.around(reach) | cells.around(within_s, ["t"]),
+        )
+        .withColumnRenamed("cell", "block")
+        .join(points.select("block", "cell", "net").distinct(), "block")
+        .where(F.col("probe_net") < F.col("net"))
+        .drop("block", "net")
     )
-    # An event first meets one box per cell and network, so a network's own events never meet.
-    boxes = placed.groupBy("cell", "net").agg(*cells.bounding_box(SPACE_TIME))
-    within_time = (lag("t_hi") >= -within_s) & (lag("t_lo") <= within_s)
+
+    def sift(pairs: DataFrame) -> DataFrame:
+        first, last = lag("t_lo"), lag("t_hi")
+        some = (last >= -within_s) & (first <= within_s) & (cells.to_nearest_side() <= reach)
+        every = (first >= -within_s) & (last <= within_s) & (cells.to_farthest_corner() <= reach)
+        return pairs.where(some).withColumn("whole", every)
+
     return (
-        probes.join(boxes, "cell")
-        .where(F.col("probe_net") < F.col("net"))
-        .where(within_time & (cells.to_nearest_side() <= reach))
-        .join(placed, ["cell", "net"])
+        cells.search(probes, points.drop("block"), SPACE_TIME, sift, effort)
+        .candidates(including_whole=True)
         .where((F.abs(lag("t")) <= within_s) & (cells.to_point() <= reach))
         .select(
             F.col("probe_net").alias("net_a"),
@@ -160,7 +169,8 @@ def aftershock_counts(
         on_one_side = ((first > 0) & (last <= within_s)) | ((first >= -within_s) & (last < 0))
         some = (F.col("size_lo") < F.col("probe_mag")) & (cells.to_nearest_side() <= reach)
         every = (F.col("size_hi") < F.col("probe_mag")) & (cells.to_farthest_corner() <= reach)
-        return pairs.where(overlaps & some).withColumn("whole", on_one_side & every)
+        verdict = {"whole": on_one_side & every, "by_time": every}
+        return pairs.where(overlaps & some).withColumns(verdict)
 
     top_mag = F.max("mag").alias("top_mag")
     found = cells.search(probes, points, (*SPACE_TIME, "size"), sift, effort, [top_mag])
