@@ -16,6 +16,7 @@ from quakelake.algorithms.ordering import (
 )
 from quakelake.functions.times import text_date, text_seconds, utc_text
 from quakelake.operators.reports import RECENT_DAYS, event_date
+from quakelake.scratch import materialize
 
 # A day is a spike with at least this many events, and more than this many times the daily mean
 # of the days before it.
@@ -27,7 +28,8 @@ BASELINE_DAYS = 30
 def mean_daily_counts(events: DataFrame) -> DataFrame:
     """Per area, its rows per active day and per day of the whole table, and its busiest day."""
     daily = _dated(events).groupBy("area", event_date()).agg(F.count("*").alias("n"))
-    table_days = _dated(events).agg(F.count_distinct(text_date("time"))).scalar()
+    daily = materialize(daily)
+    table_days = daily.agg(F.count_distinct("earthquake_date")).scalar()
     busiest_first = F.struct(-F.col("n"), "earthquake_date")
     areas = daily.groupBy("area").agg(
         F.sum("n").alias("n"),

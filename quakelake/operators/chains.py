@@ -1,11 +1,12 @@
 """Family trees in which every event follows the latest stronger event of its area."""
 
-from bisect import bisect_left
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, StringType
 
 from quakelake.algorithms.graphs import trace_roots
@@ -82,38 +83,57 @@ def _in_sweep_order(events: DataFrame, period_s: int, events_per_slice: int) ->
         askers.unionByName(leaders)
         .repartition(*sweep)
         .sortWithinPartitions(*sweep, "t", "leads")
-        .select(*sweep, "t", "leads", "mag", *EVENT_KEY)
+        .select(*sweep, "t", "leads", "mag", F.struct(*EVENT_KEY).alias("node"))
     )
 
 
 def _sweep(ordered: DataFrame, within_s: int) -> DataFrame:
     """Give each event its parent, and its ancestor at the root or just before its period."""
-    schema = to_arrow_schema(_LINKS)
 
-    def sweep(batches):
-        # The stack holds the leaders that no later one has matched, strongest first, each with
-        # the link (parent, ancestor, steps, rooted) that its children get.
-        stack, current_slice = [], None
-        for batch in batches:
-            areas, periods, parts, times, roles, mags, nets, codes = (
-                column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns
-            )
-            slices, events, rows = zip(areas, periods, parts), zip(nets, codes), []
-            for this_slice, t, leads, mag, event in zip(slices, times, roles, mags, events):
-                if this_slice != current_slice:
-                    stack, current_slice = [], this_slice
-                link = (None, event, 0, True)
-                if stronger := bisect_left(stack, (-mag,)):
-                    _, leader_t, leader_link = stack[stronger - 1]
-                    link = leader_link if t - leader_t <= within_s else link
-                if not leads:
-                    rows.append((event, *link))
-                    continue
-                # What lies behind a leader of the period before is not known in this slice.
-                is_known = t // within_s == this_slice[1]
-                ancestor, steps, rooted = link[1:] if is_known else (event, 0, False)
-                stack[stronger:] = [(-mag, t, (event, ancestor, steps + 1, rooted))]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
+    # Inner functions travel by value, so the executors need not have this package installed.
+    def latest_stronger(leader_mags, latest, mags):
+        """Step back from the `latest` leaders over blocks of 2 ** k that hold no stronger one."""
+        maxima = [np.append(np.float32("inf"), leader_mags)]
+        while (width := 1 << len(maxima) - 1) < len(maxima[0]):
+            wider = np.maximum(maxima[-1][width:], maxima[-1][:-width])
+            maxima.append(np.append(maxima[-1][:width], wider))
+        at = latest + 1
+        for level in reversed(range(len(maxima))):
+            at -= (maxima[level][at] <= mags) << level
+        return at - 1
+
+    def link(rows, slices):
+        t, mag, period = (rows[name].to_numpy() for name in ("t", "mag", "period"))
+        leads, own = rows["leads"].to_numpy(), np.arange(len(rows))
+        found = latest_stronger(mag[leads], np.cumsum(leads) - leads - 1, mag)
+        parent = own[leads][found]
+        # What lies behind a leader of the period before is not known in this slice.
+        is_known = t // within_s == period
+        follows = (found >= 0) & (slices[parent] == slices) & (t - t[parent] <= within_s) & is_known
+        top, steps = np.where(follows, parent, own), follows.astype(np.int32)
+        while (top[top] != top).any():
+            top, steps = top[top], steps + steps[top]
+        node, asks = rows["node"].combine_chunks(), ~leads
+        relatives = [own[asks], pa.array(parent[asks], mask=~follows[asks]), top[asks]]
+        columns = [*map(node.take, relatives), steps[asks], is_known[top[asks]]]
+        return pa.record_batch(columns, names)
 
+    def sweep(batches):
+        """Link as many whole slices at once as a batch holds. The last one waits for its rest."""
+        waiting = []
+        for batch in chain(batches, [None]):
+            waiting += [batch] if batch else []
+            if not waiting:
+                continue
+            rows = pa.Table.from_batches(waiting)
+            keys = rows.select(["area", "period", "slice"])
+            if batch and keys.slice(0, 1) == keys.slice(len(rows) - 1):
+                continue
+            changes = [pc.not_equal(key[1:], key[:-1]).to_numpy() for key in keys.columns]
+            slices = np.append(0, np.cumsum(np.any(changes, axis=0)))
+            done = np.searchsorted(slices, slices[-1]) if batch else len(rows)
+            yield link(rows.slice(0, done), slices[:done])
+            waiting = rows.slice(done).to_batches()
+
+    names = _LINKS.names
     return ordered.mapInArrow(sweep, _LINKS)

@@ -110,20 +110,19 @@ def audit_values(history: DataFrame) -> DataFrame:
 
 def count_loads(history: DataFrame) -> DataFrame:
     """Per load: its rows, the events and revisions that it was first to bring, and the repeats."""
-
-    def first_loads(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.min("insert_dt").alias("insert_dt"))
-
-    revisions = first_loads(history, *EVENT_KEY, "updated")
-    events = first_loads(revisions, *EVENT_KEY)
-    marks = (
-        history.select("insert_dt", F.lit("n").alias("counts_as"))
-        .union(events.select("insert_dt", F.lit("new_events")))
-        .union(revisions.select("insert_dt", F.lit("new_revisions")))
-    )
-    names = ("n", "new_events", "new_revisions")
-    loads = marks.groupBy("insert_dt").agg(
-        *[F.count_if(F.col("counts_as") == name).alias(name) for name in names]
+    # A window holds the loads of one event, not its rows.
+    brought = history.groupBy(*EVENT_KEY, "updated", "insert_dt").count()
+    of_event = Window.partitionBy(*EVENT_KEY).orderBy("insert_dt")
+    of_revision = Window.partitionBy(*EVENT_KEY, "updated").orderBy("insert_dt")
+    loads = (
+        brought.withColumn("new_event", F.row_number().over(of_event) == 1)
+        .withColumn("new_revision", F.row_number().over(of_revision) == 1)
+        .groupBy("insert_dt")
+        .agg(
+            F.sum("count").alias("n"),
+            F.count_if("new_event").alias("new_events"),
+            F.count_if("new_revision").alias("new_revisions"),
+        )
     )
     return loads.withColumn("repeats", F.col("n") - F.col("new_revisions"))
 

@@ -72,13 +72,15 @@ def reconcile(listed: DataFrame, history: DataFrame) -> DataFrame:
     as its greatest `updated` is earlier than, equal to or later than the feed's.
     """
     last_load = history.agg(F.unix_millis(F.max("insert_dt"))).scalar()
-    in_feed = (
+    in_feed = materialize(
         _keyed(listed)
         .where(F.col("properties.time") <= last_load)
         .groupBy(*EVENT_KEY)
         .agg(utc_text(F.max("properties.updated")).alias("feed_updated"))
     )
-    in_table = history.groupBy(*EVENT_KEY).agg(
+    # The table is far larger than one snapshot, so it shrinks to the listed events first.
+    wanted = history.join(in_feed.select(*EVENT_KEY), list(EVENT_KEY), "left_semi")
+    in_table = wanted.groupBy(*EVENT_KEY).agg(
         F.max("updated").alias("table_updated"), F.count("*").alias("table_rows")
     )
     feed, table = F.col("feed_updated"), F.col("table_updated")

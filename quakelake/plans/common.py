@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.operators.flatten import with_area
+from quakelake.operators.neighbours import DECLUSTER_FROM_MAG
 from quakelake.operators.revisions import current_events
+from quakelake.schema import EVENT_KEY
 from quakelake.sources.fetch import ArchiveSource
 from quakelake.sources.inputs import FEED_RESPONSES, QUAKE_HISTORY
 
@@ -19,6 +21,14 @@ def events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_events(warehouse_rows(spark, data_dir), *columns)
 
 
+def notable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest rows of the few events that some revision puts within reach of declustering."""
+    rows = QUAKE_HISTORY.read(spark, data_dir)
+    notable = rows.where(F.col("mag") >= DECLUSTER_FROM_MAG).select(*EVENT_KEY).distinct()
+    candidates = rows.join(notable, list(EVENT_KEY), "left_semi")
+    return current_events(candidates, "type", "time", "mag", "geometry")
+
+
 def archive(spark: SparkSession, data_dir: str) -> ArchiveSource:
     """The recorded responses as a feed source."""
     return ArchiveSource(FEED_RESPONSES.read(spark, data_dir))

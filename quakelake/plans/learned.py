@@ -17,7 +17,7 @@ from quakelake.models import (
 )
 from quakelake.models.revision_risk import revision_examples, revision_model
 from quakelake.plans import sql
-from quakelake.plans.common import events
+from quakelake.plans.common import events, notable_events
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize, new_folder
 from quakelake.sources.files import store
@@ -102,4 +102,4 @@ def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_rate_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly rate of independent earthquakes above magnitude 5 in every one-degree cell."""
-    return rate_map.fit_rate_map(events(spark, data_dir, "type", "time", "mag", "geometry")).cells
+    return rate_map.fit_rate_map(notable_events(spark, data_dir)).cells

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.operators import maps, neighbours
 from quakelake.plans import sql
-from quakelake.plans.common import events
+from quakelake.plans.common import events, notable_events
 
 
 def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ GROUP BY ALL
 
 def decluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earthquakes from magnitude 3, each independent or with the main shock that it follows."""
-    return neighbours.decluster(events(spark, data_dir, "geometry", "time", "mag", "type"))
+    return neighbours.decluster(notable_events(spark, data_dir))
 
 
 DECLUSTER_CATALOG_SQL = f"""

@@ -3,11 +3,14 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from quakelake.algorithms.cells import Effort
+from quakelake.algorithms.cells import Effort, Found
 from quakelake.algorithms.graphs import connected_components, trace_roots
+from quakelake.algorithms.groups import join_in_slices
 from quakelake.algorithms.ordering import (
     descending_ranks,
     float_chunks,
@@ -85,6 +88,7 @@ def swarms(spark, tmp_path_factory):
         event(
             code,
             at=at or draw.randrange(24 * 20) * HOUR,
+            net=("aa", "bb", "cc")[code % 3],
             lat=lat,
             lon=lon,
             mag=round(2.5 + draw.expovariate(1), 1),
@@ -102,16 +106,62 @@ def swarms(spark, tmp_path_factory):
         (neighbours.fill_areas, spatial.AREA_FILL_NEAREST_SQL),
         (neighbours.aftershock_counts, spatial.AFTERSHOCK_COUNTS_SQL),
         (neighbours.decluster, spatial.DECLUSTER_CATALOG_SQL),
+        (neighbours.cross_network_pairs, spatial.CROSS_NETWORK_DUPLICATES_SQL),
         (sequences.find_sequences, clusters.EARTHQUAKE_SEQUENCES_SQL),
     ],
-    ids=["fill_areas", "aftershock_counts", "decluster", "find_sequences"],
+    ids=["fill_areas", "aftershock_counts", "decluster", "cross_network_pairs", "find_sequences"],
 )
 def test_cutting_cells_gives_what_comparing_all_pairs_gives(swarms, operator, statement):
     events, data_dir = swarms
     assert_matches_sql(operator(events, effort=THOROUGH), statement, data_dir)
 
 
-def test_slicing_a_busy_area_changes_no_chain(swarms):
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of single points that the probes of each search have to be compared with."""
+    counts, candidates = [], Found.candidates
+
+    def counted(found, **options):
+        counts.append(candidates(found, **options).count())
+        return candidates(found, **options)
+
+    monkeypatch.setattr(Found, "candidates", counted)
+    return counts
+
+
+def test_clusters_out_of_reach_of_each_other_are_not_compared(spark, comparisons):
+    draw = random.Random(4)
+    clusters = [("bb", 8.83), ("aa", 10.0), ("bb", 11.17)] * 1_000
+    rows = [event(n, net=net, lat=draw.gauss(lat, 0.01)) for n, (net, lat) in enumerate(clusters)]
+    events = events_frame(spark, [*rows, event("near", net="bb", lat=10.5)])
+    pairs = neighbours.cross_network_pairs(events, effort=Effort(comparisons=0))
+    assert rows_of(pairs, "code_b") == ["near"] * 1_000
+    assert comparisons == [1_000]
+
+
+def test_a_compact_swarm_is_counted_by_cutting_only_time(spark, comparisons):
+    near = partial(random.Random(5).gauss, sigma=0.02)
+    rows = [
+        event(n, at=n * 300, mag=2.0 if n % 50 else 6.0, lat=near(10), lon=near(20))
+        for n in range(5_000)
+    ]
+    counts = neighbours.aftershock_counts(events_frame(spark, rows), effort=Effort(64, 0))
+    assert dict(rows_of(counts, "code", "aftershocks"))["0"] == 2_016 - 40
+    assert comparisons[0] < 100 * 3 * 64
+
+
+def test_a_join_spreads_the_pairs_of_a_hot_key_over_all_tasks(spark):
+    def side(name):
+        return spark.range(600).select(F.least("id", F.lit(10)), "id").toDF("key", name)
+
+    pairs = join_in_slices(side("a"), side("b"), "key", slice_pairs=2_000)
+    by_task = rows_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == pairs.distinct().count() == 590**2 + 10
+    assert max(by_task) < sum(by_task) / 4
+
+
+def test_slicing_a_busy_area_changes_no_chain(swarms, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     events, data_dir = swarms
     traced = chains.trace_chains(events, events_per_slice=20)
     assert_matches_sql(traced, clusters.TRIGGER_CHAINS_SQL, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quakelake import scratch
 from quakelake.algorithms.groups import with_group_totals
-from quakelake.plans import feeds, reports, trends
+from quakelake.plans import catalog, feeds, reports, trends
 from quakelake.sources.fetch import ReplaySource, fetch
 from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES
 
@@ -57,6 +57,11 @@ def test_documents_are_parsed_once_without_python_or_a_shuffle(spark, sample_dir
     assert not re.search("Exchange|Python|Arrow", text)
 
 
+def test_reconciling_prunes_the_table_before_it_aggregates(spark, sample_dir, explain):
+    text = explain(catalog.table_feed_reconcile(spark, sample_dir))
+    assert text.index("partial_max(updated") < text.index("LeftSemi") < text.index("quake_history")
+
+
 def test_group_totals_spread_a_hot_group_over_all_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(20_000).withColumn("key", F.least("id", F.lit(5)))
