@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.graphs import connected_components, with_component
-from quakelake.algorithms.groups import pick_last
+from quakelake.algorithms.groups import pick_first, pick_last
 from quakelake.functions.events import has_plausible_mag, list_entries, own_id
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize
 
+# The speed of P waves in the crust.
+_WAVE_KM_PER_S = 6.0
 
-def resolve_shocks(history: DataFrame) -> DataFrame:
+
+def resolve_shocks(history: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """For every event, the shock that the `ids` lists of all its rows link it to, in any chain.
 
     `shock_id` is the shock's least id, `id_count` its number of ids, including those that occur
-    only in lists, and `stored_events` its number of events in the table.
+    only in lists, and `stored_events` its number of events in the table. `matches` are further
+    pairs of ids `(a, b)` that stand for one shock.
     """
     lists = materialize(history.select(*EVENT_KEY, "ids").distinct())
     links = lists.select(own_id().alias("a"), F.explode(list_entries("ids")).alias("b"))
-    labels = connected_components(links)
+    labels = connected_components(links if matches is None else links.union(matches))
     events = lists.select(*EVENT_KEY, own_id().alias("id")).distinct()
     events = materialize(with_component(events, "id", labels, "shock"))
 
@@ -37,6 +41,26 @@ def resolve_shocks(history: DataFrame) -> DataFrame:
     return events.join(materialize(shocks), "shock").drop("shock", "id")
 
 
+def mutual_best_matches(pairs: DataFrame) -> DataFrame:
+    """The ids `(a, b)` of those `cross_network_pairs` whose events are each other's best match.
+
+    An event has one best match in each other network: one that its list already links it to, or
+    else the nearest, a second counting as far as a seismic wave travels in it. So the many close
+    events of a swarm pair off, and do not collapse into one shock.
+    """
+    a, b = (
+        F.struct(F.col(f"net_{side}").alias("net"), F.col(f"code_{side}").alias("code"))
+        for side in "ab"
+    )
+    apart = (F.col("distance_km") + _WAVE_KM_PER_S * F.col("seconds_apart")).alias("apart")
+    views = F.array(*[F.struct(x.alias("own"), y.alias("other")) for x, y in ((a, b), (b, a))])
+    options = pairs.select(F.inline(views), apart, "linked").withColumn("net", F.col("other.net"))
+    best = pick_first(options, ["own", "net"], [~F.col("linked"), "apart", "other"], ["other"])
+    votes = best.groupBy(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    mutual = votes.count().where(F.col("count") == 2)
+    return mutual.select(*[F.concat(f"{end}.net", f"{end}.code").alias(end) for end in "ab"])
+
+
 def merge_reports(events: DataFrame, shocks: DataFrame, offsets: DataFrame) -> DataFrame:
     """One row per shock, with the values of its most recently updated event.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.models.offsets import magnitude_offsets
-from quakelake.operators import chains, identity, maps, sequences
+from quakelake.operators import chains, identity, maps, neighbours, sequences
 from quakelake.plans import sql
 from quakelake.plans.common import events
 from quakelake.scratch import materialize
@@ -38,9 +38,15 @@ JOIN (SELECT *, count(*) OVER (PARTITION BY component) AS id_count FROM componen
 
 
 def shock_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per physical shock: its latest report, and its magnitude on a common scale."""
-    reports = materialize(events(spark, data_dir, "updated", "time", "place", "mag", "ids"))
-    shocks = identity.resolve_shocks(QUAKE_HISTORY.read(spark, data_dir))
+    """One row per physical shock: its latest report, and its magnitude on a common scale.
+
+    Reports are of one shock if their `ids` link them, or if they come from two networks within
+    16 seconds and 100 km and are each other's best match.
+    """
+    columns = ("updated", "time", "place", "mag", "ids", "geometry")
+    reports = materialize(events(spark, data_dir, *columns))
+    matches = identity.mutual_best_matches(neighbours.cross_network_pairs(reports))
+    shocks = identity.resolve_shocks(QUAKE_HISTORY.read(spark, data_dir), matches)
     return identity.merge_reports(reports, shocks, materialize(magnitude_offsets(reports)))
 
 

@@ -21,7 +21,8 @@ from quakelake.models import (
     triggering,
     zones,
 )
-from quakelake.models.period import Period, observation_period
+from quakelake.models.additive_rates import fit_additive_rates
+from quakelake.models.period import Stretch, observation_period
 from quakelake.plans import clusters, learned, sql
 from quakelake.plans.common import events as current_events
 from tests.builders import DAY, HOUR, START, event, events_frame, km, rows_of, write_tables
@@ -141,9 +142,9 @@ def test_a_shock_counts_once_with_its_networks_on_one_scale(spark, tmp_path):
     history = [
         event(1, net="aa", mag=4.0, ids=",aa1,bb1,"),
         event(1, net="bb", mag=7.0, at=1),
-        event(2, net="aa", mag=3.0, ids=",gone,"),
-        event(3, net="cc", mag=-9.99, ids=",gone,", updated=None),
-        event(4, net="cc", mag=None),
+        event(2, net="aa", mag=3.0, ids=",gone,", at=DAY),
+        event(3, net="cc", mag=-9.99, ids=",gone,", at=DAY, updated=None),
+        event(4, net="cc", mag=None, at=2 * DAY),
     ]
     shocks = clusters.shock_catalog(spark, write_tables(tmp_path, quake_history=history))
     # The one pair differs by 3, which gives its networks the offsets -1 and 1.
@@ -154,6 +155,18 @@ def test_a_shock_counts_once_with_its_networks_on_one_scale(spark, tmp_path):
     ]
 
 
+def test_unlinked_reports_merge_only_with_their_best_match(spark, tmp_path):
+    history = [
+        event("first", net="aa"),
+        event("second", net="aa", at=8),
+        event("of first", net="bb", at=1, lat=10.05),
+        event("of first", net="cc", at=2),
+        event("far", net="bb", at=8, lat=12.0),
+    ]
+    shocks = clusters.shock_catalog(spark, write_tables(tmp_path, quake_history=history))
+    assert rows_of(shocks, "shock_id", "reports") == [("aafirst", 3), ("aasecond", 1), ("bbfar", 1)]
+
+
 def likeliest_exponent(days: list[float]) -> float:
     """The maximum of the Omori likelihood, by ternary search."""
 
@@ -193,11 +206,38 @@ def test_decay_exponents_maximise_the_likelihood_with_and_without_moments(spark)
     assert by_moments == [(*row, pytest.approx(p, abs=1e-10)) for *row, p in direct]
 
 
-def test_misdated_events_do_not_stretch_the_period(spark):
-    rows = [event(day, at=day * DAY) for day in (0, 3, 33, 400)] + [event("none", time=None)]
-    rows += [event(f"zero {n}", time="1970-01-01 00:00:00") for n in range(9)]
-    period = observation_period(events_frame(spark, rows))
-    assert period == Period(START.date(), dt.date(2024, 8, 3))
+def test_an_outage_costs_no_event_and_misdated_ones_add_no_time(spark):
+    days = [*range(110), *range(150, 200), 500, 510]
+    rows = [event(day, at=day * DAY, lat=day % 80, mag=6.0) for day in days]
+    events = events_frame(spark, [*rows, event("none", time=None)])
+    assert observation_period(events).stretches == (
+        Stretch(START.date(), dt.date(2024, 10, 18)),
+        Stretch(dt.date(2024, 11, 28), dt.date(2025, 1, 16)),
+    )
+    scored = triggering.fit_triggering(events).events
+    assert scored.where(F.col("background_probability").between(0, 1)).count() == len(rows)
+    assert rows_of(scored.where("misdated"), "code") == ["500", "510"]
+    totals = rate_map.fit_rate_map(events).cells.agg(F.sum("observed"), F.sum("yearly_rate"))
+    assert totals.first() == (len(rows), pytest.approx(len(rows) / 160 * 365.25))
+
+
+def test_an_earthquake_triggers_later_ones_within_its_own_tick(spark):
+    rows = [event(f"main {day}", at=day * DAY, mag=4.0) for day in range(0, 300, 10)]
+    rows += [event(f"child {day}", at=day * DAY + 20) for day in range(0, 300, 10)]
+    fit = triggering.fit_triggering(events_frame(spark, rows), reach=triggering.Reach(2, (12,)))
+    scored = rows_of(fit.events, F.col("code").startswith("main"), "background_probability")
+    assert scored == [(is_main, pytest.approx(is_main + 0.0, abs=0.01)) for is_main, _ in scored]
+
+
+def test_fits_that_do_not_settle_raise(spark, monkeypatch):
+    sites = spark.range(9).withColumns({"n": F.lit(1), "excitations": F.array(F.sqrt("id"))})
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_additive_rates(sites, ["id"], 1_000, np.array([5.0]), most_passes=1)
+    monkeypatch.setattr(zones, "_MAX_PASSES", 1)
+    monkeypatch.setattr(zones, "_SETTLED_KM", -1)
+    vectors = zones.epicentres(events_frame(spark, [event(n, lat=n * 9.0) for n in range(9)]))
+    with pytest.raises(RuntimeError, match="not settled"):
+        zones.fit_zones(vectors, 2)
 
 
 def test_the_triggering_model_recovers_a_simulated_background(spark):
@@ -237,3 +277,12 @@ def test_the_rate_map_keeps_the_total_rate_and_puts_it_near_the_events(spark):
     assert rates.min() > 0 and rates.idxmax() == (0, 179)
     assert fit.smoothing.bandwidth_km == min(rate_map.BANDWIDTHS_KM)
     assert fit.held_out_gain > 5
+
+
+def test_the_rate_map_widens_its_kernel_where_later_events_lie_further_off(spark):
+    rows = [
+        event(day, at=day * DAY, lat=0.5 if day < 240 else 2.5, lon=0.5, mag=6.0)
+        for day in range(0, 361, 10)
+        if not 235 < day < 245
+    ]
+    assert rate_map.fit_rate_map(events_frame(spark, rows)).smoothing.bandwidth_km >= 100
