@@ -1,7 +1,7 @@
 """Keeping a table with one current row per event, and a summary of it, up to date.
 
 Each job folds any number of runs into one merge, and can be repeated without changing a row.
-Events are stored by the period in which they happened, since runs mostly touch the latest ones.
+It reads only the stored rows that lie near its keys, and writes only the rows that change.
 """
 
 import datetime as dt
@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, LongType, StringType, StructType
 
-from quakelake.algorithms.groups import same_key
+from quakelake.algorithms.groups import pick_first, same_key
 from quakelake.operators import snapshots
 from quakelake.operators.flatten import LoadTime, with_area, with_load_time
 from quakelake.operators.reports import event_date
 from quakelake.operators.revisions import current_events, is_newer, newest_of_runs
 from quakelake.schema import EVENT_KEY, WAREHOUSE_SCHEMA, struct_of
 from quakelake.scratch import materialize
-from quakelake.sources.keyed_table import Changes, Grain, KeyedTable
+from quakelake.sources.keyed_table import KeyedTable
 
 _CURRENT_SCHEMA = struct_of(WAREHOUSE_SCHEMA, written_on=DateType())
 
@@ -30,7 +30,11 @@ _SUMMARY_SCHEMA = struct_of(
     avg_mag=DoubleType(),
     max_mag=FloatType(),
 )
-_SUMMARY_INPUTS = ("updated", "time", "mag", "area")
+_MEMBER_SCHEMA = struct_of(
+    StructType([WAREHOUSE_SCHEMA[name] for name in (*EVENT_KEY, "updated", "mag")]),
+    StructType([_SUMMARY_SCHEMA[name] for name in _GROUP]),
+)
+_MEMBER_KEY = [*_GROUP, *EVENT_KEY]
 
 
 class CurrentEvents:
@@ -39,8 +43,8 @@ class CurrentEvents:
     `written_on` is the date of the run that wrote a row; null for the rows it started with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: Grain = Grain.MONTH):
-        self._table = KeyedTable(spark, folder, _CURRENT_SCHEMA, EVENT_KEY, F.col("time"), grain)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, folder, _CURRENT_SCHEMA, EVENT_KEY)
 
     def read(self) -> DataFrame:
         """The stored events."""
@@ -76,16 +80,14 @@ class DailySummary:
     """A stored count of current events, with their magnitudes, per day and area.
 
     A revision can move an event or lower a maximum, which no running total could undo. So the few
-    columns that the summary depends on are stored with it, and affected groups are counted anew.
+    columns that the summary depends on are stored with it, once by event and once by group, and
+    the affected groups are counted anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: Grain = Grain.MONTH):
-        inputs = StructType([WAREHOUSE_SCHEMA[name] for name in (*EVENT_KEY, *_SUMMARY_INPUTS)])
-        time, date = F.col("time"), F.col("earthquake_date")
-        self._events = KeyedTable(spark, f"{folder}/events", inputs, EVENT_KEY, time, grain)
-        self._summary = KeyedTable(
-            spark, f"{folder}/summary", _SUMMARY_SCHEMA, _GROUP, date, grain, date_in_key=True
-        )
+    def __init__(self, spark: SparkSession, folder: str):
+        self._events = KeyedTable(spark, f"{folder}/events", _MEMBER_SCHEMA, EVENT_KEY)
+        self._members = KeyedTable(spark, f"{folder}/members", _MEMBER_SCHEMA, _MEMBER_KEY, _GROUP)
+        self._summary = KeyedTable(spark, f"{folder}/summary", _SUMMARY_SCHEMA, _GROUP)
 
     def read(self) -> DataFrame:
         """The stored summary."""
@@ -93,32 +95,39 @@ class DailySummary:
 
     def start_from_history(self, history: DataFrame) -> None:
         """Summarise the append-only table, unless a summary is stored already."""
-        self._events.create(current_events(with_area(history), *_SUMMARY_INPUTS))
+        self._events.create(current_events(_with_group(history), "updated", "mag", *_GROUP))
+        self._members.create(self._events.read())
         self._summary.create(_summarise(self._events.read()))
 
     def refresh(self, batch: DataFrame) -> None:
         """Apply daily runs, changing only the groups that their events leave or enter."""
-        incoming = with_area(batch).select("run_date", *EVENT_KEY, *_SUMMARY_INPUTS)
-        changes = self._events.compare(newest_of_runs(incoming), replace_if=_is_revision())
-        if changes.periods:
-            # The summary goes first: after a stop in between, the same changes are found again.
-            self._summary.merge(self._recount(changes), delete=F.col("events").isNull())
-            self._events.apply(changes)
-
-    def _recount(self, changes: Changes) -> DataFrame:
+        incoming = _with_group(batch).select("run_date", *_MEMBER_SCHEMA.names)
+        entered = self._events.compare(newest_of_runs(incoming), replace_if=_is_revision())
+        if entered.isEmpty():
+            return
+        left = self._events.lookup(entered).withColumn("deleted", F.lit(True))
+        moves = pick_first(entered.unionByName(left), _MEMBER_KEY, ["deleted"], entered.columns)
+        moves = materialize(moves)
+        # The events go last: after a stop in between, the same changes are found again.
+        self._members.apply(moves)
+        self._summary.merge(self._recount(moves), delete=F.col("events").isNull())
+        self._events.apply(entered)
+
+    def _recount(self, moves: DataFrame) -> DataFrame:
         """The new summary row of every affected group; one of nulls if the group is emptied."""
-        stored = self._events.read(changes.periods)
-        superseded = stored.join(changes.rows, list(EVENT_KEY), "left_semi")
-        left, entered = (rows.select(event_date(), "area") for rows in (superseded, changes.rows))
-        affected = left.union(entered).distinct().alias("affected")
-        recounted = _summarise(self._events.preview(changes)).alias("recounted")
+        affected = moves.select(*_GROUP).distinct().alias("affected")
+        recounted = _summarise(self._members.lookup(moves)).alias("recounted")
         return affected.join(recounted, same_key("affected", "recounted", _GROUP), "left").select(
             "affected.*", "events", "avg_mag", "max_mag"
         )
 
 
+def _with_group(events: DataFrame) -> DataFrame:
+    return with_area(events).select("*", event_date())
+
+
 def _summarise(events: DataFrame) -> DataFrame:
-    return events.groupBy(event_date(), "area").agg(
+    return events.groupBy(*_GROUP).agg(
         F.count("*").alias("events"), F.avg("mag").alias("avg_mag"), F.max("mag").alias("max_mag")
     )
 

@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_reused_paths: ContextVar[Iterator[str] | None] = ContextVar("reused_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +42,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def reusing(folder: str) -> Iterator[None]:
+    """Have `materialize` write over what earlier blocks stored in a folder from `new_folder`.
+
+    This keeps work that is repeated without end from leaving ever more folders. No result of one
+    such block may be used in the next.
+    """
+    token = _reused_paths.set(f"{folder}/step-{number}" for number in count())
+    try:
+        yield
+    finally:
+        _reused_paths.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the stored copy.
 
@@ -46,8 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     the rows, on which Spark decides whether they are small enough to broadcast. Dictionary encoding
     would understate that size, and take longer than it saves.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    reused = _reused_paths.get()
+    folder = next(reused) if reused else new_folder(rows.sparkSession, "step")
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,8 +1,10 @@
 """Partitioned folders and small marker files on any file system that Spark can reach."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that do not begin with `_` or `.`, in order; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = [entry.getPath().getName() for entry in entries]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -55,12 +65,46 @@ def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
         stream.close()
 
 
+@dataclass(frozen=True)
+class CommittedState:
+    """A small JSON value in a folder, which a commit changes wholly or not at all.
+
+    Commits alternate between two notes, so one that is cut short leaves the other intact.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> Any:
+        """The value of the last complete commit; None before the first."""
+        return self._last()[1]
+
+    def commit(self, value: Any) -> None:
+        """Replace the value."""
+        version = self._last()[0] + 1
+        write_note(self.spark, self._note(version), json.dumps([version, value]) + "\n")
+
+    def _last(self) -> list:
+        notes = [read_note(self.spark, self._note(version)) for version in (0, 1)]
+        return max((json.loads(note) for note in notes if note.endswith("\n")), default=[0, None])
+
+    def _note(self, version: int) -> str:
+        return f"{self.folder}/live-{version % 2}.json"
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the folder by the rows as Parquet, and read them back from there."""
     rows.write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_counted(rows: DataFrame, folder: str, *by: str) -> int:
+    """Replace the folder by the rows, in subfolders by some columns, and return their number."""
+    rows, written = measured(rows, n=F.count("*"))
+    rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(by))
+    return written.get["n"]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -1,51 +1,45 @@
-"""A Parquet table with one row per key, in which a merge rewrites only the periods it changes.
+"""A Parquet table with one row per key, in which a merge costs as much as its changes.
 
-    <folder>/rows/period=2024-08/copy=0/   one of the period's two copies
-    <folder>/live-0.json, live-1.json      which copy of each period is the live one
+    <folder>/rows/segment=0/bucket=17/   the first rows, or the changes of one merge or of several
+    <folder>/live-0.json, live-1.json    the segments that make up the table, oldest first
 
-Plain Parquet cannot swap several folders in one step. So a merge writes each period to its spare
-copy, and then names the new copies in the spare note. Until that note is complete, readers see the
-table as it was, and a merge that is stopped has changed nothing. One writer at a time is assumed.
+A merge writes only its changes, as a new segment, and then names that in the spare note. Until
+then readers see the table as it was, and a merge that is stopped has changed nothing. A key's row
+is that in its newest segment. Large segments are cut into hash buckets of bounded size, so that
+looking up a few keys reads a few buckets. The newest segments are combined once they outweigh an
+older one, which rewrites a row a logarithmic number of times. One writer at a time is assumed.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from enum import Enum
+from collections.abc import Collection, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from quakelake.algorithms.groups import same_key
+from quakelake.algorithms.groups import pick_last, same_key
 from quakelake.schema import struct_of
-from quakelake.scratch import materialize_measured, measured
-from quakelake.sources.files import PartitionedFolder, read_note, write_note
+from quakelake.scratch import materialize
+from quakelake.sources.files import CommittedState, PartitionedFolder, store_counted
 
+BUCKET_ROWS = 250_000
 
-class Grain(Enum):
-    """The length of a period. Days make more folders than months, and smaller rewrites."""
+# Segments are combined only when at least this many go into one.
+_LEAST_COMBINED = 4
 
-    MONTH = "yyyy-MM"
-    DAY = "yyyy-MM-dd"
 
-    def period(self, date: Column) -> Column:
-        """The name of the period that holds a date, or a UTC text."""
-        return F.coalesce(F.substring(date.cast("string"), 1, len(self.value)), F.lit("undated"))
-
-
-class Changes(NamedTuple):
-    """Rows to write or, where `deleted` is set, to remove, and the periods that this touches."""
-
-    rows: DataFrame
-    periods: list[str]
+class _Segment(NamedTuple):
+    number: int
+    rows: int
+    # A power of two, so that a bucket of a larger segment lies within one of a smaller.
+    buckets: int
 
 
 class KeyedTable:
-    """One row per value of `keys`, null being a value, stored by the period of its `date`.
+    """One row per value of `keys`, null being a value.
 
-    If `date_in_key` is set, the date follows from the key, so a merge need not look for a key in
-    other periods.
+    Rows that agree in `cluster`, some of the keys and by default all, are found together.
     """
 
     def __init__(
@@ -54,29 +48,39 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        date: Column,
-        grain: Grain = Grain.MONTH,
-        *,
-        date_in_key: bool = False,
+        cluster: Sequence[str] | None = None,
+        bucket_rows: int = BUCKET_ROWS,
     ):
-        self._spark, self._folder = spark, folder
-        self._columns, self._keys = schema.names, list(keys)
-        self._period, self._date_in_key = grain.period(date), date_in_key
-        stored = struct_of(schema, period=StringType(), copy=IntegerType())
-        self._rows = PartitionedFolder(spark, f"{folder}/rows", stored, ["period", "copy"])
+        self._columns, self._keys, self._cluster = schema.names, list(keys), list(cluster or keys)
+        self._bucket_rows = bucket_rows
+        self._state = CommittedState(spark, folder)
+        place = struct_of(segment=IntegerType(), bucket=IntegerType())
+        stored = struct_of(schema, struct_of(deleted=BooleanType()), place)
+        self._rows = PartitionedFolder(spark, f"{folder}/rows", stored, place.names)
 
     def exists(self) -> bool:
         """Whether the table was created in full."""
-        return self._live()[0] > 0
+        return self._state.read() is not None
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a merge with this `batch_id`, or a later one, is in the table."""
+        return (self._state.read() or {}).get("batch_id", -1) >= batch_id
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows of the table. Does nothing if the table exists."""
         if not self.exists():
-            self._commit(rows, replacing=[])
+            self.merge(rows)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._live_rows(self._segments())
 
-    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some periods, by default of all."""
-        return self._stored(periods).drop("period")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the clusters that occur in `wanted`, which is read twice."""
+        segments, wanted = self._segments(), wanted.select(*self._cluster)
+        buckets = max((segment.buckets for segment in segments), default=1)
+        hit = wanted.agg(F.collect_set(self._bucket(buckets))).first()[0] if buckets > 1 else None
+        return self._live_rows(segments, hit, wanted)
 
     def merge(
         self,
@@ -85,17 +89,23 @@ class KeyedTable:
         delete: Column | bool = False,
         replace_if: Column | None = None,
         update: Mapping[str, Column] | None = None,
+        batch_id: int | None = None,
     ) -> None:
         """Apply `rows`, at most one per key, creating the table if need be.
 
         A row for which `delete` holds removes its key, and any other row with a new key is
         inserted. The rest replace the stored row if `replace_if` holds, by default always, taking
         the values in `update` instead of their own. Those two see the rows as `new` and `old`.
+        A merge with a `batch_id` that the table has already does nothing.
         """
-        if self.exists():
-            self.apply(self.compare(rows, delete=delete, replace_if=replace_if, update=update))
-        else:
-            self.create(rows.where(~F.lit(delete)))
+        if batch_id is not None and self.has_batch(batch_id):
+            return
+        changes = rows.withColumn("deleted", F.lit(delete))
+        if self.exists() and (replace_if is not None or update):
+            changes = self.compare(rows, delete=delete, replace_if=replace_if, update=update)
+            if changes.isEmpty():
+                return
+        self.apply(changes, batch_id)
 
     def compare(
         self,
@@ -104,70 +114,86 @@ class KeyedTable:
         delete: Column | bool = False,
         replace_if: Column | None = None,
         update: Mapping[str, Column] | None = None,
-    ) -> Changes:
-        """What `merge` would change. Only the columns that the rules name are read for this."""
-        rows, seen = materialize_measured(
-            rows.withColumns({"deleted": F.lit(delete), "period": self._period}),
-            periods=F.collect_set("period"),
-        )
-        if self._date_in_key and replace_if is None and not update:
-            return Changes(rows, seen["periods"])
-
-        # The table shrinks to the incoming keys first, so a small batch does not shuffle it.
-        stored = self._stored(seen["periods"] if self._date_in_key else None)
-        new, matching = rows.alias("new"), same_key("new", "old", self._keys)
-        pairs = new.join(stored.alias("old").join(new, matching, "left_semi"), matching, "left")
-
-        known, deleted = F.col("old.period").isNotNull(), F.col("new.deleted")
+    ) -> DataFrame:
+        """What `merge` would change: rows to write or, where `deleted` is set, to remove."""
+        rows = materialize(rows.withColumn("deleted", F.lit(delete)))
+        stored = self.lookup(rows).withColumn("known", F.lit(True)).alias("old")
+        pairs = rows.alias("new").join(stored, same_key("new", "old", self._keys), "left")
+
+        known, deleted = F.col("old.known").isNotNull(), F.col("new.deleted")
         replaces = F.lit(True) if replace_if is None else replace_if
-        values = {name: F.col(f"new.{name}") for name in (*self._columns, "deleted", "period")}
+        values = {name: F.col(f"new.{name}") for name in (*self._columns, "deleted")}
         for name, value in (update or {}).items():
             values[name] = F.when(known, value).otherwise(values[name])
-        effective = pairs.where(F.when(known, deleted | replaces).otherwise(~deleted)).select(
-            *[value.alias(name) for name, value in values.items()],
-            F.col("old.period").alias("old_period"),
-        )
-        effective, seen = materialize_measured(
-            effective, entered=F.collect_set("period"), left=F.collect_set("old_period")
-        )
-        return Changes(effective, sorted({*seen["entered"], *seen["left"]}))
-
-    def preview(self, changes: Changes) -> DataFrame:
-        """The rows that the touched periods will hold once the changes are applied."""
-        stored, changed = self.read(changes.periods).alias("old"), changes.rows.alias("new")
-        kept = stored.join(changed, same_key("old", "new", self._keys), "left_anti")
-        return kept.unionByName(changed.where(~F.col("deleted")).select(*self._columns))
-
-    def apply(self, changes: Changes) -> None:
-        """Rewrite the touched periods. The files of all other periods stay as they are."""
-        if changes.periods:
-            self._commit(self.preview(changes), replacing=changes.periods)
-
-    def _commit(self, rows: DataFrame, replacing: Sequence[str]) -> None:
-        version, live = self._live()
-        in_first_copy = [period for period, copy in live.items() if copy == 0]
-        # The hint gathers each period into a few large files, and splits a big one over tasks.
-        placed, written = measured(
-            rows.select(*self._columns, self._period.alias("period"))
-            .hint("rebalance", "period")
-            .withColumn("copy", F.col("period").isin(in_first_copy).cast("int")),
-            periods=F.collect_set("period"),
-        )
-        self._rows.replace(placed)
-        live = {period: copy for period, copy in live.items() if period not in replacing}
-        live |= {period: int(period in in_first_copy) for period in written.get["periods"]}
-        write_note(self._spark, self._note(version + 1), json.dumps([version + 1, live]))
-
-    def _live(self) -> tuple[int, dict[str, int]]:
-        """The number of the last commit whose note is complete, and each period's live copy."""
-        notes = [read_note(self._spark, self._note(version)) for version in (0, 1)]
-        complete = [tuple(json.loads(note)) for note in notes if note.endswith("]")]
-        return max(complete, default=(0, {}))
-
-    def _note(self, version: int) -> str:
-        return f"{self._folder}/live-{version % 2}.json"
-
-    def _stored(self, periods: Sequence[str] | None) -> DataFrame:
-        live = self._live()[1]
-        wanted = live.keys() if periods is None else live.keys() & periods
-        return self._rows.read([(period, live[period]) for period in wanted]).drop("copy")
+        effective = pairs.where(F.when(known, deleted | replaces).otherwise(~deleted))
+        return materialize(effective.select(*[value.alias(name) for name, value in values.items()]))
+
+    def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Write changes as `compare` gives them, and commit them in one step."""
+        before = self._segments()
+        used = {segment.number for segment in before}
+        spare = (number for number in count() if number not in used)
+        segments = [*before, self._write(changes, next(spare), buckets=1)]
+
+        sizes = [segment.rows for segment in segments]
+        early = range(len(sizes) - _LEAST_COMBINED + 1)
+        first = next((at for at in early if sizes[at] <= sum(sizes[at + 1 :])), len(before))
+        buckets = 1 << (max(sum(sizes[first:]) - 1, 0) // self._bucket_rows).bit_length()
+        if first < len(before) or buckets > 1:
+            # Only the oldest segment has nothing left for a deletion to hide.
+            combined = self._newest(segments[first:]).where(~F.col("deleted") | F.lit(first > 0))
+            segments[first:] = [self._write(combined, next(spare), buckets)]
+
+        state = (self._state.read() or {}) | {"segments": [each for each in segments if each.rows]}
+        self._state.commit(state if batch_id is None else state | {"batch_id": batch_id})
+
+    def _segments(self) -> list[_Segment]:
+        return [_Segment(*each) for each in (self._state.read() or {}).get("segments", [])]
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = [F.col(name).cast(self._rows.schema[name].dataType) for name in self._cluster]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, number: int, buckets: int) -> _Segment:
+        rows = rows.select(*self._columns, "deleted")
+        if buckets == 1:
+            placed = rows.withColumn("bucket", F.lit(0))
+        else:
+            # The hint gathers each bucket into one file, and splits a hot one over tasks.
+            placed = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        written = store_counted(placed, self._rows.path((number,)), "bucket")
+        return _Segment(number, written, buckets)
+
+    def _live_rows(self, *selection) -> DataFrame:
+        return self._newest(*selection).where(~F.col("deleted")).select(*self._columns)
+
+    def _newest(
+        self,
+        segments: Sequence[_Segment],
+        buckets: Collection[int] | None = None,
+        clusters: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each key's row from the newest of the segments that has one, deletions included."""
+
+        def read(chosen: Sequence[_Segment]) -> DataFrame:
+            parts = [(each.number,) for each in chosen]
+            if buckets is not None:
+                parts = {(each.number, at % each.buckets) for each in chosen for at in buckets}
+            rows = self._rows.read(parts)
+            if clusters is None:
+                return rows
+            is_wanted = same_key("stored", "wanted", self._cluster)
+            return rows.alias("stored").join(clusters.alias("wanted"), is_wanted, "left_semi")
+
+        columns = [*self._columns, "deleted"]
+        oldest = read(segments[:1]).select(*columns)
+        if len(segments) < 2:
+            return oldest
+        # The oldest segment is by far the largest, and is only filtered.
+        newer = read(segments[1:])
+        is_replaced = same_key("oldest", "newer", self._keys)
+        kept = oldest.alias("oldest").join(newer.alias("newer"), is_replaced, "left_anti")
+        if len(segments) > 2:
+            age = F.array_position(F.lit([each.number for each in segments]), F.col("segment"))
+            newer = pick_last(newer, self._keys, [age], columns)
+        return kept.unionByName(newer.select(*columns))

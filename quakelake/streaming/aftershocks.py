@@ -1,54 +1,57 @@
 """Live pairing of strong events with the events that follow them nearby.
 
 Either side may arrive first, and by any delay, so every sighting has to be remembered. They are
-kept in a table by period and not in a stream-stream join, whose state store would be asked once
-for every candidate pair.
+kept in tables by grid cell and not in a stream-stream join, whose state store would be asked once
+for every candidate pair. A batch reads only the cells that it reaches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from quakelake.algorithms import cells
 from quakelake.algorithms.cells import Grid, lag
-from quakelake.algorithms.groups import spread
+from quakelake.algorithms.groups import join_in_slices
 from quakelake.functions import geo
 from quakelake.functions.events import STRONG_MAG
 from quakelake.functions.geo import XYZ
-from quakelake.functions.times import SECONDS_PER_DAY, utc_date
+from quakelake.functions.times import SECONDS_PER_DAY
 from quakelake.schema import COORDINATES, struct_of
-from quakelake.scratch import materialize_measured
+from quakelake.scratch import materialize
+from quakelake.sources.keyed_table import KeyedTable
 from quakelake.streaming.runner import LiveResult, Runner
 
 WATCH_MS = SECONDS_PER_DAY * 1000
 WATCH_KM = 50.0
 
-# The followers in one cell are split into this many slices; the rare strong events go to each.
-_SLICES = 16
+_PAIR = struct_of(main_id=StringType(), follower_id=StringType())
+_GRID = Grid(t=WATCH_MS, **dict.fromkeys(XYZ, 4 * WATCH_KM))
 
 
 def watch_aftershocks(features: DataFrame, runner: Runner) -> LiveResult:
     """Append each strong event and nearby follower to `pairs`, once, when both have arrived."""
 
-    def period(epoch_ms: Column) -> Column:
-        return runner.grain.period(utc_date(F.timestamp_millis(epoch_ms)))
+    def by_cell(name: str, sample: DataFrame) -> KeyedTable:
+        return runner.table(name, sample.schema, sample.columns, ["cell"])
 
-    t = F.col("t")
-    rows = _sightings(features).withColumn("period", period(t))
-    sightings = runner.log("sightings", rows.schema)
-    pairs = runner.log("pairs", struct_of(main_id=StringType(), follower_id=StringType()))
+    rows = _sightings(features)
+    mains, followers = by_cell("mains", _as_mains(rows)), by_cell("followers", _as_followers(rows))
+    emitted = runner.table("emitted", struct_of(_PAIR, batch_id=LongType()), _PAIR.names)
+    pairs = runner.log("pairs", _PAIR)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new, periods = materialize_measured(
-            batch.distinct(),
-            own=F.collect_set("period"),
-            earlier=F.collect_set(period(t - WATCH_MS)),
-            later=F.collect_set(period(t + WATCH_MS)),
-        )
-        old = sightings.of_periods([name for names in periods.values() for name in names])
-        found = _follow(new, new.unionByName(old)).union(_follow(old, new)).distinct()
-        pairs.write(found.join(pairs.before(batch_id), found.columns, "left_anti"), batch_id)
-        sightings.write(new.hint("rebalance", "period"), batch_id)
+        new = materialize(batch.distinct())
+        new_mains, new_followers = _as_mains(new), _as_followers(new)
+        found = _follow(new_mains, new_followers.unionByName(followers.lookup(new_mains)))
+        if mains.exists():
+            found = found.union(_follow(mains.lookup(new_followers), new_followers))
+        found = materialize(found.distinct())
+        earlier = emitted.lookup(found).where(F.col("batch_id") < batch_id)
+        fresh = found.join(earlier, _PAIR.names, "left_anti")
+        pairs.write(fresh, batch_id)
+        emitted.merge(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        mains.merge(new_mains)
+        followers.merge(new_followers)
 
     return LiveResult(runner.for_each_batch(rows, update), pairs.read)
 
@@ -68,21 +71,22 @@ def _sightings(features: DataFrame) -> DataFrame:
     )
 
 
-def _follow(leaders: DataFrame, followers: DataFrame) -> DataFrame:
-    """The ids of the strong `leaders` with those of their `followers`, joined on grid cells."""
-    reach = geo.chord_km(WATCH_KM)
-    grid = Grid(t=WATCH_MS, **dict.fromkeys(XYZ, 4 * reach))
-    mains = leaders.where("strong").select(
-        *cells.as_probe("id", "t", *XYZ),
-        F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))).alias("slice"),
-    )
-    spans = cells.around(reach) | {"t": (F.col("probe_t") + 1, F.col("probe_t") + WATCH_MS)}
-    placed = followers.withColumn("cell", grid.cell(F.pmod(F.xxhash64("id"), F.lit(_SLICES))))
-    # Spark's size estimate ignores how often the strong events are repeated, hence no broadcast.
+def _as_mains(sightings: DataFrame) -> DataFrame:
+    """The strong sightings, once for every `cell` in which they can have a follower."""
+    later = (F.col("probe_t") + 1, F.col("probe_t") + WATCH_MS)
+    probes = sightings.where("strong").select(*cells.as_probe("id", "t", *XYZ))
+    return _GRID.with_cells_between(probes, cells.around(WATCH_KM) | {"t": later})
+
+
+def _as_followers(sightings: DataFrame) -> DataFrame:
+    return sightings.drop("strong").distinct().withColumn("cell", _GRID.cell())
+
+
+def _follow(mains: DataFrame, followers: DataFrame) -> DataFrame:
+    """The ids of strong events with those of their followers."""
     return (
-        spread(placed, "cell")
-        .join(grid.with_cells_between(mains, spans, "slice").hint("merge"), "cell")
-        .where((lag("t") > 0) & (lag("t") <= WATCH_MS) & (cells.to_point() <= reach))
-        .where(F.col("id") != F.col("probe_id"))
+        join_in_slices(followers, mains, "cell")
+        .where((lag("t") > 0) & (lag("t") <= WATCH_MS) & (F.col("id") != F.col("probe_id")))
+        .where(cells.to_point() <= geo.chord_km(WATCH_KM))
         .select(F.col("probe_id").alias("main_id"), F.col("id").alias("follower_id"))
     )

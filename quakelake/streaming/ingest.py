@@ -10,10 +10,11 @@ from quakelake.operators.documents import parse_documents, sound_features
 from quakelake.operators.flatten import broken_features, flatten, with_area
 from quakelake.operators.revisions import ARRIVAL_ORDER, current_events, is_newer
 from quakelake.schema import EVENT_KEY, WAREHOUSE_SCHEMA, struct_of
-from quakelake.scratch import cached, materialize
+from quakelake.scratch import cached, new_folder
 from quakelake.sources.fetch import status_fault
+from quakelake.sources.keyed_table import KeyedTable
 from quakelake.sources.landing import DAILY_FEED
-from quakelake.streaming.runner import LiveResult, Runner, first_in_this_batch, with_batch_time
+from quakelake.streaming.runner import LiveResult, Runner, first_occurrences
 
 # A delivery is a new revision if it differs from all earlier ones in the id or one of these.
 REVISION_PROPERTIES = ("updated", "time", "mag", "place", "status")
@@ -54,14 +55,8 @@ def log_revisions(features: DataFrame, runner: Runner) -> LiveResult:
     delivered = features.where(F.col("properties").isNotNull()).select(
         "id", *[f"properties.{name}" for name in REVISION_PROPERTIES]
     )
-    first_seen = (
-        with_batch_time(delivered)
-        .groupBy(*delivered.columns)
-        .agg(first_in_this_batch().alias("is_new"))
-        .where("is_new")
-    )
     log = runner.log("revisions", delivered.schema)
-    return LiveResult(runner.for_each_batch(first_seen, log.write), log.read)
+    return LiveResult(runner.for_each_batch(first_occurrences(delivered), log.write), log.read)
 
 
 def track_catalog(features: DataFrame, runner: Runner) -> LiveResult:
@@ -77,7 +72,7 @@ def track_catalog(features: DataFrame, runner: Runner) -> LiveResult:
         return flatten(rows, "id", F.col("properties.updated").alias("updated_ms"), *ARRIVAL_ORDER)
 
     schema = as_events(features).schema
-    catalog = runner.table("catalog", schema, ["id"], F.col("time"), date_in_key=False)
+    catalog = runner.table("catalog", schema, ["id"])
     broken = runner.log("broken", broken_features(features).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -91,21 +86,21 @@ def track_catalog(features: DataFrame, runner: Runner) -> LiveResult:
 def tag_changes(features: DataFrame, history: DataFrame, runner: Runner) -> LiveResult:
     """Append each delivery to `changes`, tagged as `new`, `newer`, `same` or `older`.
 
-    The comparison is with the warehouse table as it stands when the job starts.
+    The comparison is with the warehouse table as it stands when the job starts. That is stored
+    by key, so that a batch reads only the parts that can hold its events.
     """
-    stored = materialize(current_events(history, "updated", "mag"))
+    events = current_events(history, "updated", "mag")
+    stored = KeyedTable(runner.spark, new_folder(runner.spark, "events"), events.schema, EVENT_KEY)
+    stored.create(events)
     delivered = features.select(
         "receipt_id",
         *[f"properties.{name}" for name in EVENT_KEY],
         utc_text("properties.updated").alias("delivered"),
     ).dropna(subset=EVENT_KEY)
-    changes = runner.log("changes", _tagged(delivered, stored).schema)
+    changes = runner.log("changes", _tagged(delivered, events).schema)
 
     def tag(batch: DataFrame, batch_id: int) -> None:
-        # The table shrinks to the batch's events first, so a small batch does not shuffle it.
-        wanted = batch.select(*EVENT_KEY).distinct()
-        matches = materialize(stored.join(wanted, list(EVENT_KEY), "left_semi"))
-        changes.write(_tagged(batch, matches), batch_id)
+        changes.write(_tagged(batch, stored.lookup(batch)), batch_id)
 
     return LiveResult(runner.for_each_batch(delivered, tag), changes.read)
 

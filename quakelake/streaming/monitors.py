@@ -1,6 +1,6 @@
 """Streaming aggregates of the live feed, each mirrored in a stored table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
@@ -9,15 +9,11 @@ from quakelake.functions.events import STRONG_MAG
 from quakelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from quakelake.operators.revisions import ARRIVAL_ORDER
 from quakelake.schema import struct_of
-from quakelake.streaming.runner import LiveResult, Runner, first_in_this_batch, with_batch_time
+from quakelake.scratch import materialize
+from quakelake.streaming.runner import LiveResult, Runner, first_occurrences
 
-# `batch_id` is that of the last batch that was added to a row, so that a replay adds nothing.
 _ACTIVITY_SCHEMA = struct_of(
-    net=StringType(),
-    window_start=TimestampType(),
-    events=LongType(),
-    max_mag=DoubleType(),
-    batch_id=LongType(),
+    net=StringType(), window_start=TimestampType(), events=LongType(), max_mag=DoubleType()
 )
 
 
@@ -36,9 +32,7 @@ def report_days(features: DataFrame, runner: Runner) -> LiveResult:
             F.avg(F.col("properties.mag").cast("float")).alias("avg_mag"),
         )
     )
-    date = F.col("earthquake_date")
-    table = runner.table("report", report.schema, list(group), date, date_in_key=True)
-    return runner.keep_current(report, table)
+    return runner.keep_current(report, runner.table("report", report.schema, list(group)))
 
 
 def alert_on_strong(features: DataFrame, runner: Runner, above: float = STRONG_MAG) -> LiveResult:
@@ -61,60 +55,36 @@ def alert_on_strong(features: DataFrame, runner: Runner, above: float = STRONG_M
         "current_mag",
         (F.col("current_mag").isNull() | (F.col("current_mag") <= above)).alias("retracted"),
     )
-    table = runner.table("alerts", alerts.schema, ["id"], utc_date("alerted_at"), date_in_key=False)
-    return runner.keep_current(alerts, table)
+    return runner.keep_current(alerts, runner.table("alerts", alerts.schema, ["id"]))
 
 
 def watch_activity(features: DataFrame, runner: Runner, hours: int = 6) -> LiveResult:
     """Keep `activity` current: each network's distinct events and top magnitude over `hours`.
 
-    A window starts at every full hour. The state is kept per id, not as one set of ids per window,
-    so a busy network spreads over all tasks. A batch adds the ids that are new to a window.
+    A window starts at every full hour. The state is the windows in which each id was counted, not
+    one set of ids per window, so a busy network spreads over all tasks. A batch adds the ids that
+    are new to a window.
     """
     keys = ["net", "window_start"]
-    date = utc_date("window_start")
-    table = runner.table("activity", _ACTIVITY_SCHEMA, keys, date, date_in_key=True)
+    table = runner.table("activity", _ACTIVITY_SCHEMA, keys)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy(*keys).agg(
-            F.count_if("is_new").alias("events"),
-            F.max("mag").alias("max_mag"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
+        by_window = batch.groupBy(*keys)
+        gains = by_window.agg(F.count("id").alias("events"), F.max("mag").alias("max_mag"))
         totals = {
             "events": F.col("old.events") + F.col("new.events"),
             "max_mag": F.greatest("old.max_mag", "new.max_mag"),
         }
-        table.merge(gains, replace_if=F.col("old.batch_id") < batch_id, update=totals)
-
-    query = runner.for_each_batch(_windows_of_ids(features, hours), add)
-    return LiveResult(query, lambda: table.read().drop("batch_id"))
-
+        # A replayed batch is not merged again, but must still be read to update the state.
+        table.merge(materialize(gains), update=totals, batch_id=batch_id)
 
-def _windows_of_ids(features: DataFrame, hours: int) -> DataFrame:
-    """The windows of each id that a batch touches, its top `mag` there, and whether it `is_new`.
-
-    One state row serves a block of `hours` windows, so a delivery updates two rows at most.
-    """
     hour = F.floor(F.col("properties.time") / (SECONDS_PER_HOUR * 1000))
-    deliveries = features.select("id", "properties.net", "properties.mag", hour.alias("hour"))
-    first_block, last_block = (F.floor((F.col("hour") - back) / hours) for back in (hours - 1, 0))
-    rows = deliveries.withColumn("block", F.explode(F.sequence(first_block, last_block)))
-
-    def window(index: int) -> Column:
-        start = F.col("block") * hours + index
-        inside = (F.col("hour") - start).between(0, hours - 1)
-        return F.struct(
-            F.timestamp_seconds(start * SECONDS_PER_HOUR).alias("window_start"),
-            first_in_this_batch(inside).alias("is_new"),
-            F.max(F.when(inside, F.col("mag"))).alias("mag"),
-        )
-
-    return (
-        with_batch_time(rows)
-        .groupBy("id", "net", "block")
-        .agg(F.array(*map(window, range(hours))).alias("windows"))
-        # A plain `inline` would make Spark add a filter that builds the list twice more.
-        .select("net", F.inline_outer("windows"))
-        .where(F.col("is_new").isNotNull())
+    windows = features.withColumn("hour", F.explode(F.sequence(hour - (hours - 1), hour))).select(
+        "properties.net",
+        F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("window_start"),
+        "id",
+        "properties.mag",
     )
+    new_ids = first_occurrences(windows.drop("mag"))
+    news = new_ids.unionByName(windows.drop("id"), allowMissingColumns=True)
+    return LiveResult(runner.for_each_batch(news, add), table.read)

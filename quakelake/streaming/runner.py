@@ -9,14 +9,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from quakelake.schema import struct_of
+from quakelake.scratch import new_folder, reusing
 from quakelake.sources.files import PartitionedFolder
-from quakelake.sources.keyed_table import Grain, KeyedTable
+from quakelake.sources.keyed_table import KeyedTable
 
 # Used unless the session has its own values.
 _STATE_SETTINGS = {
@@ -54,53 +56,47 @@ class BatchLog:
         """The rows of all batches."""
         return self.folder.read().drop("batch_id")
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of the earlier batches."""
-        return self.folder.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-
-    def of_periods(self, periods: Sequence[str]) -> DataFrame:
-        """The rows of some periods, if the log has a `period` column."""
-        return self.folder.read([(period,) for period in periods]).drop("batch_id")
-
 
 @dataclass(frozen=True)
 class Runner:
     """Where a streaming job keeps its checkpoint and outputs, and how often it looks for input.
 
     With an `interval` such as `"1 minute"` the job runs until it is stopped. Without one it works
-    off what has arrived and ends. Started again with the same folder and `grain`, it resumes.
-    A batch reads or rewrites only the periods that it touches, so a busy feed should go by days.
+    off what has arrived and ends. Started again with the same folder, it resumes. Each batch
+    writes its intermediate results over those of the batch before.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    grain: Grain = Grain.MONTH
 
     def path(self, name: str) -> str:
         """The folder of one of the job's outputs."""
         return f"{self.folder}/{name}"
 
     def log(self, name: str, schema: StructType) -> BatchLog:
-        """An output that only grows. It is stored by `period` if it has that column."""
+        """An output that only grows."""
         stored = struct_of(schema, batch_id=LongType())
-        by = [column for column in ("period", "batch_id") if column in stored.names]
-        return BatchLog(PartitionedFolder(self.spark, self.path(name), stored, by))
+        return BatchLog(PartitionedFolder(self.spark, self.path(name), stored, ["batch_id"]))
 
     def table(
-        self, name: str, schema: StructType, keys: Sequence[str], date: Column, *, date_in_key: bool
+        self, name: str, schema: StructType, keys: Sequence[str], cluster: Sequence[str] = ()
     ) -> KeyedTable:
         """An output with one row per key."""
-        return KeyedTable(
-            self.spark, self.path(name), schema, keys, date, self.grain, date_in_key=date_in_key
-        )
+        return KeyedTable(self.spark, self.path(name), schema, keys, cluster)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Pass each batch of new or changed rows to `handle`, which must tolerate a replay."""
+        scratch = new_folder(self.spark, "batches")
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with reusing(scratch):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(run).trigger(**trigger)
         with _state_in_rocksdb(self.spark):
             return writer.start(checkpointLocation=self.path("checkpoint"))
 
@@ -110,18 +106,22 @@ class Runner:
         return LiveResult(query, table.read)
 
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Add `batch_time`, the start of the row's batch. A replayed batch has the same one."""
-    return stream.withColumn("batch_time", F.current_timestamp())
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
 
+    Spark sends all copies of a row to the task that holds its state. They are thinned out before
+    that shuffle, so a row that comes a billion times is no hot spot.
+    """
 
-def first_in_this_batch(condition: Column | bool = True) -> Column:
-    """Aggregate whether a group's first row that meets the condition came in the current batch.
+    def thin_out(batches):
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
-    It is null while there is no such row. Unlike `dropDuplicates` on a stream, an aggregate
-    combines copies before the shuffle, so a row that comes a billion times is no hot spot.
-    """
-    return F.min(F.when(F.lit(condition), F.col("batch_time"))) == F.max("batch_time")
+    # The state compares bytes, and adding zero turns -0.0 into 0.0.
+    doubles = [field.name for field in stream.schema if field.dataType == DoubleType()]
+    stream = stream.withColumns({name: F.col(name) + 0.0 for name in doubles})
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
 
 
 @contextmanager

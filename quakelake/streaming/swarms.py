@@ -1,10 +1,14 @@
 """Live detection of swarms: runs of events in one area without a long pause.
 
 Spark's session windows would need a watermark, which drops late rows, and they keep each area in
-one task. This job keeps two tables instead. `sightings` has one row per id and *slot*, a stretch
-of time as long as the longest pause, so that all rows of a slot belong to the same session.
-`sessions` has the sessions. A batch merges its slots with the stored sessions around them and
-recounts only the sessions that it touched.
+one task. This job keeps tables instead. A *slot* is a stretch of time as long as the longest
+pause, so that all rows of a slot belong to the same session.
+
+- `sessions` has each session once per *period* of slots that it reaches into. A batch merges its
+  slots with the sessions of the periods around them, and adds its new ids to their counts.
+- `sightings` has the slots of each id, which tell whether an id is new to a session.
+- `wanderers` repeats those sightings, by period, for the few ids that revisions have put in more
+  than one slot. Only they can have been counted twice when a late row joins two sessions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from quakelake.functions import places
-from quakelake.functions.times import SECONDS_PER_HOUR, utc_date
+from quakelake.functions.times import SECONDS_PER_HOUR
 from quakelake.schema import struct_of
-from quakelake.scratch import materialize, materialize_measured
+from quakelake.scratch import materialize
 from quakelake.streaming.runner import LiveResult, Runner
 
+_PERIOD_SLOTS = 64
+
 _SPAN = struct_of(area=StringType(), first_time=LongType(), last_time=LongType())
-_SESSION = struct_of(_SPAN, events=LongType(), max_mag=DoubleType())
-_SIGHTING = struct_of(
-    area=StringType(), slot=LongType(), id=StringType(), mag=DoubleType(), period=StringType()
-)
+_SESSION = struct_of(_SPAN, events=LongType(), max_mag=DoubleType(), period=LongType())
+_SIGHTING = struct_of(area=StringType(), id=StringType(), slot=LongType(), period=LongType())
 _KEY = ["area", "first_time"]
+_PLACE = ["area", "period"]
 
 
 def track_swarms(
@@ -32,76 +37,88 @@ def track_swarms(
     min_events: int = 3,
 ) -> LiveResult:
     """Keep the sessions of every area current. The result reads those with `min_events` ids."""
-    sightings = runner.log("sightings", _SIGHTING)
-    first_date = _date(F.col("first_time"))
-    sessions = runner.table("sessions", _SESSION, _KEY, first_date, date_in_key=True)
-    slot_period = runner.grain.period(_date(F.col("slot") * pause_ms))
-
-    def slot(time: str) -> Column:
-        return F.floor(F.col(time) / pause_ms)
+    sessions = runner.table("sessions", _SESSION, [*_KEY, "period"], _PLACE)
+    sightings = runner.table("sightings", _SIGHTING, _SIGHTING.names, ["area", "id"])
+    wanderers = runner.table("wanderers", _SIGHTING, _SIGHTING.names, _PLACE)
+    first, last = F.col("first_time"), F.col("last_time")
+
+    def period(time: Column) -> Column:
+        return F.floor(time / (pause_ms * _PERIOD_SLOTS))
+
+    def by_period(spans: DataFrame, margin: int = 0) -> DataFrame:
+        reached = F.sequence(period(first - margin), period(last + margin))
+        return spans.withColumn("period", F.explode(reached))
+
+    def session_changes(seen: DataFrame, earlier: DataFrame) -> DataFrame:
+        slots = seen.groupBy("area", "slot").agg(*_totals("first_time", "last_time", "max_mag"))
+        stored = sessions.lookup(by_period(slots, pause_ms)).drop("period").distinct()
+        parts = materialize(by_period(_touched_parts(stored, slots.drop("slot"), pause_ms)))
+        known = earlier.unionByName(wanderers.lookup(parts)).withColumn("is_old", F.lit(True))
+        sighted = seen.select(*_SIGHTING.names, F.lit(False).alias("is_old")).unionByName(known)
+        within = F.col("slot").between(F.floor(first / pause_ms), F.floor(last / pause_ms))
+        gains = _gains(sighted.join(parts, _PLACE).where(within))
+
+        merged = (
+            parts.where(F.col("period") == period(first))
+            .unionByName(gains, allowMissingColumns=True)
+            .groupBy("area", "session")
+            .agg(*_totals("first_time", "last_time", "max_mag"), F.sum("events").alias("events"))
+        )
+        absorbed = parts.where(F.col("events").isNotNull() & (first != F.col("session")))
+        absorbed = absorbed.select(*_KEY, "period")
+        return by_period(merged).unionByName(absorbed, allowMissingColumns=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(
-            batch.groupBy("area", slot("time").alias("slot"), "id").agg(
-                *_span("time", "time"), F.max("mag").alias("mag")
-            )
-        )
-        by_period = seen.withColumn("period", slot_period).hint("rebalance", "period")
-        sightings.write(by_period, batch_id)
-
-        slots = seen.groupBy("area", "slot").agg(*_span("first_time", "last_time")).drop("slot")
-        stored = sessions.read().select(*_SPAN.names).join(slots, "area", "left_semi")
-        touched = materialize(_touched_sessions(stored, slots, pause_ms))
-        covered, where = materialize_measured(
-            touched.select(*_SPAN.names)
-            .distinct()
-            .withColumn("slot", F.explode(F.sequence(slot("first_time"), slot("last_time")))),
-            periods=F.collect_set(slot_period),
-        )
-        recounted = (
-            sightings.of_periods(where["periods"])
-            .join(covered, ["area", "slot"])
-            .groupBy(*_SPAN.names)
-            .agg(F.count_distinct("id").alias("events"), F.max("mag").alias("max_mag"))
-        )
-        absorbed = touched.where(F.col("stored_as") != F.col("first_time")).select(
-            "area", F.col("stored_as").alias("first_time")
-        )
-        changes = recounted.unionByName(absorbed, allowMissingColumns=True)
-        sessions.merge(changes, delete=F.col("events").isNull())
+        time = F.col("time")
+        placed = batch.withColumns({"slot": F.floor(time / pause_ms), "period": period(time)})
+        seen = materialize(placed.groupBy(*_SIGHTING.names).agg(*_totals("time", "time", "mag")))
+        earlier = materialize(sightings.lookup(seen))
+        # The sessions go first, and only once: they count on the sightings of earlier batches.
+        if not sessions.has_batch(batch_id):
+            changes = session_changes(seen, earlier)
+            sessions.merge(changes, delete=F.col("events").isNull(), batch_id=batch_id)
+        every = seen.select(*_SIGHTING.names).union(earlier).distinct()
+        slots_of_id = F.count("*").over(Window.partitionBy("area", "id"))
+        wanderers.merge(every.withColumn("slots", slots_of_id).where(F.col("slots") > 1))
+        sightings.merge(seen)
+
+    def swarms() -> DataFrame:
+        once = sessions.read().where(F.col("period") == period(first)).drop("period")
+        return once.where(F.col("events") >= min_events)
 
     rows = features.select(
         "id", "properties.time", "properties.mag", places.area("properties.place").alias("area")
     )
-    query = runner.for_each_batch(rows.dropna(subset=["time", "area"]), update)
-    return LiveResult(query, lambda: sessions.read().where(F.col("events") >= min_events))
+    return LiveResult(runner.for_each_batch(rows.dropna(subset=["time", "area"]), update), swarms)
 
 
-def _touched_sessions(stored: DataFrame, slots: DataFrame, pause_ms: int) -> DataFrame:
-    """The sessions that hold a new slot, once per part; `stored_as` is a stored part's start.
+def _touched_parts(stored: DataFrame, slots: DataFrame, pause_ms: int) -> DataFrame:
+    """The parts of the sessions that hold a new slot, each with the start of its `session`.
 
-    The windows see spans, not events: at most two per area and slot.
+    A stored part has its count of `events`, and a new slot has none. The windows see spans, not
+    events: at most two per area and slot.
     """
-    stored = stored.withColumn("stored_as", F.col("first_time"))
-    spans = stored.unionByName(slots, allowMissingColumns=True)
     in_time = Window.partitionBy("area").orderBy("first_time")
     reached = F.max("last_time").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
     starts = reached.isNull() | (F.col("first_time") - reached > pause_ms)
-    start = F.max(F.when(F.col("starts"), F.col("first_time"))).over(in_time)
-    session = Window.partitionBy(*_KEY)
+    has_new_slot = F.bool_or(F.col("events").isNull()).over(Window.partitionBy("area", "session"))
     return (
-        spans.withColumn("starts", starts)
-        .withColumn("first_time", start)
-        .withColumn("last_time", F.max("last_time").over(session))
-        .withColumn("touched", F.bool_or(F.col("stored_as").isNull()).over(session))
+        stored.unionByName(slots, allowMissingColumns=True)
+        .withColumn("starts", starts)
+        .withColumn("session", F.max(F.when(F.col("starts"), F.col("first_time"))).over(in_time))
+        .withColumn("touched", has_new_slot)
         .where("touched")
-        .select(*_SPAN.names, "stored_as")
+        .drop("starts", "touched")
     )
 
 
-def _span(first: str, last: str) -> list[Column]:
-    return [F.min(first).alias("first_time"), F.max(last).alias("last_time")]
+def _gains(sighted: DataFrame) -> DataFrame:
+    """What each id adds to its session's `events`: one, less the stored parts that counted it."""
+    counted_in = F.when(F.col("is_old") & F.col("events").isNotNull(), F.col("first_time"))
+    by_id = sighted.groupBy("area", "session", "id")
+    return by_id.agg((1 - F.count_distinct(counted_in)).alias("events")).drop("id")
 
 
-def _date(epoch_ms: Column) -> Column:
-    return utc_date(F.timestamp_millis(epoch_ms))
+def _totals(first: str, last: str, mag: str) -> list[Column]:
+    ends = [F.min(first).alias("first_time"), F.max(last).alias("last_time")]
+    return [*ends, F.max(mag).alias("max_mag")]

@@ -1,12 +1,15 @@
 """Tables with one row per key: what a merge changes, what it leaves alone, and stops."""
 
 import datetime as dt
+import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quakelake.jobs.merge import CurrentEvents, DailySummary
 from quakelake.jobs.publish import write_catalog
-from quakelake.sources.files import PartitionedFolder
 from quakelake.sources.inputs import QUAKE_BATCH, QUAKE_HISTORY
 from quakelake.sources.keyed_table import KeyedTable
 from tests.builders import DAY, START_MS, data_files, document, event, feature, frame, rows_of, text
@@ -24,10 +27,10 @@ BATCH = [
 ]
 
 
-def test_an_upsert_rewrites_only_the_months_it_changes(spark, tmp_path):
+def test_an_upsert_rewrites_no_stored_file(spark, tmp_path):
     table, batch = CurrentEvents(spark, str(tmp_path)), frame(spark, QUAKE_BATCH, BATCH)
     table.start_from_history(frame(spark, QUAKE_HISTORY, HISTORY))
-    may = data_files(tmp_path / "rows" / "period=2024-05")
+    stored = data_files(tmp_path)
     table.upsert_runs(batch)
     assert rows_of(table.read(), "code", "mag", "written_on") == [
         ("in may", 2.0, None),
@@ -36,7 +39,7 @@ def test_an_upsert_rewrites_only_the_months_it_changes(spark, tmp_path):
         ("stays", 1.0, None),
     ]
     merged = data_files(tmp_path)
-    assert may and may < merged
+    assert stored and stored < merged
     table.upsert_runs(batch)
     assert data_files(tmp_path) == merged
 
@@ -45,13 +48,13 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key string, day string")
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], F.col("day"))
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"])
     before = [(None, "2024-05-01"), ("kept", "2024-05-02")]
     table.merge(rows(*before))
-    with stopped_after(PartitionedFolder, "replace"):
+    with stopped_after(KeyedTable, "_write"):
         table.merge(rows((None, "2024-06-01")))
-    # As if the job had got halfway through the note that names the new copies.
-    (tmp_path / "live-0.json").write_text('[2, {"2024-05": 1')
+    # As if the job had got halfway through the note that names the new segment.
+    (tmp_path / "live-0.json").write_text('[2, {"segments": [[1, 1, 1]]')
     assert rows_of(table.read()) == before
 
     table.merge(rows((None, "2024-06-01")))
@@ -59,6 +62,37 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(None, "2024-06-01"), ("kept", None)]
 
 
+@pytest.mark.parametrize("size", [500, 4_000])
+def test_a_merge_of_one_row_costs_the_same_in_any_table(spark, tmp_path, size):
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    rows = spark.range(size).withColumn("value", F.lit(0))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], bucket_rows=250)
+    table.create(rows)
+    stored, change = data_files(tmp_path), spark.range(7, 8).withColumn("value", F.lit(1))
+    assert rows_in(table.lookup(change).inputFiles()) < 300
+    table.merge(change, replace_if=F.col("new.value") > F.col("old.value"))
+    assert rows_in(data_files(tmp_path) - stored) == 1
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (size, 1)
+
+
+def test_many_merges_leave_few_segments_and_the_newest_rows(spark, tmp_path):
+    draw, expected = random.Random(1), {}
+    schema = spark.createDataFrame([], "key int, value int").schema
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], bucket_rows=16)
+    for merge, size in enumerate([30, 3, 3, 3, 3, 2, 25, 2, 2]):
+        changes = {key: draw.choice([merge, None]) for key in draw.sample(range(32), size)}
+        rows = pa.table([list(changes), list(changes.values())], schema.names)
+        rows = spark.createDataFrame(rows, schema)
+        table.merge(rows, delete=F.col("value").isNull(), batch_id=merge)
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+        assert rows_of(table.read()) == sorted(expected.items())
+    table.merge(rows.withColumn("value", F.lit(-1)), batch_id=merge)
+    assert dict(rows_of(table.lookup(rows))) == {k: v for k, v in expected.items() if k in changes}
+    assert len(list((tmp_path / "rows").iterdir())) <= 6
+
+
 def test_a_snapshot_deletes_only_what_a_sound_url_has_dropped(spark, tmp_path):
     too_old = feature("expired", time=START_MS - 30 * DAY * 1000)
     runs = [
@@ -89,7 +123,7 @@ def test_a_snapshot_deletes_only_what_a_sound_url_has_dropped(spark, tmp_path):
 def test_a_refreshed_summary_follows_revisions_even_across_a_stop(spark, tmp_path):
     summary, batch = DailySummary(spark, str(tmp_path)), frame(spark, QUAKE_BATCH, BATCH)
     summary.start_from_history(frame(spark, QUAKE_HISTORY, HISTORY))
-    may = data_files(tmp_path / "summary" / "rows" / "period=2024-05")
+    stored = data_files(tmp_path)
     with stopped_after(KeyedTable, "apply"):
         summary.refresh(batch)
     summary.refresh(batch)
@@ -100,7 +134,7 @@ def test_a_refreshed_summary_follows_revisions_even_across_a_stop(spark, tmp_pat
         (dt.date(2024, 8, 10), " Alpha, XX", 1, None, None),
     ]
     refreshed = data_files(tmp_path)
-    assert may and may < refreshed
+    assert stored and stored < refreshed
     summary.refresh(batch)
     assert data_files(tmp_path) == refreshed
 

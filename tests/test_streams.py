@@ -2,18 +2,21 @@
 
 import datetime as dt
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from quakelake.plans import streams
+from quakelake.scratch import new_folder
 from quakelake.sources.inputs import FEED_FEATURES, FEED_RESPONSES, INPUT_TABLES
-from quakelake.sources.keyed_table import Grain
+from quakelake.streaming.ingest import track_catalog
 from quakelake.streaming.runner import Runner
 from quakelake.streaming.swarms import track_swarms
 from tests import awkward
 from tests.builders import (
+    DAY,
     HOUR,
     START_MS,
     as_arrow,
@@ -45,6 +48,15 @@ def forget_last_commit(runner: Runner) -> None:
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def set_clock_back(runner: Runner) -> None:
+    """Make the last batch begin a day earlier, as it might on another machine."""
+    offsets = Path(runner.path("checkpoint")) / "offsets"
+    last = max(offsets.glob("[0-9]*"))
+    began = re.compile(r'(?<="batchTimestampMs":)[0-9]+')
+    last.write_text(began.sub(lambda ms: str(int(ms[0]) - DAY * 1000), last.read_text()))
+    (offsets / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_two_batches_and_a_replay_give_the_whole_result(spark, tmp_path, monkeypatch, name):
     runner, data_dir = Runner(spark, str(tmp_path / "job")), tmp_path / "data"
@@ -62,6 +74,7 @@ def test_two_batches_and_a_replay_give_the_whole_result(spark, tmp_path, monkeyp
         arrive(data_dir, table, rows)
     plan(spark, str(data_dir))
     forget_last_commit(runner)
+    set_clock_back(runner)
     statement = getattr(streams, f"{name.upper()}_SQL")
     assert_matches_sql(plan(spark, str(data_dir)), statement, str(data_dir))
 
@@ -101,7 +114,7 @@ def test_a_late_row_joins_two_sessions_of_a_running_job(spark, tmp_path):
         return [delivery(hour, hour, time=START_MS + hour * HOUR * 1000) for hour in hours]
 
     arrive(tmp_path, FEED_FEATURES, at_hours(-8, -7, -6, 6, 7, 8, 15))
-    runner = Runner(spark, str(tmp_path / "job"), "100 milliseconds", Grain.DAY)
+    runner = Runner(spark, str(tmp_path / "job"), "100 milliseconds")
     job = track_swarms(FEED_FEATURES.stream(spark, str(tmp_path)), runner)
     try:
         job.query.processAllAvailable()
@@ -112,3 +125,34 @@ def test_a_late_row_joins_two_sessions_of_a_running_job(spark, tmp_path):
     finally:
         job.query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_an_id_that_was_in_two_sessions_counts_once_when_they_join(spark, tmp_path):
+    def seen(code, hour):
+        return delivery(0, code, time=START_MS + hour * HOUR * 1000)
+
+    # The first session lasts 25 days, and so lies in more than one period.
+    long_swarm = [seen(hour, hour) for hour in range(-600, 1, 6)]
+    runner = Runner(spark, str(tmp_path / "job"))
+    first_batch = [*long_swarm, seen(-600, 12), seen("other", 13)]
+    for batch in (first_batch, [seen("bridge", 6), seen(0, 1)]):
+        arrive(tmp_path, FEED_FEATURES, batch)
+        sessions = track_swarms(FEED_FEATURES.stream(spark, str(tmp_path)), runner).drain()
+    assert rows_of(sessions, "events") == [len(long_swarm) + 2]
+
+
+def test_batches_reuse_their_scratch_folders(spark, tmp_path):
+    def scratch_folders():
+        return set(Path(new_folder(spark, "any").removeprefix("file:")).parent.rglob("*/"))
+
+    arrive(tmp_path, FEED_FEATURES, [delivery(0, 0)])
+    runner = Runner(spark, str(tmp_path / "job"), "100 milliseconds")
+    job, found = track_catalog(FEED_FEATURES.stream(spark, str(tmp_path)), runner), []
+    try:
+        for number in range(1, 6):
+            job.query.processAllAvailable()
+            found.append(scratch_folders())
+            arrive(tmp_path, FEED_FEATURES, [delivery(number, number)])
+    finally:
+        job.query.stop()
+    assert found[0] < found[1] == found[-1]
