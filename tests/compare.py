@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quakelake.sources.inputs import INPUT_TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a statement over the input tables that a data folder has."""
+    """The result of a statement over the tables that a data folder has."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(table.path(data_dir))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

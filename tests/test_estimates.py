@@ -13,10 +13,10 @@ from tests.compare import run_sql
 
 
 @pytest.fixture(params=["large sample", "awkward"])
-def data_dir(request, awkward_dir):
+def data_dir(request, awkward_dir, samples):
     if request.param == "awkward":
         return awkward_dir
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 def exact(statement, data_dir, keys):
