@@ -6,21 +6,30 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake import plans
+from quakelake.functions.places import AREA_RULES, AreaRule
 from quakelake.jobs.land import land_feed
-from quakelake.jobs.load import Folders, load_daily, load_history, load_with_quarantine
+from quakelake.jobs.load import (
+    Folders,
+    load_archive,
+    load_daily,
+    load_history,
+    load_with_quarantine,
+)
 from quakelake.jobs.merge import CurrentEvents
 from quakelake.jobs.publish import run_reports, write_catalog
+from quakelake.jobs.repair import load_under_area_rule, roll_back_replays
 from quakelake.jobs.schedule import catch_up, run_daily
 from quakelake.operators.quality import check_table
 from quakelake.sources.fetch import ArchiveSource, FeedSource, ReplaySource, WebSource
-from quakelake.sources.files import store
-from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES
+from quakelake.sources.files import no_rows, store
+from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES, QUAKE_BATCH
 from quakelake.sources.json_lines import write_json_lines
 from quakelake.sources.landing import DAILY_FEED, MONTHLY_FEED, Landing, Run
 from quakelake.sources.silver import silver_events
@@ -54,13 +63,30 @@ def _land(spark: SparkSession, args: Namespace) -> int:
 
 
 def _load_history(spark: SparkSession, args: Namespace) -> None:
-    """Replace the table by a landed run of the past-month feed."""
-    load_history(spark, args.run_date, args.lake, _table(spark, args), args.load_time)
+    """Replace the table by a landed or archived run of the past-month feed."""
+    load_history(spark, args.run_date, *_load_settings(spark, args))
 
 
 def _load_daily(spark: SparkSession, args: Namespace) -> None:
-    """Append a landed run of the past-day feed to the table."""
-    load_daily(spark, [args.run_date], args.lake, _table(spark, args), args.load_time)
+    """Append a landed or archived run of the past-day feed to the table."""
+    load_daily(spark, [args.run_date], *_load_settings(spark, args))
+
+
+def _load_archive(spark: SparkSession, args: Namespace) -> int:
+    """Append every run of an archive of plain files once. Exits with 1 if a file is rejected."""
+    return _exit_code(load_archive(spark, *_load_settings(spark, args)).rejected)
+
+
+def _set_area_rule(spark: SparkSession, args: Namespace) -> int:
+    """Give all rows their area by one rule, and check the table. Exits with 1 if a check fails."""
+    runs = spark.read.parquet(args.runs) if args.runs else no_rows(spark, QUAKE_BATCH.schema)
+    checks = load_under_area_rule(runs, _table(spark, args), args.load_time, _area_rule(args))
+    return _exit_code(checks.where(~F.col("passed")))
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Move the loads that only repeat an earlier one out of the table."""
+    roll_back_replays(_table(spark, args), args.aside).dropna(subset="replay_of").show()
 
 
 def _run_daily(spark: SparkSession, args: Namespace) -> int:
@@ -73,6 +99,7 @@ def _run_daily(spark: SparkSession, args: Namespace) -> int:
         _table(spark, args),
         retries=args.retries,
         retry_delay_s=args.retry_delay,
+        area_rule=_area_rule(args),
     )
     report.summary.show()
     return _exit_code(report.failed)
@@ -81,7 +108,7 @@ def _run_daily(spark: SparkSession, args: Namespace) -> int:
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Append the past-day runs of the silver layer on whose date the table has no load."""
     runs = silver_events(spark, args.lake.silver).read([(DAILY_FEED,)])
-    catch_up(runs.where(F.col("run_date") >= args.since), _table(spark, args))
+    catch_up(runs.where(F.col("run_date") >= args.since), _table(spark, args), _area_rule(args))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -147,10 +174,19 @@ def _source(spark: SparkSession, args: Namespace, recorded: type[FeedSource]) ->
 def _table(spark: SparkSession, args: Namespace) -> WarehouseTable:
     if args.table_format:
         options = dict(option.split("=", 1) for option in args.table_option)
-        return ConnectorTable(spark, source_format=args.table_format, options=options)
+        return ConnectorTable(spark, None, args.table_format, options, args.table_ledger)
     return open_table(spark, args.table)
 
 
+def _area_rule(args: Namespace) -> AreaRule:
+    return AREA_RULES[args.area_rule]
+
+
+def _load_settings(spark: SparkSession, args: Namespace) -> tuple:
+    folders = replace(args.lake, archive=args.archive)
+    return folders, _table(spark, args), args.load_time, _area_rule(args)
+
+
 def _beside_table(args: Namespace) -> str:
     """The output folder. Spark empties it before reading, so it must not hold the table."""
     if args.table and PurePosixPath(args.table).is_relative_to(args.folder):
@@ -197,6 +233,15 @@ def _table_options(parser: ArgumentParser) -> None:
     where.add_argument("--table", help="a folder, or the name of a catalog table")
     where.add_argument("--table-format", help="the Spark connector that holds the table")
     parser.add_argument("--table-option", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--table-ledger", help="folder that lists a connector's finished loads")
+
+
+def _area_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--area-rule", choices=AREA_RULES, default="of", help="default: of")
+
+
+def _archive_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive", help="read plain files in FEED/YYYYMMDD folders below this")
 
 
 def _stamp_option(parser: ArgumentParser) -> None:
@@ -223,14 +268,25 @@ def _parser() -> ArgumentParser:
         return added
 
     command("land", _land, _run_options, _fetch_options).add_argument("--feed", default=DAILY_FEED)
-    command("load-history", _load_history, _run_options, _table_options, _stamp_option)
-    command("load-daily", _load_daily, _run_options, _table_options, _stamp_option)
+    loading = (_table_options, _stamp_option, _area_option)
+    command("load-history", _load_history, _run_options, _archive_option, *loading)
+    command("load-daily", _load_daily, _run_options, _archive_option, *loading)
+
+    archived = command("load-archive", _load_archive, *loading)
+    archived.add_argument("archive", help="folder of plain files in FEED/YYYYMMDD folders")
+    archived.add_argument("--lake", type=Folders.under, required=True)
+
+    ruled = command("set-area-rule", _set_area_rule, *loading)
+    ruled.add_argument("--runs", help="Parquet table of flat events to append in the same step")
+    replays = command("roll-back-replays", _roll_back, _table_options)
+    replays.add_argument("--aside", required=True, help="folder for the removed rows")
 
-    daily = command("run-daily", _run_daily, _run_options, _fetch_options, _table_options)
+    scheduled = (_run_options, _fetch_options, _table_options, _area_option)
+    daily = command("run-daily", _run_daily, *scheduled)
     daily.add_argument("--retries", type=int, default=1)
     daily.add_argument("--retry-delay", type=float, default=0.0, metavar="SECONDS")
 
-    missed = command("catch-up", _catch_up, _table_options)
+    missed = command("catch-up", _catch_up, _table_options, _area_option)
     missed.add_argument("--lake", type=Folders.under, required=True)
     missed.add_argument("--since", type=dt.date.fromisoformat, required=True, help="first run date")
 

@@ -1,5 +1,7 @@
 """Names cut from the free-text place of an event, such as `7 km NE of Town, Region`."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The information separators, which the suffix rules of the loads strip as well.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 # The distance and compass bearing with which most places begin.
 _OFFSET = "^([0-9]{1,5}) ?km ([NESW]{1,3}) of "
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column, also: str = "") -> Column:
     """Text without Unicode white space at either end; `trim` only removes plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE + also))
 
 
 def area(place: Column | str = "place") -> Column:
@@ -31,9 +36,9 @@ def area(place: Column | str = "place") -> Column:
     return F.when(F.contains(place, F.lit("of")), F.substring_index(before_second, "of", -1))
 
 
-def suffix(place: Column | str = "place") -> Column:
-    """The stripped text after the last comma; null without a comma."""
-    return F.when(F.contains(place, F.lit(",")), strip(F.substring_index(place, ",", -1)))
+def suffix(place: Column | str = "place", also: str = "") -> Column:
+    """The text after the last comma, stripped of white space and `also`; null without a comma."""
+    return F.when(F.contains(place, F.lit(",")), strip(F.substring_index(place, ",", -1), also))
 
 
 def region(place: Column | str = "place") -> Column:
@@ -43,7 +48,21 @@ def region(place: Column | str = "place") -> Column:
 
 def region_or_place(place: Column | str = "place") -> Column:
     """The state or country after the last comma, or the unchanged place if it names none."""
-    return F.coalesce(suffix(place), place)
+    return F.coalesce(suffix(place, SEPARATORS), place)
+
+
+def region_or_unknown(place: Column | str = "place") -> Column:
+    """As `region_or_place`, but `Unknown` if the place names none, and so never null."""
+    return F.coalesce(suffix(place, SEPARATORS), F.lit(UNKNOWN_REGION))
+
+
+# The ways in which a load can derive `area` from `place`.
+AreaRule = Callable[[], Column]
+AREA_RULES: dict[str, AreaRule] = {
+    "of": area,
+    "suffix": region_or_place,
+    "suffix-unknown": region_or_unknown,
+}
 
 
 def place_parts(place: Column | str = "place") -> list[Column]:

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.functions import places
+from quakelake.functions.places import AreaRule
 from quakelake.operators.documents import all_features, parse_documents, sound_features
 from quakelake.operators.flatten import (
     LoadTime,
@@ -23,25 +25,30 @@ from quakelake.operators.flatten import (
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import cached, measured
 from quakelake.sources import silver
+from quakelake.sources.document_files import DocumentArchive
 from quakelake.sources.files import store
 from quakelake.sources.landing import DAILY_FEED, MONTHLY_FEED, Landing, Run
-from quakelake.sources.warehouse import WarehouseTable
+from quakelake.sources.warehouse import WarehouseTable, load_prefix
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Folders:
-    """Where the layers before the warehouse table are kept."""
+    """Where the layers before the warehouse table are kept.
+
+    If there is an `archive` of plain files, the loads read that instead of the landing folder.
+    """
 
     landing: str
     silver: str
     rejected: str
+    archive: str | None = None
 
     @classmethod
-    def under(cls, root: str) -> "Folders":
+    def under(cls, root: str, archive: str | None = None) -> "Folders":
         """The usual layout: side by side in one folder."""
-        return cls(f"{root}/landing", f"{root}/silver", f"{root}/rejected")
+        return cls(f"{root}/landing", f"{root}/silver", f"{root}/rejected", archive)
 
 
 class LoadReport(NamedTuple):
@@ -65,13 +72,14 @@ def load_history(
     folders: Folders,
     table: WarehouseTable,
     load_time: LoadTime = None,
+    area_rule: AreaRule = places.area,
 ) -> LoadReport:
     """Replace the table by one run of the past-month feed.
 
     A run without a sound document says nothing about the past month and leaves the table alone.
     """
     runs = [Run(MONTHLY_FEED, run_date)]
-    events, report = build_silver(spark, runs, folders)
+    events, report = build_silver(spark, runs, folders, area_rule)
     if report.sound_documents:
         table.replace(with_load_time(events, load_time))
         log.info("Replaced the table by %d rows of %s", report.rows_loaded, run_date)
@@ -86,6 +94,7 @@ def load_daily(
     folders: Folders,
     table: WarehouseTable,
     load_time: LoadTime = None,
+    area_rule: AreaRule = places.area,
     *,
     once: bool = False,
 ) -> LoadReport:
@@ -93,21 +102,34 @@ def load_daily(
 
     A run that is loaded again is in the table twice, unless `once` is set.
     """
-    events, report = build_silver(spark, [Run(DAILY_FEED, day) for day in run_dates], folders)
-    append = table.append_once if once else table.append
-    append(with_load_time(events, load_time), load_id=F.col("run_date"))
-    log.info("Appended %d rows of %d runs", report.rows_loaded, len(run_dates))
-    return report
+    runs = [Run(DAILY_FEED, day) for day in run_dates]
+    return _append_runs(spark, runs, folders, table, load_time, area_rule, once)
+
+
+def load_archive(
+    spark: SparkSession,
+    folders: Folders,
+    table: WarehouseTable,
+    load_time: LoadTime = None,
+    area_rule: AreaRule = places.area,
+) -> LoadReport:
+    """Append every run of every feed in `folders.archive` once, however often this is repeated.
+
+    A file that is not exactly one sound document is rejected whole, with its address as `url`.
+    """
+    runs = DocumentArchive(spark, folders.archive).runs()
+    return _append_runs(spark, runs, folders, table, load_time, area_rule, once=True)
 
 
 def build_silver(
-    spark: SparkSession, runs: Sequence[Run], folders: Folders
+    spark: SparkSession, runs: Sequence[Run], folders: Folders, area_rule: AreaRule = places.area
 ) -> tuple[DataFrame, LoadReport]:
     """Write the runs' silver folders from their sound documents, and read the events back."""
     stored = silver.silver_events(spark, folders.silver)
     rejected = silver.rejected_documents(spark, folders.rejected)
-    with cached(_parse_landed(spark, runs, folders.landing)) as parsed:
-        events = with_area(flatten(sound_features(parsed, *Run._fields), *Run._fields))
+    archive = folders.archive and DocumentArchive(spark, folders.archive)
+    with cached(_parse(archive or Landing(spark, folders.landing), runs)) as parsed:
+        events = with_area(flatten(sound_features(parsed, *Run._fields), *Run._fields), area_rule)
         rows = stored.replace(events, runs)
         documents, tally = measured(parsed, sound=F.count_if(F.col("reason").isNull()))
         if unsound := rejected.replace(documents.where(F.col("reason").isNotNull()), runs):
@@ -122,7 +144,7 @@ def load_with_quarantine(
     accepted = silver.accepted_features(spark, events_folder)
     quarantined = silver.quarantined_features(spark, quarantine)
     origin = [*Run._fields, "request_id"]
-    with cached(_parse_landed(spark, runs, landing)) as parsed:
+    with cached(_parse(Landing(spark, landing), runs)) as parsed:
         features, is_good = all_features(parsed, *origin), F.col("reason").isNull()
         events = flatten(features.where(is_good), *origin, "position", "id")
         accepted.replace(with_area(events), runs)
@@ -147,6 +169,27 @@ def flatten_deliveries(features: DataFrame, broken_folder: str, *, strict: bool
     return Sorted(flatten(features, "receipt_id"), broken)
 
 
-def _parse_landed(spark: SparkSession, runs: Sequence[Run], folder: str) -> DataFrame:
-    landed = Landing(spark, folder).documents(runs)
-    return parse_documents(landed).select(*Run._fields, "request_id", "url", "entries", "reason")
+def _append_runs(
+    spark: SparkSession,
+    runs: Sequence[Run],
+    folders: Folders,
+    table: WarehouseTable,
+    load_time: LoadTime,
+    area_rule: AreaRule,
+    once: bool,
+) -> LoadReport:
+    events, report = build_silver(spark, runs, folders, area_rule)
+    rows = with_load_time(events, load_time)
+    if once and runs:
+        for feed in sorted({run.feed for run in runs}):
+            load_id = F.concat(F.lit(load_prefix(feed, load_time)), "run_date")
+            table.append_once(rows.where(F.col("feed").eqNullSafe(feed or None)), load_id)
+    else:
+        table.append(rows)
+    log.info("Appended %d rows of %d runs", report.rows_loaded, len(runs))
+    return report
+
+
+def _parse(source: Landing | DocumentArchive, runs: Sequence[Run]) -> DataFrame:
+    parsed = parse_documents(source.documents(runs), known_json=source.only_json)
+    return parsed.select(*Run._fields, "request_id", "url", "entries", "reason")

@@ -1,14 +1,17 @@
 """Whole runs, for a scheduler to call. All of them can be stopped anywhere and started again."""
 
 import datetime as dt
+import json
 import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.functions import places
+from quakelake.functions.places import AreaRule
 from quakelake.jobs.land import land_runs
 from quakelake.jobs.load import Folders, load_daily, load_history
 from quakelake.operators.flatten import with_area, with_load_time
@@ -17,13 +20,14 @@ from quakelake.operators.reports import day_area_overview
 from quakelake.sources.fetch import FeedSource
 from quakelake.sources.landing import DAILY_FEED, MONTHLY_FEED, Landing, Run, runs_of
 from quakelake.sources.silver import rejected_documents
-from quakelake.sources.warehouse import WarehouseTable
+from quakelake.sources.warehouse import WarehouseTable, load_prefix
 
 log = logging.getLogger(__name__)
 
 # Scheduled loads are stamped with this UTC time on their run date, whenever they really happen,
 # so that a restart writes the same rows.
 SCHEDULED_LOAD_TIME = dt.time(6)
+_DAILY_LOAD = load_prefix(DAILY_FEED, SCHEDULED_LOAD_TIME)
 
 
 class RunReport(NamedTuple):
@@ -43,6 +47,7 @@ def run_daily(
     *,
     retries: int = 1,
     retry_delay_s: float = 0.0,
+    area_rule: AreaRule = places.area,
 ) -> RunReport:
     """Land and then load the past-day feed for the run dates, and account for each run.
 
@@ -60,13 +65,15 @@ def run_daily(
         retry_delay_s=retry_delay_s,
         resume=True,
     )
-    rejected = load_daily(spark, run_dates, folders, table, SCHEDULED_LOAD_TIME, once=True).rejected
+    load = load_daily(spark, run_dates, folders, table, SCHEDULED_LOAD_TIME, area_rule, once=True)
+    rejected = load.rejected
 
     landed = Landing(spark, folders.landing).documents(runs)
-    loaded = table.read_loads(
-        {day: dt.datetime.combine(day, SCHEDULED_LOAD_TIME, dt.UTC) for day in run_dates}
-    )
-    return RunReport(_account(landed, failed, rejected, loaded), failed, rejected)
+    loaded = table.count_loads(f"{_DAILY_LOAD}{day}" for day in run_dates)
+    by_load = F.from_json(F.lit(json.dumps(loaded)), "map<string, long>")
+    rows_loaded = F.coalesce(F.try_element_at(by_load, _daily_load_id()), F.lit(0))
+    summary = _account(landed, failed, rejected).withColumn("rows_loaded", rows_loaded)
+    return RunReport(summary, failed, rejected)
 
 
 def build_warehouse(
@@ -88,7 +95,9 @@ def build_warehouse(
     return RunReport(day_area_overview(table.read()), failed, rejected)
 
 
-def catch_up(batch: DataFrame, table: WarehouseTable) -> list[dt.date]:
+def catch_up(
+    batch: DataFrame, table: WarehouseTable, area_rule: AreaRule = places.area
+) -> list[dt.date]:
     """Append the runs of `batch` on whose date the table has no load, and return those dates.
 
     A run appears in the table whole or not at all, so after a stop exactly the rest is missing.
@@ -97,15 +106,17 @@ def catch_up(batch: DataFrame, table: WarehouseTable) -> list[dt.date]:
     missing = batch.select("run_date").distinct().join(loaded, "run_date", "left_anti")
     run_dates = sorted(row.run_date for row in missing.collect())
     if run_dates:
-        rows = with_area(batch.where(F.col("run_date").isin(run_dates)))
-        table.append_once(with_load_time(rows, SCHEDULED_LOAD_TIME), load_id=F.col("run_date"))
+        rows = with_area(batch.where(F.col("run_date").isin(run_dates)), area_rule)
+        table.append_once(with_load_time(rows, SCHEDULED_LOAD_TIME), _daily_load_id())
     log.info("Caught up on %d runs", len(run_dates))
     return run_dates
 
 
-def _account(
-    landed: DataFrame, failed: DataFrame, rejected: DataFrame, loaded: DataFrame
-) -> DataFrame:
+def _daily_load_id() -> Column:
+    return F.concat(F.lit(_DAILY_LOAD), "run_date")
+
+
+def _account(landed: DataFrame, failed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per run date, the counts of every stage, taken from what the stages stored."""
     yes = F.lit(True)
     request = ["run_date", yes.alias("requests"), (F.col("attempts") > 1).alias("retried")]
@@ -113,7 +124,6 @@ def _account(
         landed.select(*request, yes.alias("landed")),
         failed.select(*request),
         rejected.select("run_date", yes.alias("rejected")),
-        loaded.select(load_date().alias("run_date"), yes.alias("rows_loaded")),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
     counts = [F.count_if(name).alias(name) for name in stacked.drop("run_date").columns]

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.functions import places
 from quakelake.jobs.land import land_runs
-from quakelake.jobs.load import Folders, load_daily, load_history
+from quakelake.jobs.load import Folders, load_archive, load_daily, load_history
+from quakelake.jobs.repair import load_under_area_rule, roll_back_replays
 from quakelake.jobs.schedule import SCHEDULED_LOAD_TIME, build_warehouse, catch_up, run_daily
 from quakelake.operators.flatten import spread_geometry, with_area, with_load_time
 from quakelake.operators.quality import count_load_dates
 from quakelake.plans import sql
-from quakelake.plans.common import archive, warehouse_rows
+from quakelake.plans.common import accepted_responses, archive, warehouse_rows
 from quakelake.scratch import new_folder
+from quakelake.sources.document_files import DocumentArchive
 from quakelake.sources.fetch import ReplaySource
 from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES, QUAKE_BATCH
 from quakelake.sources.landing import DAILY_FEED, MONTHLY_FEED, runs_of
@@ -55,6 +58,57 @@ UNION ALL SELECT {sql.WAREHOUSE_COLUMNS} FROM {sql.LANDED_ROWS} WHERE feed = 'al
 """
 
 
+def archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every accepted response as a plain file, and fill a new table from those files alone."""
+    root = new_folder(spark, "lake")
+    folders, table = Folders.under(root, f"{root}/archive"), FolderTable(spark, f"{root}/warehouse")
+    bodies = accepted_responses(spark, data_dir).where(F.col("document").isNotNull())
+    downloads = bodies.join(FEED_REQUESTS.read(spark, data_dir), "request_id")
+    named = downloads.withColumn("name", F.format_string("%s.json", "response_id"))
+    DocumentArchive(spark, folders.archive).write(named)
+    load_archive(spark, folders, table, SCHEDULED_LOAD_TIME)
+    return spread_geometry(table.read())
+
+
+ARCHIVE_LOAD_SQL = f"""
+SELECT {sql.FLATTENED}, {sql.area("properties.place")} AS area,
+    run_date + INTERVAL 6 HOUR AS insert_dt
+FROM feed_requests JOIN feed_responses USING (request_id)
+JOIN {sql.SOUND} USING (response_id) JOIN {sql.FEATURES} USING (response_id)
+"""
+
+
+def area_rule_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the waiting runs, with the state or country as the area of old and new rows alike."""
+    table, runs = _copy_of_warehouse(spark, data_dir), QUAKE_BATCH.read(spark, data_dir)
+    load_under_area_rule(runs, table, SCHEDULED_LOAD_TIME, places.region_or_unknown)
+    return spread_geometry(table.read())
+
+
+AREA_RULE_LOAD_SQL = f"""
+SELECT * REPLACE (coalesce({sql.suffix(also=sql.SEPARATORS)}, 'Unknown') AS area)
+FROM (SELECT {sql.WAREHOUSE_COLUMNS} FROM {sql.ROWS}
+    UNION ALL SELECT {sql.WAREHOUSE_COLUMNS} FROM {sql.BATCH})
+"""
+
+
+def replay_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the loads that reruns appended again out of the table, and account for every load."""
+    return roll_back_replays(_copy_of_warehouse(spark, data_dir), new_folder(spark, "replays"))
+
+
+REPLAY_ROLLBACK_SQL = f"""
+WITH loads AS (
+    SELECT loaded_at, count(*) AS n, list_sort(list(DISTINCT to_json([net, code, updated]))) AS held
+    FROM {sql.ROWS} GROUP BY ALL),
+judged AS (
+    SELECT *, nullif(min(loaded_at) OVER (PARTITION BY held), loaded_at) AS replay_of FROM loads)
+SELECT loaded_at AS insert_dt, replay_of, if(replay_of IS NULL, n, 0) AS rows_kept,
+    n - rows_kept AS rows_removed
+FROM judged
+"""
+
+
 def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load every past-day run with one retry, and account for each run."""
     requests = FEED_REQUESTS.read(spark, data_dir)
@@ -102,8 +156,7 @@ GROUP BY ALL
 
 def catch_up_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the waiting runs that the table missed, and count the rows of every load date."""
-    table = FolderTable(spark, new_folder(spark, "warehouse"))
-    table.replace(warehouse_rows(spark, data_dir))
+    table = _copy_of_warehouse(spark, data_dir)
     appended = catch_up(QUAKE_BATCH.read(spark, data_dir), table)
     return count_load_dates(table.read()).withColumn("caught_up", F.col("load_date").isin(appended))
 
@@ -126,6 +179,12 @@ def load_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_STAMP_SQL = f"SELECT run_date, {sql.WAREHOUSE_COLUMNS} FROM {sql.BATCH}"
 
 
+def _copy_of_warehouse(spark: SparkSession, data_dir: str) -> FolderTable:
+    table = FolderTable(spark, new_folder(spark, "warehouse"))
+    table.replace(warehouse_rows(spark, data_dir))
+    return table
+
+
 def _new_lake(spark: SparkSession) -> tuple[Folders, FolderTable]:
     root = new_folder(spark, "lake")
     return Folders.under(root), FolderTable(spark, f"{root}/warehouse")

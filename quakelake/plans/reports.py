@@ -32,7 +32,8 @@ def area_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AREA_SUFFIX_SQL = f"""
-SELECT net, code, place, coalesce({sql.suffix()}, place) AS area FROM quake_history
+SELECT net, code, place, coalesce({sql.suffix(also=sql.SEPARATORS)}, place) AS area
+FROM quake_history
 """
 
 

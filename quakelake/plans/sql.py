@@ -6,10 +6,13 @@ plainest. They read views named like the input tables, and are meant for small d
 
 from quakelake.schema import COORDINATES, INSTANT, INTEGER, MEASURE, PROPERTIES, TEXT
 
+SEPARATORS = r"\x1c-\x1f"
 
-def strip(text: str) -> str:
-    """Text without outer Unicode white space."""
-    return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+
+def strip(text: str, also: str = "") -> str:
+    """Text without outer Unicode white space, or the characters `also`."""
+    blank = rf"[\t-\r\x85\pZ{also}]"
+    return f"regexp_replace({text}, '^{blank}+|{blank}+$', '', 'g')"
 
 
 def area(place: str = "place") -> str:
@@ -17,10 +20,10 @@ def area(place: str = "place") -> str:
     return f"string_split({place}, 'of')[2]"
 
 
-def suffix(place: str = "place") -> str:
+def suffix(place: str = "place", also: str = "") -> str:
     """The stripped text after the last comma; null without a comma."""
     last = f"string_split({place}, ',')[-1]"
-    return f"CASE WHEN contains({place}, ',') THEN {strip(last)} END"
+    return f"CASE WHEN contains({place}, ',') THEN {strip(last, also)} END"
 
 
 def utc(instant: str) -> str:

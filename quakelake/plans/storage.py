@@ -76,8 +76,7 @@ TABLE_OVERWRITE_SQL = f"SELECT {sql.WAREHOUSE_COLUMNS} FROM {sql.BATCH}"
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a catalog table with the warehouse rows, then append the waiting runs unchecked."""
     with _filled_catalog_table(spark, data_dir) as table:
-        rows = with_load_time(_daily_runs(spark, data_dir), SCHEDULED_LOAD_TIME)
-        table.append(rows, load_id=F.col("run_date"))
+        table.append(with_load_time(_daily_runs(spark, data_dir), SCHEDULED_LOAD_TIME))
         return spread_geometry(table.read())
 
 

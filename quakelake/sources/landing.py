@@ -75,6 +75,9 @@ def in_runs(runs: Sequence[Run]) -> Column:
 class Landing:
     """A landing folder."""
 
+    # Nothing but valid JSON is ever landed.
+    only_json = True
+
     def __init__(self, spark: SparkSession, root: str):
         by = (*Run._fields, "kind")
         self._folder = PartitionedFolder(spark, root, _LINE_SCHEMA, by, "json", STRICT_READING)
@@ -113,12 +116,3 @@ class Landing:
         lines = self._folder.read([(*run, kind) for run in runs]).drop("kind")
         # A folder name cannot tell empty text from null, and a feed's name is never null.
         return lines.fillna({"feed": ""})
-
-
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `document` of every file below a folder that holds one document per file.
-
-    This is how plain downloads are kept, on one line or pretty-printed.
-    """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), files.value.alias("document"))

@@ -1,7 +1,11 @@
-"""The warehouse table: every loaded row, with its area and load time and without a key."""
+"""The warehouse table: every loaded row, with its area and load time and without a key.
+
+One writer at a time is assumed.
+"""
 
 import datetime as dt
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,92 +14,180 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quakelake.schema import WAREHOUSE_SCHEMA, struct_of
-from quakelake.sources.files import PartitionedFolder, no_rows
+from quakelake.scratch import materialize
+from quakelake.sources.files import CommittedState, PartitionedFolder, list_names, no_rows
+
+# The load of the rows that a table starts with.
+_BASE = "base"
 
 
 class WarehouseTable(Protocol):
-    """What the load jobs need from a table. `load_id` names the load that a row belongs to."""
+    """What the load jobs need from a table. A write that fails leaves the stored rows readable."""
 
     def read(self) -> DataFrame:
-        """All rows. Raises if the table does not exist."""
+        """All rows, with the columns that are really stored. Raises if there is no table."""
 
-    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
-        """The rows of some loads, each given by its id and its `insert_dt`."""
+    def count_loads(self, load_ids: Iterable[str]) -> dict[str, int]:
+        """The number of rows that `append_once` has stored for those of the loads that have any."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table, and forget its loads."""
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by what `change` makes of them, passing on any column it does not know.
 
-    def append(self, rows: DataFrame, load_id: Column) -> None:
+        The loads stay known, so `append_once` does not add them again.
+        """
+
+    def append(self, rows: DataFrame) -> None:
         """Add the rows, even if the table holds them already."""
 
     def append_once(self, rows: DataFrame, load_id: Column) -> None:
-        """Add the rows so that repeating the call does not double them."""
+        """Add the rows so that repeating a load does not double them. Other loads are untouched."""
+
+
+def load_prefix(feed: str, load_time: dt.datetime | dt.time | None) -> str:
+    """What stands before the run date in the id of a load.
+
+    Loads of one date differ if they are of different feeds or are stamped differently.
+    """
+    stamp = "now" if load_time is None else load_time.isoformat()
+    return f"{feed}-{''.join(filter(str.isalnum, stamp))}-"
 
 
 class FolderTable:
     """A Parquet table with one subfolder per load.
 
-    `append_once` moves each load's folder into place whole, which makes loads safe to restart on
-    any file system that renames folders atomically.
+    An append moves its folder into place whole, which makes loads safe to restart on any file
+    system that renames folders atomically. A replacement is written beside the table, as a new
+    generation under `_generations`, and counts only once it is complete. Earlier generations are
+    left for their readers, and can be expired. Any folder of Parquet files opens as such a table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = struct_of(WAREHOUSE_SCHEMA, load_id=StringType())
-        self._folder = PartitionedFolder(spark, location, schema, ["load_id"])
+        self._spark, self._root = spark, location
+        self._generation = CommittedState(spark, f"{location}/_generations")
+
+    def location(self) -> str:
+        """The folder that holds the current rows."""
+        generation = self._generation.read()
+        return f"{self._root}/_generations/{generation}" if generation else self._root
 
     def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        return self._folder.has()
+        """Whether a write to the table was ever completed."""
+        return bool(list_names(self._spark, self.location()))
 
     def read(self) -> DataFrame:
         if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self._folder.root}")
-        return self._folder.read().drop("load_id")
+            raise FileNotFoundError(f"There is no table at {self._root}")
+        return self._spark.read.parquet(self.location(), recursiveFileLookup=True)
 
-    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
-        return self._folder.read([(load_id,) for load_id in loads]).drop("load_id")
+    def count_loads(self, load_ids: Iterable[str]) -> dict[str, int]:
+        rows = self._loads().read([(load_id,) for load_id in load_ids])
+        return dict(rows.groupBy("load_id").count().collect())
 
     def replace(self, rows: DataFrame) -> None:
-        self._folder.replace_all(rows.withColumn("load_id", F.lit("base")))
+        base = rows.select(*WAREHOUSE_SCHEMA.names)
+        self._switch_to(lambda folder: base.write.parquet(f"{folder}/load_id={_BASE}"))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        named = F.regexp_extract("_metadata.file_path", "/load_id=([^/]+)/[^/]+$", 1)
+        rows = change(self.read().withColumn("load_id", F.nullif(named, F.lit(""))))
+        rows = rows.withColumn("load_id", F.coalesce("load_id", F.lit(_BASE)))
+
+        def write(folder: str) -> None:
+            # One file must hold the schema even if no row is left.
+            empty = no_rows(self._spark, rows.drop("load_id").schema)
+            empty.write.parquet(f"{folder}/load_id={_BASE}")
+            rows.write.parquet(folder, "append", "load_id")
 
-    def append(self, rows: DataFrame, load_id: Column) -> None:
-        self._folder.append(rows.withColumn("load_id", load_id.cast("string")))
+        self._switch_to(write)
+
+    def append(self, rows: DataFrame) -> None:
+        self.append_once(rows, F.lit(uuid.uuid4().hex))
 
     def append_once(self, rows: DataFrame, load_id: Column) -> None:
-        self._folder.replace(rows.withColumn("load_id", load_id.cast("string")))
+        if not self.exists():
+            self.replace(no_rows(self._spark, WAREHOUSE_SCHEMA))
+        self._loads().replace(rows.withColumn("load_id", load_id))
+
+    def _loads(self) -> PartitionedFolder:
+        schema = struct_of(WAREHOUSE_SCHEMA, load_id=StringType())
+        return PartitionedFolder(self._spark, self.location(), schema, ["load_id"])
+
+    def _switch_to(self, write: Callable[[str], None]) -> None:
+        generation = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        write(f"{self._root}/_generations/{generation}")
+        self._generation.commit(generation)
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table in a Spark catalog or, without a `name`, one that a connector's options locate.
 
-    The table has no column for `load_id`, so `append_once` knows a load by its `insert_dt`. That
-    is safe to restart if the connector commits an append atomically.
+    The table has no column for `load_id`, so `append_once` lists its loads in the folder `ledger`,
+    by default within the table's path or Spark's warehouse folder. A load is noted before it is
+    written, and counts once the table has grown. That is safe to restart if the connector commits
+    an append atomically. A replacement is computed in full before the old rows are given up.
     """
 
     spark: SparkSession
     name: str | None = None
     source_format: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    ledger: str | None = None
 
     def read(self) -> DataFrame:
         if self.name:
             return self.spark.table(self.name)
         return self.spark.read.options(**self.options).load(format=self.source_format)
 
-    def read_loads(self, loads: Mapping[object, dt.datetime]) -> DataFrame:
-        return self.read().where(F.col("insert_dt").isin(list(loads.values())))
+    def count_loads(self, load_ids: Iterable[str]) -> dict[str, int]:
+        finished = self._finished_loads()
+        return {load_id: finished[load_id] for load_id in load_ids if load_id in finished}
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+        self._overwrite(rows, loads={})
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._overwrite(change(self.read()), self._finished_loads())
 
-    def append(self, rows: DataFrame, load_id: Column) -> None:
+    def append(self, rows: DataFrame) -> None:
+        # A load that was begun must be judged before the table grows for another reason.
+        self._finished_loads()
         self._write(rows, "append")
 
     def append_once(self, rows: DataFrame, load_id: Column) -> None:
+        if not (ledger := self._ledger()):
+            raise ValueError("A table without a name or a path needs a `ledger` folder")
         create_if_missing(self.spark, self)
-        loaded = self.read().select("insert_dt").distinct()
-        self._write(rows.join(loaded, "insert_dt", "left_anti"), "append")
+        stored_rows = self.read().count()
+        finished = self._finished_loads() if stored_rows else {}
+        new = rows.where(~load_id.isin(list(finished)))
+        if begun := dict(new.groupBy(load_id).count().collect()):
+            ledger.commit({"finished": finished, "begun": begun, "rows_before": stored_rows})
+            self._write(new, "append")
+            ledger.commit({"finished": finished | begun})
+
+    def _ledger(self) -> CommittedState | None:
+        path, warehouse = self.options.get("path"), self.spark.conf.get("spark.sql.warehouse.dir")
+        by_name = self.name and f"{warehouse}/_loads/{self.name.lower()}"
+        folder = self.ledger or (f"{path}/_loads" if path else by_name)
+        return CommittedState(self.spark, folder) if folder else None
+
+    def _finished_loads(self) -> dict[str, int]:
+        ledger = self._ledger()
+        state = (ledger and ledger.read()) or {"finished": {}}
+        if "begun" in state:
+            if self.read().count() > state["rows_before"]:
+                state["finished"] |= state["begun"]
+            ledger.commit({"finished": state["finished"]})
+        return state["finished"]
+
+    def _overwrite(self, rows: DataFrame, loads: dict[str, int]) -> None:
+        self._write(materialize(rows), "overwrite")
+        if (ledger := self._ledger()) and (loads or ledger.read()):
+            ledger.commit({"finished": loads})
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*WAREHOUSE_SCHEMA.names).write.mode(mode).options(**self.options)
@@ -112,4 +204,4 @@ def open_table(spark: SparkSession, name: str) -> WarehouseTable:
 
 def create_if_missing(spark: SparkSession, table: WarehouseTable) -> None:
     """Make sure that the table can be read, leaving any stored rows as they are."""
-    table.append(no_rows(spark, WAREHOUSE_SCHEMA), F.lit("base"))
+    table.append(no_rows(spark, WAREHOUSE_SCHEMA))

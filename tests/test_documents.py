@@ -16,8 +16,8 @@ from quakelake.operators.documents import (
 )
 from quakelake.operators.flatten import broken_features, flatten
 from quakelake.schema import EVENT_SCHEMA
+from quakelake.sources.document_files import read_document_files
 from quakelake.sources.inputs import FEED_FEATURES
-from quakelake.sources.landing import read_document_files
 from tests.builders import delivery, document, feature, frame, rows_of
 
 

@@ -49,6 +49,11 @@ def test_area_rules(apply):
     assert [apply(rule, given) for rule in rules] == expected
 
 
+def test_only_the_suffix_rules_of_the_loads_strip_separators(apply):
+    rules = (places.region_or_place, places.region_or_unknown, places.region)
+    assert [apply(rule, ["a,\x1c b\x1f "]) for rule in rules] == [["b"], ["b"], ["\x1c b\x1f"]]
+
+
 def test_place_parts(apply):
     cases = {
         "4 km E of Isle of Kofra, XX": (4, "E", "Isle of Kofra", "XX"),

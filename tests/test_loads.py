@@ -17,7 +17,7 @@ from quakelake.jobs.load import (
     load_history,
     load_with_quarantine,
 )
-from quakelake.jobs.schedule import catch_up, run_daily
+from quakelake.jobs.schedule import SCHEDULED_LOAD_TIME, catch_up, run_daily
 from quakelake.schema import SILVER_SCHEMA, WAREHOUSE_SCHEMA
 from quakelake.sources.fetch import ArchiveSource, ReplaySource, WebSource, fetch
 from quakelake.sources.files import PartitionedFolder
@@ -190,13 +190,25 @@ def test_catching_up_adds_each_missed_run_once(spark, table, kind):
     assert rows_of(table.read(), "code") == ["missed", "missed", "stored"]
 
 
-def test_a_connector_table_takes_a_repeated_load_once(spark, tmp_path):
-    table = ConnectorTable(spark, source_format="orc", options={"path": str(tmp_path / "orc")})
+@pytest.mark.parametrize("once", [False, True])
+def test_catching_up_keeps_a_run_that_was_loaded_after_midnight(spark, land, folders, table, once):
+    land("all_day", MONDAY, document(feature("late")))
+    after_midnight = dt.datetime.combine(TUESDAY, dt.time(0, 30), dt.UTC)
+    load_daily(spark, [MONDAY], folders, table, after_midnight, once=once)
+    assert catch_up(frame(spark, QUAKE_BATCH, [event("again", run_date=MONDAY)]), table) == [MONDAY]
+    assert rows_of(table.read(), "code") == ["again", "late"]
+
+
+def test_a_monthly_and_a_daily_run_of_one_date_both_reach_a_connector(spark, land, folders):
+    table = ConnectorTable(spark, "monthly_and_daily_events")
+    land("all_month", MONDAY, document(feature(1), feature(2)))
+    load_history(spark, MONDAY, folders, table, SCHEDULED_LOAD_TIME)
+    requests = frame(spark, FEED_REQUESTS, [request(1, MONDAY)])
+    source = ReplaySource(frame(spark, FEED_RESPONSES, [response(1, 1, document(feature(1)))]))
     for _ in range(2):
-        table.append_once(events_frame(spark, [event(1), event(1)]), F.lit(MONDAY))
-    table.append_once(events_frame(spark, [event(2, insert_dt=START)]), F.lit(TUESDAY))
+        report = run_daily(requests, source, [MONDAY], folders, table)
+    assert rows_of(report.summary, "rows_loaded") == [1]
     assert rows_of(table.read(), "code") == ["1", "1", "2"]
-    assert rows_of(table.read_loads({TUESDAY: START}), "code") == ["2"]
 
 
 def test_a_quarantine_rerun_replaces_both_outputs(spark, land, folders):
