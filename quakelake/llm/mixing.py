@@ -2,7 +2,7 @@
 
 The words of the mix are shared out by capped water-filling. A source then gives every document
 its whole number of epochs, and one more copy to the documents that come first in a seeded order,
-until its target is met. Texts are never shuffled: the plan is one row per source.
+until its target is met. The plan is one row per source, so texts need no shuffle to be mixed.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quakelake.algorithms.ordering import integer_chunks, with_running_total
 from quakelake.llm import text as T
-from quakelake.scratch import materialize
+from quakelake.scratch import lookup_table, materialize
 
 # A source's documents are added up in 65,536 chunks of their draws, and those in 256 groups.
 _DRAW_CHUNKS = (integer_chunks(48), integer_chunks(8))
@@ -99,7 +99,7 @@ class Mix:
         corpus_size = totals.agg(F.sum("source_size")).first()[0] or 0
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = water_fill(totals, scale * corpus_size, max_epochs).withColumn("epochs", epochs)
-        return cls(materialize(_with_last_draw(targets, sizes, seed)), seed)
+        return cls(lookup_table(_with_last_draw(targets, sizes, seed)), seed)
 
     def account(self, sizes: DataFrame) -> DataFrame:
         """Per row of `sizes`: its source's size and target, the words `taken` and the `copies`."""

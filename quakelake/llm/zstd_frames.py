@@ -19,7 +19,6 @@ _SKIPPABLE_HEADER = struct.Struct("<II")
 # A dictionary of this size is trained on the first so many bytes of a file.
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
-_LEAST_SAMPLES = 16
 # A frame is fed to the decoder in pieces of this size, which bounds what one piece expands to.
 _PIECE_BYTES = 4 << 10
 
@@ -39,14 +38,9 @@ def write_frames(file: BinaryIO, contents: Iterable[bytes], level: int) -> int:
     while size < _TRAINING_BYTES and (content := next(contents, None)) is not None:
         samples.append(content)
         size += len(content)
-    if not samples:
-        return 0
-    # The trainer refuses a handful of samples, so those are repeated.
-    examples = [sample[:_DICTIONARY_BYTES] for sample in samples]
-    examples *= -(-_LEAST_SAMPLES // len(samples))
-    dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=256, d=8, level=level)
-    packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
-    file.write(_SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(packed)) + packed)
+    if dictionary := _train(samples, level):
+        packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+        file.write(_SKIPPABLE_HEADER.pack(DICTIONARY_MAGIC, len(packed)) + packed)
 
     compressor = zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
     count = 0
@@ -80,6 +74,15 @@ def read_frames(file: BinaryIO, most_bytes: int) -> Iterator[Frame]:
             offset = _next_frame(file, offset + 1, size)
 
 
+def _train(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict | None:
+    """A dictionary, or None if the trainer refuses the samples as too few to learn from."""
+    examples = [sample[:_DICTIONARY_BYTES] for sample in samples]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=256, d=8, level=level)
+    except zstandard.ZstdError:
+        return None
+
+
 def _dictionary_decoder(file: BinaryIO, length: int, most_bytes: int) -> zstandard.ZstdDecompressor:
     if length > most_bytes:
         raise zstandard.ZstdError(f"the dictionary has more than {most_bytes} bytes")

@@ -6,7 +6,7 @@ import pytest
 
 from quakelake.llm import queries
 from quakelake.llm.mixing import Mix, cyclic_weights, document_sizes, water_fill
-from tests.llm.corpus import ODD_ROWS, bag, documents, kept_rows, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, kept_rows, prose, words_of
 
 
 @pytest.mark.parametrize(
