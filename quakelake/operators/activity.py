@@ -14,7 +14,7 @@ from quakelake.algorithms.ordering import (
     with_neighbours,
     with_running_total,
 )
-from quakelake.functions.times import text_date, text_seconds, utc_text
+from quakelake.functions.times import text_seconds, utc_text
 from quakelake.operators.reports import RECENT_DAYS, event_date
 from quakelake.scratch import materialize
 
@@ -94,7 +94,7 @@ def interevent_times(events: DataFrame) -> DataFrame:
     `variation` is the waits' standard deviation over their mean: about 1 if events are
     independent, and well above 1 if they come in bursts.
     """
-    seconds = (
+    seconds = materialize(
         _dated(events)
         .where(F.col("area").isNotNull())
         .groupBy("area", text_seconds("time").alias("t"))

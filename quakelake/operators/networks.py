@@ -9,6 +9,7 @@ from quakelake.functions.events import list_entries
 from quakelake.functions.times import SECONDS_PER_DAY
 from quakelake.operators.revisions import ARRIVAL_ORDER
 from quakelake.scratch import materialize
+from quakelake.scratch import materialize
 
 _MICROS = 1_000_000
 
@@ -22,7 +23,7 @@ def publication_delay(features: DataFrame) -> DataFrame:
     delay = F.unix_micros("received_at") - F.col("properties.time") * 1000
     timed = features.select("id", *ARRIVAL_ORDER, "properties.net", delay.alias("delay"))
     firsts = pick_first(timed.dropna(subset="delay"), ["id"], ARRIVAL_ORDER, ["net", "delay"])
-    histogram = firsts.groupBy("net", "delay").agg(F.count("*").alias("n"))
+    histogram = materialize(firsts.groupBy("net", "delay").agg(F.count("*").alias("n")))
     ranked = with_running_total(histogram, ["net"], "delay", "n", [integer_chunks(18)] * 2)
 
     def percentile(percent: int) -> Column:

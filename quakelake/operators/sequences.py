@@ -24,6 +24,8 @@ from quakelake.operators.neighbours import SPACE_TIME, in_space_time
 from quakelake.schema import EVENT_KEY
 from quakelake.scratch import materialize, materialize_measured
 
+_ENDS = ("first", "last")
+
 
 def find_sequences(
     events: DataFrame,
@@ -37,20 +39,23 @@ def find_sequences(
     grid = Grid(t=within_s, **dict.fromkeys(XYZ, 0.999 * reach / math.sqrt(3)))
     points = materialize(in_space_time(events).withColumn("cell", grid.cell()))
     event = F.struct("t", *EVENT_KEY, *XYZ)
+    # From here on a clique is known by its number, which is cheaper to join than its cell's name.
     cliques = materialize(
-        points.groupBy("cell").agg(
+        points.groupBy("cell")
+        .agg(
             F.count("*").alias("size"),
             F.min(event).alias("first"),
             F.max(event).alias("last"),
             *cells.bounding_box(SPACE_TIME),
         )
+        .withColumn("clique", F.monotonically_increasing_id())
     )
 
     # The first and last events of the cliques show nearly all links. Only neighbours that these
     # leave in different groups have their other events looked at.
     neighbours = materialize(_neighbouring_cliques(cliques, within_s, reach))
     groups = connected_components(neighbours.where("linked"))
-    labelled = with_component(cliques, "cell", groups, "sequence")
+    labelled = with_component(cliques, "clique", groups, "sequence")
     in_doubt = neighbours.where(~F.col("linked"))
     for end in ("a", "b"):
         in_doubt = with_component(in_doubt, end, groups, f"group_{end}")
@@ -58,7 +63,7 @@ def find_sequences(
         in_doubt.where(F.col("group_a") != F.col("group_b")), pairs=F.count("*")
     )
     if tally["pairs"]:
-        bridges = _bridges(in_doubt, points, within_s, reach, effort)
+        bridges = _bridges(in_doubt, points, cliques, within_s, reach, effort)
         labelled = with_component(labelled, "sequence", connected_components(bridges), "sequence")
 
     sequences = with_group_totals(
@@ -85,49 +90,57 @@ def _neighbouring_cliques(cliques: DataFrame, within_s: int, reach: float) -> Da
     """
     coarse = Grid(t=4 * within_s, **dict.fromkeys(XYZ, 8 * reach))
     corners = {axis: F.col(f"{axis}_lo") for axis in SPACE_TIME}
-    summary = F.struct(*cliques.columns)
-    placed = cliques.withColumns(corners).select(summary.alias("b"), coarse.cell().alias("cell"))
+    ends = [F.col(f"{end}.{axis}").alias(f"{axis}_{end}") for end in _ENDS for axis in SPACE_TIME]
+    box = [f"{axis}_{end}" for axis in SPACE_TIME for end in ("lo", "hi")]
+    summaries = cliques.select("clique", "size", *ends, *box)
+    placed = summaries.withColumns(corners).withColumn("cell", coarse.cell())
     # No clique is as wide as the limit, so the corners of neighbours are within twice the limit.
     limits = {"t": within_s, **dict.fromkeys(XYZ, reach)}
     spans = {
-        axis: (F.col(f"a.{axis}_lo") - 2 * limit, F.col(f"a.{axis}_hi") + limit)
+        axis: (F.col(f"probe_{axis}_lo") - 2 * limit, F.col(f"probe_{axis}_hi") + limit)
         for axis, limit in limits.items()
     }
-    probes = coarse.with_cells_between(cliques.select(summary.alias("a")), spans)
+    probes = coarse.with_cells_between(summaries.select(cells.as_probe(*summaries.columns)), spans)
 
     def close(apart: dict[str, Column]) -> Column:
         return (apart["t"] <= within_s) & (cells.norm([apart[axis] for axis in XYZ]) <= reach)
 
     def between_boxes(axis: str) -> Column:
-        a_lo, a_hi, b_lo, b_hi = (F.col(f"{s}.{axis}_{e}") for s in "ab" for e in ("lo", "hi"))
-        return F.greatest(a_lo - b_hi, b_lo - a_hi, F.lit(0))
+        below = F.col(f"probe_{axis}_lo") - F.col(f"{axis}_hi")
+        return F.greatest(below, F.col(f"{axis}_lo") - F.col(f"probe_{axis}_hi"), F.lit(0))
 
     ends_linked = [
-        close({axis: F.abs(F.col(f"a.{i}.{axis}") - F.col(f"b.{j}.{axis}")) for axis in SPACE_TIME})
-        for i, j in product(("first", "last"), repeat=2)
+        close({axis: F.expr(f"abs(probe_{axis}_{i} - {axis}_{j})") for axis in SPACE_TIME})
+        for i, j in product(_ENDS, repeat=2)
     ]
-    has_more_events = F.greatest("a.size", "b.size") > 2
+    has_more_events = F.greatest("probe_size", "size") > 2
     return (
         probes.join(placed, "cell")
         .where(close({axis: between_boxes(axis) for axis in SPACE_TIME}))
-        .where(F.col("a.cell") < F.col("b.cell"))
+        .where(F.col("probe_clique") < F.col("clique"))
         .withColumn("linked", reduce(or_, ends_linked))
         .where(F.col("linked") | has_more_events)
-        .select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"), "linked")
+        .select(F.col("probe_clique").alias("a"), F.col("clique").alias("b"), "linked")
     )
 
 
 def _bridges(
-    in_doubt: DataFrame, points: DataFrame, within_s: int, reach: float, effort: Effort
+    in_doubt: DataFrame,
+    points: DataFrame,
+    cliques: DataFrame,
+    within_s: int,
+    reach: float,
+    effort: Effort,
 ) -> DataFrame:
     """The groups `a` and `b` that some two events of a pair of cliques in doubt do link."""
     groups = ["group_a", "group_b"]
-    involved = in_doubt.select(F.explode(F.array("a", "b")).alias("cell"))
-    members = materialize(points.select("cell", *SPACE_TIME).join(involved, "cell", "left_semi"))
+    involved = in_doubt.select(F.explode(F.array("a", "b")).alias("clique"))
+    involved = cliques.select("clique", "cell").join(involved, "clique", "left_semi")
+    members = materialize(points.select("cell", *SPACE_TIME).join(involved, "cell"))
     probes = (
-        members.select(F.col("cell").alias("a"), *cells.as_probe(*SPACE_TIME))
-        .join(in_doubt.select("a", F.col("b").alias("cell"), *groups), "a")
-        .drop("a")
+        members.select(F.col("clique").alias("a"), *cells.as_probe(*SPACE_TIME))
+        .join(in_doubt.join(involved.withColumnRenamed("clique", "b"), "b"), "a")
+        .drop("a", "b", "linked")
     )
 
     def sift(pairs: DataFrame) -> DataFrame:

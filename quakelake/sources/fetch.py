@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from quakelake.algorithms.groups import pick_last
 from quakelake.functions.feed_json import NOT_JSON, evaluated_once, is_json
 from quakelake.schema import struct_of
-from quakelake.scratch import materialize_measured
+from quakelake.scratch import materialize, materialize_measured
 
 OK = "ok"
 NO_ANSWER = "no_answer"
@@ -72,7 +72,12 @@ class ArchiveSource:
     def answer(self, requests: DataFrame, attempt: int) -> DataFrame:
         answers = _with_outcome(_recorded_answers(requests, self.responses))
         order = [F.col("outcome") == OK, "fetched_at", "response_id"]
-        return pick_last(answers, ["request_id"], order, answers.drop("fetched_at").columns)
+        # The choice is made without the bodies, and only the chosen ones are then read and moved.
+        columns = answers.drop("fetched_at", "body").columns
+        chosen = materialize(pick_last(answers, ["request_id"], order, columns))
+        is_served, bodies = F.col("outcome") == OK, self.responses.select("response_id", "body")
+        served = bodies.join(chosen.where(is_served), "response_id")
+        return chosen.where(~is_served).unionByName(served, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
