@@ -22,7 +22,7 @@ from quakelake.llm.sampling import bounded_sample
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of secret. The secret is `group`, which must end where the match ends."""
+    """A kind of secret: every match of `regex` whose `group` has `least_length` characters."""
 
     kind: str
     regex: str
@@ -30,7 +30,7 @@ class Pattern:
     least_length: int = 1
 
 
-# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
+# Assignments to a telling name, cloud access key ids, and long hexadecimal strings.
 KNOWN_PATTERNS = (
     Pattern(
         "assign",
@@ -188,14 +188,15 @@ def _locate(text: Column, pattern: Pattern, rank: int) -> Column:
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        places = F.zip_with(
+            found, T.running(strides, add), lambda match, end: F.array(end - F.length(match), end)
+        )
         spans = F.zip_with(
+            places,
             T.matches(text, pattern.regex, pattern.group) if pattern.group else found,
-            T.running(strides, add),
-            lambda value, end: F.struct(
-                end - F.length(value), F.lit(rank), end, F.lit(pattern.kind), value
-            ),
+            lambda ends, value: F.struct(ends[0], F.lit(rank), ends[1], F.lit(pattern.kind), value),
         ).cast(_SPANS)
-        long_enough = F.filter(spans, lambda span: span.end - span.start >= pattern.least_length)
+        long_enough = F.filter(spans, lambda span: F.length(span.value) >= pattern.least_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array().cast(_SPANS))
 
     return T.let(T.matches(text, pattern.regex), place)

@@ -40,7 +40,7 @@ def scanner(spark, sample_dir):
 
 def known_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,11 +83,11 @@ def test_ordinary_prose_has_no_random_tokens(spark, samples, scanner):
 
 
 def test_redaction_masks_overlapping_secrets_once(spark, scanner):
-    text = f"{ACCESS_KEY} é\N{KEY} token = '{HEX_KEY}.x' and {BARE_KEY}"
+    text = f"{ACCESS_KEY} é\N{KEY} token = {HEX_KEY}.x and {BARE_KEY}"
     docs = documents(spark, [(1, text), *ODD_ROWS])
     kinds = [span.kind for span in scanner.scan(docs).where("doc_id = 1").first().spans]
     assert kinds == ["access", "assign", "hex", "random"]
-    masked = "[SECRET] é\N{KEY} token = '[SECRET]' and [SECRET]"
+    masked = "[SECRET] é\N{KEY} [SECRET] and [SECRET]"
     assert kept_rows(scanner.redact(docs), docs) == Counter([(1, masked), *ODD_ROWS])
 
 
