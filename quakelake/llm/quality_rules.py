@@ -161,7 +161,7 @@ class Cascade:
         return F.coalesce(*names, F.lit(None).cast("string"))
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, and the rule that it was `rejected_by`, null if it is kept."""
+        """Per row: `doc_id`, and the first rule that it was `rejected_by`, null if it is kept."""
         return docs.select("doc_id", self._rejected_by().alias("rejected_by"))
 
     def keep(self, docs: DataFrame) -> DataFrame:

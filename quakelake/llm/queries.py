@@ -30,7 +30,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 
-# The tokenizer's file, in the folder that TOKENIZER_DIR names, and the id that ends a document.
+# The tokenizer's file, and the id that ends a document.
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
@@ -123,11 +123,18 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_written_tokens(tables.documents(spark, data_dir))
 
 
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """The path of a tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def index_written_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files, by default to a scratch folder, and read each document's place and CRC."""
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "tokens")
-    write_tokens(docs, folder, f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}", END_ID)
+    write_tokens(docs, folder, tokenizer_file(), END_ID)
     return read_tokens(spark, folder, packed=True).select(
         "doc_id",
         "start",

@@ -1,6 +1,5 @@
 """Token ids: the tokenizer's own ids must come back from the coder and from the files."""
 
-import os
 import random
 import zlib
 from itertools import accumulate, batched, pairwise
@@ -14,14 +13,11 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from quakelake.llm import queries, range_coder, tokenizing
+from quakelake.llm.queries import tokenizer_file
 from quakelake.llm.token_files import read_manifest, read_tokens, write_tokens
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
-def tokenizer_file(name: str = queries.TOKENIZER) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def plain_ids(texts, name: str = queries.TOKENIZER) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
