@@ -7,6 +7,8 @@ In every stage a null text is an empty one, ids and other columns may be null, f
 have any name, texts are read in full, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.llm import tables
@@ -38,9 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return production_mix(document_sizes(docs)).apply(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write all rows as token ids, copies next to each other, and return where each one lies."""
-    return index_written_tokens(docs)
+    return index_written_tokens(docs, folder)
 
 
 STAGES = [
@@ -52,9 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result as Parquet."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each one's result as Parquet.
+
+    The token files go to the new folder `token_folder`, by default one in the scratch space.
+    """
+    *filters, (_, encode) = STAGES
     docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(encode(spark, docs, sf_dir, token_folder))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store its index beside the token files."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.data, args.output).write.parquet(f"{args.output}/index")
+
+
+if __name__ == "__main__":
+    main()
