@@ -40,13 +40,13 @@ from quakelake.llm.workers import (
 from quakelake.scratch import materialize
 from quakelake.sources.files import full_uri
 
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 
 _MAGIC = b"TOK1"
 _HEADER = struct.Struct("<4s6I")
 _CHECKSUM = struct.Struct("<I")
 # Texts are tokenized in slices of about this many bytes.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 # A block's number is that of its file, followed by this many bits for its place in the file.
 _PLACE_BITS = 24
 
@@ -140,16 +140,26 @@ def _tokenize(
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
-    waiting = None
+    waiting, room = [], block_tokens
     for batch in batches:
-        waiting = pa.concat_batches([waiting, batch]) if waiting else batch
-        while len(waiting["ids"].flatten()) >= block_tokens:
-            offsets = waiting["ids"].offsets.to_numpy()
-            count = np.searchsorted(offsets, offsets[0] + block_tokens)
-            yield waiting.slice(0, count)
-            waiting = waiting.slice(count)
+        while len(batch):
+            ends = np.cumsum(batch["ids"].value_lengths())
+            count = min(int(np.searchsorted(ends, room)) + 1, len(batch))
+            waiting.append(batch.slice(0, count))
+            batch, room = batch.slice(count), room - ends[count - 1]
+            if room <= 0:
+                yield _take_all(waiting)
+                room = block_tokens
     if waiting:
-        yield waiting
+        yield _take_all(waiting)
+
+
+def _take_all(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into one batch. Arrow would otherwise hoard the memory that this frees."""
+    block = pa.concat_batches(waiting)
+    waiting.clear()
+    pa.default_memory_pool().release_unused()
+    return block
 
 
 def _pack(documents: pa.RecordBatch) -> bytes:

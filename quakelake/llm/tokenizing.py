@@ -5,7 +5,6 @@ Texts are cut there, and the library is asked only once about each distinct piec
 of tokenizer is given the whole texts.
 """
 
-import json
 import re
 from functools import lru_cache
 from itertools import chain
@@ -13,12 +12,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quakelake.llm.workers import bounds_of, bytes_of
 
-# A worker forgets the pieces that it knows once they take this much memory.
-_KNOWN_BYTES = 64 << 20
+# Once a worker knows so many bytes of pieces, or those of so many batches, it keeps only the last.
+_KNOWN_BYTES, _KNOWN_BATCHES = 20 << 20, 256
 # The library is given at most so many pieces in one text.
 _JOINED_PIECES = 128
 # An added token that no cut can fall into.
@@ -32,12 +31,13 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _is_byte_level_bpe(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         # A byte-level vocabulary spells every byte with one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._may_cut = _is_byte_level_bpe(self._tokenizer) and self._token_bytes.all()
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
+        id_lists = pa.list_(pa.from_numpy_dtype(self._id_type))
+        self._known = pa.schema({"piece": pa.string(), "ids": id_lists}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, none of which may be null, and the bounds of each text's."""
@@ -49,21 +49,23 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = _strings(data, cuts).dictionary_encode()
         ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return ids.values.to_numpy().astype(np.int32), bounds
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of distinct pieces. Those that are not yet known are encoded and remembered."""
-        if self._known.nbytes + self._known_ids.nbytes > _KNOWN_BYTES:
-            self._forget()
-        wanted_as = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        rows = np.full(len(pieces), -1)
-        rows[wanted_as[wanted]] = wanted
-        new = pieces.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
-        return self._known_ids.take(rows)
+        wanted_as = pc.index_in(self._known["piece"], pieces)
+        old = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), old)
+        unknown = pieces.take(new)
+        learned = pa.table({"piece": unknown, "ids": self._encode_pieces(unknown)})
+        found = [*self._known["ids"].filter(wanted_as.is_valid()).chunks, *learned["ids"].chunks]
+        ids = pa.concat_arrays(found).take(np.argsort(np.append(old, new)))
+        if self._known.nbytes < _KNOWN_BYTES and self._known["ids"].num_chunks < _KNOWN_BATCHES:
+            self._known = pa.concat_tables([self._known, learned])
+        else:
+            self._known = pa.table({"piece": pieces, "ids": ids})
+        return ids
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Encode neighbours as one text where that is safe, and part the ids by their lengths."""
@@ -72,7 +74,7 @@ class TextEncoder:
         is_apart[::_JOINED_PIECES] = True
         ids, _ = self._ask(_strings(data, bounds[is_apart]))
         offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(self._id_type))
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # One text at a time keeps the library to the single core that the task was given.
@@ -80,10 +82,6 @@ class TextEncoder:
         ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids)))
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
-
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
@@ -91,20 +89,20 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _is_byte_level_bpe(definition: dict) -> bool:
-    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+def _is_byte_level_bpe(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(
-            token["content"].isascii()
-            and _UNCUT.fullmatch(token["content"])
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in definition["added_tokens"]
+            token.content.isascii()
+            and _UNCUT.fullmatch(token.content)
+            and not (token.lstrip or token.rstrip or token.single_word)
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
