@@ -241,8 +241,9 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         for side in ("before", "after"):
             shared = rows[f"shared_{side}"].flatten().to_numpy()
             alike = rows[f"alike_{side}"].flatten().to_numpy(zero_copy_only=False) & (shared > 0)
-            last_certain = np.where(alike, ends[index + shared - 1] - length, -1)
-            last_chooser = anchors.last[np.minimum(index + shared, index[-1])]
+            # An upper bound on the shared phrases can point beyond the last one.
+            last_certain = np.where(alike, ends.take(index + shared - 1, mode="clip") - length, -1)
+            last_chooser = anchors.last.take(index + shared, mode="clip")
             last_possible = np.where(shared < _DEPTH, last_chooser + chooser_bytes - length, last)
             certain.append([anchors.first, np.minimum(last, last_certain)])
             first_open = np.maximum(anchors.first, last_certain + 1)

@@ -26,7 +26,7 @@ from quakelake.scratch import materialize, materialize_measured
 END = -(2**63)
 
 # The merge has so many buckets per shuffle partition, and draws so many suffixes per bucket.
-_BUCKETS_PER_PARTITION = 4
+_BUCKETS_PER_PARTITION = 12
 _DRAWS_PER_BUCKET = 32
 
 

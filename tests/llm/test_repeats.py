@@ -47,7 +47,9 @@ def test_suffixes_are_ranked_as_a_plain_sort_orders_them(spark, depth):
     assert max(Counter(rank >> 32 for rank in ranked).values()) < len(ranked) / 10
 
 
-def test_repeats_around_the_least_length_are_cut_to_the_byte(spark):
+def test_repeats_around_the_least_length_are_cut_to_the_byte(spark, settings):
+    # With one fragment per batch, every fragment ends where its arrays end.
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     draw, length = random.Random(1), 40
     source = prose("source", 400)
 
