@@ -10,18 +10,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.algorithms.groups import spread
 from quakelake.llm import text as T
+from quakelake.llm.linear_scorer import LinearScorer
 from quakelake.llm.sampling import bounded_sample
-from quakelake.scratch import cached, new_folder
+from quakelake.scratch import materialize
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
+# The bins of a text are hashed to so many slots of their own, and each weighs like a common token.
+_BIN_SLOTS, _BIN_VALUE = 1_024, 0.3
+
 # The most frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = (
     *"the of and to a in is that for it was on with as".split(),
@@ -149,11 +151,11 @@ class LabelModel:
 class QualityClassifier:
     """A linear `scorer` on hashed tokens, and the model of the weak `labels` that trained it.
 
-    Both are None after training on no documents; every text then scores 0.5.
+    After training on no documents there are no `labels`, and every text with a word scores 0.5.
     """
 
     labels: LabelModel | None
-    scorer: LogisticRegressionModel | None
+    scorer: LinearScorer
     hash_bits: int
 
     @classmethod
@@ -162,30 +164,26 @@ class QualityClassifier:
         docs: DataFrame,
         labellers: Sequence[Labeller] = PROSE_LABELLERS,
         sample_rows: int = 10_000,
-        hash_bits: int = 15,
+        hash_bits: int = 14,
         seed: int = 0,
     ) -> "QualityClassifier":
-        """Fit the label model to all documents, and the scorer to at most `sample_rows` of them."""
-        docs = docs.select("doc_id", "text")
+        """Fit the label model to all documents, and the scorer to at most `sample_rows` of them.
+
+        Copies of a text count once in that sample.
+        """
+        docs, slots = docs.select("doc_id", "text"), _BIN_SLOTS + (1 << hash_bits)
         combinations = docs.groupBy(votes(labellers)).count().collect()
         if not combinations:
-            return cls(None, None, hash_bits)
+            return cls(None, LinearScorer(np.zeros(slots)), hash_bits)
         labels = LabelModel.fit({tuple(cast): count for cast, count in sorted(combinations)})
 
-        # A document counts as good with the weight of its posterior, and as bad with the rest.
-        good = F.col("good")
-        sample = bounded_sample(docs, sample_rows, seed)
-        sample = sample.withColumn("good", labels.posterior(votes(labellers)))
-        regression = LogisticRegression(
-            weightCol="weight", regParam=1e-4, standardization=False, tol=1e-4
+        sample = spread(bounded_sample(docs, sample_rows, seed).select("text"), "text").distinct()
+        examples = sample.select(
+            F.xxhash64("text").alias("row"),
+            _features(hash_bits).alias("features"),
+            labels.posterior(votes(labellers)).alias("label"),
         )
-        with cached(_with_features(sample, hash_bits).select("features", "good")) as examples:
-            weights = F.posexplode(F.array(1 - good, good)).alias("label", "weight")
-            fitted = regression.fit(examples.select("features", weights))
-        # A fresh model holds on to its session and training rows, and a stored one does not.
-        folder = new_folder(docs.sparkSession, "scorer")
-        fitted.save(folder)
-        return cls(labels, LogisticRegressionModel.load(folder), hash_bits)
+        return cls(labels, LinearScorer.fit(materialize(examples), slots), hash_bits)
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per row: `doc_id`, its `score` from 0 to 1, and whether that is enough to be `kept`.
@@ -193,32 +191,31 @@ class QualityClassifier:
         Every row is scored by its own whole text, so repeated rows agree and ids may be null. A
         text without words, such as a null or empty one, scores 0. A score at the threshold is kept.
         """
-        rows, chance = docs.select("doc_id", "text"), F.lit(0.5)
-        if self.scorer:
-            rows = self.scorer.transform(_with_features(rows, self.hash_bits))
-            chance = vector_to_array(F.col("probability"))[GOOD]
+        chance = self.scorer.probability(_features(self.hash_bits))
         score = F.when(T.text_or_empty().rlike(T.WORD), chance).otherwise(0.0)
-        scored = rows.select("doc_id", score.alias("score"))
+        scored = docs.select("doc_id", score.alias("score"))
         return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def _with_features(rows: DataFrame, hash_bits: int) -> DataFrame:
-    """Add `features`: hashed counts of words and punctuation at unit length, and two hashed bins.
+def _features(hash_bits: int) -> Column:
+    """The hashed words and punctuation of `text`, which share the value 1, and three hashed bins.
 
-    The bins give the text's length and variety, which the scaled counts no longer show.
+    Beside a constant, the bins give the text's length and variety, which the shares do not show.
     """
-    tokens = F.col("tokens")
-    length = F.floor(F.log2(F.size(tokens) + 1))
-    variety = F.floor(10 * _variety(F.col("text"), tokens))
-    bins = F.array(F.format_string("length %s", length), F.format_string("variety %s", variety))
-    rows = rows.withColumn("tokens", T.matches(T.text_or_empty(), r"[^\s\p{Punct}]+|\p{Punct}+"))
-    rows = rows.withColumn("bins", bins)
-    for step in (
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=1 << hash_bits),
-        Normalizer(inputCol="counts", outputCol="scaled"),
-        HashingTF(inputCol="bins", outputCol="flags", numFeatures=1 << 10),
-        VectorAssembler(inputCols=["scaled", "flags"], outputCol="features"),
-    ):
-        rows = step.transform(rows)
-    # The assembler describes every single feature, which would travel with each task.
-    return rows.withMetadata("features", {})
+
+    def hashed(names: Column, first_slot: int, slots: int, value: Column) -> Column:
+        def feature(name: Column) -> Column:
+            slot = first_slot + F.pmod(F.hash(name), F.lit(slots))
+            return F.struct(slot.alias("slot"), value.alias("value"))
+
+        return F.transform(names, feature)
+
+    def of_tokens(tokens: Column) -> Column:
+        length = F.format_string("length %s", F.floor(F.log2(F.size(tokens) + 1)))
+        variety = F.format_string("variety %s", F.floor(10 * _variety(F.col("text"), tokens)))
+        return F.concat(
+            hashed(F.array(F.lit("constant"), length, variety), 0, _BIN_SLOTS, F.lit(_BIN_VALUE)),
+            hashed(tokens, _BIN_SLOTS, 1 << hash_bits, 1 / F.size(tokens)),
+        )
+
+    return T.let(T.matches(T.text_or_empty(), r"[^\s\p{Punct}]+|\p{Punct}+"), of_tokens)

@@ -39,6 +39,9 @@ def test_held_out_labels_are_predicted(spark, sample_dir, classifier):
     scored = classifier.score(tables.documents(spark, sample_dir)).join(labels, "doc_id")
     seen = bag(scored, "quality", "kept")
     assert seen[0, True] <= 0.05 * seen[0, False] and seen[1, False] <= 0.03 * seen[1, True]
+    # A scorer that stopped early would still rank well, but with scores near the prior.
+    means = dict(scored.groupBy("quality").avg("score").collect())
+    assert means[0] < 0.15 and means[1] > 0.95
 
 
 def test_every_odd_row_gets_a_score(spark, classifier):
