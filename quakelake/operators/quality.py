@@ -110,25 +110,18 @@ def audit_values(history: DataFrame) -> DataFrame:
 
 def count_loads(history: DataFrame) -> DataFrame:
     """Per load: its rows, the events and revisions that it was first to bring, and the repeats."""
-    # A window holds one row per load at most.
-    of_revision = Window.partitionBy(*EVENT_KEY, "updated").orderBy("insert_dt")
-    brought = history.groupBy(*EVENT_KEY, "updated", "insert_dt").count()
-    tallies = (
-        brought.withColumn("first_load", F.min("insert_dt").over(of_revision))
-        .groupingSets([["insert_dt"], list(EVENT_KEY)], "insert_dt", *EVENT_KEY)
-        .agg(
-            (F.grouping("insert_dt") == 1).alias("is_event"),
-            F.min("first_load").alias("first_load"),
-            F.sum("count").alias("n"),
-            F.count_if(F.col("first_load") == F.col("insert_dt")).alias("new_revisions"),
-        )
+    # One scan tallies the loads, the events and the revisions, each with its first load.
+    levels = [["insert_dt"], list(EVENT_KEY), [*EVENT_KEY, "updated"]]
+    tallies = history.groupingSets(levels, "insert_dt", *EVENT_KEY, "updated").agg(
+        (F.grouping("insert_dt") == 0).alias("is_load"),
+        (F.grouping("updated") == 0).alias("is_revision"),
+        F.min("insert_dt").alias("first_load"),
+        F.count("*").alias("rows"),
     )
-
-    def of_load(name: str) -> Column:
-        return F.sum(F.when(~F.col("is_event"), F.col(name))).alias(name)
-
-    loads = tallies.groupBy(F.coalesce("insert_dt", "first_load").alias("insert_dt")).agg(
-        of_load("n"), F.count_if("is_event").alias("new_events"), of_load("new_revisions")
+    loads = tallies.groupBy(F.col("first_load").alias("insert_dt")).agg(
+        F.sum(F.when(F.col("is_load"), F.col("rows"))).alias("n"),
+        F.count_if(~F.col("is_load") & ~F.col("is_revision")).alias("new_events"),
+        F.count_if("is_revision").alias("new_revisions"),
     )
     return loads.withColumn("repeats", F.col("n") - F.col("new_revisions"))
 
