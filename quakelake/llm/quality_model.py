@@ -177,7 +177,7 @@ class QualityClassifier:
             return cls(None, LinearScorer(np.zeros(slots)), hash_bits)
         labels = LabelModel.fit({tuple(cast): count for cast, count in sorted(combinations)})
 
-        sample = spread(bounded_sample(docs, sample_rows, seed).select("text"), "text").distinct()
+        sample = spread(bounded_sample(docs, sample_rows, seed).select("text").distinct(), "text")
         examples = sample.select(
             F.xxhash64("text").alias("row"),
             _features(hash_bits).alias("features"),
