@@ -1,6 +1,6 @@
 """Token ids in compressed binary files, in the order of the documents' ids.
 
-A folder holds one `.tok` file per range of ids, and a Parquet `_manifest` of their blocks, which
+A folder holds one `.tok` file per range of ids, and a Parquet `manifest` of their blocks, which
 is written last. A block holds whole documents and can be decoded on its own. Its numbers are
 little-endian:
 
@@ -79,12 +79,12 @@ def write_tokens(
     )
     by_file = [integer_chunks(_PLACE_BITS), integer_chunks(12)]
     placed = with_running_total(materialize(blocks), [], "block", "n_tokens", by_file)
-    placed.withColumnRenamed("before", "start").drop("total").write.parquet(f"{folder}/_manifest")
+    placed.withColumnRenamed("before", "start").drop("total").write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Per `block`: its `file`, `offset`, `n_bytes` and `n_tokens`, and the `start` of its ids."""
-    return spark.read.parquet(f"{folder}/_manifest/*.parquet")
+    return spark.read.parquet(f"{folder}/manifest")
 
 
 def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
