@@ -8,6 +8,9 @@ signatures of one fixed length would miss it. Instead, the items are partitioned
   bottom-k MinHash signatures that are longer than that, so a containing document must have some.
 - A document is searched for in the partitions whose smallest size it could contain. Its signature
   is all its least hashes up to the greatest that those partitions use, and so grows with its size.
+- Shingles that several items share, such as those of a question template, rank after all others
+  and are used only where an item has too few of its own. So a document that has just the template
+  meets none of its items. Copies of an item are searched for once.
 
 Signatures are joined on their values. A pair that lacks no more of the item's signature than the
 item may lack altogether is a candidate, and is verified on the shingles themselves. So no
@@ -40,10 +43,10 @@ def find_contained(
     such an item is found only as a whole document. Null, empty and wordless texts match nothing.
     Repeated rows give their pair once, and a null id is reported as null.
     """
-    verified = _search(docs, items, threshold, width, broadcast_rows)
+    names = materialize(items.select(_item_key().alias("item"), "item_id").distinct())
+    pairs = _search(docs, items, threshold, width, broadcast_rows).join(names, "item")
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
-    pairs = verified.select("doc.doc_id", "item_id", "n_shingles", "n_shared", containment)
-    return pairs.distinct()
+    return pairs.select("doc.doc_id", "item_id", "n_shingles", "n_shared", containment).distinct()
 
 
 def drop_contaminated(
@@ -68,38 +71,40 @@ def _search(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     docs = docs.select("doc_id", "text")
-    index = materialize(_sign_items(items, threshold, width))
-    candidates = _candidates(docs, index, threshold, width, broadcast_rows)
+    index = _sign_items(items, threshold, width, broadcast_rows)
+    candidates = materialize(_candidates(docs, index, threshold, width, broadcast_rows))
+    compared = _count_shared(docs, index, candidates, width, broadcast_rows)
+    return materialize(compared.where(F.col("n_shared") >= _needed(F.col("n_shingles"), threshold)))
 
-    wanted = index.select("item", "item_id", "shingles", "n_shingles")
-    n_shared = F.size(F.array_intersect(T.shingles(_words(), width), "shingles"))
-    compared = (
-        docs.select(_document_key().alias("doc"), "text")
-        .join(lookup_table(candidates, broadcast_rows), "doc")
-        .join(wanted, "item")
-        .select("doc", "item_id", "n_shingles", n_shared.alias("n_shared"))
-    )
-    return materialize(compared).where(F.col("n_shared") >= _needed(F.col("n_shingles"), threshold))
 
+def _sign_items(items: DataFrame, threshold: float, width: int, broadcast_rows: int) -> DataFrame:
+    """Each distinct text as an `item`, with its `shingles`, size `partition` and `signature`."""
+    shingles = F.array_distinct(T.shingles(_words(), width)).alias("shingles")
+    texts = items.select("text").distinct()
+    texts = texts.select(_item_key().alias("item"), shingles, _hashes(width).alias("hashes"))
+    texts = materialize(texts.withColumn("n_shingles", F.size("shingles")))
 
-def _sign_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The distinct items, with their `shingles`, their size `partition` and their `signature`."""
     size = F.col("n_shingles")
     # Partition p holds the sizes above 2 ** (p - 1), up to 2 ** p.
     partition = F.when(size > 1, F.length(F.bin(size - 1))).otherwise(0)
-    largest = F.pow(2, F.col("partition"))
+    largest = F.pow(2, partition)
     length = (largest - _needed(largest, threshold) + _LEAST_HITS).cast("int")
-    return (
-        items.select("item_id", "text")
-        .distinct()
-        .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("shingles", F.array_distinct(T.shingles(_words(), width)))
-        .withColumn("n_shingles", F.size("shingles"))
-        .where(size > 0)
-        .withColumn("partition", partition)
-        .withColumn("signature", F.slice(F.sort_array(F.array_distinct(_hashes(width))), 1, length))
-        .drop("text")
+    signature = F.filter(
+        F.slice("ranked", 1, length),
+        lambda entry, at: (entry.owners == 1) | (at <= size - _needed(size, threshold)),
     )
+    signed = texts.join(_rank_hashes(texts, broadcast_rows), "item")
+    signed = signed.withColumns({"partition": partition, "signature": signature["hash"]})
+    return materialize(signed.drop("hashes", "ranked"))
+
+
+def _rank_hashes(texts: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Per `item`, its distinct hashes `ranked` by their number of `owners` and then by value."""
+    hashes = texts.select("item", F.explode(F.array_distinct("hashes")).alias("hash"))
+    shared = lookup_table(hashes.groupBy("hash").count().where(F.col("count") > 1), broadcast_rows)
+    entry = F.struct(F.coalesce("count", F.lit(1)).alias("owners"), "hash")
+    by_item = hashes.join(shared, "hash", "left").groupBy("item")
+    return by_item.agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
 
 
 def _candidates(
@@ -127,6 +132,33 @@ def _candidates(
     return hits.where(F.col("count") >= F.col("least_hits")).select("doc", "item")
 
 
+def _count_shared(
+    docs: DataFrame, index: DataFrame, candidates: DataFrame, width: int, broadcast_rows: int
+) -> DataFrame:
+    """Per candidate `doc` and `item`: the item's `n_shingles`, and the `n_shared` of them.
+
+    A document is cut into shingles once, however many items it may contain, and only those that
+    hash like a shingle of some item are shuffled.
+    """
+    wanted = index.select("item", "n_shingles", F.explode("shingles").alias("shingle"))
+    known = wanted.select(F.xxhash64("shingle").alias("hash")).distinct()
+    suspects = lookup_table(candidates.select("doc").distinct(), broadcast_rows)
+    held = (
+        docs.select(_document_key().alias("doc"), "text")
+        .join(suspects, "doc", "left_semi")
+        .select("doc", F.explode(T.shingles(_words(), width)).alias("shingle"))
+        .withColumn("hash", F.xxhash64("shingle"))
+        .join(lookup_table(known, broadcast_rows), "hash", "left_semi")
+        .distinct()
+    )
+    shared = candidates.join(wanted, "item").join(held, ["doc", "shingle"], "left_semi")
+    return shared.groupBy("doc", "item", "n_shingles").agg(F.count("*").alias("n_shared"))
+
+
+def _item_key() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _document_key() -> Column:
     """Tells rows apart that have the same id, or none, but different texts."""
     return F.struct("doc_id", F.xxhash64("text").alias("version"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from quakelake.llm import decontamination
 from quakelake.llm.decontamination import drop_contaminated, find_contained
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, items, kept_rows, prose
 
@@ -43,6 +44,27 @@ def test_the_search_misses_nothing_and_adds_nothing(spark, percent, broadcast_ro
     assert bag(found) == Counter(expected)
 
 
+def test_a_template_that_all_items_share_is_in_no_signature(spark):
+    template = prose("template", 40)
+    tests = items(spark, [(n, f"{template} {prose(f'question {n}', 12)}") for n in range(50)])
+    index = decontamination._sign_items(tests, threshold=0.8, width=5, broadcast_rows=0)
+    postings = Counter(value for row in index.collect() for value in row.signature)
+    assert set(postings.values()) == {1}
+
+    rows = [(n, f"{prose(n)} {template} {prose(f'question {n}', 12)}") for n in range(45, 90)]
+    found = find_contained(documents(spark, rows), tests)
+    assert bag(found, "doc_id", "item_id") == Counter((n, n) for n in range(45, 50))
+
+
+def test_items_that_are_mostly_template_or_copies_are_all_found(spark):
+    template, question = prose("template", 40), prose("question", 20)
+    tests = [(n, f"{template} {prose(f'ending {n}', n)}") for n in range(1, 13)]
+    tests += [(n, question) for n in (20, 21, 22)]
+    docs = documents(spark, [(1, f"{prose(1)} {template} {prose(2)} {question}")])
+    found = find_contained(docs, items(spark, tests))
+    assert bag(found, "item_id") == Counter((n,) for n in [*range(1, 10), 20, 21, 22])
+
+
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark):
     docs, leaked = documents(spark, ODD_ROWS), [prose(seed) for seed in ("unnamed", "one of two")]
     tests = items(spark, [(1, text[:150]) for text in leaked])
