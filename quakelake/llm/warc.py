@@ -1,7 +1,7 @@
 """Web archives in the WARC format, compressed with Zstandard: one frame per record.
 
-A task writes or reads one archive at a time and streams it, so archives may be of any size. They
-may lie on any file system that both Spark and PyArrow reach.
+Archives are streamed, and a large one is read by many tasks, so they may be of any size. They may
+lie on any file system that both Spark and PyArrow reach.
 """
 
 import base64
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quakelake.llm import text as T
 from quakelake.llm.workers import open_file, publishing, ship_package, unused_folder
 from quakelake.llm.zstd_frames import read_frames, write_frames
-from quakelake.scratch import lookup_table, materialize
+from quakelake.scratch import lookup_table, materialize, materialize_measured
 
 SUFFIX = ".warc.zst"
 
@@ -91,9 +91,13 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, most_record_bytes: int = 1 << 30
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    most_record_bytes: int = 1 << 30,
+    split_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """One row per record of the archives at or below `path`.
+    """One row per record of the archives at or below `path`, read in ranges of `split_bytes`.
 
     The columns are `archive`, `offset`, `record_type`, `url`, `headers` with names in lower case,
     `http_head`, `payload`, `payload_bytes`, `payload_digest` (SHA-1 in hex) and `error`. A revisit
@@ -106,8 +110,18 @@ def read_archives(
     ship_package(spark)
     reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     files = reader.load(path, "binaryFile")
-    read = partial(_read_archives, strict=strict, most_bytes=most_record_bytes)
-    return files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    ranges = (
+        files.where(F.col("length") > 0)
+        .select(F.col("_metadata.file_path").alias("uri"), "length")
+        .withColumn("start", F.explode(starts))
+        .select("uri", "start", F.least(F.col("start") + split_bytes, "length").alias("stop"))
+    )
+    ranges, total = materialize_measured(ranges, bytes=F.sum(F.col("stop") - F.col("start")))
+    tasks = max(spark.sparkContext.defaultParallelism, (total["bytes"] or 0) // split_bytes)
+    read = partial(_read_ranges, strict=strict, most_bytes=most_record_bytes)
+    dealt = ranges.repartitionByRange(tasks, "uri", "start")
+    return dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _record(captured_at: dt.datetime) -> Column:
@@ -160,13 +174,14 @@ def _write_archive(
     yield pa.record_batch({"archive": [name], "records": [count]})
 
 
-def _read_archives(
+def _read_ranges(
     batches: Iterator[pa.RecordBatch], strict: bool, most_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for uri in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+    for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+        uri = piece["uri"]
         with io.BufferedReader(open_file(uri), 1 << 20) as file:
-            for frame in read_frames(file, most_bytes):
+            for frame in read_frames(file, most_bytes, piece["start"], piece["stop"]):
                 try:
                     row = {"error": frame.error} if frame.error else _parse(frame.content)
                 except ValueError as error:

@@ -22,6 +22,11 @@ _TRAINING_BYTES = 1 << 20
 # A frame is fed to the decoder in pieces of this size, which bounds what one piece expands to.
 _PIECE_BYTES = 4 << 10
 
+# From the format: the most bytes of a frame's header, those of a block's header and of a checksum,
+# and the type of block that stores a single byte.
+_FRAME_HEADER_BYTES, _BLOCK_HEADER_BYTES, _CHECKSUM_BYTES = 18, 3, 4
+_RUN_BLOCK = 1
+
 
 @dataclass(frozen=True)
 class Frame:
@@ -49,25 +54,38 @@ def write_frames(file: BinaryIO, contents: Iterable[bytes], level: int) -> int:
     return count
 
 
-def read_frames(file: BinaryIO, most_bytes: int) -> Iterator[Frame]:
+def read_frames(
+    file: BinaryIO, most_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Frame]:
     """Decode a seekable file frame by frame. After a damaged frame, go on with the next whole one.
 
     The dictionary may be absent, plain or compressed. Other skippable frames are passed over. A
     frame that expands to more than `most_bytes` counts as damaged.
+
+    `start` and `stop` may be any offsets. Both move on to a border between frames by one rule, so
+    ranges that adjoin give every frame once.
     """
     size = file.seek(0, 2)
-    decoder, offset = zstandard.ZstdDecompressor(), 0
-    while offset < size:
-        file.seek(offset)
-        magic, length = _SKIPPABLE_HEADER.unpack(file.read(8).ljust(8, b"\xff"))
+    offset = _next_border(file, start, size)
+    stop = size if stop is None else _next_border(file, stop, size)
+    try:
+        decoder = _decoder(file, most_bytes)
+    except zstandard.ZstdError as error:
+        decoder = zstandard.ZstdDecompressor()
+        if offset == 0:
+            yield Frame(offset, error=str(error))
+            offset = _next_frame(file, _SKIPPABLE_HEADER.size + 1, size)
+    while offset < stop:
+        magic, length = _skippable_header(file, offset)
         try:
-            if magic not in SKIPPABLE_MAGICS:
+            if magic in SKIPPABLE_MAGICS:
+                content, end = None, offset + _SKIPPABLE_HEADER.size + length
+            else:
                 content, end = _decode(file, offset, decoder, most_bytes)
+            if end > stop:
+                raise zstandard.ZstdError(f"the frame does not end by byte {stop}")
+            if content is not None:
                 yield Frame(offset, content)
-            elif (end := offset + _SKIPPABLE_HEADER.size + length) > size:
-                raise zstandard.ZstdError("the file ends within a skippable frame")
-            elif offset == 0 and magic == DICTIONARY_MAGIC:
-                decoder = _dictionary_decoder(file, length, most_bytes)
             offset = end
         except zstandard.ZstdError as error:
             yield Frame(offset, error=str(error))
@@ -83,7 +101,18 @@ def _train(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict |
         return None
 
 
-def _dictionary_decoder(file: BinaryIO, length: int, most_bytes: int) -> zstandard.ZstdDecompressor:
+def _skippable_header(file: BinaryIO, offset: int) -> tuple[int, int]:
+    """The magic number at `offset`, and the length that follows if the frame is skippable."""
+    file.seek(offset)
+    size = _SKIPPABLE_HEADER.size
+    return _SKIPPABLE_HEADER.unpack(file.read(size).ljust(size, b"\xff"))
+
+
+def _decoder(file: BinaryIO, most_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary that the file starts with, if any."""
+    magic, length = _skippable_header(file, 0)
+    if magic != DICTIONARY_MAGIC:
+        return zstandard.ZstdDecompressor()
     if length > most_bytes:
         raise zstandard.ZstdError(f"the dictionary has more than {most_bytes} bytes")
     dictionary = file.read(length)
@@ -118,3 +147,43 @@ def _next_frame(file: BinaryIO, start: int, size: int) -> int:
         if found >= 0:
             return offset + found
     return size
+
+
+def _next_border(file: BinaryIO, start: int, size: int) -> int:
+    """The first offset from `start` at which an unbroken run of frames begins, or the file's size.
+
+    Content can look like frames, as when an archive holds another. But the header of a block then
+    breaks the run, so it must be longer than any block, or else reach the end of the file.
+    """
+    if start == 0:
+        return 0
+    while (start := _next_frame(file, start, size)) < size:
+        at = start
+        while (end := _frame_end(file, at, size)) is not None and end <= size:
+            if end == size or at - start > zstandard.BLOCKSIZE_MAX:
+                return start
+            at = end
+        start += 1
+    return size
+
+
+def _frame_end(file: BinaryIO, offset: int, size: int) -> int | None:
+    """Where the frame at `offset` ends, by its headers alone. None if there is no such frame."""
+    magic, length = _skippable_header(file, offset)
+    if magic in SKIPPABLE_MAGICS:
+        return offset + _SKIPPABLE_HEADER.size + length
+    file.seek(offset)
+    header = file.read(_FRAME_HEADER_BYTES)
+    try:
+        has_checksum = zstandard.get_frame_parameters(header).has_checksum
+    except zstandard.ZstdError:
+        return None
+    offset += zstandard.frame_header_size(header)
+    while offset < size:
+        file.seek(offset)
+        fields = int.from_bytes(file.read(_BLOCK_HEADER_BYTES), "little")
+        is_last, kind, length = fields & 1, fields >> 1 & 3, fields >> 3
+        offset += _BLOCK_HEADER_BYTES + (1 if kind == _RUN_BLOCK else length)
+        if is_last:
+            return offset + _CHECKSUM_BYTES * has_checksum
+    return None

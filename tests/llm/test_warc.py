@@ -4,12 +4,14 @@ import base64
 import datetime as dt
 import hashlib
 import io
+import random
 import struct
 from collections import Counter
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from quakelake.llm import queries
 from quakelake.llm.warc import read_archives, write_archives
@@ -112,6 +114,41 @@ def test_every_fault_is_reported_and_the_records_around_it_are_read(spark, tmp_p
         read_archives(spark, str(tmp_path)).collect()
 
 
+def archive_with_archives_in_it() -> tuple[bytes, list[bytes]]:
+    """An archive and its records, some of which hold frames that are stored just as they are."""
+    draw, file = random.Random(0), io.BytesIO()
+    contents = [record(draw.randbytes(draw.randrange(4_000))) for _ in range(400)]
+    for at, count in ((50, 150), (200, 5), (399, 20)):
+        contents[at] = record(b"".join(map(zstandard.compress, contents[:count])))
+    contents[300] = record(bytes(500_000))
+    write_frames(file, contents, level=3)
+    return file.getvalue(), contents
+
+
+@pytest.mark.parametrize("damaged_at", [None, 100, 700_000])
+@pytest.mark.parametrize("step", [30_011, 400_000])
+def test_adjoining_ranges_give_what_the_whole_file_gives(step, damaged_at):
+    data, contents = archive_with_archives_in_it()
+    if damaged_at:
+        data = data[:damaged_at] + bytes(5_000) + data[damaged_at + 5_000 :]
+    file = io.BytesIO(data)
+    whole = list(read_frames(file, 1 << 20))
+    ranges = [read_frames(file, 1 << 20, at, at + step) for at in range(0, len(data), step)]
+    assert [frame for frames in ranges for frame in frames] == whole
+    assert ([frame.content for frame in whole] == contents) == (damaged_at is None)
+
+
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    data, contents = archive_with_archives_in_it()
+    (tmp_path / "large.warc.zst").write_bytes(data)
+    (tmp_path / "empty.warc.zst").touch()
+    read = read_archives(spark, str(tmp_path), split_bytes=100_000)
+    by_task = bag(read.withColumn("task", F.spark_partition_id()), "task")
+    assert by_task.total() == len(contents) and max(by_task.values()) < len(contents) / 3
+    columns = ("offset", "payload_digest")
+    assert bag(read, *columns) == bag(read_archives(spark, str(tmp_path)), *columns)
+
+
 def test_the_query_returns_what_its_statement_says(spark, sample_dir, tmp_path):
     sample = spark.read.parquet(f"{sample_dir}/pages.parquet")
     mirrored = sample.withColumn("page_id", -1 - sample.page_id)
