@@ -25,8 +25,10 @@ from quakelake.scratch import materialize, materialize_measured
 # What follows the end of a string. It sorts first, and must not be among the symbols.
 END = -(2**63)
 
-# The merge has so many buckets per shuffle partition, and draws so many suffixes per bucket.
+# The merge has so many buckets per shuffle partition, or more if they would hold too many suffixes.
 _BUCKETS_PER_PARTITION = 12
+_BUCKET_SUFFIXES = 500_000
+# So many suffixes are drawn per bucket to find its bounds.
 _DRAWS_PER_BUCKET = 32
 
 
@@ -138,7 +140,8 @@ def _merge(
     The buckets are bounded by drawn suffixes of class 1, with which every class can be compared.
     """
     spark = suffixes.sparkSession
-    buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(_BUCKETS_PER_PARTITION * partitions, count // _BUCKET_SUFFIXES)
     every = max(1, count // (3 * buckets * _DRAWS_PER_BUCKET))
     lot = F.xxhash64("string", "position")
     keys = [F.col("prefix")[0], F.col("rank_0"), F.col("rank_1"), lot]
