@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quakelake.llm import queries
+from quakelake.llm import queries, suffix_array
 from quakelake.llm.repeats import remove_repeats
 from quakelake.llm.suffix_array import suffix_ranks
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose
@@ -47,6 +47,22 @@ def test_suffixes_are_ranked_as_a_plain_sort_orders_them(spark, depth):
     assert max(Counter(rank >> 32 for rank in ranked).values()) < len(ranked) / 10
 
 
+def test_buckets_stay_small_however_few_partitions_are_set(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(suffix_array, "_BUCKET_SUFFIXES", 300)
+    draw = random.Random(2)
+    strings = [draw.choices(range(5), k=30) for _ in range(600)] + [[3] * 30] * 300
+    table = spark.createDataFrame(pa.table({"string": range(len(strings)), "symbols": strings}))
+    ranked = {
+        rank: strings[row.string][at : at + 3]
+        for row in suffix_ranks(table, depth=3).collect()
+        for at, rank in enumerate(row.ranks)
+    }
+    suffixes = [symbols[at : at + 3] for symbols in strings for at in range(len(symbols))]
+    assert [ranked[rank] for rank in sorted(ranked)] == sorted(suffixes)
+    assert max(Counter(rank >> 32 for rank in ranked).values()) < 3 * 300
+
+
 def test_repeats_around_the_least_length_are_cut_to_the_byte(spark, settings):
     # With one fragment per batch, every fragment ends where its arrays end.
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
