@@ -4,15 +4,17 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from quakelake.scratch import materialize_measured
+from quakelake.scratch import lookup_table, materialize_measured
 
 # The number of parts into which the rows of one group are split.
 SALTS = 4_096
 # The pairs that one slice of a join may form.
 SLICE_PAIRS = 1_000_000
+# The rows of either side that one block of a cogroup holds.
+BLOCK_ROWS = 32_768
 
 
 def pick_last(
@@ -97,6 +99,28 @@ def join_in_slices(
     return spread(left, key, "_slice").join(right.hint("merge"), [key, "_slice"]).drop("_slice")
 
 
+def cogroup_in_blocks(
+    left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
+) -> PandasCogroupedOps:
+    """Cogroup on a key that may have many rows on both sides. Each side is read twice.
+
+    A block has up to about `block_rows` rows of either side, and two rows with the same key meet in
+    exactly one block. Keys that only one side has are left out.
+    """
+    names = ("_left", "_right")
+    sides = left.select(key, F.lit("_left").alias("side")).union(right.select(key, F.lit("_right")))
+    needed = [F.ceil(F.count_if(F.col("side") == name) / block_rows).alias(name) for name in names]
+    parts = lookup_table(sides.groupBy(key).agg(*needed).where(F.least(*names) > 0))
+
+    def blocks(rows: DataFrame, own: str, other: str):
+        one = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        dealt = rows.join(parts, key).withColumn(own, one).withColumn(other, every)
+        return dealt.groupBy(key, *names)
+
+    return blocks(left, "_left", "_right").cogroup(blocks(right, "_right", "_left"))
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition that two aliased DataFrames agree in `keys`, null matching null."""
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

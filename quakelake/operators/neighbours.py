@@ -4,18 +4,21 @@ All answers are exact. They come from `algorithms.cells`, so that a dense swarm
 summaries of its cells and not by comparing its events with each other.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.algorithms import cells
 from quakelake.algorithms.cells import Effort, Grid, lag
-from quakelake.algorithms.groups import with_group_totals
+from quakelake.algorithms.groups import BLOCK_ROWS, cogroup_in_blocks
 from quakelake.functions import geo
 from quakelake.functions.events import MAG_RANGE, STRONG_MAG, is_earthquake, list_entries
 from quakelake.functions.geo import XYZ
 from quakelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_WEEK, text_seconds
-from quakelake.schema import EVENT_KEY
-from quakelake.scratch import materialize
+from quakelake.schema import EVENT_KEY, struct_of
+from quakelake.scratch import lookup_table, materialize
 
 SPACE_TIME = (*XYZ, "t")
 
@@ -28,6 +31,13 @@ _TIE_KM = 1e-9
 # Counting a point is cheap, so cells can stay large. Keeping the best of some points is not.
 _COUNTING = Effort(cell_points=1_024, comparisons=50_000_000)
 _CHOOSING = Effort(cell_points=32, comparisons=1_000_000)
+# A sweep forms no rows for its pairs and skips most of them, so it needs the fewest cuts.
+_SWEEPING = Effort(cell_points=BLOCK_ROWS, comparisons=10_000_000_000)
+
+# The pairs that a sweep tests at once.
+_STEP_PAIRS = 16_384
+# The most main shocks, one per cell, that are sent to every executor.
+_BROADCAST_MAINS = 100_000
 
 
 def in_space_time(events: DataFrame, *keep: Column | str) -> DataFrame:
@@ -207,14 +217,15 @@ def window_days(mag: Column) -> Column:
     return F.pow(F.lit(10.0), exponent)
 
 
-def decluster(events: DataFrame, *keep: str, effort: Effort = Effort()) -> DataFrame:
+def decluster(events: DataFrame, *keep: str, effort: Effort = _SWEEPING) -> DataFrame:
     """Mark each earthquake as `independent`, or name the main shock whose window covers it.
 
     An earthquake covers the smaller ones in its window. Of several that do, the main shock is the
     strongest, then the earliest. The columns `keep` are passed through.
     """
     used = events.where(is_earthquake() & F.col("mag").between(DECLUSTER_FROM_MAG, MAG_RANGE[1]))
-    grid = Grid(t=64 * SECONDS_PER_DAY, **dict.fromkeys(XYZ, 128.0))
+    # Cells are much larger than most windows, so that a main shock is copied to only a few.
+    grid = Grid(t=256 * SECONDS_PER_DAY, **dict.fromkeys(XYZ, 512.0))
     size = F.col("mag").cast("double").alias("size")
     points = materialize(in_space_time(used, size, *keep).withColumn("cell", grid.cell()))
     mains = points.select(
@@ -229,15 +240,13 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = Effort()) -> DataF
     def sift(pairs: DataFrame) -> DataFrame:
         first, last = lag("t_lo"), lag("t_hi")
         overlaps = (last >= 0) & (first <= lasts) & (cells.to_nearest_side() <= reach)
-        encloses = (first >= 0) & (last <= lasts) & (cells.to_farthest_corner() <= reach)
+        surrounds = cells.to_farthest_corner() <= reach
+        encloses = (first >= 0) & (last <= lasts) & surrounds
         possible = pairs.where(overlaps & (F.col("least_size") < F.col("probe_size")))
         # A window that encloses a cell covers all there that a lesser main shock could cover.
-        rivals = with_group_totals(
-            possible.withColumn("whole", encloses),
-            ["cell"],
-            spread_by=["main"],
-            best=(F.min, F.when(F.col("whole"), F.col("main"))),
-        )
+        best = possible.where(encloses).groupBy("cell").agg(F.min("main").alias("best"))
+        judged = possible.withColumns({"whole": encloses, "by_time": surrounds})
+        rivals = judged.join(lookup_table(best, _BROADCAST_MAINS), "cell", "left")
         return rivals.where(F.col("best").isNull() | (F.col("main") <= F.col("best"))).drop("best")
 
     found = cells.search(
@@ -248,13 +257,7 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = Effort()) -> DataF
         effort,
         [F.min("size").alias("least_size")],
     )
-    covered = (
-        found.candidates(including_whole=True)
-        .where((F.col("size") < F.col("probe_size")) & lag("t").between(0, lasts))
-        .where(cells.to_point() <= reach)
-        .groupBy(*EVENT_KEY)
-        .agg(F.min("main").alias("main"))
-    )
+    covered = _sweep_windows(found).groupBy(*EVENT_KEY).agg(F.min("main").alias("main"))
     return points.join(covered, list(EVENT_KEY), "left").select(
         *EVENT_KEY,
         F.col("main").isNull().alias("independent"),
@@ -262,3 +265,40 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = Effort()) -> DataF
         F.col("main.code").alias("main_code"),
         *keep,
     )
+
+
+def _sweep_windows(found: cells.Found) -> DataFrame:
+    """The covered earthquakes of each block of a cell, with their best `main` shock in that block.
+
+    The main shocks take their turns from the best one down. An earthquake drops out once it is
+    covered or no stronger shock is left, so few of the pairs in a dense cell are ever tested.
+    """
+
+    # An inner function travels by value, so the executors need not have this package.
+    def sweep(mains, quakes):
+        ranks = pa.Table.from_struct_array(mains["main"])
+        order = [(name, "ascending") for name in ranks.column_names]
+        mains = mains.take(pc.sort_indices(ranks, order, null_placement="at_start"))
+        main = {name: mains[f"probe_{name}"].to_numpy() for name in measures}
+        quake = {name: quakes[name].to_numpy() for name in measures}
+        reach, lasts = mains["reach"].to_numpy(), mains["lasts"].to_numpy()
+        best, waiting, start = np.full(len(quakes), -1), np.arange(len(quakes)), 0
+        while start < len(mains) and len(waiting):
+            turn = slice(start, start + _STEP_PAIRS // len(waiting) + 1)
+            apart = {name: quake[name][waiting] - main[name][turn, None] for name in measures}
+            in_reach = np.sqrt(sum(apart[axis] ** 2 for axis in XYZ)) <= reach[turn, None]
+            in_time = (apart["t"] >= 0) & (apart["t"] <= lasts[turn, None])
+            is_smaller = apart["size"] < 0
+            covers = is_smaller & in_reach & in_time
+            is_covered = covers.any(axis=0)
+            best[waiting[is_covered]] = start + covers[:, is_covered].argmax(axis=0)
+            waiting, start = waiting[is_smaller[-1] & ~is_covered], turn.stop
+        covered = quakes.select(EVENT_KEY).filter(best >= 0)
+        return covered.append_column("main", mains["main"].take(best[best >= 0]))
+
+    measures = ("size", *SPACE_TIME)
+    probed = [f"probe_{name}" for name in measures]
+    windows = found.cells.select("cell", "main", "reach", "lasts", *probed)
+    members = found.members.select("cell", *EVENT_KEY, *measures)
+    schema = struct_of(members.select(*EVENT_KEY).schema, main=windows.schema["main"].dataType)
+    return cogroup_in_blocks(windows, members, "cell").applyInArrow(sweep, schema)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,6 +46,21 @@ def event(code, *, at=0, lat=10.0, lon=20.0, depth=5.0, **values) -> dict:
     return defaults | values
 
 
+def busy_region(earthquakes: int) -> list[dict]:
+    """Flat events of 100 days, so close together that each lies in many aftershock windows."""
+    draw = random.Random(6)
+    return [
+        event(
+            code,
+            at=draw.randrange(100 * 24) * HOUR,
+            lat=draw.gauss(10, 0.5),
+            lon=draw.gauss(20, 0.5),
+            mag=round(4 + draw.expovariate(2.3), 1),
+        )
+        for code in range(earthquakes)
+    ]
+
+
 def feature(code, *, coordinates=(20.0, 10.0, 5.0), **properties) -> dict:
     """A GeoJSON feature."""
     defaults = {
@@ -126,6 +142,11 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def stored_rows(folder) -> int:
+    """The rows in all Parquet files that Spark wrote below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))
+
+
 def km(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> float:
     """The great-circle distance between two positions."""
     a, b, east = map(math.radians, (lat_a, lat_b, lon_b - lon_a))

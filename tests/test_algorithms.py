@@ -5,12 +5,13 @@ import statistics
 from collections import Counter, defaultdict
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quakelake.algorithms.cells import Effort, Found
 from quakelake.algorithms.graphs import connected_components, trace_roots
-from quakelake.algorithms.groups import join_in_slices
+from quakelake.algorithms.groups import cogroup_in_blocks, join_in_slices
 from quakelake.algorithms.ordering import (
     descending_ranks,
     float_chunks,
@@ -20,7 +21,17 @@ from quakelake.algorithms.ordering import (
 )
 from quakelake.operators import chains, neighbours, sequences
 from quakelake.plans import clusters, spatial
-from tests.builders import DAY, HOUR, event, events_frame, rows_of, write_tables
+from quakelake.scratch import reusing
+from tests.builders import (
+    DAY,
+    HOUR,
+    busy_region,
+    event,
+    events_frame,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 from tests.compare import assert_matches_sql
 
 THOROUGH = Effort(cell_points=4, comparisons=0)
@@ -150,6 +161,29 @@ def test_a_compact_swarm_is_counted_by_cutting_only_time(spark, comparisons):
     assert comparisons[0] < 100 * 3 * 64
 
 
+def test_declustering_a_busy_region_stores_a_few_rows_per_earthquake(spark, tmp_path):
+    rows = busy_region(6_000)
+    data_dir = write_tables(tmp_path / "tables", quake_history=rows)
+    with reusing(str(tmp_path / "scratch")):
+        declustered = neighbours.decluster(events_frame(spark, rows))
+    assert_matches_sql(declustered, spatial.DECLUSTER_CATALOG_SQL, data_dir)
+    assert stored_rows(tmp_path / "scratch") < 5 * len(rows)
+
+
+def test_the_pairs_of_a_hot_key_meet_once_in_blocks_of_bounded_size(spark):
+    def side(name, first):
+        return spark.range(first, 210).select(F.least("id", F.lit(10)), "id").toDF("key", name)
+
+    def pair_up(left, right):
+        pairs = left.select(["key", "a"]).join(right.select(["key", "b"]), "key")
+        return pairs.append_column("size", pa.repeat(max(len(left), len(right)), len(pairs)))
+
+    blocks = cogroup_in_blocks(side("a", 0), side("b", 5), "key", block_rows=40)
+    pairs = blocks.applyInArrow(pair_up, "key long, a long, b long, size long").collect()
+    assert len(pairs) == len({(pair.a, pair.b) for pair in pairs}) == 200**2 + 5
+    assert max(pair.size for pair in pairs) < 60
+
+
 def test_a_join_spreads_the_pairs_of_a_hot_key_over_all_tasks(spark):
     def side(name):
         return spark.range(600).select(F.least("id", F.lit(10)), "id").toDF("key", name)
