@@ -25,7 +25,19 @@ from quakelake.models.additive_rates import fit_additive_rates
 from quakelake.models.period import Stretch, observation_period
 from quakelake.plans import clusters, learned, sql
 from quakelake.plans.common import events as current_events
-from tests.builders import DAY, HOUR, START, event, events_frame, km, rows_of, write_tables
+from quakelake.scratch import reusing
+from tests.builders import (
+    DAY,
+    HOUR,
+    START,
+    busy_region,
+    event,
+    events_frame,
+    km,
+    rows_of,
+    stored_rows,
+    write_tables,
+)
 from tests.compare import run_sql
 
 
@@ -286,3 +298,12 @@ def test_the_rate_map_widens_its_kernel_where_later_events_lie_further_off(spark
         if not 235 < day < 245
     ]
     assert rate_map.fit_rate_map(events_frame(spark, rows)).smoothing.bandwidth_km >= 100
+
+
+def test_the_rate_map_stores_no_more_per_earthquake_in_a_denser_catalog(spark, tmp_path):
+    def stored_per_earthquake(earthquakes):
+        with reusing(folder := str(tmp_path / str(earthquakes))):
+            rate_map.fit_rate_map(events_frame(spark, busy_region(earthquakes)))
+        return stored_rows(folder) / earthquakes
+
+    assert stored_per_earthquake(6_000) < 1.1 * stored_per_earthquake(600)
