@@ -6,43 +6,57 @@ As everywhere in Spark, files whose names begin with `_` or `.` are taken for ma
 """
 
 import datetime as dt
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from quakelake.schema import struct_of
+from quakelake.scratch import materialize_measured
 from quakelake.sources.files import exists, full_uri, list_names, no_rows
 from quakelake.sources.landing import RUN_SCHEMA, Run
 
 _DOCUMENT_SCHEMA = struct_of(
     RUN_SCHEMA, request_id=LongType(), url=StringType(), document=StringType()
 )
+_BUNDLE_SCHEMA = struct_of(folder=StringType(), bundle=LongType(), names=ArrayType(StringType()))
 # The folder of a feed without a name.
 _UNNAMED = "%"
+# The files and folders that Spark's readers skip: markers, and copies that are under way.
+_MARKER = re.compile(r"(\A|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|\Z)")
+# The characters that Spark percent-encodes in the address of a file.
+_NOT_IN_URI = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
+
+# Files are read in bundles of this cost. A file costs its size, and some more for opening it.
+_BUNDLE_BYTES, _OPENING_BYTES = 1 << 20, 2 << 10
+# The most bundles that one task reads.
+_TASK_BUNDLES = 32
 
 
 def read_document_files(spark: SparkSession, *folders: str) -> DataFrame:
     """The `path` and `document` of every file below the folders, on one line or pretty-printed.
 
     An empty file gives an empty document, and one that is not UTF-8 a null one.
-    """
-
-    def plain(uri: str) -> Column:
-        return F.regexp_replace(uri, ":///", ":/").alias("path")
 
-    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    The executors list and read the files, through PyArrow. Spark's own reader keeps a list of all
+    files on the submitting machine and starts a task for every few dozen, however small they are.
+    It serves only the locations that PyArrow cannot open.
+    """
+    uris = sorted({full_uri(spark, folder).rstrip("/") for folder in folders})
+    if all(map(_opens_as_folder, uris)):
+        files = _read_bundles(_list_bundles(spark, uris))
+    else:
+        files = _read_through_hadoop(spark, folders)
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    documents = files.select(plain("_metadata.file_path"), text.alias("document"))
-    # Spark lists empty files, but gives them no row.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(plain("uri")).join(documents, "path", "left_anti")
-    return documents.union(empty.withColumn("document", F.lit("")))
+    return files.select("path", text.alias("document"))
 
 
 class DocumentArchive:
@@ -110,3 +124,72 @@ def _feed_folder(feed: str) -> str:
     """The feed's name, percent-encoded where it would not make a visible folder."""
     name = quote(feed, safe="") or _UNNAMED
     return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "_." else name
+
+
+def _opens_as_folder(uri: str) -> bool:
+    """Whether PyArrow knows the file system, may read it, and finds a folder at the address."""
+    try:
+        file_system, folder = FileSystem.from_uri(uri)
+        return file_system.get_file_info(folder).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _list_bundles(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The `names` of the files below each `folder`, in bundles of about equal cost.
+
+    Each partition gets consecutive bundles, so that what a task writes goes to only a few runs.
+    """
+
+    def list_files(batches):
+        for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
+            file_system, folder = FileSystem.from_uri(uri)
+            bundles, cost = defaultdict(list), 0
+            for file in file_system.get_file_info(FileSelector(folder, recursive=True)):
+                name = file.path.removeprefix(folder).lstrip("/")
+                if file.is_file and not _MARKER.search(name):
+                    bundles[cost // _BUNDLE_BYTES].append(name)
+                    cost += file.size + _OPENING_BYTES
+            # A large file is followed by empty bundles, which stand for the rest of its cost.
+            numbers = range(math.ceil(cost / _BUNDLE_BYTES))
+            rows = [{"folder": uri, "bundle": n, "names": bundles[n]} for n in numbers]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema, cores = to_arrow_schema(_BUNDLE_SCHEMA), spark.sparkContext.defaultParallelism
+    folders = spark.createDataFrame(pa.table({"folder": pa.array(uris, pa.string())}))
+    bundles, tally = materialize_measured(
+        folders.mapInArrow(list_files, _BUNDLE_SCHEMA), bundles=F.count("*")
+    )
+    tasks = max(math.ceil(tally["bundles"] / _TASK_BUNDLES), cores)
+    return bundles.repartitionByRange(tasks, "folder", "bundle")
+
+
+def _read_bundles(bundles: DataFrame) -> DataFrame:
+    """The `path` and `content` of the files. A task holds one bundle at a time."""
+
+    def read_files(batches):
+        for row in (row for batch in batches for row in batch.to_pylist() if row["names"]):
+            file_system, folder = FileSystem.from_uri(row["folder"])
+            address = unquote(row["folder"]).replace(":///", ":/")
+            paths, contents = [], []
+            for name in row["names"]:
+                paths.append(_NOT_IN_URI.sub(lambda match: quote(match[0]), f"{address}/{name}"))
+                with file_system.open_input_file(f"{folder}/{name}") as file:
+                    contents.append(file.read())
+            yield pa.record_batch({"path": paths, "content": contents})
+
+    return bundles.mapInArrow(read_files, "path string, content binary")
+
+
+def _read_through_hadoop(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The `path` and `content` of the files, on any file system that Spark can reach."""
+
+    def plain(uri: str) -> Column:
+        return F.regexp_replace(uri, ":///", ":/").alias("path")
+
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    filled = files.select(plain("_metadata.file_path"), "content")
+    # Spark lists empty files, but gives them no row.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(plain("uri")).join(filled, "path", "left_anti")
+    return filled.union(empty.withColumn("content", F.lit(b"")))

@@ -159,6 +159,33 @@ def test_plain_files_are_read_whole_and_compared_with_their_metadata(spark, tmp_
     ]
 
 
+def test_many_small_files_are_listed_by_the_executors_and_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = sorted(map(str, range(200 * cores)))
+    for content in texts:
+        (tmp_path / f"{content}.json").write_text(content)
+    files = read_document_files(spark, str(tmp_path))
+    assert rows_of(files, "document") == texts
+    assert files.rdd.getNumPartitions() <= cores
+    assert not any(name.endswith(".json") for name in files.inputFiles())
+
+
+def test_a_folder_gives_the_same_files_and_addresses_as_a_pattern_for_it(spark, tmp_path):
+    shown = ["a b#?%41[1]{2}+=&'", "é 地", "deep/er/file.gz", "_day=1/file"]
+    hidden = ["_SUCCESS", ".draft", "_temporary/file", "deep/.old/file", "file._COPYING_"]
+    contents = {name: name.encode() for name in shown + hidden}
+    contents |= {"empty": b"", "latin": b"\xe9", "large": b" " * 3_000_000}
+    for name, content in contents.items():
+        (tmp_path / "the 100% run" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "the 100% run" / name).write_bytes(content)
+    files = rows_of(read_document_files(spark, f"{tmp_path}/the 100% run"))
+    assert len(files) == len(contents) - len(hidden)
+    # Only Spark's own reader takes a pattern.
+    assert files == rows_of(read_document_files(spark, f"{tmp_path}/the*"))
+    (tmp_path / "no files").mkdir()
+    assert rows_of(read_document_files(spark, f"{tmp_path}/no files")) == []
+
+
 def test_broken_deliveries_are_reported_and_fail_a_strict_flatten(spark):
     rows = [delivery(1, 1), delivery(2, 2, coordinates=[1, 2])]
     rows.append(delivery(3, 3) | {"properties": None})
