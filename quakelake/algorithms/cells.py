@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quakelake.algorithms.groups import join_in_slices, spread
 from quakelake.functions.geo import XYZ
-from quakelake.scratch import materialize, materialize_measured
+from quakelake.scratch import lookup_table, materialize, materialize_measured
 
 # A crowded cell is cut into this many parts along each axis, or this many along time alone.
 _PARTS = 4
@@ -35,6 +35,8 @@ class Effort:
     cell_points: int = 64
     # So are all remaining cells together once that takes no more comparisons than this.
     comparisons: int = 5_000_000
+    # The summaries of up to this many uncut cells are broadcast, so that no probe has to move.
+    broadcast_cells: int = 0
 
 
 class Grid:
@@ -112,6 +114,8 @@ def search(
         if settled:
             # In a cut cell each probe meets many parts, which is far more work than input.
             probes, summarised = spread(probes, *probes.columns), spread(summarised, "cell")
+        elif effort.broadcast_cells:
+            summarised = lookup_table(summarised, effort.broadcast_cells)
         pairs = probes.withColumnRenamed("cell", "parent").join(summarised, "parent").drop("parent")
         pairs, left = materialize_measured(sift(pairs), work=work, meetings=meetings)
         if left["work"] <= effort.comparisons:

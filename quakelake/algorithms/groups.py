@@ -16,6 +16,10 @@ SLICE_PAIRS = 1_000_000
 # The rows of either side that one block of a cogroup holds.
 BLOCK_ROWS = 32_768
 
+# A Bloom filter of this many rows of 64-bit words has 8 MB of bits. A key sets one bit in each word
+# of one row. With five million keys in it, under 1% of all other keys pass.
+_SCREEN_ROWS, _SCREEN_WORDS = 262_144, 4
+
 
 def pick_last(
     rows: DataFrame,
@@ -121,6 +125,26 @@ def cogroup_in_blocks(
     return blocks(left, "_left", "_right").cogroup(blocks(right, "_right", "_left"))
 
 
+def semi_join_screened(
+    rows: DataFrame, wanted: DataFrame, screen_rows: int = _SCREEN_ROWS
+) -> DataFrame:
+    """The `rows` that match a row of `wanted` in all its columns, which must have the same types.
+
+    Once the wanted keys are too many to broadcast, a plain semi-join shuffles every row. Here a
+    Bloom filter of bounded size first drops most rows without a match. `wanted` is read twice.
+    """
+    digest, one = F.xxhash64(*wanted.columns), F.lit(1).cast("long")
+    slot = F.pmod(F.shiftright(digest, 6 * _SCREEN_WORDS), F.lit(screen_rows))
+    places = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_SCREEN_WORDS)]
+    bits = {f"_word_{i}": F.call_function("shiftleft", one, at) for i, at in enumerate(places)}
+    screen = wanted.groupBy(slot.alias("_slot")).agg(
+        *[F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    )
+    all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    likely = rows.join(F.broadcast(screen), (slot == F.col("_slot")) & all_set, "left_semi")
+    return likely.join(wanted, wanted.columns, "left_semi")
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition that two aliased DataFrames agree in `keys`, null matching null."""
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])

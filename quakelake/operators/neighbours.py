@@ -9,12 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from quakelake.algorithms import cells
 from quakelake.algorithms.cells import Effort, Grid, lag
 from quakelake.algorithms.groups import BLOCK_ROWS, cogroup_in_blocks
 from quakelake.functions import geo
-from quakelake.functions.events import MAG_RANGE, STRONG_MAG, is_earthquake, list_entries
+from quakelake.functions.events import MAG_RANGE, STRONG_MAG, is_earthquake, list_entries, mag_bin
 from quakelake.functions.geo import XYZ
 from quakelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_WEEK, text_seconds
 from quakelake.schema import EVENT_KEY, struct_of
@@ -32,12 +33,15 @@ _TIE_KM = 1e-9
 _COUNTING = Effort(cell_points=1_024, comparisons=50_000_000)
 _CHOOSING = Effort(cell_points=32, comparisons=1_000_000)
 # A sweep forms no rows for its pairs and skips most of them, so it needs the fewest cuts.
-_SWEEPING = Effort(cell_points=BLOCK_ROWS, comparisons=10_000_000_000)
+_SWEEPING = Effort(cell_points=BLOCK_ROWS, comparisons=10_000_000_000, broadcast_cells=100_000)
 
 # The pairs that a sweep tests at once.
 _STEP_PAIRS = 16_384
 # The most main shocks, one per cell, that are sent to every executor.
 _BROADCAST_MAINS = 100_000
+# A cell is busy if more windows than this reach into it. Its leading windows are the strongest, up
+# to this share of them all and of one block.
+_BUSY_WINDOWS, _LEADING_SHARE = 2_048, 0.125
 
 
 def in_space_time(events: DataFrame, *keep: Column | str) -> DataFrame:
@@ -228,14 +232,10 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = _SWEEPING) -> Data
     grid = Grid(t=256 * SECONDS_PER_DAY, **dict.fromkeys(XYZ, 512.0))
     size = F.col("mag").cast("double").alias("size")
     points = materialize(in_space_time(used, size, *keep).withColumn("cell", grid.cell()))
-    mains = points.select(
-        *cells.as_probe("size", *SPACE_TIME),
-        F.struct((-F.col("size")).alias("weakness"), "t", *EVENT_KEY).alias("main"),
-        geo.chord_km(window_km(F.col("size"))).alias("reach"),
-        (window_days(F.col("size")) * SECONDS_PER_DAY).alias("lasts"),
-    )
+    swept = _sweep_leading_windows(points.drop(*keep), grid)
+    windows = _windows(swept.where(~F.col("nested")), grid)
+    unsettled = swept.where(F.col("main").isNull()).drop("main", "nested")
     reach, lasts = F.col("reach"), F.col("lasts")
-    spans = cells.around(reach) | {"t": (F.col("probe_t"), F.col("probe_t") + lasts)}
 
     def sift(pairs: DataFrame) -> DataFrame:
         first, last = lag("t_lo"), lag("t_hi")
@@ -249,15 +249,15 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = _SWEEPING) -> Data
         rivals = judged.join(lookup_table(best, _BROADCAST_MAINS), "cell", "left")
         return rivals.where(F.col("best").isNull() | (F.col("main") <= F.col("best"))).drop("best")
 
-    found = cells.search(
-        grid.with_cells_between(mains, spans),
-        points.drop(*keep),
-        SPACE_TIME,
-        sift,
-        effort,
-        [F.min("size").alias("least_size")],
+    least_size = F.min("size").alias("least_size")
+    found = cells.search(windows, unsettled, SPACE_TIME, sift, effort, [least_size])
+    covered = (
+        _sweep_windows(found.cells, found.members)
+        .unionByName(swept.drop("nested"))
+        .where(F.col("main").isNotNull())
+        .groupBy(*EVENT_KEY)
+        .agg(F.min("main").alias("main"))
     )
-    covered = _sweep_windows(found).groupBy(*EVENT_KEY).agg(F.min("main").alias("main"))
     return points.join(covered, list(EVENT_KEY), "left").select(
         *EVENT_KEY,
         F.col("main").isNull().alias("independent"),
@@ -267,38 +267,121 @@ def decluster(events: DataFrame, *keep: str, effort: Effort = _SWEEPING) -> Data
     )
 
 
-def _sweep_windows(found: cells.Found) -> DataFrame:
-    """The covered earthquakes of each block of a cell, with their best `main` shock in that block.
+def _window() -> list[Column]:
+    """The straight `reach` of an earthquake's window, and the seconds that it `lasts`."""
+    return [
+        geo.chord_km(window_km(F.col("size"))).alias("reach"),
+        (window_days(F.col("size")) * SECONDS_PER_DAY).alias("lasts"),
+    ]
+
+
+def _windows(quakes: DataFrame, grid: Grid) -> DataFrame:
+    """Each earthquake as a `main` shock, once for every cell that its window may reach into."""
+    main = F.struct((-F.col("size")).alias("weakness"), "t", *EVENT_KEY).alias("main")
+    mains = quakes.select(*cells.as_probe("size", *SPACE_TIME), main, *_window())
+    during = (F.col("probe_t"), F.col("probe_t") + F.col("lasts"))
+    return grid.with_cells_between(mains, cells.around(F.col("reach")) | {"t": during})
+
+
+def _sweep_leading_windows(quakes: DataFrame, grid: Grid) -> DataFrame:
+    """All earthquakes, with what the few leading windows of each busy cell settle about them.
+
+    No other window of a cell outranks these, so a `main` shock among them is final; null leaves it
+    open. An earthquake is `nested` if one of them covers its whole window, and then it is the main
+    shock of none. The denser a catalog gets, the more of it is settled in this way.
+    """
+    windows, of_cell = _windows(quakes, grid), Window.partitionBy("cell")
+    total, as_strong = F.col("total"), F.col("as_strong")
+    busy = lookup_table(
+        windows.select("cell", F.col("probe_size").alias("mag"))
+        .groupBy("cell", mag_bin())
+        .agg(F.count("*").alias("windows"), F.min("mag").alias("leading_size"))
+        .withColumn("total", F.sum("windows").over(of_cell))
+        .withColumn("as_strong", F.sum("windows").over(of_cell.orderBy(F.desc("leading_size"))))
+        .where(total > _BUSY_WINDOWS)
+        .where(as_strong <= F.least(total, F.lit(BLOCK_ROWS)) * _LEADING_SHARE)
+        .groupBy("cell")
+        .agg(F.min("leading_size").alias("leading_size"))
+    )
+    no_main = F.lit(None).cast(windows.schema["main"].dataType)
+    untouched = quakes.withColumns({"main": no_main, "nested": F.lit(False)})
+    if busy.isEmpty():
+        return untouched
+    leading = windows.join(busy, "cell").where(F.col("probe_size") >= F.col("leading_size"))
+    swept = materialize(_sweep_windows(leading, quakes, find_nested=True))
+    return swept.unionByName(untouched.join(busy, "cell", "left_anti"))
+
+
+def _sweep_windows(windows: DataFrame, members: DataFrame, find_nested: bool = False) -> DataFrame:
+    """The earthquakes of each block of a cell, with their best `main` shock in that block, if any.
 
     The main shocks take their turns from the best one down. An earthquake drops out once it is
-    covered or no stronger shock is left, so few of the pairs in a dense cell are ever tested.
+    covered or no stronger shock is left. The others go on in halves, each with the windows that
+    reach it, so few of the pairs in a dense cell are ever tested.
+    With `find_nested`, `nested` says whether a main shock covers the earthquake's whole window.
     """
 
-    # An inner function travels by value, so the executors need not have this package.
+    # Inner functions travel by value, so the executors need not have this package.
+    def take(columns, rows):
+        return {name: values[rows] for name, values in columns.items()}
+
+    def covers(main, quake):
+        apart = {name: quake[name] - main[f"probe_{name}"] for name in measures}
+        in_reach = np.sqrt(sum(apart[axis] ** 2 for axis in XYZ)) + quake["reach"] <= main["reach"]
+        in_time = (apart["t"] >= 0) & (apart["t"] + quake["lasts"] <= main["lasts"])
+        return (apart["size"] < 0) & in_reach & in_time
+
+    def may_cover(main, quake):
+        easiest = {name: values.min() for name, values in quake.items()}
+        for axis in SPACE_TIME:
+            easiest[axis] = main[f"probe_{axis}"].clip(easiest[axis], quake[axis].max())
+        return covers(main, easiest)
+
+    def first_to_cover(mains, quakes, waiting):
+        best, parts = np.full(len(quakes["t"]), -1), [(np.arange(len(mains["reach"])), waiting)]
+        while parts:
+            turns, waiting = parts.pop()
+            if not len(waiting):
+                continue
+            quake = take(quakes, waiting)
+            turns = turns[may_cover(take(mains, turns), quake)]
+            if not len(turns):
+                continue
+            now, later = np.split(turns, [_STEP_PAIRS // len(waiting) + 1])
+            hits = covers(take(mains, now[:, None]), quake)
+            is_covered = hits.any(axis=0)
+            best[waiting[is_covered]] = now[hits[:, is_covered].argmax(axis=0)]
+            if len(later):
+                goes_on = ~is_covered & (quake["size"] < mains["probe_size"][later[0]])
+                # Most windows last about as many days as they are kilometres wide.
+                widest = max(*[quake[a] for a in XYZ], quake["t"] / SECONDS_PER_DAY, key=np.ptp)
+                halves = np.array_split(waiting[goes_on][widest[goes_on].argsort()], 2)
+                parts += [(later, half) for half in halves]
+        return best
+
     def sweep(mains, quakes):
         ranks = pa.Table.from_struct_array(mains["main"])
         order = [(name, "ascending") for name in ranks.column_names]
         mains = mains.take(pc.sort_indices(ranks, order, null_placement="at_start"))
-        main = {name: mains[f"probe_{name}"].to_numpy() for name in measures}
+        main = {name: mains[name].to_numpy() for name in (*probed, "reach", "lasts")}
         quake = {name: quakes[name].to_numpy() for name in measures}
-        reach, lasts = mains["reach"].to_numpy(), mains["lasts"].to_numpy()
-        best, waiting, start = np.full(len(quakes), -1), np.arange(len(quakes)), 0
-        while start < len(mains) and len(waiting):
-            turn = slice(start, start + _STEP_PAIRS // len(waiting) + 1)
-            apart = {name: quake[name][waiting] - main[name][turn, None] for name in measures}
-            in_reach = np.sqrt(sum(apart[axis] ** 2 for axis in XYZ)) <= reach[turn, None]
-            in_time = (apart["t"] >= 0) & (apart["t"] <= lasts[turn, None])
-            is_smaller = apart["size"] < 0
-            covers = is_smaller & in_reach & in_time
-            is_covered = covers.any(axis=0)
-            best[waiting[is_covered]] = start + covers[:, is_covered].argmax(axis=0)
-            waiting, start = waiting[is_smaller[-1] & ~is_covered], turn.stop
-        covered = quakes.select(EVENT_KEY).filter(best >= 0)
-        return covered.append_column("main", mains["main"].take(best[best >= 0]))
+        quake["reach"] = quake["lasts"] = np.zeros(len(quakes))
+        best = first_to_cover(main, quake, np.arange(len(quakes)))
+        chosen = mains["main"].take(pa.array(best, mask=best < 0))
+        swept = quakes.select(names).append_column("main", chosen)
+        if not find_nested:
+            return swept
+        # A window is taken a little larger than it is, so that rounding never makes it nested.
+        quake["reach"] = quakes["reach"].to_numpy() + _TIE_KM
+        quake["lasts"] = quakes["lasts"].to_numpy() + 1
+        outer = first_to_cover(main, quake, np.flatnonzero(best >= 0))
+        return swept.append_column("nested", pa.array(outer >= 0))
 
     measures = ("size", *SPACE_TIME)
-    probed = [f"probe_{name}" for name in measures]
-    windows = found.cells.select("cell", "main", "reach", "lasts", *probed)
-    members = found.members.select("cell", *EVENT_KEY, *measures)
-    schema = struct_of(members.select(*EVENT_KEY).schema, main=windows.schema["main"].dataType)
+    names, probed = ["cell", *EVENT_KEY, *measures], [f"probe_{name}" for name in measures]
+    windows = windows.select("cell", "main", "reach", "lasts", *probed)
+    members = members.select(*names)
+    schema = struct_of(members.schema, main=windows.schema["main"].dataType)
+    if find_nested:
+        members, schema = members.select("*", *_window()), struct_of(schema, nested=BooleanType())
     return cogroup_in_blocks(windows, members, "cell").applyInArrow(sweep, schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.algorithms.groups import semi_join_screened
 from quakelake.operators.flatten import with_area
 from quakelake.operators.neighbours import DECLUSTER_FROM_MAG
 from quakelake.operators.revisions import current_events
@@ -25,7 +26,7 @@ def notable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rows of the few events that some revision puts within reach of declustering."""
     rows = QUAKE_HISTORY.read(spark, data_dir)
     notable = rows.where(F.col("mag") >= DECLUSTER_FROM_MAG).select(*EVENT_KEY).distinct()
-    candidates = rows.join(notable, list(EVENT_KEY), "left_semi")
+    candidates = semi_join_screened(rows, notable)
     return current_events(candidates, "type", "time", "mag", "geometry")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quakelake.algorithms.cells import Effort, Found
 from quakelake.algorithms.graphs import connected_components, trace_roots
-from quakelake.algorithms.groups import cogroup_in_blocks, join_in_slices
+from quakelake.algorithms.groups import cogroup_in_blocks, join_in_slices, semi_join_screened
 from quakelake.algorithms.ordering import (
     descending_ranks,
     float_chunks,
@@ -170,6 +170,39 @@ def test_declustering_a_busy_region_stores_a_few_rows_per_earthquake(spark, tmp_
     assert stored_rows(tmp_path / "scratch") < 5 * len(rows)
 
 
+def test_an_aftershock_whose_window_juts_out_stays_a_main_shock(spark, tmp_path):
+    # The window of the great shock reaches 71 km and lasts 918 days.
+    rows = [
+        event("great", mag=7.0),
+        *[event(code, at=code * 60, mag=3.0 + code % 10 / 10) for code in range(2_500)],
+        event("at the rim", at=DAY, lat=10.6, mag=3.5),
+        event("beyond", at=2 * DAY, lat=10.7, mag=3.0),
+        event("at the end", at=910 * DAY, mag=3.5),
+        event("after", at=925 * DAY, mag=3.0),
+        *[event(f"late {code}", at=905 * DAY, mag=3.0) for code in range(2_500)],
+    ]
+    declustered = neighbours.decluster(events_frame(spark, rows))
+    mains = dict(rows_of(declustered, "code", "main_code"))
+    exceptions = {"great": None, "beyond": "at the rim", "after": "at the end"}
+    assert mains == {row["code"]: "great" for row in rows} | exceptions
+
+
+@pytest.mark.parametrize("options", [{}, {"effort": THOROUGH}], ids=["whole cells", "cut cells"])
+def test_leading_windows_give_what_comparing_all_pairs_gives(swarms, monkeypatch, options):
+    monkeypatch.setattr(neighbours, "_BUSY_WINDOWS", 20)
+    events, data_dir = swarms
+    declustered = neighbours.decluster(events, **options)
+    assert_matches_sql(declustered, spatial.DECLUSTER_CATALOG_SQL, data_dir)
+
+
+@pytest.mark.parametrize("screen_rows", [1, 1_000], ids=["full filter", "sparse filter"])
+def test_screening_changes_no_row_of_a_semi_join(spark, screen_rows):
+    rows = spark.range(4_000).withColumn("key", F.nullif(F.col("id") % 2_000, F.lit(0)))
+    wanted = rows.where(F.col("id") % 4 == 0).select("key")
+    kept = semi_join_screened(rows, wanted, screen_rows)
+    assert rows_of(kept, "id") == [n for n in range(0, 4_000, 4) if n % 2_000]
+
+
 def test_the_pairs_of_a_hot_key_meet_once_in_blocks_of_bounded_size(spark):
     def side(name, first):
         return spark.range(first, 210).select(F.least("id", F.lit(10)), "id").toDF("key", name)

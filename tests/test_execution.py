@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelake import scratch
+from quakelake.algorithms import cells
 from quakelake.algorithms.groups import with_group_totals
-from quakelake.plans import catalog, feeds, reports, trends
+from quakelake.operators.neighbours import decluster
+from quakelake.plans import catalog, common, feeds, reports, trends
 from quakelake.sources.fetch import ReplaySource, fetch
 from quakelake.sources.inputs import FEED_REQUESTS, FEED_RESPONSES
+from tests.builders import busy_region, events_frame, write_tables
 
 
 @pytest.fixture
@@ -62,6 +65,21 @@ def test_reconciling_prunes_the_table_before_it_aggregates(spark, sample_dir, ex
     assert text.index("partial_max(updated") < text.index("LeftSemi") < text.index("quake_history")
 
 
+def test_minor_events_are_dropped_before_the_shuffle(spark, tmp_path, settings, explain):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = write_tables(tmp_path, quake_history=busy_region(10))
+    above_scan = explain(common.notable_events(spark, data_dir)).split("FileScan")[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_scan.split("Exchange")[-1])
+
+
+def test_aftershock_windows_meet_their_cells_without_a_shuffle(spark, settings, explain):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = mock.Mock(wraps=scratch.materialize_measured)
+    with mock.patch.object(cells, "materialize_measured", store):
+        decluster(events_frame(spark, busy_region(10)))
+    assert "Exchange hashpartitioning" not in explain(store.call_args.args[0])
+
+
 def test_group_totals_spread_a_hot_group_over_all_tasks(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(20_000).withColumn("key", F.least("id", F.lit(5)))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quakelake.algorithms.cells import Effort
+from quakelake.algorithms.cells import Effort, search
 from quakelake.models import (
     blasts,
     decay,
@@ -307,3 +307,17 @@ def test_the_rate_map_stores_no_more_per_earthquake_in_a_denser_catalog(spark, t
         return stored_rows(folder) / earthquakes
 
     assert stored_per_earthquake(6_000) < 1.1 * stored_per_earthquake(600)
+
+
+def test_the_rate_map_searches_a_smaller_share_of_a_denser_catalog(spark, monkeypatch):
+    searched = []
+
+    def counted(windows, earthquakes, *rest):
+        searched.append(earthquakes.count())
+        return search(windows, earthquakes, *rest)
+
+    monkeypatch.setattr("quakelake.algorithms.cells.search", counted)
+    for earthquakes in (3_000, 12_000):
+        rate_map.fit_rate_map(events_frame(spark, busy_region(earthquakes)))
+    sparse, dense = searched
+    assert dense / 12_000 < min(sparse / 3_000, 0.1)
