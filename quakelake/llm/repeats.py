Shuffle less in removed_repeats

Symptom: removed_repeats shuffled more than ten times the size of its input, because it moved the same content again and again.
Evidence: On 0.51 GB it wrote 5,305 MB of shuffle and read 5,474 MB; 2,603 MB was the suffix array, which sorted every copy of a passage and merged at both levels, and 751 MB was one row per window at the edges of repeats.
Fix: Combine rows before they move: equal fragments and back-to-back probes travel once, edge windows travel in runs unless their key is hot, and the DC3 recursion ends in a single sort; the results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1022 -> 790 s, shuffle 5.37 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.64 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 6605 -> 4399 s, shuffle 70.71 -> 47.59 GB, spill 12.76 -> 0.03 GB, read 40.86 -> 38.08 GB, longest task 118 -> 16 s, peak JVM execution memory of a task 2919 -> 503 MB; with hot keys, at 0.6 GB of input CPU 632 -> 590 s, shuffle 1.68 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,7 +4,8 @@ A window is a run of `length` bytes, and a byte goes if it lies in a window that
 somewhere else. Sorting a suffix for every byte would move many times the corpus, so the strings
 that are sorted are strings of phrases, cut where their content chooses (see `anchors`):
 
-1. Stretches that provably occur once are left out. The rest are the fragments.
+1. Stretches that provably occur once are left out. The rest are the fragments. Equal fragments
+   are repeated as a whole, and one stands for them all from here on.
 2. The fragments are cut into phrases, and `suffix_array` orders their suffixes and compares
    adjacent prefixes. A window that lies within such a common prefix is repeated.
 3. A repeat can begin or end within a phrase. The few windows that such an edge leaves open are
@@ -13,6 +14,7 @@ that are sorted are strings of phrases, cut where their content chooses (see `an
 Phrases are compared by hashes of 63 bits, and open windows by hashes of 128.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -26,15 +28,18 @@ from quakelake.llm import text as T
 from quakelake.llm.anchors import WORD_BYTES, Anchors
 from quakelake.llm.suffix_array import adjacent_prefixes
 from quakelake.llm.workers import ship_package, slices_by_size
-from quakelake.scratch import materialize
+from quakelake.scratch import lookup_table, materialize, materialize_measured
 
 # Rows with the same id, or with none, are told apart by a hash of their text.
 _DOCUMENT = ("doc_id", "version")
-_DOCUMENT_FIELDS = "doc_id long, version long"
+_SPAN = (*_DOCUMENT, "start", "end")
+_SPAN_FIELDS = "doc_id long, version long, start long, end long"
 # Suffixes are ordered by this many phrases, which as a rule are longer than a window.
 _DEPTH = 9
 # Open windows are counted in runs of at most this many, each with one bit of a number.
 _RUN = 62
+# A task counts about this many open windows at most.
+_TASK_WINDOWS = 200_000
 _SLICE_BYTES = 2 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -55,19 +60,25 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         F.col("doc_id").cast("long"), F.xxhash64(content).alias("version"), content.alias("bytes")
     )
     with _freeing_shuffles(docs.sparkSession):
-        fragments = _fragments(texts, length).mapInArrow(
+        suspect = _suspect_spans(texts, length)
+        fragments = _fragments(texts, suspect).mapInArrow(
             partial(_cut_into_phrases, length=length),
-            f"{_DOCUMENT_FIELDS}, start long, bytes binary, symbols array<long>, tags array<long>",
+            f"bytes binary, {_SPAN_FIELDS}, copies long, symbols array<long>, tags array<long>",
         )
         fragments = materialize(fragments.withColumn("string", F.monotonically_increasing_id()))
         compared = adjacent_prefixes(fragments.select("string", "symbols", "tags"), _DEPTH)
-        runs = fragments.drop("symbols", "tags").join(materialize(compared), "string").mapInArrow(
-            partial(_judge_windows, length=length),
-            f"{_DOCUMENT_FIELDS}, start long, end long, open binary",
+        contents = fragments.select("string", *_DOCUMENT, "start", "bytes")
+        runs = contents.join(materialize(compared), "string").mapInArrow(
+            partial(_judge_windows, length=length), f"{_SPAN_FIELDS}, open binary, anchor int"
         )
-        runs = materialize(runs.withColumn("run", F.monotonically_increasing_id()))
-        certain = runs.where(F.col("open").isNull()).drop("open", "run")
-        spans = materialize(_merged_spans(certain.union(_count_open_windows(runs, length))))
+        is_open = F.col("open").isNotNull()
+        runs, tally = materialize_measured(
+            _with_core_hashed(runs, length).withColumn("run", F.monotonically_increasing_id()),
+            open_windows=F.sum(F.when(is_open, _windows(length))),
+        )
+        certain = runs.where(~is_open).select(*_SPAN).union(_copied(suspect, fragments))
+        counted = _count_open_windows(runs.where(is_open), tally["open_windows"] or 0, length)
+        spans = materialize(_merged_spans(certain.union(counted)))
 
     removed = F.coalesce("spans", F.array())
     return _with_spans(texts, spans, "left").select(
@@ -89,41 +100,83 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_CLEANUP_SETTING, before)
 
 
-def _fragments(texts: DataFrame, length: int) -> DataFrame:
-    """The `bytes` from `start` on of the stretches that hold all repeated windows.
+def _suspect_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Per document, the `spans` of the stretches that hold all repeated windows.
 
     Every window chooses one short probe within itself. A twin would choose the same bytes at
     another place, so a window whose probe is chosen at one place only is not repeated.
     """
     probes = texts.mapInArrow(
-        partial(_probe, length=length), f"{_DOCUMENT_FIELDS}, start long, end long, probe long"
+        partial(_probe, length=length), f"{_SPAN_FIELDS}, probe long, places long"
     )
-    shared = materialize(probes.groupBy("probe").count().where(F.col("count") > 1).select("probe"))
-    suspect = materialize(_merged_spans(probes.join(shared, "probe", "left_semi")))
+    totals = probes.groupBy("probe").agg(F.sum("places").alias("places"))
+    shared = materialize(totals.where(F.col("places") > 1).select("probe"))
+    return materialize(_merged_spans(probes.join(shared, "probe", "left_semi")))
+
+
+def _fragments(texts: DataFrame, suspect: DataFrame) -> DataFrame:
+    """The distinct `bytes` of the suspect spans, with the number of `copies` and one's span."""
 
     def cut(whole: Column) -> Column:
         return F.transform(
-            "spans",
-            lambda span: F.struct(
-                span.start.alias("start"), _range(whole, span.start, span.end).alias("bytes")
-            ),
+            "spans", lambda span: span.withField("bytes", _range(whole, span.start, span.end))
         )
 
-    suspects = _with_spans(texts, suspect, "inner")
-    return suspects.select(*_DOCUMENT, F.inline(T.let(F.col("bytes"), cut)))
+    return (
+        _with_spans(texts, suspect, "inner")
+        .select(*_DOCUMENT, F.inline(T.let(F.col("bytes"), cut)))
+        .groupBy("bytes")
+        .agg(*[F.first(name).alias(name) for name in _SPAN], F.count("*").alias("copies"))
+    )
 
 
-def _count_open_windows(runs: DataFrame, length: int) -> DataFrame:
-    """Of each run of open windows, the span from the first to the last that is among them twice."""
-    runs = runs.where(F.col("open").isNotNull())
-    windows = (F.col("end") - F.col("start") - (length - 1)).cast("int")
-    window = F.substring("open", F.col("offset") + 1, length)
-    place = F.col("place")
-    single = (
-        runs.select("run", "open", F.explode(F.sequence(F.lit(0), windows - 1)).alias("offset"))
-        .groupBy(F.xxhash64(window), F.xxhash64(F.lit(1), window))
-        .agg(F.count("*").alias("count"), F.min(F.col("run") * 64 + F.col("offset")).alias("place"))
+def _copied(suspect: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The spans of all copies of the fragments that have several."""
+    lone = fragments.where(F.col("copies") == 1).select(*_SPAN)
+    return suspect.select(*_DOCUMENT, F.inline("spans")).exceptAll(lone)
+
+
+def _with_core_hashed(runs: DataFrame, length: int) -> DataFrame:
+    """Take the core out of each run's `open` bytes, and add its two hashes `core` and `check`.
+
+    The core begins at the run's `anchor`, and is as long as fits into any window with that anchor.
+    """
+    start, size = F.col("anchor") + 1, length - _phrase_reach(length) + 1
+    core = F.substring("open", start, size)
+    hashed = runs.withColumns({"core": F.xxhash64(core), "check": F.xxhash64(F.lit(1), core)})
+    return hashed.withColumn("open", F.overlay("open", F.lit(b""), start, size))
+
+
+def _single_windows(runs: DataFrame, length: int) -> DataFrame:
+    """The `place` of each window that is among those of the runs only once."""
+    offset = F.col("offset")
+    around_core = F.substring("open", offset + 1, _phrase_reach(length) - 1)
+    window = ["check", F.col("anchor") - offset, around_core]
+    return (
+        runs.withColumn("offset", F.explode(F.sequence(F.lit(0), _windows(length) - 1)))
+        .groupBy("core", F.xxhash64(*window), F.xxhash64(F.lit(1), *window))
+        .agg(F.count("*").alias("count"), F.min(F.col("run") * 64 + offset).alias("place"))
         .where(F.col("count") == 1)
+        .select("place")
+    )
+
+
+def _count_open_windows(runs: DataFrame, total_windows: int, length: int) -> DataFrame:
+    """Of each run of open windows, the span from the first to the last that is among them twice.
+
+    Twins have the same core, so whole runs are dealt by core and their windows counted in place.
+    Only the windows of a core that would fill half a task are shuffled one by one.
+    """
+    windows, place = _windows(length), F.col("place")
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, -(-total_windows // _TASK_WINDOWS))
+    sizes = runs.groupBy("core").agg(F.sum(windows).alias("size"))
+    busy = lookup_table(sizes.where(F.col("size") > total_windows / tasks / 2).select("core"))
+    dealt = runs.join(busy, "core", "left_anti").repartition(tasks, "core")
+    crowded = runs.join(busy, "core", "left_semi")
+    single = (
+        _single_windows(dealt, length)
+        .union(_single_windows(crowded, length))
         .groupBy(F.shiftright(place, 6).alias("run"))
         .agg(F.bit_or(_bit(place % 64)).alias("single"))
     )
@@ -176,6 +229,11 @@ def _range(whole: Column, start: Column, end: Column) -> Column:
     return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _windows(length: int) -> Column:
+    """The number of windows from `start` to `end`."""
+    return (F.col("end") - F.col("start") - (length - 1)).cast("int")
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
@@ -189,17 +247,22 @@ def _anchored(
 
 
 def _probe(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each probe's hash, and the span of the windows that chose it."""
+    """Each probe's hash, and the span of the windows that chose it at so many `places` in a row."""
     probe_bytes = length // 3 // WORD_BYTES * WORD_BYTES
     for rows, anchors in _anchored(batches, length - probe_bytes + 1):
         end = np.minimum(anchors.last + length, anchors.text_end)
         used = np.flatnonzero(anchors.first + length <= end)
+        row, at = anchors.row[used], anchors.at[used]
+        probes = anchors.digests(at, at + probe_bytes)
+        firsts = np.flatnonzero(np.diff([row, probes], prepend=-1).any(axis=0))
+        places = np.diff(firsts, append=len(used))
         yield pa.record_batch(
             {
-                **{name: rows[name].take(anchors.row[used]) for name in _DOCUMENT},
-                "start": (anchors.first - anchors.text_start)[used],
-                "end": (end - anchors.text_start)[used],
-                "probe": anchors.digests(anchors.at[used], anchors.at[used] + probe_bytes),
+                **{name: rows[name].take(row[firsts]) for name in _DOCUMENT},
+                "start": (anchors.first - anchors.text_start)[used[firsts]],
+                "end": (end - anchors.text_start)[used[firsts + places - 1]],
+                "probe": probes[firsts],
+                "places": places,
             }
         )
 
@@ -224,7 +287,7 @@ def _cut_into_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
 
 
 def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The spans of certainly repeated windows, and those of open ones with their bytes.
+    """The spans of certainly repeated windows, and those of open ones with bytes and anchor.
 
     A window belongs to the suffix at its anchor. It is certain if a neighbour of that suffix has
     the same tag and shares phrases up to the window's end. A twin of the window would at least
@@ -249,14 +312,20 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
             first_open = np.maximum(anchors.first, last_certain + 1)
             undecided.append([first_open, np.minimum(last, last_possible)])
 
-        step = min(_RUN, length)
-        spans = [(first, final + length, None) for first, final in _union(np.hstack(certain))]
-        for first, final in _union(np.hstack(undecided)):
-            for start in range(first, final + 1, step):
-                end = min(start + step - 1, final) + length
-                spans.append((start, end, anchors.data[start:end].tobytes()))
+        # Runs with the same bytes are certain. One stays open, for the sake of its other twins.
+        distinct, twins = {}, []
+        for first, final, at in _runs(_union(np.hstack(undecided)), anchors, min(_RUN, length)):
+            content = anchors.data[first : final + length].tobytes()
+            if content in distinct:
+                start, end, *_ = distinct[content]
+                twins += [(start, end - length), (first, final)]
+            else:
+                distinct[content] = (first, final + length, content, at - first)
+        certain.append(np.array(twins, np.int64).reshape(-1, 2).T)
+        spans = [(first, final + length, None, None) for first, final in _union(np.hstack(certain))]
+        spans += distinct.values()
         if spans:
-            starts, stops, contents = zip(*spans)
+            starts, stops, contents, offsets = zip(*spans)
             row = np.searchsorted(anchors.bounds, starts, side="right") - 1
             shift = rows["start"].to_numpy()[row] - anchors.bounds[row]
             yield pa.record_batch(
@@ -265,10 +334,24 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
                     "start": shift + starts,
                     "end": shift + stops,
                     "open": pa.array(contents, pa.binary()),
+                    "anchor": pa.array(offsets, pa.int32()),
                 }
             )
 
 
+def _runs(
+    ranges: Iterator[tuple[int, int]], anchors: Anchors, most: int
+) -> Iterator[tuple[int, int, int]]:
+    """Cut ranges into runs of up to `most` windows with one anchor: first, last and anchor."""
+    places, lasts = anchors.at.tolist(), anchors.last.tolist()
+    for first, final in ranges:
+        while first <= final:
+            reign = bisect_left(lasts, first)
+            last = min(first + most - 1, lasts[reign], final)
+            yield first, last, places[reign]
+            first = last + 1
+
+
 def _union(ranges: np.ndarray) -> Iterator[tuple[int, int]]:
     """Merge the ranges, given as a row of firsts and a row of lasts. Empty ones are dropped."""
     firsts, lasts = np.sort(ranges[:, ranges[0] <= ranges[1]], axis=1)

@@ -4,7 +4,8 @@ Positions fall into three classes by their remainder, and classes 1 and 2 are th
 (Kärkkäinen, Sanders and Burkhardt, 2006; distributed as by Kulla and Sanders, 2007):
 
 1. The triples of symbols at the sampled positions are sorted and named by their order.
-2. Unless the names decide the order, the strings of names are sorted in the same way.
+2. Unless the names decide the order, the strings of names are sorted in the same way. The
+   recursion ends with a plain sort once a triple of names reaches as deep as the order must.
 3. Any two suffixes now compare by at most two symbols and the rank of a sampled suffix, and so
    those of class 0 are merged with the sample.
 
@@ -57,8 +58,20 @@ def adjacent_prefixes(strings: DataFrame, depth: int) -> DataFrame:
 
 
 def _ranks(strings: DataFrame, depth: int, level: int) -> DataFrame:
-    suffixes = _suffixes(strings, depth, level, 2)
-    return materialize(_by_string(_merge(suffixes, _count_symbols(strings), _number, "ranks long")))
+    if level > 0 and depth <= 3:
+        ranked = _ranked_by_prefix(strings, depth, level)
+    else:
+        suffixes = _suffixes(strings, depth, level, 2)
+        ranked = _merge(suffixes, _count_symbols(strings), _number, "ranks long")
+    return materialize(_by_string(ranked))
+
+
+def _ranked_by_prefix(strings: DataFrame, depth: int, level: int) -> DataFrame:
+    """Sort the suffixes by their first few symbols. Lots break ties, so that tasks share them."""
+    prefix = {f"symbol_{ahead}": _symbol(ahead) for ahead in range(depth)}
+    suffixes = _positions(strings, level).withColumns(prefix).select("string", "position", *prefix)
+    ordered = suffixes.orderBy(*prefix, F.xxhash64("string", "position"))
+    return ordered.select("string", "position", F.monotonically_increasing_id().alias("ranks"))
 
 
 def _sample_ranks(strings: DataFrame, depth: int, level: int) -> DataFrame:

@@ -4,14 +4,16 @@ import hashlib
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quakelake.llm import queries, suffix_array
+from quakelake.llm import queries, repeats, suffix_array
 from quakelake.llm.repeats import remove_repeats
 from quakelake.llm.suffix_array import suffix_ranks
+from tests.costs import costs
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose
 
 
@@ -30,6 +32,12 @@ def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def assert_cut_to_the_byte(spark, rows: list[tuple], length: int = 200) -> None:
+    removed = remove_repeats(documents(spark, rows), length).collect()
+    found = [(*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in removed]
+    assert Counter(found) == Counter(without_repeats(rows, length))
+
+
 @pytest.mark.parametrize("depth", [None, 4])
 def test_suffixes_are_ranked_as_a_plain_sort_orders_them(spark, depth):
     draw = random.Random(0)
@@ -97,3 +105,53 @@ def test_the_query_removes_what_counting_every_window_removes(spark, samples, tm
 
 def test_no_documents_have_no_repeats(spark):
     assert remove_repeats(documents(spark)).isEmpty()
+
+
+def test_the_last_level_of_names_is_shuffled_only_to_be_sorted_and_gathered(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(3)
+    strings = [draw.choices(range(3), k=90) for _ in range(100)] + [[1] * 3_000]
+    table = spark.createDataFrame(pa.table({"string": range(len(strings)), "symbols": strings}))
+    with costs(spark) as cost:
+        rows = suffix_ranks(table, depth=9).collect()
+    ranked = {
+        rank: strings[row.string][at : at + 9] for row in rows for at, rank in enumerate(row.ranks)
+    }
+    suffixes = [symbols[at : at + 9] for symbols in strings for at in range(len(symbols))]
+    assert [ranked[rank] for rank in sorted(ranked)] == sorted(suffixes)
+    assert max(Counter(rank >> 32 for rank in ranked).values()) < len(ranked) / 20
+    # The sample, two thirds of the suffixes, moves four times, and the merge moves all twice.
+    assert cost["rows_shuffled"] < 5 * len(suffixes)
+
+
+def test_copies_of_a_passage_are_sorted_once_and_all_removed(spark):
+    passage = prose("passage")
+    rows = [(n % 5 or None, passage) for n in range(30)]
+    rows += [(1, f"<{passage[100:330]}>"), (2, None), (3, ""), (None, None)]
+    with mock.patch.object(repeats, "adjacent_prefixes", wraps=repeats.adjacent_prefixes) as sort:
+        assert_cut_to_the_byte(spark, rows)
+    assert sort.call_args.args[0].count() == 2
+
+
+def test_the_edges_of_repeats_are_not_shuffled_window_by_window(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    passages = [prose(n, 500)[:2_100] for n in range(20)] * 2
+    texts = [prose(-n, 100) + text + prose(n + 0.5, 100) for n, text in enumerate(passages, 1)]
+    with costs(spark) as cost:
+        assert_cut_to_the_byte(spark, list(enumerate(texts)), length=2_000)
+    assert cost["rows_shuffled"] < 200 * len(texts)
+
+
+def test_a_very_common_passage_and_periodic_text_are_cut_to_the_byte(spark):
+    common = prose("common")[:230]
+    texts = [prose(n, 12) + common + prose(-n, 12) for n in range(1, 200)]
+    texts += [prose(n + 0.5, 12) + prose(f"pair {n // 2}")[:215] + str(n) for n in range(40)]
+    texts += [f"<{(unit * size)[:size]}>" for unit in ("-", "ab ") for size in (199, 201, 900)]
+    with mock.patch.object(repeats, "_single_windows", wraps=repeats._single_windows) as count:
+        assert_cut_to_the_byte(spark, list(enumerate(texts)))
+    dealt, crowded = (call.args[0].count() for call in count.call_args_list)
+    assert dealt > 0 and crowded >= 199
+
+
+def test_texts_shorter_than_a_window_stay_as_they_are(spark):
+    assert_cut_to_the_byte(spark, [(1, "x" * 199), (1, "x" * 199), (None, ""), (2, None)])
