Read fewer stored rows in area_fill_nearest

Symptom: area_fill_nearest read more than thirteen rows for each row of its input.
Evidence: For 824,756 input rows it read 11,146,904; the located events were scanned whole three times, and the last join read the points of every cell size twice, 3.4 million rows for 585,866 points.
Fix: Each step reads only the rows it needs: events, pairs and points that are done are stored apart from those that go on, the last join sizes its slices from the cell summaries, and its result is no longer stored and read back; the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 989 s, shuffle 6.37 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3477 -> 3147 s, shuffle 47.13 -> 42.16 GB, spill 0.00 -> 0.00 GB, read 29.21 -> 15.77 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 447 -> 403 MB; with hot keys, at 1 GB of input CPU 1013 -> 963 s, shuffle 6.81 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.38 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from quakelake.algorithms.groups import join_in_slices, spread
 from quakelake.functions.geo import XYZ
-from quakelake.scratch import lookup_table, materialize, materialize_measured
+from quakelake.scratch import (
+    lookup_table,
+    materialize,
+    materialize_measured,
+    materialize_split,
+    measured,
+)
 
 # A crowded cell is cut into this many parts along each axis, or this many along time alone.
 _PARTS = 4
@@ -66,7 +72,7 @@ class Found(NamedTuple):
 
     # One row per probe and relevant cell, with the cell's summary and the flag `whole`.
     cells: DataFrame
-    # The points, once for every cell of any size that holds them.
+    # The points of each of those cells, and maybe of other cells too.
     members: DataFrame
     # Whether the probes meet so many points in all that their join must be spread over the tasks.
     is_heavy: bool
@@ -79,7 +85,7 @@ class Found(NamedTuple):
         """The probes with the single points that remain to be tested."""
         cells = self.cells if including_whole else self.cells.where(~F.col("whole"))
         if self.is_heavy:
-            return join_in_slices(cells, self.members, "cell")
+            return join_in_slices(cells, self.members, "cell", partner_count="points")
         return cells.join(self.members, "cell")
 
 
@@ -90,6 +96,8 @@ def search(
     sift: Callable[[DataFrame], DataFrame],
     effort: Effort,
     summaries: Sequence[Column] = (),
+    *,
+    mostly_cut: bool = False,
 ) -> Found:
     """Narrow down which of the `points` matter to each of the `probes`.
 
@@ -97,13 +105,19 @@ def search(
     `axes`, and any further `summaries`. It drops the rows that cannot matter, and sets `whole`
     where there is no need to look closer. It may set `by_time` where only the axis `t` is still in
     question. `points` is read several times, so store it first.
+
+    Set `mostly_cut` if most points lie in cells that get cut. The pairs and points that are done
+    are then stored apart from those that go on, so that no later step reads both.
     """
     summary = [F.count("*").alias("points"), *bounding_box(axes), *summaries]
     corners = [f"{axis}_{end}" for axis in axes for end in ("lo", "hi")]
     divisible = reduce(or_, [extent(axis) > 0 for axis in axes])
     crowded = ~F.col("whole") & (F.col("points") > effort.cell_points) & divisible
-    work = F.coalesce(F.sum(F.when(crowded, F.col("points"))), F.lit(0))
-    meetings = F.coalesce(F.sum("points"), F.lit(0))
+    tallies = {
+        "work": F.coalesce(F.sum(F.when(crowded, F.col("points"))), F.lit(0)),
+        "meetings": F.coalesce(F.sum("points"), F.lit(0)),
+        "whole": F.count_if("whole"),
+    }
 
     # At first every cell has a single part.
     parts = _into_parts(points, F.lit(0))
@@ -117,18 +131,27 @@ def search(
         elif effort.broadcast_cells:
             summarised = lookup_table(summarised, effort.broadcast_cells)
         pairs = probes.withColumnRenamed("cell", "parent").join(summarised, "parent").drop("parent")
-        pairs, left = materialize_measured(sift(pairs), work=work, meetings=meetings)
+        if mostly_cut:
+            pairs, observed = measured(sift(pairs).withColumn("crowded", crowded), **tallies)
+            pairs, left = materialize_split(pairs, "crowded"), observed.get
+        else:
+            pairs, left = materialize_measured(sift(pairs), **tallies)
+            pairs = pairs.withColumn("crowded", crowded)
         if left["work"] <= effort.comparisons:
             is_heavy = met + left["meetings"] > effort.comparisons
-            return Found(_union([*settled, pairs]), _union(members), is_heavy)
-        settled.append(pairs.where(~crowded))
+            return Found(_union([*settled, pairs]).drop("crowded"), _union(members), is_heavy)
+        settled.append(pairs.where(~F.col("crowded")))
         met += left["meetings"] - left["work"]
         # A cell can be cut in both ways, and then each probe goes on with one of them.
         by_time = F.col("by_time") & (extent("t") > 0) if "by_time" in pairs.columns else False
         cut = F.concat(F.when(F.lit(by_time), "t").otherwise(""), "cell")
-        undecided = pairs.where(crowded).withColumn("cut", cut)
+        undecided = pairs.where("crowded").withColumn("cut", cut)
         boxes = materialize(undecided.select("cell", "cut", *corners).distinct())
-        parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop("cut", *corners))
+        # A cell that is cut for one probe must keep its points if another takes it whole.
+        if mostly_cut and not left["whole"]:
+            members[-1], parts = _cut_and_set_apart(members[-1], boxes, axes)
+        else:
+            parts = materialize(_cut(members[-1].join(boxes, "cell"), axes).drop("cut", *corners))
         probes = undecided.withColumn("cell", F.col("cut")).select(*probes.columns)
 
 
@@ -200,6 +223,18 @@ def _cut(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     return _into_parts(placed, F.col("part")).drop("part")
 
 
+def _cut_and_set_apart(
+    points: DataFrame, boxes: DataFrame, axes: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Store in one pass the points of cells without a box, and the others in their parts."""
+    moved = F.col("moved")
+    boxed = points.join(boxes, "cell", "left")
+    placed = _cut(boxed.withColumns({"moved": F.col("cut").isNotNull(), "home": boxed.cell}), axes)
+    placed = placed.withColumn("cell", F.when(moved, F.col("cell")).otherwise(F.col("home")))
+    stored = materialize_split(placed.select(*points.columns, "parent", "moved"), "moved")
+    return stored.where(~moved).select(*points.columns), stored.where(moved).drop("moved")
+
+
 def _into_parts(points: DataFrame, part: Column) -> DataFrame:
     return points.withColumns({"parent": F.col("cell"), "cell": F.concat_ws("/", part, "cell")})
 

@@ -80,15 +80,26 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def join_in_slices(
-    dealt: DataFrame, copied: DataFrame, key: str, slice_pairs: int = SLICE_PAIRS
+    dealt: DataFrame,
+    copied: DataFrame,
+    key: str,
+    slice_pairs: int = SLICE_PAIRS,
+    partner_count: str | None = None,
 ) -> DataFrame:
     """Join on a key that may have many rows on both sides. Each side is read twice.
 
     Spark splits a join by the size of its input, not by the pairs that it forms. Here a key gets
     as many slices as its pairs need: each row of `dealt` goes to one, and `copied` to them all.
+
+    `partner_count` may name a column of `dealt` that says how many rows `copied` has for the key.
+    Then `copied` is read only once.
     """
-    sides = dealt.select(key, F.lit(True).alias("is_dealt")).union(copied.select(key, F.lit(False)))
-    rows, partners = F.count_if("is_dealt"), F.count_if(~F.col("is_dealt"))
+    if partner_count:
+        sides, rows, partners = dealt, F.count("*"), F.max(partner_count)
+    else:
+        sides = dealt.select(key, F.lit(True).alias("is_dealt"))
+        sides = sides.union(copied.select(key, F.lit(False)))
+        rows, partners = F.count_if("is_dealt"), F.count_if(~F.col("is_dealt"))
     needed = F.least(F.ceil(rows / slice_pairs * partners), rows).alias("_slices")
     busy = sides.groupBy(key).agg(needed).where(F.col("_slices") > 1)
     busy, tally = materialize_measured(busy, keys=F.count("*"))

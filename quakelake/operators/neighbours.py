@@ -19,7 +19,7 @@ from quakelake.functions.events import MAG_RANGE, STRONG_MAG, is_earthquake, lis
 from quakelake.functions.geo import XYZ
 from quakelake.functions.times import SECONDS_PER_DAY, SECONDS_PER_WEEK, text_seconds
 from quakelake.schema import EVENT_KEY, struct_of
-from quakelake.scratch import lookup_table, materialize
+from quakelake.scratch import lookup_table, materialize, materialize_split
 
 SPACE_TIME = (*XYZ, "t")
 
@@ -62,15 +62,15 @@ def fill_areas(
     Both `filled_area` and `distance_km` are null if there is none within reach.
     """
     spot = ["lat", "lon", *XYZ]
-    located = materialize(
-        events.where(geo.is_located()).select(
-            *EVENT_KEY, "area", geo.latitude().alias("lat"), geo.longitude().alias("lon")
-        )
-    ).select("*", *geo.cartesian(F.col("lat"), F.col("lon")))
-    unnamed = located.where(F.col("area").isNull()).select(*EVENT_KEY, *cells.as_probe(*spot))
+    located = events.where(geo.is_located()).select(
+        *EVENT_KEY, "area", geo.latitude().alias("lat"), geo.longitude().alias("lon")
+    )
+    located = materialize_split(located.withColumn("named", F.col("area").isNotNull()), "named")
+    located = located.select("*", *geo.cartesian(F.col("lat"), F.col("lon")))
+    unnamed = located.where(~F.col("named")).select(*EVENT_KEY, *cells.as_probe(*spot))
     reach = geo.chord_km(within_km) + _TIE_KM
     grid = Grid(**dict.fromkeys(XYZ, reach))
-    named = located.where(F.col("area").isNotNull()).groupBy(*spot).agg(F.min("area").alias("area"))
+    named = located.where("named").groupBy(*spot).agg(F.min("area").alias("area"))
     probes = unnamed.drop(*EVENT_KEY).distinct().withColumn("reach", F.lit(reach))
 
     def sift(pairs: DataFrame) -> DataFrame:
@@ -88,6 +88,7 @@ def fill_areas(
         XYZ,
         sift,
         effort,
+        mostly_cut=True,
     )
     distance = geo.distance_km(F.col("probe_lat"), F.col("probe_lon"), F.col("lat"), F.col("lon"))
     nearest_first = F.struct(F.floor(F.col("km") / _TIE_KM + 0.5), "area", "km")
@@ -99,7 +100,7 @@ def fill_areas(
         .agg(F.min(nearest_first).alias("nearest"))
         .where(F.col("nearest.km") <= within_km)
     )
-    return unnamed.join(materialize(nearest), ["probe_lat", "probe_lon"], "left").select(
+    return unnamed.join(nearest, ["probe_lat", "probe_lon"], "left").select(
         *EVENT_KEY,
         F.col("nearest.area").alias("filled_area"),
         F.round("nearest.km", 3).alias("distance_km"),

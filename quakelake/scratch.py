@@ -17,6 +17,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most rows of a few numbers each that are sent to every executor: some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_SPLIT_OPTIONS = {
+    "parquet.enable.dictionary": False,
+    # Half of the usual row group, so that two open files buffer no more than one would.
+    "parquet.block.size": 64 << 20,
+    "partitionOverwriteMode": "static",
+}
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _reused_paths: ContextVar[Iterator[str] | None] = ContextVar("reused_paths", default=None)
 
@@ -69,6 +77,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_split(rows: DataFrame, flag: str) -> DataFrame:
+    """As `materialize`, but a filter on the boolean `flag` then reads only the rows it keeps.
+
+    The flag becomes the last column.
+    """
+    spark, reused = rows.sparkSession, _reused_paths.get()
+    folder = next(reused) if reused else new_folder(spark, "step")
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    # A task that stays below this limit fills its two files side by side, without a sort.
+    spark.conf.set(_OPEN_FILES_SETTING, 3)
+    try:
+        rows.write.options(**_SPLIT_OPTIONS).parquet(folder, "overwrite", partitionBy=flag)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates to `rows` that the next action computes along the way."""
     observation = Observation()

@@ -21,7 +21,7 @@ from quakelake.algorithms.ordering import (
 )
 from quakelake.operators import chains, neighbours, sequences
 from quakelake.plans import clusters, spatial
-from quakelake.scratch import reusing
+from quakelake.scratch import materialize_split, reusing
 from tests.builders import (
     DAY,
     HOUR,
@@ -33,6 +33,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.compare import assert_matches_sql
+from tests.costs import costs
 
 THOROUGH = Effort(cell_points=4, comparisons=0)
 
@@ -140,6 +141,49 @@ def comparisons(monkeypatch):
     return counts
 
 
+def test_filling_areas_ends_by_reading_each_named_spot_once(spark, swarms, monkeypatch):
+    events, _ = swarms
+    searches, candidates = [], Found.candidates
+
+    def noted(found):
+        searches.append(found)
+        return candidates(found)
+
+    monkeypatch.setattr(Found, "candidates", noted)
+    neighbours.fill_areas(events, effort=THOROUGH)
+    (found,) = searches
+    with costs(spark) as cost:
+        candidates(found).count()
+    named = events.dropna(subset="area").select("geometry.latitude", "geometry.longitude")
+    assert cost["rows_read"] == named.distinct().count() + 2 * found.cells.count()
+
+
+@pytest.mark.parametrize("named", [0, 40], ids=["no areas", "cut cells"])
+def test_filling_areas_keeps_repeated_and_null_keys(spark, named):
+    rows = [event(n, lat=10.0 + n / 128, place=f"of {n}") for n in range(named)]
+    rows += [event("twice", place=None)] * 2 + [event("no net", net=None, lat=10.25, place="")]
+    rows += [event("far", lat=50.0, place="Sea"), event("nowhere", lat=None, place=None)]
+    first, second, km = (" 0", " 32", 0.0) if named else (None, None, None)
+    assert rows_of(neighbours.fill_areas(events_frame(spark, rows), effort=THOROUGH)) == [
+        (None, "no net", second, km),
+        ("aa", "far", None, None),
+        *[("aa", "twice", first, km)] * 2,
+    ]
+
+
+def test_one_side_of_a_split_copy_is_read_without_the_other(spark, tmp_path, settings):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    rows = spark.range(1_000).withColumn("rare", F.nullif("id", F.lit(0)) % 100 == 1)
+    with reusing(str(tmp_path)):
+        stored = materialize_split(rows, "rare")
+    assert rows_of(stored) == rows_of(rows)
+    with costs(spark) as cost:
+        assert rows_of(stored.where("rare"), "id") == list(range(1, 1_000, 100))
+    assert cost["rows_read"] == 10
+    with reusing(str(tmp_path)):
+        assert materialize_split(rows.where("id < 0"), "rare").where("rare").isEmpty()
+
+
 def test_clusters_out_of_reach_of_each_other_are_not_compared(spark, comparisons):
     draw = random.Random(4)
     clusters = [("bb", 8.83), ("aa", 10.0), ("bb", 11.17)] * 1_000
@@ -227,6 +271,17 @@ def test_a_join_spreads_the_pairs_of_a_hot_key_over_all_tasks(spark):
     assert max(by_task) < sum(by_task) / 4
 
 
+def test_known_partner_counts_spread_a_hot_key_without_a_second_read(spark):
+    rows = spark.range(600).select(F.least("id", F.lit(10)).alias("key"), "id")
+    dealt = rows.withColumn("partners", F.when(F.col("key") == 10, 590).otherwise(1))
+    with costs(spark) as cost:
+        pairs = join_in_slices(dealt, rows.toDF("key", "b"), "key", 2_000, partner_count="partners")
+        by_task = rows_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 590**2 + 10
+    assert max(by_task) < sum(by_task) / 4
+    assert cost["rows_read"] < 4 * 600
+
+
 def test_slicing_a_busy_area_changes_no_chain(swarms, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     events, data_dir = swarms
