@@ -9,7 +9,7 @@ import datetime as dt
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -102,15 +102,13 @@ class DocumentArchive:
         The executors write the files, through PyArrow. A task that is run again rewrites its own.
         """
         root_uri = full_uri(self._spark, self._root)
-        feeds = [row.feed for row in documents.select("feed").distinct().collect()]
-        folders = {feed: _feed_folder(feed) for feed in feeds}
 
         # An inner function travels by value, so the executors need not have this package.
         def write_files(batches):
             file_system, root = FileSystem.from_uri(root_uri)
             for batch in batches:
                 for row in batch.to_pylist():
-                    folder = f"{root}/{folders[row['feed']]}/{row['run_date']:%Y%m%d}"
+                    folder = f"{root}/{_feed_folder(row['feed'])}/{row['run_date']:%Y%m%d}"
                     file_system.create_dir(folder)
                     with file_system.open_output_stream(f"{folder}/{row['name']}", None) as file:
                         file.write(row["document"].encode())
@@ -120,10 +118,18 @@ class DocumentArchive:
         files.mapInArrow(write_files, "name string").write.save(format="noop", mode="append")
 
 
-def _feed_folder(feed: str) -> str:
-    """The feed's name, percent-encoded where it would not make a visible folder."""
-    name = quote(feed, safe="") or _UNNAMED
-    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "_." else name
+def _folder_naming() -> Callable[[str], str]:
+    """The rule as an inner function, so that it can travel to the executors by value."""
+
+    def _feed_folder(feed: str) -> str:
+        """The feed's name, percent-encoded where it would not make a visible folder."""
+        name = quote(feed, safe="") or _UNNAMED
+        return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "_." else name
+
+    return _feed_folder
+
+
+_feed_folder = _folder_naming()
 
 
 def _opens_as_folder(uri: str) -> bool:

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+from unittest import mock
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from quakelake.jobs.load import Folders, load_archive
 from quakelake.jobs.publish import run_reports
 from quakelake.jobs.repair import load_under_area_rule, roll_back_replays
 from quakelake.operators.quality import check_table
+from quakelake.sources.document_files import DocumentArchive
 from quakelake.sources.files import PartitionedFolder
 from quakelake.sources.inputs import QUAKE_BATCH
-from quakelake.sources.warehouse import ConnectorTable, FolderTable
+from quakelake.sources.warehouse import ConnectorTable, FolderTable, load_prefix
 from tests.builders import START, document, event, events_frame, feature, frame, instant, rows_of
+from tests.costs import costs
 from tests.stops import stopped_after
 
 
@@ -70,6 +74,46 @@ def test_a_folder_is_checked_and_reported_on_as_it_is_stored(spark, tmp_path):
     assert rows_of(run_reports(spark, table, START.date())["count_by_area"]) == [(" Alpha, XX", 1)]
 
 
+def downloads(spark, feeds, text):
+    """One file with the text for each of the feeds."""
+    return spark.range(len(feeds)).select(
+        F.lit(feeds).cast("array<string>")[F.col("id")].alias("feed"),
+        F.lit(dt.date(2024, 8, 19)).alias("run_date"),
+        F.format_string("%s.json", "id").alias("name"),
+        F.lit(text).alias("document"),
+    )
+
+
+def test_an_archive_is_written_in_one_pass_by_executors_without_the_package(spark, tmp_path):
+    files = downloads(spark, ["all_day", "all_month"] * 5, "")
+    kind = type(files)
+    with mock.patch.object(kind, "mapInArrow", autospec=True, side_effect=kind.mapInArrow) as sent:
+        with costs(spark) as cost:
+            DocumentArchive(spark, str(tmp_path)).write(files)
+    assert (cost["rows_read"], cost["rows_shuffled"]) == (10, 0)
+    assert len(list(tmp_path.glob("all_*/20240819/*.json"))) == 10
+    pickled = cloudpickle.dumps(sent.call_args.args[1])
+    with mock.patch.dict("sys.modules", {DocumentArchive.__module__: None}):
+        assert callable(cloudpickle.loads(pickled))
+
+
+def test_an_archive_refuses_a_null_feed(spark, tmp_path):
+    with pytest.raises((TypeError, PySparkException)):
+        DocumentArchive(spark, str(tmp_path)).write(downloads(spark, [None], ""))
+    assert not list(tmp_path.iterdir())
+
+
+def test_feeds_with_odd_names_are_archived_and_loaded_apart(spark, tmp_path, table):
+    feeds = ["all_day", "", "_hidden", "a/b é", "007"]
+    folders = Folders.under(str(tmp_path), str(tmp_path / "archive"))
+    text = document(feature(1), feature(1), feature(2, place=None))
+    DocumentArchive(spark, folders.archive).write(downloads(spark, feeds, text))
+    assert load_archive(spark, folders, table, dt.time(6)).rows_loaded == 15
+    assert rows_of(table.read(), "code") == ["1"] * 10 + ["2"] * 5
+    loads = [f"{load_prefix(feed, dt.time(6))}2024-08-19" for feed in feeds]
+    assert table.count_loads(loads) == dict.fromkeys(loads, 3)
+
+
 def test_an_archive_is_loaded_once_and_every_bad_file_is_reported(spark, tmp_path):
     # The damaged files are made up for the test.
     files = {
